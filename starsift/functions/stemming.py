@@ -10,8 +10,7 @@ tokens: letters and digits. While a word passes through the chain it can carry w
 * A capital letter is a vowel that has to count as a consonant.
 """
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,6 +26,20 @@ class Rewrite(NamedTuple):
     replacement: str
 
 
+class Step(NamedTuple):
+    """Rewrites that change only words matching ``trigger``, so that most words can skip them."""
+
+    trigger: str
+    rewrites: Sequence[Rewrite]
+
+    def apply(self, word: Column) -> Column:
+        """The word after this step."""
+        rewritten = word
+        for pattern, replacement in self.rewrites:
+            rewritten = F.regexp_replace(rewritten, pattern, replacement.replace(r"\1", "$1"))
+        return F.when(word.rlike(self.trigger), rewritten).otherwise(word)
+
+
 class _Suffixes(NamedTuple):
     """Endings, separated by spaces, that become ``target`` when what precedes them is ``head``."""
 
@@ -66,6 +79,12 @@ _INVARIANT_ONCE_SINGULAR = "inning|outing|canning|herring|earring|proceed|exceed
 # R1 starts right after these prefixes, which hiding their first vowel brings about.
 _SPECIAL_PREFIXES = {"gener": "gEner", "commun": "cOmmun", "arsen": "Arsen"}
 
+_EXCEPTIONS = (
+    *(Rewrite(f"^{word}$", f"{root}.") for word, root in _IRREGULAR_STEMS.items()),
+    Rewrite(f"^({_INVARIANT})$", r"\1."),
+    *(Rewrite(f"^{prefix}", hidden) for prefix, hidden in _SPECIAL_PREFIXES.items()),
+)
+
 # Step 1a.
 _PLURALS = (
     Rewrite("sses$", "ss"),
@@ -104,7 +123,7 @@ _COMPOUND_SUFFIXES = (
     _Suffixes("biliti bli", "ble", _IN_R1),
     _Suffixes("ogi", "og", f"{_HAS_VOWEL}l"),
     _Suffixes("lessli", "less", _IN_R1),
-    _Suffixes("li", "", f"{_HAS_VOWEL}[cdeghkmnrt]"),
+    _Suffixes("li", "", f"{_HAS_VOWEL}[cdghkmnrt]|{_IN_R1}e"),
 )
 
 # Step 3.
@@ -133,45 +152,40 @@ _FINAL_LETTERS = (
 )
 
 
-def _suffix_step(table: Iterable[_Suffixes], repairs: Iterable[Rewrite] = ()) -> list[Rewrite]:
-    """Rewrites that act on the longest suffix in the table and never fall back on a shorter one."""
+def _suffix_step(table: Iterable[_Suffixes], repairs: Iterable[Rewrite] = ()) -> Step:
+    """A step that acts on the longest suffix in the table and never falls back on a shorter one."""
     choices = {row: row.endings.replace(" ", "|") for row in table}
-    return [
-        Rewrite(f"({'|'.join(choices.values())})$", r"|\1"),
-        *(
-            Rewrite(rf"^({row.head})\|(?:{endings})$", rf"\1{row.target}")
-            for row, endings in choices.items()
-        ),
-        *repairs,
-        Rewrite(r"\|", ""),
-    ]
+    any_suffix = f"({'|'.join(choices.values())})$"
+    replacements = (
+        Rewrite(rf"^({row.head})\|(?:{endings})$", rf"\1{row.target}")
+        for row, endings in choices.items()
+    )
+    mark, unmark = Rewrite(any_suffix, r"|\1"), Rewrite(r"\|", "")
+    return Step(any_suffix, [mark, *replacements, *repairs, unmark])
 
 
 # To be applied in order to a lowercase word; lowercasing the outcome gives the stem.
-STEM_REWRITES = (
-    *(Rewrite(f"^{word}$", f"{root}.") for word, root in _IRREGULAR_STEMS.items()),
-    Rewrite(f"^({_INVARIANT})$", r"\1."),
-    *(Rewrite(f"^{prefix}", hidden) for prefix, hidden in _SPECIAL_PREFIXES.items()),
-    Rewrite(f"(^|{_V})y", r"\1Y"),
-    *_PLURALS,
-    Rewrite(f"^({_INVARIANT_ONCE_SINGULAR})$", r"\1."),
-    *_suffix_step(_VERB_ENDINGS, _VERB_REPAIRS),
-    _FINAL_Y,
-    *_suffix_step(_COMPOUND_SUFFIXES),
-    *_suffix_step(_DERIVED_SUFFIXES),
-    *_suffix_step(_RESIDUAL_SUFFIXES),
-    *_FINAL_LETTERS,
-    Rewrite(r"\.$", ""),
+STEM_STEPS = (
+    Step("|".join(rule.pattern for rule in _EXCEPTIONS), _EXCEPTIONS),
+    Step("y", [Rewrite(f"(^|{_V})y", r"\1Y")]),
+    Step("(?:s|ied)$", _PLURALS),
+    Step("(?:ing|eed)$", [Rewrite(f"^({_INVARIANT_ONCE_SINGULAR})$", r"\1.")]),
+    _suffix_step(_VERB_ENDINGS, _VERB_REPAIRS),
+    Step("[yY]$", [_FINAL_Y]),
+    _suffix_step(_COMPOUND_SUFFIXES),
+    _suffix_step(_DERIVED_SUFFIXES),
+    _suffix_step(_RESIDUAL_SUFFIXES),
+    Step("(?:ll|[e.])$", [*_FINAL_LETTERS, Rewrite(r"\.$", "")]),
 )
 
 
 def stem(word: Column) -> Column:
     """The stem of one word, in Spark SQL. Meant for a vocabulary, where each word comes once."""
-
-    def rewrite(text: Column, rule: Rewrite) -> Column:
-        return F.regexp_replace(text, rule.pattern, rule.replacement.replace(r"\1", "$1"))
-
-    return F.lower(reduce(rewrite, STEM_REWRITES, F.lower(word)))
+    # A step mentions its input three times. As an array element, that input is computed only once.
+    held = F.array(F.lower(word))
+    for step in STEM_STEPS:
+        held = F.transform(held, step.apply)
+    return F.lower(held[0])
 
 
 def stem_each(tokens: Column) -> Column:
@@ -180,14 +194,19 @@ def stem_each(tokens: Column) -> Column:
     Joining a stemmed vocabulary back would shuffle every word of the corpus to regroup it by
     document. Instead each Arrow batch is reduced to its own vocabulary and stemmed in place.
     """
-    rules = [tuple(rule) for rule in STEM_REWRITES]
+    # Plain tuples travel to the executors without their needing this package.
+    steps = [(step.trigger, [tuple(rule) for rule in step.rewrites]) for step in STEM_STEPS]
 
     @F.arrow_udf("array<string>")
     def stem_batch(documents: pa.Array) -> pa.Array:
         words = documents.values.dictionary_encode()
         vocabulary = pc.utf8_lower(words.dictionary)
-        for pattern, replacement in rules:
-            vocabulary = pc.replace_substring_regex(vocabulary, pattern, replacement)
+        for trigger, rewrites in steps:
+            concerned = pc.match_substring_regex(vocabulary, trigger)
+            rewritten = vocabulary.filter(concerned)
+            for pattern, replacement in rewrites:
+                rewritten = pc.replace_substring_regex(rewritten, pattern, replacement)
+            vocabulary = pc.replace_with_mask(vocabulary, concerned, rewritten)
         stems = pc.ascii_lower(vocabulary).take(words.indices)
         return pa.ListArray.from_arrays(documents.offsets, stems, mask=documents.is_null())
 

@@ -35,7 +35,7 @@ def train_and_save(
 
 def new_documents(reviews: DataFrame, stop_words: DataFrame, encodings: Encodings) -> DataFrame:
     """The reviews that have a body, as documents that the fitted encodings can take."""
-    return with_term_counts(scorable(reviews), stop_words, encodings.idf.n_slots)
+    return with_term_counts(scorable(reviews), stop_words, encodings.n_slots)
 
 
 def score_with_saved(

@@ -21,7 +21,7 @@ from starsift.operators.terms import N_SLOTS
 from starsift.plans.staging import stage
 
 # Each task returns a whole gradient per iteration, which is not worth it for fewer entries.
-MIN_ENTRIES_PER_TASK = 300_000
+MIN_ENTRIES_PER_TASK = 2_000_000
 
 
 def stage_examples(
@@ -30,7 +30,7 @@ def stage_examples(
     """Fit the encodings on all usable reviews, and store those as examples with split and fold."""
     keep = ("review_id", "star_rating", "label")
     documents = stage_documents(usable, stop_words, *keep, n_slots=n_slots)
-    encodings = Encodings.fit(documents, n_slots)
+    encodings = Encodings.fit(documents)
     return stage(with_split(encodings.transform(documents).select(*keep, "features"))), encodings
 
 
@@ -38,8 +38,13 @@ def stage_examples(
 class FeatureProfile:
     """The features that vary among a set of examples.
 
-    ``varying`` is indexed by ascending feature index. Its columns are ``n_set``, the sample
-    ``stddev``, and ``signal``: the size of the standardized feature's covariance with the label.
+    ``varying`` is indexed by ascending feature index and has these columns:
+
+    * ``n_set``: in how many examples the feature is not zero.
+    * ``stddev``: its sample standard deviation.
+    * ``signal``: how steep the log loss is along the standardized feature, at the model that has
+      only an intercept. That is the size of its covariance with the label.
+    * ``max_signal``: how steep the loss can be there at any model, as no residual exceeds 1.
     """
 
     n_rows: int
@@ -63,6 +68,7 @@ class FeatureProfile:
                 F.var_pop(value).alias("variance_when_set"),
                 (F.min(value) < F.max(value)).alias("varies_when_set"),
                 F.sum(value * F.col("label")).alias("sum_when_positive"),
+                F.sum(F.abs(value)).alias("sum_of_sizes"),
             )
         )
         n = int(sums.n_set.get(INTERCEPT, 0))
@@ -72,7 +78,12 @@ class FeatureProfile:
         deviations = sums.n_set * (sums.variance_when_set + sums.mean_when_set**2 * unset_share)
         stddev = np.sqrt(deviations / (n - 1))
         covariance = (sums.sum_when_positive - sums.n_set * sums.mean_when_set * n_positive / n) / n
-        varying = {"n_set": sums.n_set, "stddev": stddev, "signal": covariance.abs() / stddev}
+        varying = {
+            "n_set": sums.n_set,
+            "stddev": stddev,
+            "signal": covariance.abs() / stddev,
+            "max_signal": sums.sum_of_sizes / n / stddev,
+        }
         return cls(n, n_positive, pd.DataFrame(varying))
 
     @property
@@ -90,6 +101,10 @@ class FeatureProfile:
         outside = (self.features < span.start) | (self.features >= span.stop)
         return replace(self, varying=self.varying[outside])
 
+    def viable_under(self, l1_strength: float) -> "FeatureProfile":
+        """The profile less the features that an L1 penalty is certain to give no weight."""
+        return replace(self, varying=self.varying[self.varying.max_signal > l1_strength])
+
     def strongest(self, n: int) -> "FeatureProfile":
         """The profile of the ``n`` features most correlated with the label."""
         return replace(self, varying=self.varying.nlargest(n, "signal").sort_index())

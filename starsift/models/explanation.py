@@ -18,7 +18,7 @@ def strongest_slots(
     A slot's effect is its coefficient times its standard deviation in training, which puts rare
     and common terms on one scale. ``stems`` holds the ``n_occurrences`` of each ``stem``.
     """
-    effects = profile.varying.stddev * model.coefficients
+    effects = profile.varying.stddev.loc[model.features] * model.coefficients
     text = effects.loc[text_span.start : text_span.stop - 1]
     ranked = {"positive": text[text > 0].nlargest(n), "negative": text[text < 0].nsmallest(n)}
     rows = [

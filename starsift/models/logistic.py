@@ -6,6 +6,7 @@ The intercept is free of it. The coefficients that come back apply to the featur
 
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
@@ -31,10 +32,15 @@ class Penalty(NamedTuple):
     reg: float
     l1_ratio: float = 0.0
 
+    @property
+    def l1(self) -> float:
+        """The strength of the L1 part."""
+        return self.reg * self.l1_ratio
+
     def of(self, standardized: np.ndarray) -> float:
         """What coefficients of standardized features add to the objective."""
-        l1, l2 = np.abs(standardized).sum(), np.square(standardized).sum() / 2
-        return float(self.reg * (self.l1_ratio * l1 + (1 - self.l1_ratio) * l2))
+        sizes, squares = np.abs(standardized).sum(), np.square(standardized).sum()
+        return float(self.l1 * sizes + (self.reg - self.l1) * squares / 2)
 
 
 RIDGE = Penalty(0.2, 0.0)
@@ -61,13 +67,26 @@ def _solve(
     return [LinearModel(features, weights, float(intercept)) for weights, intercept in per_class]
 
 
+def _solve_all(
+    examples: DataFrame, profile: FeatureProfile, penalties: Sequence[Penalty]
+) -> dict[Penalty, LinearModel]:
+    """Run binomial fits side by side. Those that need the same features share their input."""
+    viable = {penalty.l1: profile.viable_under(penalty.l1) for penalty in penalties}
+    with ExitStack() as cached:
+        rows = {l1: cached.enter_context(solver_input(examples, viable[l1])) for l1 in viable}
+        fits = [partial(_solve, rows[p.l1], viable[p.l1].features, p) for p in penalties]
+        results = run_together(examples.sparkSession, fits, jobs_to_fill_cluster(examples))
+    return {penalty: model for penalty, (model,) in zip(penalties, results)}
+
+
 def fit_each(
     examples: DataFrame, penalties: Sequence[Penalty], profile: FeatureProfile | None = None
 ) -> dict[Penalty, LinearModel]:
     """A model per penalty, on the profile's features; none at all if a label is absent.
 
     Two kinds of penalty cost no fit of their own. Those of strength 0 are all the same problem. And
-    one whose L1 part exceeds every feature's signal is known to leave only the intercept.
+    one whose L1 part exceeds every feature's signal is known to leave only the intercept. A weaker
+    L1 part still rules out the many rare features, which the solver is then spared.
     """
     profile = profile or FeatureProfile.of(examples)
     if not profile.has_both_labels:
@@ -75,16 +94,8 @@ def fit_each(
     prior_log_odds = math.log(profile.n_positive / (profile.n_rows - profile.n_positive))
     intercept_only = LinearModel(profile.features, np.zeros(len(profile.features)), prior_log_odds)
     top_signal = profile.varying.signal.to_numpy().max(initial=0)
-    problems = {
-        penalty: penalty if penalty.reg else Penalty(0.0)
-        for penalty in penalties
-        if penalty.reg * penalty.l1_ratio < top_signal
-    }
-    weakest_first = sorted(set(problems.values()))
-    with solver_input(examples, profile) as rows:
-        fits = [partial(_solve, rows, profile.features, problem) for problem in weakest_first]
-        results = run_together(examples.sparkSession, fits, jobs_to_fill_cluster(examples))
-    solved = {problem: model for problem, (model,) in zip(weakest_first, results)}
+    problems = {p: p if p.reg else Penalty(0.0) for p in penalties if p.l1 < top_signal}
+    solved = _solve_all(examples, profile, sorted(set(problems.values())))
     return {p: solved[problems[p]] if p in problems else intercept_only for p in penalties}
 
 

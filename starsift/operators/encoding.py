@@ -10,11 +10,12 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
 
+from pyspark.ml.feature import IDFModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.vectors import concatenate, explode_entries, from_ml, one_hot
-from starsift.operators.idf import IdfWeights
+from starsift.operators.idf import fit_idf, slot_count
 from starsift.operators.terms import N_SLOTS, with_term_counts
 from starsift.plans.joins import look_up, row_bytes
 from starsift.plans.parallelism import run_together
@@ -122,45 +123,44 @@ class Encodings:
 
     categories: CategoryEncoding
     counts: CountEncoding
-    idf: IdfWeights
+    idf: IDFModel
+    n_slots: int
 
     @classmethod
-    def fit(
-        cls, documents: DataFrame, n_slots: int = N_SLOTS, max_count_width: int | None = None
-    ) -> "Encodings":
+    def fit(cls, documents: DataFrame, max_count_width: int | None = None) -> "Encodings":
         """Fit on documents that are stored, since each part reads its own columns of them."""
         fits = [
             lambda: CategoryEncoding.fit(documents),
             lambda: CountEncoding.fit(documents, max_count_width),
-            lambda: IdfWeights.fit(documents, n_slots),
+            lambda: fit_idf(documents),
         ]
-        return cls(*run_together(documents.sparkSession, fits))
+        return cls(*run_together(documents.sparkSession, fits), slot_count(documents))
 
     def save(self, folder: str) -> None:
-        """Store the encodings as three Parquet tables. Fails if they exist."""
+        """Store the encodings in a folder. Fails if it already holds some."""
         spark = self.categories.index.sparkSession
         tables = {
             "categories": self.categories.index,
             "widths": local_table(spark, self.widths.items(), "block string, width int"),
-            "document_frequencies": self.idf.frequencies,
         }
-        write_tables(tables, folder)
+        writes = [lambda: write_tables(tables, folder), lambda: self.idf.save(join_path(folder, "idf"))]
+        run_together(spark, writes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Encodings":
         """Read what ``save`` stored."""
         widths = dict(read_parquet(spark, join_path(folder, "widths")).take(len(BLOCKS)))
-        frequencies = read_parquet(spark, join_path(folder, "document_frequencies"))
         return cls(
             CategoryEncoding(read_parquet(spark, join_path(folder, "categories"))),
             CountEncoding({block: widths[block] for block in COUNT_BLOCKS}),
-            IdfWeights(frequencies, widths["text"]),
+            IDFModel.load(join_path(folder, "idf")),
+            widths["text"],
         )
 
     @property
     def widths(self) -> dict[str, int]:
         """The width of each block, in the order of the blocks."""
-        return self.categories.widths | self.counts.widths | {"text": self.idf.n_slots}
+        return self.categories.widths | self.counts.widths | {"text": self.n_slots}
 
     @property
     def spans(self) -> dict[str, range]:

@@ -1,21 +1,35 @@
-"""Inverse document frequencies of hashed term slots."""
+"""Inverse document frequencies of hashed term slots.
 
-from dataclasses import dataclass
-from functools import cached_property
+``fit_idf`` gives the MLlib model that weights vectors. The other functions keep the same figures as
+a table, which can be queried and added to. Either has one entry per slot, however large the corpus.
+"""
 
-import numpy as np
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import DenseVector
+from pyspark.ml.feature import IDF, HashingTF, IDFModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.terms import N_SLOTS
-from starsift.plans.staging import checkpoint
+from starsift.sources.tables import local_table
 
 # A slot that every document is counted in, so that its frequency is the number of documents.
 ALL_DOCUMENTS = -1
 
 
+def slot_count(documents: DataFrame) -> int:
+    """The width of the ``term_counts`` vectors, which hashing records in the schema."""
+    return documents.schema["term_counts"].metadata["ml_attr"]["num_attrs"]
+
+
+def fit_idf(documents: DataFrame, min_doc_freq: int = 1) -> IDFModel:
+    """A model that adds ``tfidf`` to documents. Slots in too few of the fitted ones weigh 0."""
+    counts = documents.select("term_counts")
+    if counts.isEmpty():
+        # MLlib cannot fit on nothing. One document without terms gives the same weights: all 0.
+        blank = local_table(documents.sparkSession, [([],)], "terms array<string>")
+        hashing = HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=slot_count(counts))
+        counts = hashing.transform(blank)
+    return IDF(inputCol="term_counts", outputCol="tfidf", minDocFreq=min_doc_freq).fit(counts)
+
+
 def inverse_document_frequency(doc_freq: Column, n_docs: Column) -> Column:
     """The smoothed IDF, which is 0 for a term found in every document."""
     return F.ln((n_docs + 1) / (doc_freq + 1))
@@ -33,40 +47,11 @@ def add_frequencies(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second).groupBy("slot").agg(F.sum("doc_freq").alias("doc_freq"))
 
 
-@dataclass(frozen=True)
-class IdfWeights:
-    """Weights that follow from a table of ``document_frequencies``.
-
-    That table has at most ``n_slots + 1`` rows however large the corpus is. Unlike MLlib's fitted
-    model it can be queried, and added to as more documents arrive.
-    """
-
-    frequencies: DataFrame
-    n_slots: int = N_SLOTS
-
-    @classmethod
-    def fit(cls, documents: DataFrame, n_slots: int = N_SLOTS) -> "IdfWeights":
-        """Count in how many of the documents each slot occurs."""
-        return cls(checkpoint(document_frequencies(documents)), n_slots)
-
-    def table(self) -> DataFrame:
-        """``slot``, ``doc_freq``, ``n_docs`` and ``idf`` of each slot seen in the fit."""
-        is_total = F.col("slot") == ALL_DOCUMENTS
-        total = self.frequencies.where(is_total).first()
-        n_docs = F.lit(total.doc_freq if total else 0).cast("long")
-        return self.frequencies.where(~is_total).withColumns(
-            {"n_docs": n_docs, "idf": inverse_document_frequency(F.col("doc_freq"), n_docs)}
-        )
-
-    def transform(self, documents: DataFrame) -> DataFrame:
-        """Add ``tfidf``: the term counts times the weights. A slot unseen in the fit weighs 0."""
-        return ElementwiseProduct(
-            scalingVec=self._weight_per_slot, inputCol="term_counts", outputCol="tfidf"
-        ).transform(documents)
-
-    @cached_property
-    def _weight_per_slot(self) -> DenseVector:
-        seen = self.table().select("slot", "idf").toArrow()
-        weights = np.zeros(self.n_slots)
-        weights[seen["slot"].to_numpy()] = seen["idf"].to_numpy()
-        return DenseVector(weights)
+def with_weights(frequencies: DataFrame) -> DataFrame:
+    """``slot``, ``doc_freq``, ``n_docs`` and ``idf`` from stored ``document_frequencies``."""
+    is_total = F.col("slot") == ALL_DOCUMENTS
+    total = frequencies.where(is_total).first()
+    n_docs = F.lit(total.doc_freq if total else 0).cast("long")
+    return frequencies.where(~is_total).withColumns(
+        {"n_docs": n_docs, "idf": inverse_document_frequency(F.col("doc_freq"), n_docs)}
+    )

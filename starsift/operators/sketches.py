@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.terms import one_per_row, with_content_tokens
+from starsift.plans.staging import checkpoint
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 
-# The sketches of all tasks are first merged in this many groups, so that no task merges them all.
+# Frequent-item sketches are large, so they are merged in this many groups and not in one task.
 MERGE_GROUPS = 256
 
 AUDIENCE_COLUMNS = {"n_customers": "customer_id", "n_products": "product_id"}
@@ -50,24 +51,21 @@ def frequent_tokens(cleaned: DataFrame, stop_words: DataFrame, share: float = 0.
 
     None below half that share is reported, and no count is off by more than a quarter of it.
     """
-    # A frequent-items sketch with k counters is off by at most 3.5 / k of the total.
-    n_counters = math.ceil(3.5 / (share / 4))
+    # With k counters a sketch is off by 3.5 / k of its input, and omits counts up to twice that.
+    k = math.ceil(7 / (share / 4))
     tokens = one_per_row(with_content_tokens(cleaned, stop_words), "content_tokens")
-    partial = (
+    groups = checkpoint(
         tokens.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(token, {n_counters})").alias("sketch"),
-            F.count("*").alias("n_total"),
-        )
+        .agg(F.expr(f"approx_top_k(token, {k}, {k})").alias("counts"), F.count("*").alias("n"))
     )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(sketch, {n_counters})").alias("sketch"),
-        F.sum("n_total").alias("n_total"),
+    n_total = F.lit(groups.agg(F.sum("n")).first()[0]).cast("long")
+    return (
+        groups.select(F.inline("counts").alias("token", "count"))
+        .groupBy("token")
+        .agg(F.sum("count").alias("est_count"), n_total.alias("n_total"))
+        .where(F.col("est_count") >= 0.75 * share * n_total)
     )
-    candidates = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
-    counts = merged.select(F.inline(candidates).alias("token", "est_count"), "n_total")
-    return counts.where(F.col("est_count") >= 0.75 * share * F.col("n_total"))
 
 
 def vocabulary_growth(cleaned: DataFrame, stop_words: DataFrame) -> DataFrame:

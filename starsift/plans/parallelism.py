@@ -25,7 +25,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def jobs_to_fill_cluster(scan: DataFrame) -> int:
     """How many jobs over this scan to run at once: several if it is small, one if it is large."""
-    task_slots = 4 * scan.sparkSession.sparkContext.defaultParallelism
+    task_slots = MAX_CONCURRENT_JOBS * scan.sparkSession.sparkContext.defaultParallelism
     return max(1, min(MAX_CONCURRENT_JOBS, task_slots // max(1, scan.rdd.getNumPartitions())))
 
 

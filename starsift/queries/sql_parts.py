@@ -3,7 +3,7 @@
 from functools import reduce
 
 from starsift.functions.parsing import DECIMAL_NUMBER
-from starsift.functions.stemming import STEM_REWRITES
+from starsift.functions.stemming import STEM_STEPS
 from starsift.schema import REVIEW_SCHEMA
 
 
@@ -50,7 +50,7 @@ def stem(token: str) -> str:
     """The stem of a lowercase token."""
     rewritten = reduce(
         lambda text, rule: f"regexp_replace({text}, '{rule.pattern}', '{rule.replacement}', 'g')",
-        STEM_REWRITES,
+        (rule for step in STEM_STEPS for rule in step.rewrites),
         token,
     )
     return f"lower({rewritten})"

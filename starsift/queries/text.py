@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators import sketches, term_reports, terms
-from starsift.operators.idf import IdfWeights
-from starsift.plans.staging import stage
+from starsift.operators.idf import document_frequencies, fit_idf, with_weights
+from starsift.plans.staging import checkpoint, stage
 from starsift.queries import inputs
 from starsift.queries import sql_parts as sql
 
@@ -67,7 +67,8 @@ SELECT review_id, slot, term_count FROM usable JOIN term_counts USING (doc)"""
 
 def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The inverse document frequency of every slot that the corpus uses."""
-    return IdfWeights.fit(terms.with_term_counts(*inputs.corpus(spark, folder))).table()
+    documents = terms.with_term_counts(*inputs.corpus(spark, folder))
+    return with_weights(checkpoint(document_frequencies(documents)))
 
 
 IDF_WEIGHTS_SQL = f"{sql.WITH_TERM_WEIGHTS} SELECT * FROM idf"
@@ -77,7 +78,7 @@ def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The non-zero entries of each review's TF-IDF vector."""
     counted = terms.with_term_counts(*inputs.corpus(spark, folder))
     documents = stage(counted.select("review_id", "term_counts"))
-    weighted = IdfWeights.fit(documents).transform(documents)
+    weighted = fit_idf(documents).transform(documents)
     return terms.slot_values(weighted, "tfidf", "review_id").withColumnRenamed("value", "tfidf")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators.cleaning import usable
-from starsift.operators.idf import IdfWeights, add_frequencies, document_frequencies
+from starsift.operators.idf import add_frequencies, document_frequencies, with_weights
 from starsift.operators.terms import N_SLOTS, with_term_counts
 from starsift.sources.folders import require_absent
 from starsift.streaming.runtime import Versions, for_each_batch
@@ -42,6 +42,6 @@ def refresh_frequencies(
     return for_each_batch(texts.dropDuplicates(["delivery_id"]), add, table, interval)
 
 
-def read_weights(spark: SparkSession, table: str, n_slots: int = N_SLOTS) -> IdfWeights:
-    """The weights as of the last finished batch."""
-    return IdfWeights(Versions(spark, table).latest(), n_slots)
+def read_weights(spark: SparkSession, table: str) -> DataFrame:
+    """Each slot's document frequency and weight as of the last finished batch."""
+    return with_weights(Versions(spark, table).latest())

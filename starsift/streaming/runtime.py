@@ -23,10 +23,17 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_EACH_FILE_ONCE = {
+    # By default Spark ignores a file that was last modified a week before the newest one.
+    "maxFileAge": "36500d",
+    # Without this, one name with a glob character such as "[" makes Spark read its batch twice.
+    "recursiveFileLookup": "true",
+}
+
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes in at most ``files_per_batch`` new files at a time."""
-    reader = spark.readStream
+    """A reader of each file in a folder and its subfolders, ``files_per_batch`` at most at a time."""
+    reader = spark.readStream.options(**_EACH_FILE_ONCE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
