@@ -22,7 +22,9 @@ def finite_number(value: Column) -> Column:
     text = value.cast("string")
     number = text.try_cast("double")
     is_decimal = matches_whole(text, f" *{DECIMAL_NUMBER} *")
-    return F.when(is_decimal & (F.abs(number) < float("inf")), number)
+    # Nearly every rating is one digit, which spares it the pattern.
+    is_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    return F.when(is_digit | (is_decimal & (F.abs(number) < float("inf"))), number)
 
 
 def whole_number(text: Column, data_type: T.DataType | str, *, signed: bool = True) -> Column:

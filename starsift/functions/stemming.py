@@ -1,7 +1,7 @@
 r"""English Snowball (Porter2) stemming as a chain of regular-expression rewrites.
 
-The rules follow M. F. Porter, "Snowball: A language for stemming algorithms" (2001). They use no
-look-around and no back-references, so Spark SQL and Arrow run the same chain. The input is word
+The rules follow M. F. Porter, "Snowball: A language for stemming algorithms" (2001). They keep to
+syntax that Java and RE2 share, so Spark SQL and Arrow run the same chain. The input is word
 tokens: letters and digits. While a word passes through the chain it can carry working marks:
 
 * ``|`` stands before the longest suffix that the current step knows. Whichever rule rewrites the
@@ -197,7 +197,7 @@ def stem_each(tokens: Column) -> Column:
     # Plain tuples travel to the executors without their needing this package.
     steps = [(step.trigger, [tuple(rule) for rule in step.rewrites]) for step in STEM_STEPS]
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("string")
     def stem_batch(documents: pa.Array) -> pa.Array:
         words = documents.values.dictionary_encode()
         vocabulary = pc.utf8_lower(words.dictionary)
@@ -208,6 +208,8 @@ def stem_each(tokens: Column) -> Column:
                 rewritten = pc.replace_substring_regex(rewritten, pattern, replacement)
             vocabulary = pc.replace_with_mask(vocabulary, concerned, rewritten)
         stems = pc.ascii_lower(vocabulary).take(words.indices)
-        return pa.ListArray.from_arrays(documents.offsets, stems, mask=documents.is_null())
+        regrouped = pa.ListArray.from_arrays(documents.offsets, stems, mask=documents.is_null())
+        return pc.binary_join(regrouped, " ")
 
-    return stem_batch(tokens)
+    # One string per document is a third less to send back than an array of short ones.
+    return F.array_remove(F.split(stem_batch(tokens), " "), "")

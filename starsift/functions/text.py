@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 # The marks that cleaning deletes: all ASCII punctuation but the backtick.
 PUNCTUATION = string.punctuation.replace("`", "")
 
-# Java tests a list of single characters with one lookup. A negated union of ranges that deletes
-# marks and non-ASCII characters in one pass is about ten times slower than the two passes here.
-_PUNCTUATION_CLASS = "[" + "".join("\\" + mark for mark in PUNCTUATION) + "]"
+# What cleaning keeps besides letters, digits and spaces: control characters and the backtick.
+_OTHER_SEPARATORS = "".join(map(chr, [*range(0x20), 0x7F])) + "`"
 
 
 def empty_to_null(text: Column) -> Column:
@@ -28,21 +27,19 @@ def strip_non_ascii(text: Column) -> Column:
 
     Empty text gives null, while text that merely loses all its characters gives the empty string.
     """
-    return F.regexp_replace(empty_to_null(text), r"\P{ASCII}", "")
+    stripped = F.regexp_replace(text, r"\P{ASCII}", "")
+    return F.when(has_non_ascii(text), stripped).otherwise(empty_to_null(text))
 
 
 def strip_punctuation(text: Column) -> Column:
     """Delete punctuation without leaving a space, so ``so-so`` becomes ``soso``."""
-    return F.regexp_replace(text, _PUNCTUATION_CLASS, "")
+    return F.translate(text, PUNCTUATION, "")
 
 
 def clean_text(text: Column) -> Column:
-    """Lowercase ASCII text without punctuation.
-
-    Lowercasing comes last because it would turn some other characters, such as the Kelvin sign,
-    into ASCII letters.
-    """
-    return F.lower(strip_punctuation(strip_non_ascii(text)))
+    """The ASCII characters of a text, lowercased and without punctuation."""
+    ascii_text = strip_non_ascii(text)
+    return F.translate(ascii_text, string.ascii_uppercase + PUNCTUATION, string.ascii_lowercase)
 
 
 def ascii_lower(text: Column) -> Column:
@@ -58,3 +55,13 @@ def word_count(text: Column) -> Column:
 def tokenize(text: Column, pattern: str = r"\w+") -> Column:
     """Every match of the pattern in the lowercased text, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
+
+
+def clean_tokens(text: Column) -> Column:
+    """The same as ``tokenize(clean_text(text))``, with one pass and no pattern for most texts."""
+    spaced = F.translate(
+        strip_non_ascii(text),
+        string.ascii_uppercase + _OTHER_SEPARATORS + PUNCTUATION,
+        string.ascii_lowercase + " " * len(_OTHER_SEPARATORS),
+    )
+    return F.array_remove(F.split(spaced, " "), "")

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # How MLlib's vector type tags a sparse vector.
 _SPARSE_TAG = 0
@@ -77,45 +78,54 @@ def _positions_of(values: Column) -> Column:
     return F.slice(F.sequence(F.lit(0), length), 1, length)
 
 
-def to_ml(vector: Column) -> Column:
-    """Convert to a sparse MLlib vector. Spark has no cast for this, so Arrow relabels the data."""
-
-    @F.arrow_udf(VectorUDT())
-    def as_vector(parts: pa.Array) -> pa.Array:
-        return parts
-
-    return as_vector(
-        F.struct(
-            F.lit(_SPARSE_TAG).cast("byte").alias("type"),
-            vector["size"].cast("int").alias("size"),
-            vector["indices"].cast("array<int>").alias("indices"),
-            vector["values"].alias("values"),
-        )
+def in_ml_layout(vector: Column) -> Column:
+    """The struct that Spark stores for an MLlib vector, and so can read back from a file as one."""
+    return F.struct(
+        F.lit(_SPARSE_TAG).cast("byte").alias("type"),
+        vector["size"].cast("int").alias("size"),
+        vector["indices"].cast("array<int>").alias("indices"),
+        vector["values"].alias("values"),
     )
 
 
-def select_features(vector: Column, features: np.ndarray) -> Column:
-    """An MLlib vector of the given ascending feature indices alone, renumbered from 0.
+def to_ml(vector: Column) -> Column:
+    """Convert to a sparse MLlib vector.
 
-    The cost follows a row's own entries; ``VectorSlicer`` walks the whole selection for each row.
+    Spark has no cast for this, so it goes by way of JSON: exact, and cheap for a few entries. For
+    many, store ``in_ml_layout`` and read it back as a vector.
     """
+    as_text = F.to_json(F.struct(in_ml_layout(vector).alias("vector")))
+    return F.from_json(as_text, StructType().add("vector", VectorUDT()))["vector"]
 
-    @F.arrow_udf(VectorUDT())
-    def renumber(indices: pa.Array, values: pa.Array) -> pa.Array:
-        n_rows = len(indices)
-        places = pc.index_in(indices.flatten(), pa.array(features, pa.int64()))
-        kept = places.is_valid()
-        owners = pc.list_parent_indices(indices).filter(kept).to_numpy()
-        offsets = pa.array(np.searchsorted(owners, np.arange(n_rows + 1)), pa.int32())
-        parts = {
-            "type": pa.array(np.full(n_rows, _SPARSE_TAG, np.int8)),
-            "size": pa.array(np.full(n_rows, len(features), np.int32)),
-            "indices": pa.ListArray.from_arrays(offsets, places.filter(kept)),
-            "values": pa.ListArray.from_arrays(offsets, values.flatten().filter(kept)),
-        }
-        return pa.StructArray.from_arrays(list(parts.values()), list(parts))
-
-    return renumber(vector["indices"], vector["values"])
+
+def places_among(indices: Column, features: np.ndarray) -> Column:
+    """The place of each index among the ascending ``features``, or null if it is not one of them.
+
+    The features enter the plan as a bitmap, along with the number of them before each 64-bit word.
+    A lookup thus takes constant time, whereas ``VectorSlicer`` walks all features for every row.
+    """
+    is_feature = np.zeros((features.max(initial=0) // 64 + 1, 64), bool)
+    is_feature.flat[features] = True
+    words = array_literal(np.packbits(is_feature, bitorder="little").view("<i8"), "long")
+    n_before = array_literal(np.append(0, is_feature.sum(axis=1).cumsum()), "int")
+
+    def place(index: Column) -> Column:
+        at, bit = F.shiftright(index, 6).cast("int"), index.bitwiseAND(63).cast("int")
+        up_to_bit = F.call_function("shiftleft", F.get(words, at), 63 - bit)
+        return F.when(up_to_bit < 0, F.get(n_before, at) + F.bit_count(up_to_bit) - 1)
+
+    return F.transform(indices, place)
+
+
+def renumbered(vector: Column, places: Column, size: int) -> Column:
+    """The vector with each entry moved to its new place, or dropped where that is null."""
+    values = F.filter(vector["values"], lambda _, entry: F.get(places, entry).isNotNull())
+    return sparse_vector(F.lit(size), F.array_compact(places), values)
+
+
+def array_literal(numbers: np.ndarray, element_type: str) -> Column:
+    """A constant array, sent to the JVM in one piece; ``F.lit`` makes a call for each element."""
+    return F.split(F.lit(" ".join(map(str, numbers.tolist()))), " ").cast(f"array<{element_type}>")
 
 
 def dot_products(

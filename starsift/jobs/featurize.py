@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.vectors import concatenate, from_ml, to_ml
+from starsift.functions.vectors import concatenate, from_ml
 from starsift.operators.cleaning import labelled
 from starsift.operators.encoding import BLOCKS, Encodings, stage_documents
 from starsift.operators.profiling import count_missing
@@ -13,20 +13,19 @@ from starsift.plans.parallelism import run_together, spread
 from starsift.sources.folders import join_path, require_absent
 from starsift.sources.tables import read_parquet, write_table, write_tables
 
+CARRIED_COLUMNS = ("review_id", "label", "words_stemmed")
 VECTOR_COLUMNS = tuple(f"{block}_vector" for block in BLOCKS)
 
 
 def feature_table(documents: DataFrame, encodings: Encodings) -> DataFrame:
     """Each review's id, label and stems, and an MLlib vector for each block of its features."""
-    vectors = [to_ml(F.col(name)).alias(name) for name in VECTOR_COLUMNS]
-    return encodings.transform(documents).select("review_id", "label", "words_stemmed", *vectors)
+    return encodings.with_block_vectors(documents).select(*CARRIED_COLUMNS, *VECTOR_COLUMNS)
 
 
 def assemble(table: DataFrame) -> DataFrame:
     """A feature table's ids and labels, with its five vectors joined into ``features``."""
-    blocks = table.withColumns({name: from_ml(F.col(name)) for name in VECTOR_COLUMNS})
-    features = concatenate([F.col(name) for name in VECTOR_COLUMNS])
-    return blocks.select("review_id", "label", features.alias("features"))
+    features = concatenate([from_ml(F.col(name)) for name in VECTOR_COLUMNS])
+    return table.select("review_id", "label", features.alias("features"))
 
 
 def featurize(
@@ -49,8 +48,7 @@ def featurize(
         "missing_counts": count_missing(sampled),
     }
     rated = labelled(sample(spread(cleaned), fraction))
-    keep = ("review_id", "label", "words_stemmed")
-    documents = stage_documents(rated, stop_words, *keep, n_slots=n_slots)
+    documents = stage_documents(rated, stop_words, *CARRIED_COLUMNS, n_slots=n_slots)
     encodings = Encodings.fit(documents)
     writes = [
         lambda: write_table(feature_table(documents, encodings), join_path(output, "features")),

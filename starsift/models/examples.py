@@ -3,25 +3,28 @@
 An *example* is a row with a 0/1 ``label`` and a sparse ``features`` vector.
 """
 
-import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starsift.functions.vectors import select_features
+from starsift.functions.vectors import in_ml_layout, places_among, renumbered
 from starsift.models.linear import INTERCEPT, collect_per_feature
 from starsift.operators.encoding import Encodings, stage_documents
 from starsift.operators.sampling import with_split
 from starsift.operators.terms import N_SLOTS
+from starsift.plans.joins import look_up_elements
 from starsift.plans.staging import stage
 
-# Each task returns a whole gradient per iteration, which is not worth it for fewer entries.
-MIN_ENTRIES_PER_TASK = 2_000_000
+# Up to this index, a choice of features goes into the plan as a bitmap. Beyond it, it is joined.
+MAX_INLINE_FEATURE_INDEX = 2**23
+
+_MLLIB_SCHEMA = StructType().add("label", "double").add("features", VectorUDT())
 
 
 def stage_examples(
@@ -110,17 +113,20 @@ class FeatureProfile:
         return replace(self, varying=self.varying.nlargest(n, "signal").sort_index())
 
 
-@contextmanager
-def solver_input(examples: DataFrame, profile: FeatureProfile) -> Iterator[DataFrame]:
-    """The examples as MLlib takes them, cached for the length of the block.
+def stage_for_mllib(examples: DataFrame, features: np.ndarray) -> DataFrame:
+    """Store each label with an MLlib vector of the given features alone, renumbered from 0.
 
-    Only the profile's features are kept. The others would get no weight anyway, but would still be
-    part of each coefficient broadcast and of every task's gradient.
+    Features that get no weight anyway would otherwise be part of each coefficient broadcast and of
+    every task's gradient.
     """
-    n_tasks = max(1, math.ceil(profile.varying.n_set.sum() / MIN_ENTRIES_PER_TASK))
-    features = select_features(F.col("features"), profile.features)
-    rows = examples.coalesce(n_tasks).select("label", features.alias("features")).persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    rows = examples.select("label", "features", "features.indices")
+    if features.max(initial=0) <= MAX_INLINE_FEATURE_INDEX:
+        placed = rows.withColumn("places", places_among(F.col("indices"), features))
+    else:
+        numbers = pa.table({"feature": features, "place": np.arange(len(features))})
+        table = examples.sparkSession.createDataFrame(numbers)
+        in_order = F.sort_array(F.collect_list(F.struct("position", "place")))["place"]
+        placed = look_up_elements(rows, "indices", table, "feature", in_order.alias("places"))
+        placed = placed.withColumn("places", F.coalesce("places", "indices"))
+    narrow = renumbered(F.col("features"), F.col("places"), len(features))
+    return stage(placed.select("label", in_ml_layout(narrow).alias("features")), _MLLIB_SCHEMA)

@@ -73,7 +73,9 @@ def evaluate_strictly(
     """Training and test metrics when not even the encodings have seen a test row."""
     documents = stage_documents(with_split(usable), stop_words, "split", "label")
     examples, encodings, model = _fit_from_scratch(documents, F.col("split") == "train", penalty)
-    schema = "split string, n_rows long, n_positive long, n_features long, auc double, accuracy double"
+    schema = (
+        "split string, n_rows long, n_positive long, n_features long, auc double, accuracy double"
+    )
     nothing = local_table(usable.sparkSession, [], schema)
     if model is None:
         return nothing

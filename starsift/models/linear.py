@@ -38,6 +38,11 @@ class LinearModel:
     coefficients: np.ndarray
     intercept: float
 
+    @classmethod
+    def constant(cls, intercept: float) -> "LinearModel":
+        """A model that gives every row the same margin."""
+        return cls(np.zeros(0, np.int64), np.zeros(0), intercept)
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``margin``, ``probability`` and ``prediction`` of each row's ``features``."""
         return (
@@ -72,7 +77,9 @@ def margins(models: Sequence[LinearModel]) -> Column:
     return dot_products(F.col("features"), features, weights, intercepts)
 
 
-def with_weighted_sum(rows: DataFrame, vector: str, weights: Sequence[float], name: str) -> DataFrame:
+def with_weighted_sum(
+    rows: DataFrame, vector: str, weights: Sequence[float], name: str
+) -> DataFrame:
     """Add the dot product of an MLlib vector column with one weight per position, in the JVM."""
     weighted = ElementwiseProduct(
         scalingVec=DenseVector(weights), inputCol=vector, outputCol=name

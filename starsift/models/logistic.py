@@ -6,7 +6,6 @@ The intercept is free of it. The coefficients that come back apply to the featur
 
 import math
 from collections.abc import Sequence
-from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
@@ -15,13 +14,16 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.models.examples import FeatureProfile, solver_input
+from starsift.models.examples import FeatureProfile, stage_for_mllib
 from starsift.models.linear import LinearModel
 from starsift.plans.parallelism import jobs_to_fill_cluster, run_together
 
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
 
+# Each task returns a whole gradient per iteration, which is not worth it for fewer vector entries.
+MIN_ENTRIES_PER_TASK = 2_000_000
+
 # Gradients are summed in a tree that is deep enough for no task to merge more than this many.
 _GRADIENTS_PER_MERGE = 100
 
@@ -57,6 +59,11 @@ def estimator(penalty: Penalty, family: str = "binomial") -> LogisticRegression:
     )
 
 
+def _solver_input(examples: DataFrame, profile: FeatureProfile) -> DataFrame:
+    n_tasks = math.ceil(profile.varying.n_set.sum() / MIN_ENTRIES_PER_TASK)
+    return stage_for_mllib(examples, profile.features).coalesce(n_tasks)
+
+
 def _solve(
     rows: DataFrame, features: np.ndarray, penalty: Penalty, family: str = "binomial"
 ) -> list[LinearModel]:
@@ -70,12 +77,13 @@ def _solve(
 def _solve_all(
     examples: DataFrame, profile: FeatureProfile, penalties: Sequence[Penalty]
 ) -> dict[Penalty, LinearModel]:
-    """Run binomial fits side by side. Those that need the same features share their input."""
-    viable = {penalty.l1: profile.viable_under(penalty.l1) for penalty in penalties}
-    with ExitStack() as cached:
-        rows = {l1: cached.enter_context(solver_input(examples, viable[l1])) for l1 in viable}
-        fits = [partial(_solve, rows[p.l1], viable[p.l1].features, p) for p in penalties]
-        results = run_together(examples.sparkSession, fits, jobs_to_fill_cluster(examples))
+    """Run binomial fits side by side, on the features that any of them may give weight."""
+    if not penalties:
+        return {}
+    viable = profile.viable_under(min(penalty.l1 for penalty in penalties))
+    rows = _solver_input(examples, viable)
+    fits = [partial(_solve, rows, viable.features, penalty) for penalty in penalties]
+    results = run_together(examples.sparkSession, fits, jobs_to_fill_cluster(rows))
     return {penalty: model for penalty, (model,) in zip(penalties, results)}
 
 
@@ -92,7 +100,7 @@ def fit_each(
     if not profile.has_both_labels:
         return {}
     prior_log_odds = math.log(profile.n_positive / (profile.n_rows - profile.n_positive))
-    intercept_only = LinearModel(profile.features, np.zeros(len(profile.features)), prior_log_odds)
+    intercept_only = LinearModel.constant(prior_log_odds)
     top_signal = profile.varying.signal.to_numpy().max(initial=0)
     problems = {p: p if p.reg else Penalty(0.0) for p in penalties if p.l1 < top_signal}
     solved = _solve_all(examples, profile, sorted(set(problems.values())))
@@ -118,8 +126,8 @@ def fit_classes(
     if len(sizes) < 2:
         return {}
     profile = FeatureProfile.of(examples)
-    if not len(profile.features):
-        return {c: LinearModel(profile.features, np.zeros(0), math.log(n)) for c, n in sizes.items()}
+    if profile.varying.empty:
+        return {value: LinearModel.constant(math.log(n)) for value, n in sizes.items()}
     number = F.array_position(F.lit(list(sizes)), F.col(column).cast("int")) - 1
-    with solver_input(examples.withColumn("label", number.cast("double")), profile) as rows:
-        return dict(zip(sizes, _solve(rows, profile.features, penalty, "multinomial")))
+    rows = _solver_input(examples.withColumn("label", number.cast("double")), profile)
+    return dict(zip(sizes, _solve(rows, profile.features, penalty, "multinomial")))

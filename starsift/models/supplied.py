@@ -32,8 +32,6 @@ def _feature_names() -> Column:
 class SuppliedClassifier:
     """Reads the weights once, then scores any number of tables or micro-batches."""
 
-    INPUT_COLUMNS = ("product_category", "verified_purchase", "helpful_votes", "review_body")
-
     def __init__(self, weights: DataFrame) -> None:
         self._table = weights.select("feature", "weight")
         rows = self._table.take(MAX_BROADCAST_WEIGHTS + 1)

@@ -11,10 +11,10 @@ from functools import cached_property
 from itertools import accumulate
 
 from pyspark.ml.feature import IDFModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.vectors import concatenate, explode_entries, from_ml, one_hot
+from starsift.functions.vectors import concatenate, explode_entries, from_ml, one_hot, to_ml
 from starsift.operators.idf import fit_idf, slot_count
 from starsift.operators.terms import N_SLOTS, with_term_counts
 from starsift.plans.joins import look_up, row_bytes
@@ -143,8 +143,8 @@ class Encodings:
             "categories": self.categories.index,
             "widths": local_table(spark, self.widths.items(), "block string, width int"),
         }
-        writes = [lambda: write_tables(tables, folder), lambda: self.idf.save(join_path(folder, "idf"))]
-        run_together(spark, writes)
+        idf_path = join_path(folder, "idf")
+        run_together(spark, [lambda: write_tables(tables, folder), lambda: self.idf.save(idf_path)])
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Encodings":
@@ -175,16 +175,16 @@ class Encodings:
         return sum(self.widths.values())
 
     def transform(self, documents: DataFrame) -> DataFrame:
-        """Add a sparse ``<block>_vector`` for each block, and all of them as ``features``."""
-        widths = self.widths
-        placed = self.idf.transform(self.counts.transform(self.categories.transform(documents)))
-        vectors = {
-            f"{block}_vector": one_hot(F.col(f"{block}_position"), widths[block])
-            for block in ONE_HOT_BLOCKS
-        }
-        vectors["text_vector"] = from_ml(F.col("tfidf"))
-        features = concatenate([F.col(name) for name in vectors]).alias("features")
-        return placed.withColumns(vectors).select(*documents.columns, *vectors, features)
+        """Add ``features``: the five blocks as one sparse vector."""
+        features = concatenate([*self._one_hots().values(), from_ml(F.col("tfidf"))])
+        return self._placed(documents).select(*documents.columns, features.alias("features"))
+
+    def with_block_vectors(self, documents: DataFrame) -> DataFrame:
+        """Add ``<block>_vector``, an MLlib vector, for each of the five blocks."""
+        blocks = {block: to_ml(vector) for block, vector in self._one_hots().items()}
+        blocks["text"] = F.col("tfidf")
+        vectors = [vector.alias(f"{block}_vector") for block, vector in blocks.items()]
+        return self._placed(documents).select(*documents.columns, *vectors)
 
     def entries(self, documents: DataFrame, *keep: str) -> DataFrame:
         """One row with ``feature_index``, ``block`` and ``value`` per non-zero feature."""
@@ -198,6 +198,12 @@ class Encodings:
             .select(*keep, index, block.alias("block"), "value")
         )
 
+    def _placed(self, documents: DataFrame) -> DataFrame:
+        return self.idf.transform(self.counts.transform(self.categories.transform(documents)))
+
+    def _one_hots(self) -> dict[str, Column]:
+        return {b: one_hot(F.col(f"{b}_position"), self.widths[b]) for b in ONE_HOT_BLOCKS}
+
 
 def describe_features(entries: DataFrame, n_vectors: int) -> DataFrame:
     """Per feature that is ever set: how often, and its mean, spread and maximum, zeros included.

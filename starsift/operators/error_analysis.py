@@ -16,7 +16,9 @@ def _is_right() -> Column:
     return predicted_label(F.col("probability")) == F.col("label")
 
 
-def metrics_by(scores: DataFrame, reviews: DataFrame, column: str = "product_category") -> DataFrame:
+def metrics_by(
+    scores: DataFrame, reviews: DataFrame, column: str = "product_category"
+) -> DataFrame:
     """Each model's metrics per value of a review column. Unknown reviews fall under null."""
     values = reviews.select("review_id", column).dropna().distinct()
     narrow = scores.select("model_name", "review_id", "label", "probability")

@@ -59,7 +59,9 @@ def confusion_table(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
     def row(label: float, pred_0: str, pred_1: str) -> Column:
         return F.struct(
-            F.lit(label).alias("label"), F.col(pred_0).alias("pred_0"), F.col(pred_1).alias("pred_1")
+            F.lit(label).alias("label"),
+            F.col(pred_0).alias("pred_0"),
+            F.col(pred_1).alias("pred_1"),
         )
 
     rows = F.array(row(0.0, "tn", "fp"), row(1.0, "fn", "tp"))

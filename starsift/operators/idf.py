@@ -25,8 +25,8 @@ def fit_idf(documents: DataFrame, min_doc_freq: int = 1) -> IDFModel:
     if counts.isEmpty():
         # MLlib cannot fit on nothing. One document without terms gives the same weights: all 0.
         blank = local_table(documents.sparkSession, [([],)], "terms array<string>")
-        hashing = HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=slot_count(counts))
-        counts = hashing.transform(blank)
+        hashing = HashingTF(inputCol="terms", outputCol="term_counts")
+        counts = hashing.setNumFeatures(slot_count(counts)).transform(blank)
     return IDF(inputCol="term_counts", outputCol="tfidf", minDocFreq=min_doc_freq).fit(counts)
 
 

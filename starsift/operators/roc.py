@@ -4,12 +4,15 @@ The input is a scored table as in ``evaluation``. Exact results count rows per d
 take distributed running totals, so neither a dominant model nor a constant score overloads a task.
 """
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.statistics import DECISION_THRESHOLD
+from starsift.functions.vectors import array_literal
 from starsift.operators.evaluation import count_labels, with_rates
 from starsift.plans.running import running_totals, windowed_totals
 
@@ -48,7 +51,7 @@ def area_under_curve(
 
 
 def all_metrics(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Row counts, confusion counts, the exact ``auc`` and the rates, from one pass over the rows."""
+    """Row counts, confusion counts, the exact ``auc`` and the rates, all from one pass."""
     predicted = F.col("threshold") > DECISION_THRESHOLD
 
     def count(kind: str, condition: Column | None = None) -> Column:
@@ -115,7 +118,7 @@ def thin_curve(points: DataFrame, groups: Sequence[str] = (), n_stretches: int =
 def thresholds_for_precision(
     scored: DataFrame, groups: Sequence[str] = (), percents: Sequence[int] = PRECISION_TARGETS
 ) -> DataFrame:
-    """Per wanted precision, the lowest threshold that reaches it, and so the one with most recall."""
+    """Per wanted precision, the lowest threshold that reaches it, which has the most recall."""
     hits = F.col("running_positive")
     selected = hits + F.col("running_negative")
 
@@ -144,8 +147,8 @@ def estimate_area(
     distribution by at most ``1 / (2k)`` plus the sketch's rank error, however tightly the scores
     cluster, and the area by no more than the two moves together.
     """
-    k = round(1 / error) * 2
-    shares = F.from_json(F.lit(str([(i + 0.5) / k for i in range(k)])), "array<double>")
+    k = math.ceil(2 / error)
+    shares = array_literal((np.arange(k) + 0.5) / k, "double")
     sketches = scored.groupBy(*groups, "label").agg(
         F.count("*").alias("n_rows"), F.percentile_approx(score, shares, 5 * k).alias("quantiles")
     )

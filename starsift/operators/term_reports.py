@@ -26,7 +26,7 @@ def count_stems(stemmed: DataFrame) -> DataFrame:
 
 
 def with_slots(stems: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Repeat each row per ``width``, with the ``slot`` that its ``stem`` hashes to at that width."""
+    """Repeat each row per ``width``, with the ``slot`` that its ``stem`` hashes to there."""
     hashed = stems.withColumn("_terms", F.array("stem"))
     placements = []
     for width in widths:

@@ -7,8 +7,9 @@ from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.parsing import matches_whole
 from starsift.functions.stemming import stem, stem_each
-from starsift.functions.text import ascii_lower, tokenize
+from starsift.functions.text import ascii_lower, clean_tokens
 from starsift.functions.vectors import explode_entries, from_ml
 from starsift.plans.joins import look_up_elements
 from starsift.sources.tables import local_table
@@ -26,19 +27,25 @@ def english_stop_words(spark: SparkSession) -> DataFrame:
 
 
 def with_tokens(cleaned: DataFrame) -> DataFrame:
-    """Add the words of ``clean_review_body``; a null body has none."""
-    return cleaned.withColumn("tokens", tokenize(F.coalesce("clean_review_body", F.lit(""))))
+    """Add the words of the cleaned body; a null body has none.
+
+    Where the raw body is still at hand they are taken from that, which saves a pass over the text.
+    """
+    body = F.col("review_body" if "review_body" in cleaned.columns else "clean_review_body")
+    return cleaned.withColumn("tokens", F.coalesce(clean_tokens(body), F.array()))
 
 
 def with_content_tokens(cleaned: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Add the tokens, and the same list without stop words. Order and repeats are kept."""
     tokenized = with_tokens(cleaned)
-    stop_list = stop_words.dropna(subset="word").select(ascii_lower(F.col("word")).alias("word"))
+    lowercase = stop_words.select(ascii_lower(F.col("word")).alias("word"))
+    # No other word can equal a token, and these need no escaping in SQL.
+    stop_list = lowercase.where(matches_whole(F.col("word"), "[a-z0-9]+"))
     words = [row.word for row in stop_list.take(MAX_INLINE_STOP_WORDS + 1)]
     if len(words) <= MAX_INLINE_STOP_WORDS:
-        return StopWordsRemover(
-            inputCol="tokens", outputCol="content_tokens", stopWords=words, caseSensitive=True
-        ).transform(tokenized)
+        listed = "', '".join(words)
+        content = F.expr(f"filter(tokens, token -> token NOT IN ('{listed}'))")
+        return tokenized.withColumn("content_tokens", content)
 
     flags = stop_list.distinct().withColumn("is_stop_word", F.lit(True))
     kept = F.collect_list(F.when(F.isnull("is_stop_word"), F.struct("position", "word")))
@@ -54,7 +61,9 @@ def with_stems(cleaned: DataFrame, stop_words: DataFrame) -> DataFrame:
     return stemmed.drop("tokens", "content_tokens")
 
 
-def with_term_counts(cleaned: DataFrame, stop_words: DataFrame, n_slots: int = N_SLOTS) -> DataFrame:
+def with_term_counts(
+    cleaned: DataFrame, stop_words: DataFrame, n_slots: int = N_SLOTS
+) -> DataFrame:
     """Add the stems, and an MLlib vector that counts them in hashed slots. Collisions add up."""
     hashing = HashingTF(inputCol="words_stemmed", outputCol="term_counts", numFeatures=n_slots)
     return hashing.transform(with_stems(cleaned, stop_words))

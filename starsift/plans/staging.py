@@ -7,9 +7,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starsift.sources.folders import join_path, locate
-from starsift.sources.tables import write_table
+from starsift.sources.tables import read_parquet
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,9 +35,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return join_path(folder, name)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute rows now and keep them as Parquet: for wide tables that are read a part at a time."""
-    return write_table(rows, scratch_path(rows.sparkSession, "staged"))
+    path = scratch_path(rows.sparkSession, "staged")
+    rows.write.parquet(path)
+    return read_parquet(rows.sparkSession, path, schema=read_as or rows.schema)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

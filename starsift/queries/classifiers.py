@@ -6,7 +6,6 @@ all usable reviews, and the model is fitted on the training side of the split.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.jobs.featurize import feature_table
 from starsift.jobs.predict import score_with_saved, train_and_save
 from starsift.jobs.train import tune_and_test
 from starsift.models import experiments, forest, logistic, tuning
@@ -15,7 +14,6 @@ from starsift.models.explanation import strongest_slots
 from starsift.models.naive_bayes import NaiveBayes
 from starsift.models.stars import predict_stars
 from starsift.models.supplied import SuppliedClassifier
-from starsift.operators.encoding import Encodings, stage_documents
 from starsift.operators.sampling import train_and_test, with_split
 from starsift.operators.term_reports import count_stems
 from starsift.operators.terms import with_stems, with_term_counts
@@ -70,10 +68,7 @@ def elastic_net_path(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Store the archive's feature table, run the training job on it, and return its metrics."""
-    keep = ("review_id", "label", "words_stemmed")
-    documents = stage_documents(*inputs.corpus(spark, folder), *keep)
-    features_path = scratch_path(spark, "features")
-    write_table(feature_table(documents, Encodings.fit(documents)), features_path)
+    features_path = inputs.stored_features(spark, folder)
     return tune_and_test(spark, features_path, scratch_path(spark, "trained"))
 
 
@@ -104,7 +99,8 @@ def strongest_terms(spark: SparkSession, folder: str) -> DataFrame:
     if model is None:
         schema = "direction string, term_rank int, slot int, stem string, effect double"
         return local_table(spark, [], schema)
-    return strongest_slots(model, profile, encodings.spans["text"], count_stems(with_stems(*corpus)))
+    stems = count_stems(with_stems(*corpus))
+    return strongest_slots(model, profile, encodings.spans["text"], stems)
 
 
 def evaluate_without_leakage(spark: SparkSession, folder: str) -> DataFrame:

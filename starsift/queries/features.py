@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.vectors import from_ml
-from starsift.jobs.featurize import featurize
+from starsift.functions.vectors import explode_entries, from_ml
+from starsift.jobs.featurize import assemble, featurize
 from starsift.jobs.predict import new_documents
 from starsift.operators.cleaning import clean, usable
 from starsift.operators.encoding import (
+    BLOCKS,
     CATEGORY_BLOCKS,
     COUNT_BLOCKS,
     ONE_HOT_BLOCKS,
@@ -21,7 +22,7 @@ from starsift.operators.encoding import (
 from starsift.plans.staging import checkpoint, scratch_path
 from starsift.queries import inputs
 from starsift.queries import sql_parts as sql
-from starsift.sources.tables import write_table
+from starsift.sources.tables import read_parquet, write_table
 
 # ``numbered`` and ``widths`` are fitted on the usable reviews. ``positions`` applies them to
 # ``encoded``, which the statement has to define.
@@ -147,16 +148,17 @@ FROM (
 
 
 def featurize_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the featurizing job on the whole cleaned archive, and describe each row that it stored."""
+    """Run the featurizing job on the whole cleaned archive, and describe each stored row."""
     cleaned_path = scratch_path(spark, "cleaned")
     write_table(clean(inputs.reviews(spark, folder)), cleaned_path)
     output = scratch_path(spark, "featurized")
     stored = featurize(spark, cleaned_path, output, inputs.stop_words(spark, folder), fraction=1)
+    vectors = {block: from_ml(F.col(f"{block}_vector")) for block in BLOCKS}
     positions = [
-        F.get(from_ml(F.col(f"{block}_vector"))["indices"], 0).cast("int").alias(f"{block}_position")
+        F.get(vectors[block]["indices"], 0).cast("int").alias(f"{block}_position")
         for block in ONE_HOT_BLOCKS
     ]
-    weights = from_ml(F.col("text_vector"))["values"]
+    weights = vectors["text"]["values"]
     return stored.select(
         "review_id",
         "label",
@@ -174,7 +176,20 @@ SELECT review_id, CAST(rating > 3 AS DOUBLE) AS label, category_position, verifi
 FROM positions
 LEFT JOIN (SELECT doc, string_agg(stem, ' ' ORDER BY place) AS joined FROM stems GROUP BY doc)
     USING (doc)
-LEFT JOIN (SELECT doc, count(*) AS slots, sum(tfidf) AS total FROM tfidf GROUP BY doc) USING (doc)"""
+LEFT JOIN (SELECT doc, count(*) AS slots, sum(tfidf) AS total FROM tfidf GROUP BY doc)
+    USING (doc)"""
+
+
+def reread_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-zero entries of each review's vector, read back from a stored feature table."""
+    examples = assemble(read_parquet(spark, inputs.stored_features(spark, folder)))
+    entry = explode_entries(F.col("features")).alias("feature_index", "value")
+    return examples.select("review_id", "label", entry).where(F.col("value") != 0)
+
+
+REREAD_FEATURES_SQL = f"""{_WITH_ENTRIES}
+SELECT review_id, CAST(rating > 3 AS DOUBLE) AS label, feature_index, value
+FROM usable JOIN entries USING (doc)"""
 
 
 def featurize_new_reviews(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.jobs.featurize import CARRIED_COLUMNS, feature_table
 from starsift.operators.cleaning import usable
+from starsift.operators.encoding import Encodings, stage_documents
 from starsift.operators.evaluation import judged
 from starsift.plans.parallelism import spread
-from starsift.sources.tables import read_table
+from starsift.plans.staging import scratch_path
+from starsift.schema import PREDICTOR_COLUMNS
+from starsift.sources.tables import read_table, write_table
 
 
 def reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,11 +27,18 @@ def corpus(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return usable(spread(reviews(spark, folder))), stop_words(spark, folder)
 
 
+def stored_features(spark: SparkSession, folder: str) -> str:
+    """Store the feature table of all usable reviews, and return its path."""
+    documents = stage_documents(*corpus(spark, folder), *CARRIED_COLUMNS)
+    path = scratch_path(spark, "features")
+    write_table(feature_table(documents, Encodings.fit(documents)), path)
+    return path
+
+
 def deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivery of the review feed once, with the columns that a classifier reads."""
-    columns = ["product_category", "verified_purchase", "helpful_votes", "review_body"]
     feed = read_table(spark, folder, "review_feed")
-    return feed.select("delivery_id", "review_id", *columns).distinct()
+    return feed.select("delivery_id", "review_id", *PREDICTOR_COLUMNS).distinct()
 
 
 def scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,18 @@ CLEAN_REVIEWS_SQL = f"""
 SELECT {sql.CLEANED_COLUMNS} FROM (FROM reviews WHERE {sql.IS_COMPLETE})"""
 
 
+def store_cleaned_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the cleaned table with a subfolder per year, so that readers can skip whole years."""
+    dated = inputs.reviews(spark, folder).withColumn("review_year", F.year("review_date"))
+    cleaned = clean(dated, keep=["review_year"])
+    return write_table(cleaned, scratch_path(spark, "cleaned"), partition_by=["review_year"])
+
+
+STORE_CLEANED_BY_YEAR_SQL = f"""
+SELECT {sql.CLEANED_COLUMNS}, CAST(year(review_date) AS INT) AS review_year
+FROM (FROM reviews WHERE {sql.IS_COMPLETE})"""
+
+
 def preview_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 newest complete reviews, cleaned. They are picked first, so only they are cleaned."""
     newest_first = [F.desc("review_date"), "review_id"]

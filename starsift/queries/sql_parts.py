@@ -173,7 +173,7 @@ FROM bodies JOIN margins USING (doc)"""
 
 
 # ``filled_lines`` numbers the non-blank lines of each file. ``data_lines`` are those after the
-# header, and ``listed_lines`` repeats them once per listing. Both have their quote-aware ``fields``.
+# header, and ``listed_lines`` repeats them once per listing. Both come with their ``fields``.
 WITH_LINES = r"""
 WITH filled_lines AS (
     SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS line_no

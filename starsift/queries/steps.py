@@ -1,4 +1,4 @@
-"""The single steps of cleaning and profiling, each over the whole archive, to be looked at alone."""
+"""The single steps of cleaning and profiling, each run alone over the whole archive."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,7 +194,8 @@ REVIEW_YEARS_SQL = "SELECT review_id, CAST(year(review_date) AS INT) AS review_y
 def placed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every token of every usable review, with its place in the review counted from 0."""
     usable, _ = inputs.corpus(spark, folder)
-    return terms.one_per_row(terms.with_tokens(usable), "tokens", "review_id")
+    tokenized = usable.withColumn("tokens", text.tokenize(F.col("clean_review_body")))
+    return terms.one_per_row(tokenized, "tokens", "review_id")
 
 
 PLACED_TOKENS_SQL = f"""{sql.WITH_USABLE}

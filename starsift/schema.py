@@ -60,6 +60,9 @@ NUMERIC_COLUMNS = ("star_rating", "helpful_votes", "total_votes")
 
 TEXT_COLUMNS = ("review_headline", "review_body")
 
+# What a classifier reads. The headline is left out because it often states the rating.
+PREDICTOR_COLUMNS = ("product_category", "verified_purchase", "helpful_votes", "review_body")
+
 CLEANED_COLUMNS = (
     "review_id",
     "clean_review_body",

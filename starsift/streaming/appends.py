@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.models.supplied import SuppliedClassifier
 from starsift.operators.cleaning import clean
-from starsift.schema import REVIEW_SCHEMA
+from starsift.schema import PREDICTOR_COLUMNS, REVIEW_SCHEMA
 from starsift.sources.delimited import parse_reviews, read_data_lines
 from starsift.sources.folders import literal_path
 from starsift.sources.tables import read_parquet
@@ -43,11 +43,11 @@ def clean_deliveries(
 def score_deliveries(
     deliveries: DataFrame, weights: DataFrame, table: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Score every delivery that has a body once, with a supplied classifier; see ``read_scores``."""
+    """Score each delivery with a body once, using a supplied classifier; see ``read_scores``."""
     classifier = SuppliedClassifier(weights)
     batches = Versions(deliveries.sparkSession, table)
     ids = ("delivery_id", "review_id")
-    fresh = deliveries.select(*ids, *classifier.INPUT_COLUMNS).dropDuplicates(["delivery_id"])
+    fresh = deliveries.select(*ids, *PREDICTOR_COLUMNS).dropDuplicates(["delivery_id"])
 
     def score(batch: DataFrame, number: int) -> None:
         batches.write(number, classifier.score(batch, *ids))

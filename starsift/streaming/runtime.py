@@ -32,7 +32,7 @@ _EACH_FILE_ONCE = {
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of each file in a folder and its subfolders, ``files_per_batch`` at most at a time."""
+    """A reader of every file under a folder, at most ``files_per_batch`` at a time."""
     reader = spark.readStream.options(**_EACH_FILE_ONCE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 

@@ -112,7 +112,9 @@ def arrow_table(rows: Iterable[dict], schema: StructType = REVIEW_SCHEMA) -> pa.
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType = REVIEW_SCHEMA) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[dict], schema: StructType = REVIEW_SCHEMA
+) -> DataFrame:
     """Rows as a DataFrame."""
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
@@ -182,7 +184,9 @@ def awkward_rows() -> dict[str, list[dict]]:
             {"line_id": 10**9 + 3 * n, "file_name": name, "line_text": text}
             for n, (name, text) in reversed(list(enumerate(lines)))
         ],
-        "file_manifest": [{"file_name": name, "remark": 'a "note",\non two lines'} for name in listed],
+        "file_manifest": [
+            {"file_name": name, "remark": 'a "note",\non two lines'} for name in listed
+        ],
         "model_weights": [{"feature": "category=", "weight": 0.25}],
         "stop_words": [{"word": "WELL"}, {"word": "oK"}],
     }

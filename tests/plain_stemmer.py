@@ -19,7 +19,8 @@ STEP_2 = dict(
 )
 STEP_3 = dict(
     pair.split(">")
-    for pair in "tional>tion ational>ate alize>al icate>ic iciti>ic ical>ic ful> ness> ative>".split()
+    for pair in """tional>tion ational>ate alize>al icate>ic iciti>ic ical>ic ful> ness>
+    ative>""".split()
 )
 STEP_4 = "al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize ion".split()
 
@@ -86,7 +87,8 @@ def stem(word: str) -> str:
         word = word[:-1] + "i"
 
     head, suffix = _split(word, STEP_2)
-    if suffix and len(head) >= r1 and head[-1] in {"ogi": "l", "li": "cdeghkmnrt"}.get(suffix, head):
+    may_precede = {"ogi": "l", "li": "cdeghkmnrt"}.get(suffix, head)
+    if suffix and len(head) >= r1 and head[-1] in may_precede:
         word = head + STEP_2[suffix]
     head, suffix = _split(word, STEP_3)
     if suffix and len(head) >= (r2 if suffix == "ative" else r1):

@@ -64,7 +64,9 @@ def test_held_out_reviews_get_the_optimal_probabilities(
     spark, awkward_tables, ridge, encoder, held_out
 ):
     rows = sorted(classifiers.predict_test_reviews(spark, awkward_tables).collect())
-    assert [(r.review_id, r.label) for r in rows] == [(d.row["review_id"], d.label) for d in held_out]
+    assert [(r.review_id, r.label) for r in rows] == [
+        (d.row["review_id"], d.label) for d in held_out
+    ]
     expected = ridge.probabilities(vectors(encoder, held_out))
     assert [row.probability for row in rows] == approx(expected, abs=1e-3)
     for row in rows:

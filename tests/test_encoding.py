@@ -41,7 +41,9 @@ def test_slots_and_weights_of_a_tiny_corpus(documents):
 
 def test_one_hot_blocks_are_those_of_the_mllib_encoders(documents):
     values = zip("bacc", (0, 1, 5, 1))
-    corpus = documents(*(review(c + str(n), product_category=c, helpful_votes=n) for c, n in values))
+    corpus = documents(
+        *(review(c + str(n), product_category=c, helpful_votes=n) for c, n in values)
+    )
     stages = [
         StringIndexer(inputCol="product_category", outputCol="number"),
         OneHotEncoder(inputCols=["number", "helpful_votes"], outputCols=["category", "votes"]),

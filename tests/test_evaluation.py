@@ -19,7 +19,9 @@ SCHEMA = "label double, probability double"
 @pytest.fixture(scope="module")
 def ten_scores(spark):
     labels = [1, 1, 0, 1, 0, 1, 0, 0, 0, 0]
-    return local_table(spark, zip(labels, [0.9, 0.8, 0.8, 0.6, 0.55, 0.4, 0.3, 0.2, 0.1, 0.1]), SCHEMA)
+    return local_table(
+        spark, zip(labels, [0.9, 0.8, 0.8, 0.6, 0.55, 0.4, 0.3, 0.2, 0.1, 0.1]), SCHEMA
+    )
 
 
 @pytest.fixture(scope="module")

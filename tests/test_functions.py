@@ -2,7 +2,7 @@ import datetime
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.ml.feature import RegexTokenizer, VectorAssembler
 from pyspark.ml.linalg import Vectors
@@ -42,9 +42,12 @@ def test_cleaning_counting_and_splitting(spark, body, cleaned, n_words, tokens):
 
 
 @settings(max_examples=10, deadline=None, database=None)
+@example(texts=[f"a{chr(code)}b" for code in range(256)])
 @given(st.lists(st.text(st.characters(codec="ascii") | st.characters(codec="utf-8")), min_size=20))
 def test_cleaning_any_text(spark, texts):
     assert apply(spark, text.clean_text, texts) == [plain.clean(value) for value in texts]
+    in_two_steps = apply(spark, lambda value: text.tokenize(text.clean_text(value)), texts)
+    assert apply(spark, text.clean_tokens, texts) == in_two_steps
 
 
 def test_tokens_are_those_of_the_mllib_tokenizer(spark):
@@ -128,9 +131,19 @@ def test_selecting_and_weighing_features_across_batches(ml_vectors, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     vector, features = vectors.from_ml(F.col("a")), np.array([2, 4])
     weights, constants = np.array([[1.0, 10.0], [0.0, -1.0]]), np.array([0.5, 0.0])
+    places = vectors.places_among(vector["indices"], features)
     rows = ml_vectors.select(
-        vectors.select_features(vector, features),
+        vectors.to_ml(vectors.renumbered(vector, places, len(features))),
         vectors.dot_products(vector, features, weights, constants),
     ).collect()
     assert [list(selected.toArray()) for selected, _ in rows] == [[0, 3], [0, 0], [2, 4]]
     assert [products for _, products in rows] == [[30.5, -3], [0.5, 0], [42.5, -4]]
+
+
+@pytest.mark.parametrize("features", [[], [0, 63, 64, 127, 300], range(200), range(1, 300, 7)])
+def test_places_are_right_at_every_bit_of_the_bitmap(spark, features):
+    chosen = np.array(features, int)
+    (places,) = apply(
+        spark, lambda i: vectors.places_among(i, chosen), [[*range(400)]], "array<long>"
+    )
+    assert places == [features.index(i) if i in features else None for i in range(400)]

@@ -100,7 +100,9 @@ def test_cleaning_leaves_its_reports(finished):
         "correlation_matrix": 9,
     }
     assert reports["missing_files"] == [{"file_name": "gone.tsv"}]
-    assert reports["monthly_volume"] == [{"review_year_month": "2014-05", "n_reviews": N_REVIEWS + 2}]
+    assert reports["monthly_volume"] == [
+        {"review_year_month": "2014-05", "n_reviews": N_REVIEWS + 2}
+    ]
 
 
 def test_the_feature_table_reads_back_as_mllib_vectors(spark, finished):
@@ -129,7 +131,9 @@ def test_training_leaves_reports_that_agree_with_its_metrics(finished):
 
 def test_what_the_stages_saved_scores_new_reviews(finished, tmp_path):
     bodies = {"glad": "Loving it, superb!", "sad": "Awful. It broke.", "silent": None}
-    reviews = [made_up.review(name, review_body=body, star_rating=None) for name, body in bodies.items()]
+    reviews = [
+        made_up.review(name, review_body=body, star_rating=None) for name, body in bodies.items()
+    ]
     pq.write_table(made_up.arrow_table(reviews), tmp_path / "new.parquet")
     run(
         "score",
@@ -154,7 +158,7 @@ def test_featurizing_samples_a_quarter_unless_told_otherwise(finished, tmp_path)
 
 
 def test_a_job_refuses_an_output_folder_that_exists(spark, export, tmp_path):
-    commands = {"clean": export, "featurize": {"cleaned": "unread"}, "train": {"features": "unread"}}
+    commands = {"clean": export, "featurize": {"cleaned": "any"}, "train": {"features": "any"}}
     for command, options in commands.items():
         with pytest.raises(FileExistsError):
             run(command, **options, output=tmp_path)

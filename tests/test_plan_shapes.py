@@ -27,7 +27,7 @@ def reviews(spark, small_tables):
     return inputs.reviews(spark, small_tables)
 
 
-def test_the_monthly_count_reads_three_columns_and_pushes_its_date_down(spark, small_tables, plan_of):
+def test_the_monthly_count_prunes_columns_and_pushes_its_date_down(spark, small_tables, plan_of):
     plan = plan_of(profiles.monthly_volume(spark, small_tables))
     assert "GreaterThanOrEqual(review_date,2005-01-01)" in plan
     assert "ReadSchema: struct<star_rating:string,review_body:string,review_date:date>" in plan
@@ -42,7 +42,7 @@ def test_scoring_with_supplied_weights_needs_neither(spark, small_tables, review
     classifier = SuppliedClassifier(read_table(spark, small_tables, "model_weights"))
     plan = plan_of(classifier.score(reviews, "review_id"))
     assert not re.search("Exchange|Python", plan)
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("translate(") == 1
 
 
 def test_text_is_stemmed_once_and_never_shuffled(reviews, stop_words, plan_of):
@@ -50,11 +50,11 @@ def test_text_is_stemmed_once_and_never_shuffled(reviews, stop_words, plan_of):
     entries = plan_of(terms.slot_values(documents, "term_counts", "review_id"))
     assert "Exchange" not in entries
     for plan in (entries, plan_of(term_reports.count_stems(documents))):
-        assert plan.count("ArrowEvalPython") == plan.count("regexp_extract_all") == 1
+        assert plan.count("ArrowEvalPython") == plan.count("translate(") == 1
 
 
 def test_word_counts_alone_do_not_clean_the_text(spark, small_tables, plan_of):
-    assert "regexp_replace" not in plan_of(profiles.correlation_matrix(spark, small_tables))
+    assert "translate(" not in plan_of(profiles.correlation_matrix(spark, small_tables))
 
 
 @pytest.mark.parametrize(

@@ -5,11 +5,12 @@ from collections import Counter
 from itertools import accumulate
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.models import supplied
+from starsift.models import examples, supplied
 from starsift.operators import terms
 from starsift.plans import joins, running
 from starsift.plans.ordering import with_position, write_sorted
@@ -26,6 +27,7 @@ def as_if_large(monkeypatch, configure):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(terms, "MAX_INLINE_STOP_WORDS", 3)
     monkeypatch.setattr(supplied, "MAX_BROADCAST_WEIGHTS", 3)
+    monkeypatch.setattr(examples, "MAX_INLINE_FEATURE_INDEX", 3)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
@@ -58,7 +60,9 @@ def test_the_plans_for_large_tables_give_the_same_rows(
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_totals_share_one_tight_group_among_tasks(spark, as_if_large, descending):
     chance = random.Random(1)
-    steps = sorted(((0.5 + n * 1e-15, chance.randrange(5)) for n in range(2000)), reverse=descending)
+    steps = sorted(
+        ((0.5 + n * 1e-15, chance.randrange(5)) for n in range(2000)), reverse=descending
+    )
     so_far = list(accumulate(amount for _, amount in steps))
     table = local_table(spark, steps, "score double, n long").repartition(3)
     totals = running.running_totals(table, [], "score", ["n"], descending=descending)
@@ -78,6 +82,14 @@ def test_a_lookup_shares_a_hot_key_among_tasks(spark, as_if_large, hot_key):
     assert largest_share(found) < 0.35
 
 
+def test_features_with_large_indices_are_renumbered_by_a_join(spark, as_if_large):
+    entries = [([1, 5, 2**40], [1.0, 2.0, 3.0]), ([], []), ([1], [4.0]), ([1, 5, 2**40], [5.0] * 3)]
+    schema = "label double, features struct<size: long, indices: array<long>, values: array<double>>"
+    rows = local_table(spark, [(n, (2**41, *vector)) for n, vector in enumerate(entries)], schema)
+    narrowed = examples.stage_for_mllib(rows, np.array([5, 9, 2**40])).orderBy("label").collect()
+    assert [list(row.features) for row in narrowed] == [[2, 0, 3], [0, 0, 0], [0, 0, 0], [5, 0, 5]]
+
+
 def test_sorted_files_hold_the_rows_in_name_order(spark, as_if_large, tmp_path):
     values = [None] * 5 + [50] * 3000 + list(range(100))
     rows = local_table(spark, zip(values), "value int").repartition(8)

@@ -53,7 +53,9 @@ def test_quartiles_are_never_interpolated(spark, exact):
 
 
 def test_missing_values_are_nulls_and_nans(spark):
-    table = local_table(spark, [(None, None), ("NaN", float("nan")), ("", 0.0)], "a string, b double")
+    table = local_table(
+        spark, [(None, None), ("NaN", float("nan")), ("", 0.0)], "a string, b double"
+    )
     assert_same_rows(profiling.count_missing(table), [("a", 2), ("b", 2)])
     assert_same_rows(profiling.count_nulls(table), [("a", 1), ("b", 1)])
 
@@ -98,7 +100,9 @@ def test_keyed_samples_and_splits_ignore_partitioning(spark):
 def test_rows_without_a_key_can_be_sampled_and_split(spark):
     rows = spark.range(4000)
     assert sampling.sample(rows, key=None, seed=1).count() == approx(1000, rel=0.15)
-    train, test = (s.collect() for s in sampling.train_and_test(sampling.with_split(rows, key=None)))
+    train, test = (
+        s.collect() for s in sampling.train_and_test(sampling.with_split(rows, key=None))
+    )
     assert sorted(row.id for row in train + test) == list(range(4000))
     assert Counter(row.fold for row in train) == approx({0: 933, 1: 933, 2: 933}, rel=0.15)
 
@@ -112,7 +116,9 @@ def test_distinct_counts_are_close(spark, awkward_tables):
     assert Counter(row[:2] for row in estimates) == Counter(groups.keys())
     for scope, category, n_rows, *counts in estimates:
         rows = groups[scope, category]
-        exact = [len({r[column] for r in rows} - {None}) for column in ("customer_id", "product_id")]
+        exact = [
+            len({r[column] for r in rows} - {None}) for column in ("customer_id", "product_id")
+        ]
         assert [n_rows, *counts] == [len(rows), *map(within_5_percent, exact)]
 
 
@@ -120,7 +126,9 @@ def test_distinct_counts_stay_close_for_many_values(spark):
     rows = spark.range(600_000).selectExpr(
         "string(id % 2) AS product_category", "id AS customer_id", "string(null) AS product_id"
     )
-    estimates = {row.product_category: row[3:] for row in sketches.estimate_distinct(rows).collect()}
+    estimates = {
+        row.product_category: row[3:] for row in sketches.estimate_distinct(rows).collect()
+    }
     half, whole = (within_5_percent(300_000), 0), (within_5_percent(600_000), 0)
     assert estimates == {"0": half, "1": half, None: whole}
 
@@ -135,7 +143,9 @@ def assert_frequent_tokens(rows, counts):
 
 
 def test_frequent_terms_are_found(spark, awkward_tables):
-    counts = Counter(token for document in plain.usable(awkward_tables) for token in document.tokens)
+    counts = Counter(
+        token for document in plain.usable(awkward_tables) for token in document.tokens
+    )
     assert_frequent_tokens(text.approx_frequent_terms(spark, awkward_tables).collect(), counts)
 
 
@@ -156,10 +166,12 @@ def test_vocabulary_growth_is_close(spark, medium_tables):
     seen = set()
     for row, (year, used) in zip(rows, sorted(tokens.items()), strict=True):
         seen.update(used)
-        assert row == (year, len(used), within_5_percent(len(set(used))), within_5_percent(len(seen)))
+        assert row[:2] == (year, len(used))
+        assert row[2:] == (within_5_percent(len(set(used))), within_5_percent(len(seen)))
 
 
 def test_estimates_of_an_empty_archive(spark, empty_tables):
-    assert profiles.approx_distinct_counts(spark, empty_tables).collect() == [("all", None, 0, 0, 0)]
+    distinct = profiles.approx_distinct_counts(spark, empty_tables)
+    assert distinct.collect() == [("all", None, 0, 0, 0)]
     assert text.approx_frequent_terms(spark, empty_tables).collect() == []
     assert text.approx_vocabulary_growth(spark, empty_tables).collect() == []

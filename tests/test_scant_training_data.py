@@ -26,7 +26,8 @@ def tables_of(small_tables, tmp_path_factory):
 @pytest.fixture(scope="module")
 def one_label(tables_of):
     """Every training review is favourable, and no test review is."""
-    return tables_of([made_up.review(n, star_rating="5" if n in TRAINING_IDS else "1") for n in IDS])
+    ratings = {name: "5" if name in TRAINING_IDS else "1" for name in IDS}
+    return tables_of([made_up.review(name, star_rating=stars) for name, stars in ratings.items()])
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +66,8 @@ def test_naive_bayes_copes_with_one_label(spark, one_label):
 
 
 def test_the_first_year_has_nothing_to_train_on(spark, one_label):
-    assert classifiers.backtest_by_year(spark, one_label).collect() == [(2014, 0, 40, N_TRAIN, None)]
+    rows = classifiers.backtest_by_year(spark, one_label).collect()
+    assert rows == [(2014, 0, 40, N_TRAIN, None)]
 
 
 def test_without_a_varying_feature_only_the_intercept_is_fitted(spark, all_alike):
@@ -75,7 +77,8 @@ def test_without_a_varying_feature_only_the_intercept_is_fitted(spark, all_alike
 
 def test_ratings_unseen_in_training_have_no_chance(spark, all_alike):
     rows = classifiers.predict_star_rating(spark, all_alike).collect()
-    assert [row[1:] for row in rows] == [approx((5, 5, 0, 1 / N_TRAIN, 0, 0, 1 - 1 / N_TRAIN))] * N_TEST
+    chances = (0, 1 / N_TRAIN, 0, 0, 1 - 1 / N_TRAIN)
+    assert [row[1:] for row in rows] == [approx((5, 5, *chances))] * N_TEST
 
 
 def test_if_no_fold_can_be_measured_the_weakest_penalty_wins(spark, all_alike):
@@ -89,5 +92,6 @@ def test_if_no_fold_can_be_measured_the_weakest_penalty_wins(spark, all_alike):
 def test_experiments_on_an_empty_archive(spark, empty_tables):
     curve = classifiers.learning_curve(spark, empty_tables).collect()
     assert curve == [(percent, 0, 0, None) for percent in (10, 25, 50, 100)]
-    assert [row.auc for row in classifiers.feature_ablation(spark, empty_tables).collect()] == [None] * 6
+    ablation = classifiers.feature_ablation(spark, empty_tables).collect()
+    assert [row.auc for row in ablation] == [None] * 6
     assert classifiers.backtest_by_year(spark, empty_tables).collect() == []

@@ -103,7 +103,8 @@ def test_headers_can_be_checked(spark, export):
     swapped = REVIEW_HEADER.replace("helpful_votes\ttotal_votes", "total_votes\thelpful_votes")
     files = {"good.tsv": [REVIEW_HEADER, line()], "swapped.tsv": [swapped, line()]}
     assert ids(read_listed_reviews(spark, export(files))) == ["R1", "R1"]
-    assert ids(read_listed_reviews(spark, export(files, ["good.tsv"]), check_headers=True)) == ["R1"]
+    only_good = export(files, ["good.tsv"])
+    assert ids(read_listed_reviews(spark, only_good, check_headers=True)) == ["R1"]
     with pytest.raises(Exception, match="swapped.tsv"):
         read_listed_reviews(spark, export(files), check_headers=True).collect()
 
@@ -163,7 +164,10 @@ def test_each_line_is_either_accepted_or_rejected(spark, awkward_tables):
 
 def test_one_odd_value_widens_a_columns_type(spark):
     odd = line(customer_id=2**31, star_rating="4.5", helpful_votes="n/a", product_parent=2**63)
-    texts = {"a": [REVIEW_HEADER, line(vine=None), odd.replace("\tN\t", "\t\t")], "b": ["h", "x\tx"]}
+    texts = {
+        "a": [REVIEW_HEADER, line(vine=None), odd.replace("\tN\t", "\t\t")],
+        "unlisted": [REVIEW_HEADER, line(total_votes="many")],
+    }
     rows = [(name, text) for name, lines in texts.items() for text in lines]
     lines = local_table(spark, [(n, *row) for n, row in enumerate(rows)], LINES_SCHEMA)
     manifest = local_table(spark, [("a",), ("a",)], "file_name string")

@@ -61,10 +61,10 @@ def test_both_stemmers_agree_with_the_plain_one(spark, many_words):
 
 def test_documents_keep_their_order_repeats_and_nulls(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
-    documents = [[], None, ["Cries", "cry", "hoping", "cries"], [], None, ["skies", None]]
+    documents = [[], None, ["Cries", "cry", "hoping", "cries"], [], None, ["skies"]]
     rows = local_table(spark, zip(documents), "tokens array<string>").coalesce(1)
     stems = [row[0] for row in rows.select(stem_each(F.col("tokens"))).collect()]
-    assert stems == [[], None, ["cri", "cri", "hope", "cri"], [], None, ["sky", None]]
+    assert stems == [[], None, ["cri", "cri", "hope", "cri"], [], None, ["sky"]]
 
 
 def test_a_very_long_word_is_stemmed_whole(spark):

@@ -1,4 +1,4 @@
-"""The streaming jobs, fed deliveries that are made up for the tests: repeated, late and replayed."""
+"""The streaming jobs, fed deliveries made up for the tests: repeated, late and replayed."""
 
 import datetime
 import os
@@ -98,7 +98,10 @@ def test_each_delivery_is_cleaned_once(spark, feed, table):
     feed(lambda rows: appends.clean_deliveries(rows, table), first * 2, second)
     assert_same_rows(
         spark.read.parquet(table),
-        [(1, "R1", "soso", 5.0, "Y", "Kitchen", 0, 1), (3, "R1", None, None, "Y", "Kitchen", 0, None)],
+        [
+            (1, "R1", "soso", 5.0, "Y", "Kitchen", 0, 1),
+            (3, "R1", None, None, "Y", "Kitchen", 0, None),
+        ],
     )
 
 
@@ -154,7 +157,9 @@ def test_refreshed_weights_are_those_of_a_fit_on_everything(spark, feed, table,
 
 @pytest.mark.parametrize("merges_per_compaction", [1, 100])
 def test_the_newest_version_of_each_review_wins(spark, feed, table, merges_per_compaction):
-    archive = Archive.create(frame(spark, [review("kept"), review("kept"), review("edited")]), table)
+    archive = Archive.create(
+        frame(spark, [review("kept"), review("kept"), review("edited")]), table
+    )
     emptied, tie_winner = delivery(1, "edited", review_body=None), delivery(5, "new", hours=1)
     first = [emptied, delivery(2, "new"), delivery(3, "new", hours=1)]
     second = [*first, delivery(9, "edited", hours=-1), delivery(4, "new", hours=1), tie_winner]
