@@ -17,6 +17,7 @@ from starsift.operators.sampling import SAMPLE_FRACTION
 from starsift.operators.terms import N_SLOTS, english_stop_words
 from starsift.session import build_session
 from starsift.sources.tables import read_parquet, write_table
+from starsift.streaming.catalog import STREAMING_JOBS, Setup
 
 QUERY_MODULES = (
     "files",
@@ -79,6 +80,22 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write_table(result, args.output) if args.output else result
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep a table current from the files that land in a folder."""
+    job = STREAMING_JOBS[args.job]
+    setup = Setup(
+        spark,
+        args.landing,
+        args.table,
+        args.interval,
+        _stop_words(spark, args),
+        reviews=read_parquet(spark, args.reviews) if args.reviews else None,
+        weights=read_parquet(spark, args.weights) if args.weights else None,
+    )
+    job.start(setup).awaitTermination()
+    return job.read(spark, args.table)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starsift")
     parser.add_argument("--master", help="Spark master URL; leave out under spark-submit")
@@ -110,10 +127,17 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, tables="folder with one <name>.parquet per table")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--output", metavar="PATH", help="store the whole result here")
+    stream = command(
+        "stream", _stream, landing="folder that files land in", table="reuse it to resume"
+    )
+    stream.add_argument("job", choices=STREAMING_JOBS, metavar="JOB", help="%(choices)s")
+    stream.add_argument("--interval", help='keep running, with a batch every so often: "5 minutes"')
+    stream.add_argument("--reviews", metavar="PATH", help="archive that upsert or idf starts from")
+    stream.add_argument("--weights", metavar="PATH", help="table of weights that score applies")
 
     for sub in (run, features):
         sub.add_argument("--fraction", type=float, default=SAMPLE_FRACTION, help="share to sample")
-    for sub in (run, features, score):
+    for sub in (run, features, score, stream):
         sub.add_argument("--stop-words", metavar="PATH", help="Parquet table with a word column")
     return parser
 

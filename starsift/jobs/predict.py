@@ -16,7 +16,10 @@ from starsift.sources.tables import read_parquet, write_table
 
 
 def train_and_save(
-    reviews: DataFrame, stop_words: DataFrame, output: str, penalty: logistic.Penalty = logistic.RIDGE
+    reviews: DataFrame,
+    stop_words: DataFrame,
+    output: str,
+    penalty: logistic.Penalty = logistic.RIDGE,
 ) -> LinearModel | None:
     """Write ``encodings`` and ``model`` under a new folder, and return the model.
 

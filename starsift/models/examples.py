@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.functions.vectors import in_ml_layout, places_among, renumbered
-from starsift.models.linear import INTERCEPT, collect_per_feature
+from starsift.models.linear import INTERCEPT, aggregate_per_feature
 from starsift.operators.encoding import Encodings, stage_documents
 from starsift.operators.sampling import with_split
 from starsift.operators.terms import N_SLOTS
 from starsift.plans.joins import look_up_elements
 from starsift.plans.staging import stage
 
+EXAMPLE_COLUMNS = ("review_id", "star_rating", "label")
+
 # Up to this index, a choice of features goes into the plan as a bitmap. Beyond it, it is joined.
 MAX_INLINE_FEATURE_INDEX = 2**23
 
@@ -31,10 +33,14 @@ def stage_examples(
     usable: DataFrame, stop_words: DataFrame, n_slots: int = N_SLOTS
 ) -> tuple[DataFrame, Encodings]:
     """Fit the encodings on all usable reviews, and store those as examples with split and fold."""
-    keep = ("review_id", "star_rating", "label")
-    documents = stage_documents(usable, stop_words, *keep, n_slots=n_slots)
+    return encode_examples(stage_documents(usable, stop_words, *EXAMPLE_COLUMNS, n_slots=n_slots))
+
+
+def encode_examples(documents: DataFrame) -> tuple[DataFrame, Encodings]:
+    """The same as ``stage_examples``, for documents that are already stored."""
     encodings = Encodings.fit(documents)
-    return stage(with_split(encodings.transform(documents).select(*keep, "features"))), encodings
+    examples = encodings.transform(documents).select(*EXAMPLE_COLUMNS, "features")
+    return stage(with_split(examples)), encodings
 
 
 @dataclass(frozen=True)
@@ -56,23 +62,16 @@ class FeatureProfile:
 
     @classmethod
     def of(cls, examples: DataFrame) -> "FeatureProfile":
-        """Profile the examples in one pass. The intercept, set in every row, counts the rows."""
-        entries = F.arrays_zip(
-            F.array_append("features.indices", INTERCEPT), F.array_append("features.values", 1.0)
-        )
+        """Profile the examples in one pass."""
         value = F.col("value")
-        sums = collect_per_feature(
-            examples.select("label", F.inline(entries).alias("feature_index", "value"))
-            .where(value != 0)
-            .groupBy("feature_index")
-            .agg(
-                F.count("*").alias("n_set"),
-                F.avg(value).alias("mean_when_set"),
-                F.var_pop(value).alias("variance_when_set"),
-                (F.min(value) < F.max(value)).alias("varies_when_set"),
-                F.sum(value * F.col("label")).alias("sum_when_positive"),
-                F.sum(F.abs(value)).alias("sum_of_sizes"),
-            )
+        sums = aggregate_per_feature(
+            examples,
+            n_set=F.count("*"),
+            mean_when_set=F.avg(value),
+            variance_when_set=F.var_pop(value),
+            varies_when_set=F.min(value) < F.max(value),
+            sum_when_positive=F.sum(value * F.col("label")),
+            sum_of_sizes=F.sum(F.abs(value)),
         )
         n = int(sums.n_set.get(INTERCEPT, 0))
         n_positive = int(sums.sum_when_positive.get(INTERCEPT, 0))

@@ -22,8 +22,23 @@ INTERCEPT = -1
 MAX_MODEL_FEATURES = 10_000_000
 
 
-def collect_per_feature(table: DataFrame) -> pd.DataFrame:
-    """Fetch a table with one row per ``feature_index``, indexed and sorted by it."""
+def aggregate_per_feature(examples: DataFrame, **aggregates: Column) -> pd.DataFrame:
+    """Aggregate the ``label`` and ``value`` of the non-zero entries, by ascending feature index.
+
+    The intercept is included as a feature that is 1 in every row, which counts the rows.
+    """
+    entries = F.arrays_zip(
+        F.array_append("features.indices", INTERCEPT), F.array_append("features.values", 1.0)
+    )
+    return _collect_per_feature(
+        examples.select("label", F.inline(entries).alias("feature_index", "value"))
+        .where(F.col("value") != 0)
+        .groupBy("feature_index")
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    )
+
+
+def _collect_per_feature(table: DataFrame) -> pd.DataFrame:
     rows = table.limit(MAX_MODEL_FEATURES + 1).toArrow()
     if rows.num_rows > MAX_MODEL_FEATURES:
         raise ValueError(f"over {MAX_MODEL_FEATURES:,} features are in use; hash into fewer slots")
@@ -62,7 +77,7 @@ class LinearModel:
     @classmethod
     def from_table(cls, table: DataFrame) -> "LinearModel":
         """The model that ``to_table`` listed."""
-        coefficients = collect_per_feature(table).coefficient
+        coefficients = _collect_per_feature(table).coefficient
         slopes = coefficients.drop(INTERCEPT)
         return cls(slopes.index.to_numpy(), slopes.to_numpy(), float(coefficients[INTERCEPT]))
 

@@ -21,8 +21,9 @@ from starsift.plans.parallelism import jobs_to_fill_cluster, run_together
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
 
-# Each task returns a whole gradient per iteration, which is not worth it for fewer vector entries.
+# Each task returns a whole gradient per iteration, so a fit is given few and sizeable tasks.
 MIN_ENTRIES_PER_TASK = 2_000_000
+MAX_TASKS_PER_CORE = 2
 
 # Gradients are summed in a tree that is deep enough for no task to merge more than this many.
 _GRADIENTS_PER_MERGE = 100
@@ -60,8 +61,10 @@ def estimator(penalty: Penalty, family: str = "binomial") -> LogisticRegression:
 
 
 def _solver_input(examples: DataFrame, profile: FeatureProfile) -> DataFrame:
-    n_tasks = math.ceil(profile.varying.n_set.sum() / MIN_ENTRIES_PER_TASK)
-    return stage_for_mllib(examples, profile.features).coalesce(n_tasks)
+    rows = stage_for_mllib(examples, profile.features)
+    by_size = math.ceil(profile.varying.n_set.sum() / MIN_ENTRIES_PER_TASK)
+    by_cores = MAX_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(min(by_size, by_cores))
 
 
 def _solve(
@@ -83,7 +86,7 @@ def _solve_all(
     viable = profile.viable_under(min(penalty.l1 for penalty in penalties))
     rows = _solver_input(examples, viable)
     fits = [partial(_solve, rows, viable.features, penalty) for penalty in penalties]
-    results = run_together(examples.sparkSession, fits, jobs_to_fill_cluster(rows))
+    results = run_together(examples.sparkSession, fits, jobs_to_fill_cluster(examples))
     return {penalty: model for penalty, (model,) in zip(penalties, results)}
 
 

@@ -4,12 +4,12 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.models.linear import with_weighted_sum
-from starsift.operators.terms import N_SLOTS
+from starsift.functions.vectors import from_ml
+from starsift.models.linear import INTERCEPT, aggregate_per_feature, with_weighted_sum
+from starsift.operators.terms import slot_count
 
 
 @dataclass(frozen=True, eq=False)
@@ -20,18 +20,23 @@ class NaiveBayes:
     slot_log_odds: np.ndarray
 
     @classmethod
-    def fit(cls, documents: DataFrame, n_slots: int = N_SLOTS) -> "NaiveBayes":
+    def fit(cls, documents: DataFrame) -> "NaiveBayes":
         """Fit on ``label`` and ``term_counts`` with add-one smoothing.
 
-        Unlike MLlib's estimator this gives both labels a score even if one never occurs.
+        MLlib's estimator merges all counts of a label in one task, and has no score for a label
+        that never occurs. Here the counts are merged per slot.
         """
-        n_rows, n_terms = np.ones(2), np.ones((2, n_slots))
-        totals = documents.groupBy("label").agg(F.count("*"), Summarizer.sum(F.col("term_counts")))
-        for label, rows, terms in totals.collect():
-            n_rows[int(label)] += rows
-            n_terms[int(label)] += np.rint(terms.toArray())
-        log_likelihood = np.log(n_terms / n_terms.sum(axis=1, keepdims=True))
-        return cls(math.log(n_rows[1] / n_rows[0]), log_likelihood[1] - log_likelihood[0])
+        count, label = F.col("value"), F.col("label")
+        totals = aggregate_per_feature(
+            documents.select("label", from_ml(F.col("term_counts")).alias("features")),
+            positive=F.sum(count * label),
+            negative=F.sum(count * (1 - label)),
+        )
+        smoothed = totals.reindex(range(INTERCEPT, slot_count(documents)), fill_value=0) + 1
+        n_rows, n_terms = smoothed.loc[INTERCEPT], smoothed.drop(INTERCEPT)
+        likelihood = n_terms / n_terms.sum()
+        slot_log_odds = np.log(likelihood.positive / likelihood.negative).to_numpy()
+        return cls(math.log(n_rows.positive / n_rows.negative), slot_log_odds)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``log_odds``, and a ``prediction`` of 1.0 where they are above 0."""

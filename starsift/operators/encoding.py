@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.vectors import concatenate, explode_entries, from_ml, one_hot, to_ml
-from starsift.operators.idf import fit_idf, slot_count
-from starsift.operators.terms import N_SLOTS, with_term_counts
+from starsift.operators.idf import fit_idf
+from starsift.operators.terms import N_SLOTS, slot_count, with_term_counts
 from starsift.plans.joins import look_up, row_bytes
 from starsift.plans.parallelism import run_together
 from starsift.plans.running import running_totals

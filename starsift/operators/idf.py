@@ -8,17 +8,13 @@ from pyspark.ml.feature import IDF, HashingTF, IDFModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.terms import slot_count
 from starsift.sources.tables import local_table
 
 # A slot that every document is counted in, so that its frequency is the number of documents.
 ALL_DOCUMENTS = -1
 
 
-def slot_count(documents: DataFrame) -> int:
-    """The width of the ``term_counts`` vectors, which hashing records in the schema."""
-    return documents.schema["term_counts"].metadata["ml_attr"]["num_attrs"]
-
-
 def fit_idf(documents: DataFrame, min_doc_freq: int = 1) -> IDFModel:
     """A model that adds ``tfidf`` to documents. Slots in too few of the fitted ones weigh 0."""
     counts = documents.select("term_counts")

@@ -6,7 +6,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.plans.parallelism import shuffle_partitions
 from starsift.sources.tables import local_table, read_parquet
 
 # Spark pads part numbers to five digits; with more files, name order would not be row order.
@@ -35,14 +34,13 @@ def write_sorted(rows: DataFrame, order: Sequence[Column | str], path: str) -> D
     """Store rows as Parquet files that, read in name order, are sorted. Fails if the path exists.
 
     Returns the stored table. The input partition is the last sort key, so a long run of equal rows
-    can be shared among several tasks.
+    is shared among several tasks. The number of files is fixed, as adaptive execution would merge
+    those tasks again: it goes by bytes, and equal rows compress to almost nothing.
     """
     spark = rows.sparkSession
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    if shuffle_partitions(spark) > MAX_SORTED_FILES:
-        ranges = tagged.repartitionByRange(MAX_SORTED_FILES, *order, "_origin")
-    else:
-        ranges = tagged.repartitionByRange(*order, "_origin")
+    n_files = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    ranges = tagged.repartitionByRange(min(n_files, MAX_SORTED_FILES), *order, "_origin")
     writer = ranges.sortWithinPartitions(*order).drop("_origin").write
     writer.option("maxRecordsPerFile", 0).parquet(path, mode="errorifexists")
     return read_parquet(spark, path, schema=rows.schema)

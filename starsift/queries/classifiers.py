@@ -9,14 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.jobs.predict import score_with_saved, train_and_save
 from starsift.jobs.train import tune_and_test
 from starsift.models import experiments, forest, logistic, tuning
-from starsift.models.examples import FeatureProfile, stage_examples
+from starsift.models.examples import (
+    EXAMPLE_COLUMNS,
+    FeatureProfile,
+    encode_examples,
+    stage_examples,
+)
 from starsift.models.explanation import strongest_slots
 from starsift.models.naive_bayes import NaiveBayes
 from starsift.models.stars import predict_stars
 from starsift.models.supplied import SuppliedClassifier
+from starsift.operators.encoding import stage_documents
 from starsift.operators.sampling import train_and_test, with_split
 from starsift.operators.term_reports import count_stems
-from starsift.operators.terms import with_stems, with_term_counts
+from starsift.operators.terms import with_term_counts
 from starsift.plans.parallelism import spread
 from starsift.plans.staging import scratch_path
 from starsift.queries import inputs
@@ -91,16 +97,15 @@ def train_and_score_new_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def strongest_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The 25 text features that push hardest each way, mapped back to stems."""
-    corpus = inputs.corpus(spark, folder)
-    examples, encodings = stage_examples(*corpus)
+    documents = stage_documents(*inputs.corpus(spark, folder), *EXAMPLE_COLUMNS, "words_stemmed")
+    examples, encodings = encode_examples(documents)
     train, _ = train_and_test(examples)
     profile = FeatureProfile.of(train)
     model = logistic.fit(train, profile=profile)
     if model is None:
         schema = "direction string, term_rank int, slot int, stem string, effect double"
         return local_table(spark, [], schema)
-    stems = count_stems(with_stems(*corpus))
-    return strongest_slots(model, profile, encodings.spans["text"], stems)
+    return strongest_slots(model, profile, encodings.spans["text"], count_stems(documents))
 
 
 def evaluate_without_leakage(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,11 @@ def _recency() -> Column:
     return F.struct("changed_at", "delivery_id")
 
 
+def _review_ids(rows: DataFrame) -> DataFrame:
+    """While these are few enough to broadcast, joining them leaves the base unshuffled."""
+    return broadcast_if_small(rows.select("review_id").distinct())
+
+
 def _newest_per_review(rows: DataFrame) -> DataFrame:
     return top_per_group(rows, ["review_id"], [_recency().desc()], 1, "rank").select(*_COLUMNS)
 
@@ -55,17 +60,16 @@ class Archive:
         if not pending:
             return base
         changes = self._changes.read(*pending)
-        untouched = base.join(changes.select("review_id"), "review_id", "left_anti")
+        untouched = base.join(_review_ids(changes), "review_id", "left_anti")
         return _newest_per_review(changes).unionByName(untouched)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Store each review's newest delivery, unless the table has that one or a newer one."""
         base, pending = self._layers()
         stored = base.unionByName(self._changes.read(*pending)) if pending else base
-        touched = broadcast_if_small(deliveries.select("review_id").distinct())
         held = (
             stored.where(F.col("delivery_id").isNotNull())
-            .join(touched, "review_id", "left_semi")
+            .join(_review_ids(deliveries), "review_id", "left_semi")
             .groupBy("review_id")
             .agg(F.max(_recency()).alias("held"))
         )

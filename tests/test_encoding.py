@@ -1,5 +1,4 @@
 import pytest
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pytest import approx
 
@@ -44,11 +43,10 @@ def test_one_hot_blocks_are_those_of_the_mllib_encoders(documents):
     corpus = documents(
         *(review(c + str(n), product_category=c, helpful_votes=n) for c, n in values)
     )
-    stages = [
-        StringIndexer(inputCol="product_category", outputCol="number"),
-        OneHotEncoder(inputCols=["number", "helpful_votes"], outputCols=["category", "votes"]),
-    ]
-    theirs = Pipeline(stages=stages).fit(corpus).transform(corpus)
+    indexer = StringIndexer(inputCol="product_category", outputCol="number")
+    numbered = indexer.fit(corpus).transform(corpus)
+    encoder = OneHotEncoder(inputCols=["number", "helpful_votes"], outputCols=["category", "votes"])
+    theirs = encoder.fit(numbered).transform(numbered)
     ours = feature_table(corpus, Encodings.fit(corpus))
     assert sorted(ours.select("review_id", "category_vector", "votes_vector").collect()) == sorted(
         theirs.select("review_id", "category", "votes").collect()

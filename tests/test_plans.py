@@ -84,13 +84,13 @@ def test_a_lookup_shares_a_hot_key_among_tasks(spark, as_if_large, hot_key):
 
 def test_features_with_large_indices_are_renumbered_by_a_join(spark, as_if_large):
     entries = [([1, 5, 2**40], [1.0, 2.0, 3.0]), ([], []), ([1], [4.0]), ([1, 5, 2**40], [5.0] * 3)]
-    schema = "label double, features struct<size: long, indices: array<long>, values: array<double>>"
+    schema = "label double, features struct<size long, indices array<long>, values array<double>>"
     rows = local_table(spark, [(n, (2**41, *vector)) for n, vector in enumerate(entries)], schema)
     narrowed = examples.stage_for_mllib(rows, np.array([5, 9, 2**40])).orderBy("label").collect()
     assert [list(row.features) for row in narrowed] == [[2, 0, 3], [0, 0, 0], [0, 0, 0], [5, 0, 5]]
 
 
-def test_sorted_files_hold_the_rows_in_name_order(spark, as_if_large, tmp_path):
+def test_sorted_files_hold_the_rows_in_name_order(spark, tmp_path):
     values = [None] * 5 + [50] * 3000 + list(range(100))
     rows = local_table(spark, zip(values), "value int").repartition(8)
     stored = write_sorted(rows, ["value"], str(tmp_path / "sorted"))

@@ -5,9 +5,11 @@ import os
 from itertools import count
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from starsift import cli
 from starsift.operators.cleaning import usable
 from starsift.operators.idf import document_frequencies, with_weights
 from starsift.operators.terms import with_term_counts
@@ -175,3 +177,23 @@ def test_starting_a_job_leaves_the_session_as_it_was(spark, landing, table):
     before = spark.conf.getAll
     appends.ingest_files(spark, str(landing), table).awaitTermination()
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize(
+    ("job", "option", "shown"),
+    [
+        ("upsert", "reviews", "changed_at"),
+        ("idf", "reviews", "doc_freq"),
+        ("score", "weights", "probability"),
+        ("daily-quality", None, "n_non_ascii"),
+    ],
+)
+def test_jobs_run_from_the_command_line(spark, landing, table, capsys, job, option, shown):
+    pq.write_table(arrow_table([delivery(1)], DELIVERY_SCHEMA), landing / "0.parquet")
+    pq.write_table(arrow_table([review()]), landing.parent / "reviews")
+    pq.write_table(
+        pa.table({"feature": ["intercept"], "weight": [1.0]}), landing.parent / "weights"
+    )
+    extra = [f"--{option}={landing.parent / option}"] if option else []
+    cli.main(["stream", job, f"--landing={landing}", f"--table={table}", *extra])
+    assert shown in capsys.readouterr().out
