@@ -99,6 +99,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starsift")
     parser.add_argument("--master", help="Spark master URL; leave out under spark-submit")
+    parser.add_argument("--log-level", default="WARN", help="how much Spark logs")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, handler: Callable, **paths: str) -> argparse.ArgumentParser:
@@ -147,4 +148,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("starsift").setLevel(logging.INFO)
-    args.handler(build_session(args.master), args).show(truncate=80)
+    spark = SparkSession.getActiveSession() or build_session(
+        args.master, {"spark.log.level": args.log_level}
+    )
+    args.handler(spark, args).show(truncate=80)

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 # The marks that cleaning deletes: all ASCII punctuation but the backtick.
 PUNCTUATION = string.punctuation.replace("`", "")
 
-# What cleaning keeps besides letters, digits and spaces: control characters and the backtick.
-_OTHER_SEPARATORS = "".join(map(chr, [*range(0x20), 0x7F])) + "`"
-
 
 def empty_to_null(text: Column) -> Column:
     """Treat the empty string as no value."""
@@ -58,10 +55,15 @@ def tokenize(text: Column, pattern: str = r"\w+") -> Column:
 
 
 def clean_tokens(text: Column) -> Column:
-    """The same as ``tokenize(clean_text(text))``, with one pass and no pattern for most texts."""
+    """The same as ``tokenize(clean_text(text))``, without the cost of a pattern match per token.
+
+    All that cleaning leaves between tokens is spaces, backticks and control characters, so the
+    latter two become spaces and the text is split at those.
+    """
+    printable = F.regexp_replace(strip_non_ascii(text), r"\p{Cntrl}", " ")
     spaced = F.translate(
-        strip_non_ascii(text),
-        string.ascii_uppercase + _OTHER_SEPARATORS + PUNCTUATION,
-        string.ascii_lowercase + " " * len(_OTHER_SEPARATORS),
+        F.when(text.rlike(r"\P{Print}"), printable).otherwise(empty_to_null(text)),
+        f"{string.ascii_uppercase}`{PUNCTUATION}",
+        f"{string.ascii_lowercase} ",
     )
     return F.array_remove(F.split(spaced, " "), "")

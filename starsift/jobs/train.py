@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.jobs.featurize import assemble
 from starsift.models import logistic
 from starsift.models.examples import FeatureProfile
-from starsift.models.tuning import GRID, cross_validate, describe_parameters
+from starsift.models.tuning import GRID, cross_validate, describe_fit
 from starsift.operators import roc
 from starsift.operators.evaluation import confusion_table
 from starsift.operators.sampling import train_and_test, with_split
@@ -70,7 +70,7 @@ def _tune(
         "metrics": metrics,
         "model": model.to_table(spark),
         "reports/cross_validation": validation.to_table(spark),
-        "reports/parameters": describe_parameters(spark, best),
+        "reports/parameters": describe_fit(spark, best, model),
         "reports/confusion_matrix": confusion_table(scores),
         "reports/training_roc": roc.curve(model.score(train)),
     }

@@ -49,49 +49,48 @@ class Penalty(NamedTuple):
 RIDGE = Penalty(0.2, 0.0)
 
 
-def estimator(penalty: Penalty, family: str = "binomial") -> LogisticRegression:
+def estimator(
+    penalty: Penalty, max_iter: int = MAX_ITERATIONS, family: str = "binomial"
+) -> LogisticRegression:
     """The MLlib estimator behind a fit."""
     return LogisticRegression(
         regParam=penalty.reg,
         elasticNetParam=penalty.l1_ratio,
         family=family,
-        maxIter=MAX_ITERATIONS,
+        maxIter=max_iter,
         tol=TOLERANCE,
     )
 
 
-def _solver_input(examples: DataFrame, profile: FeatureProfile) -> DataFrame:
-    rows = stage_for_mllib(examples, profile.features)
-    by_size = math.ceil(profile.varying.n_set.sum() / MIN_ENTRIES_PER_TASK)
-    by_cores = MAX_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(min(by_size, by_cores))
-
-
 def _solve(
-    rows: DataFrame, features: np.ndarray, penalty: Penalty, family: str = "binomial"
-) -> list[LinearModel]:
-    """One model for a binomial fit, or one per class for a multinomial one."""
-    depth = math.ceil(math.log(max(rows.rdd.getNumPartitions(), 1), _GRADIENTS_PER_MERGE))
-    fitted = estimator(penalty, family).setAggregationDepth(max(depth, 2)).fit(rows)
-    per_class = zip(fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray())
-    return [LinearModel(features, weights, float(intercept)) for weights, intercept in per_class]
+    examples: DataFrame, profile: FeatureProfile, estimators: Sequence[LogisticRegression]
+) -> list[list[LinearModel]]:
+    """Run estimators side by side on one copy of the profile's features.
+
+    A binomial estimator gives one model, and a multinomial one gives one per class.
+    """
+    spark = examples.sparkSession
+    staged = stage_for_mllib(examples, profile.features)
+    n_tasks = min(
+        math.ceil(profile.varying.n_set.sum() / MIN_ENTRIES_PER_TASK),
+        MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
+    )
+    depth = max(2, math.ceil(math.log(n_tasks, _GRADIENTS_PER_MERGE)))
 
+    def run(solver: LogisticRegression) -> list[LinearModel]:
+        fitted = solver.setAggregationDepth(depth).fit(staged.coalesce(n_tasks))
+        per_class = zip(fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray())
+        return [LinearModel(profile.features, weights, float(bias)) for weights, bias in per_class]
 
-def _solve_all(
-    examples: DataFrame, profile: FeatureProfile, penalties: Sequence[Penalty]
-) -> dict[Penalty, LinearModel]:
-    """Run binomial fits side by side, on the features that any of them may give weight."""
-    if not penalties:
-        return {}
-    viable = profile.viable_under(min(penalty.l1 for penalty in penalties))
-    rows = _solver_input(examples, viable)
-    fits = [partial(_solve, rows, viable.features, penalty) for penalty in penalties]
-    results = run_together(examples.sparkSession, fits, jobs_to_fill_cluster(examples))
-    return {penalty: model for penalty, (model,) in zip(penalties, results)}
+    fits = [partial(run, solver) for solver in estimators]
+    return run_together(spark, fits, jobs_to_fill_cluster(examples))
 
 
 def fit_each(
-    examples: DataFrame, penalties: Sequence[Penalty], profile: FeatureProfile | None = None
+    examples: DataFrame,
+    penalties: Sequence[Penalty],
+    profile: FeatureProfile | None = None,
+    max_iter: int = MAX_ITERATIONS,
 ) -> dict[Penalty, LinearModel]:
     """A model per penalty, on the profile's features; none at all if a label is absent.
 
@@ -103,18 +102,27 @@ def fit_each(
     if not profile.has_both_labels:
         return {}
     prior_log_odds = math.log(profile.n_positive / (profile.n_rows - profile.n_positive))
-    intercept_only = LinearModel.constant(prior_log_odds)
+    models = dict.fromkeys(penalties, LinearModel.constant(prior_log_odds))
     top_signal = profile.varying.signal.to_numpy().max(initial=0)
     problems = {p: p if p.reg else Penalty(0.0) for p in penalties if p.l1 < top_signal}
-    solved = _solve_all(examples, profile, sorted(set(problems.values())))
-    return {p: solved[problems[p]] if p in problems else intercept_only for p in penalties}
+    if not problems:
+        return models
+
+    distinct = sorted(set(problems.values()))
+    viable = profile.viable_under(min(problem.l1 for problem in distinct))
+    results = _solve(examples, viable, [estimator(problem, max_iter) for problem in distinct])
+    solved = {problem: model for problem, (model,) in zip(distinct, results)}
+    return models | {penalty: solved[problem] for penalty, problem in problems.items()}
 
 
 def fit(
-    examples: DataFrame, penalty: Penalty = RIDGE, profile: FeatureProfile | None = None
+    examples: DataFrame,
+    penalty: Penalty = RIDGE,
+    profile: FeatureProfile | None = None,
+    max_iter: int = MAX_ITERATIONS,
 ) -> LinearModel | None:
     """The model for one penalty, or None if the examples lack a label."""
-    return fit_each(examples, [penalty], profile).get(penalty)
+    return fit_each(examples, [penalty], profile, max_iter).get(penalty)
 
 
 def fit_classes(
@@ -132,5 +140,6 @@ def fit_classes(
     if profile.varying.empty:
         return {value: LinearModel.constant(math.log(n)) for value, n in sizes.items()}
     number = F.array_position(F.lit(list(sizes)), F.col(column).cast("int")) - 1
-    rows = _solver_input(examples.withColumn("label", number.cast("double")), profile)
-    return dict(zip(sizes, _solve(rows, profile.features, penalty, "multinomial")))
+    numbered = examples.withColumn("label", number.cast("double"))
+    (per_class,) = _solve(numbered, profile, [estimator(penalty, family="multinomial")])
+    return dict(zip(sizes, per_class))

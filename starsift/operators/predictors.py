@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.statistics import pearson
 from starsift.operators.quantiles import QUARTILES, describe_exactly
+from starsift.plans.projection import computed_once
 
 # The numeric columns of a cleaned review, by the short names used in result columns.
 MEASURES = {"rating": "star_rating", "votes": "helpful_votes", "words": "word_count"}
@@ -15,6 +16,12 @@ MEASURES = {"rating": "star_rating", "votes": "helpful_votes", "words": "word_co
 CATEGORICAL_PREDICTORS = ("product_category", "verified_purchase", "vine")
 
 
+def _filled(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The rows that have a value in each of the columns, which may be costly to compute."""
+    computed = rows.select(*keep, computed_once(F.struct(*columns)).alias("values"))
+    return computed.select(*keep, "values.*").dropna(subset=list(columns))
+
+
 def correlate(rows: DataFrame, columns: Sequence[str] = tuple(MEASURES.values())) -> DataFrame:
     """The Pearson correlation matrix in long form, over the rows that have all the columns."""
 
@@ -32,7 +39,7 @@ def correlate(rows: DataFrame, columns: Sequence[str] = tuple(MEASURES.values())
         )
         for a, b in product(columns, repeat=2)
     ]
-    matrix = rows.select(*columns).dropna().agg(F.array(*cells).alias("cells"))
+    matrix = _filled(rows, columns).agg(F.array(*cells).alias("cells"))
     return matrix.select(F.inline("cells"))
 
 
@@ -44,7 +51,7 @@ def correlate_within(
         pearson(F.col(measures[a]), F.col(measures[b])).alias(f"r_{a}_{b}")
         for a, b in combinations(measures, 2)
     ]
-    filled = rows.dropna(subset=list(measures.values()))
+    filled = _filled(rows, list(measures.values()), keep=groups)
     return filled.groupBy(*groups).agg(F.count("*").alias("n_rows"), *coefficients)
 
 

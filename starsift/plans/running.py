@@ -28,21 +28,19 @@ def running_totals(
     ``steps`` is an aggregate with one row per group and sort key, and ``order_by`` is a number that
     is neither null nor NaN.
 
-    A window would hand each group to a single task, so it is used only on a table counted to be
-    small. A larger table is cut into ranges of about equal size. Each range is summed on its own
-    and then raised by the sum of the ranges before it.
+    A window hands each group to a single task, so it is used only if every group is counted to be
+    small. Otherwise the table is cut into ranges of about equal size. Each range is summed on its
+    own and then raised by the sum of the ranges before it.
     """
     steps = checkpoint(steps)
     direction = F.desc if descending else F.asc
     order = [direction(order_by), *then_by]
-    n_ranges = min(
-        math.ceil(steps.count() / MIN_ROWS_PER_RANGE),
-        4 * shuffle_partitions(steps.sparkSession),
-        MAX_RANGES,
-    )
-    if n_ranges <= 1:
+    n_rows, largest = steps.groupBy(*groups).count().agg(F.sum("count"), F.max("count")).first()
+    if not n_rows or largest <= MIN_ROWS_PER_RANGE:
         return windowed_totals(steps, groups, order, amounts)
 
+    enough_for_all_tasks = min(4 * shuffle_partitions(steps.sparkSession), MAX_RANGES)
+    n_ranges = min(math.ceil(n_rows / MIN_ROWS_PER_RANGE), enough_for_all_tasks)
     # As a struct, the key also matches when a group's name is null.
     piece = F.struct(*groups, "_range").alias("_piece")
     ranged = _with_range(steps, order_by, n_ranges)

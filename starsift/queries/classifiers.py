@@ -61,9 +61,10 @@ def grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Every parameter of the classifier that cross-validation picks."""
+    """The parameters of the classifier that cross-validation picks, refitted on all its folds."""
     train, _ = train_and_test(_examples(spark, folder))
-    return tuning.describe_parameters(spark, tuning.cross_validate(train).best)
+    best = tuning.cross_validate(train).best
+    return tuning.describe_fit(spark, best, logistic.fit(train, best))
 
 
 def elastic_net_path(spark: SparkSession, folder: str) -> DataFrame:

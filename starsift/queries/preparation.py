@@ -29,7 +29,7 @@ def store_cleaned_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STORE_CLEANED_BY_YEAR_SQL = f"""
-SELECT {sql.CLEANED_COLUMNS}, CAST(year(review_date) AS INT) AS review_year
+SELECT CAST(year(review_date) AS INT) AS review_year, {sql.CLEANED_COLUMNS}
 FROM (FROM reviews WHERE {sql.IS_COMPLETE})"""
 
 

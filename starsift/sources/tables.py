@@ -28,7 +28,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as Parquet and return the stored table. Fails if the path exists."""
     rows.write.parquet(str(path), mode="errorifexists", partitionBy=list(partition_by) or None)
-    return read_parquet(rows.sparkSession, path, schema=rows.schema)
+    stored = read_parquet(rows.sparkSession, path, schema=rows.schema)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -1,7 +1,4 @@
-"""Streams that add each arriving review to a growing table: loaded, cleaned or scored.
-
-There is no watermark, so no row is ever dropped for being late.
-"""
+"""Streams that add each arriving review to a growing table: loaded, cleaned or scored."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +9,7 @@ from starsift.schema import PREDICTOR_COLUMNS, REVIEW_SCHEMA
 from starsift.sources.delimited import parse_reviews, read_data_lines
 from starsift.sources.folders import literal_path
 from starsift.sources.tables import read_parquet
+from starsift.streaming.repeats import drop_repeats
 from starsift.streaming.runtime import Versions, append_to_table, for_each_batch, stream_reader
 
 
@@ -36,7 +34,7 @@ def clean_deliveries(
     deliveries: DataFrame, table: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append every complete delivery to a cleaned table, once however often it is delivered."""
-    cleaned = clean(deliveries, keep=["delivery_id"]).dropDuplicates(["delivery_id"])
+    cleaned = drop_repeats(clean(deliveries, keep=["delivery_id"]), "delivery_id")
     return append_to_table(cleaned, table, interval)
 
 
@@ -47,7 +45,7 @@ def score_deliveries(
     classifier = SuppliedClassifier(weights)
     batches = Versions(deliveries.sparkSession, table)
     ids = ("delivery_id", "review_id")
-    fresh = deliveries.select(*ids, *PREDICTOR_COLUMNS).dropDuplicates(["delivery_id"])
+    fresh = drop_repeats(deliveries.select(*ids, *PREDICTOR_COLUMNS), "delivery_id")
 
     def score(batch: DataFrame, number: int) -> None:
         batches.write(number, classifier.score(batch, *ids))

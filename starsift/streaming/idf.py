@@ -12,6 +12,7 @@ from starsift.operators.cleaning import usable
 from starsift.operators.idf import add_frequencies, document_frequencies, with_weights
 from starsift.operators.terms import N_SLOTS, with_term_counts
 from starsift.sources.folders import require_absent
+from starsift.streaming.repeats import drop_repeats
 from starsift.streaming.runtime import Versions, for_each_batch
 
 
@@ -33,13 +34,13 @@ def refresh_frequencies(
 ) -> StreamingQuery:
     """Count every usable delivery as one more document, once however often it is delivered."""
     versions = Versions(deliveries.sparkSession, table)
-    texts = usable(deliveries).select("delivery_id", "clean_review_body")
+    texts = usable(deliveries).select("delivery_id", "review_body")
 
     def add(batch: DataFrame, number: int) -> None:
         added = document_frequencies(with_term_counts(batch, stop_words, n_slots))
         versions.write(number + 1, add_frequencies(added, versions.read(number)))
 
-    return for_each_batch(texts.dropDuplicates(["delivery_id"]), add, table, interval)
+    return for_each_batch(drop_repeats(texts, "delivery_id"), add, table, interval)
 
 
 def read_weights(spark: SparkSession, table: str) -> DataFrame:

@@ -14,6 +14,7 @@ from starsift.functions.text import has_non_ascii
 from starsift.operators.cleaning import complete, is_complete
 from starsift.operators.evaluation import confusion_counts, judged, with_rates
 from starsift.operators.trends import FIRST_CHARTED_YEAR, since_year
+from starsift.streaming.repeats import drop_repeats
 from starsift.streaming.runtime import Versions, for_each_batch
 
 
@@ -39,13 +40,12 @@ def monitor_monthly_volume(
     ids = F.create_map(
         F.lit("delivery"), F.col("delivery_id").cast("string"), F.lit("review"), F.col("review_id")
     )
+    offers = since_year(complete(deliveries), since).select(
+        year_month(F.col("review_date")).alias("review_year_month"),
+        F.explode(ids).alias("kind", "id"),
+    )
     report = (
-        since_year(complete(deliveries), since)
-        .select(
-            year_month(F.col("review_date")).alias("review_year_month"),
-            F.explode(ids).alias("kind", "id"),
-        )
-        .dropDuplicates()
+        drop_repeats(offers.withColumn("id", F.concat_ws(" ", *offers.columns)), "id")
         .groupBy("review_year_month")
         .agg(
             F.count_if(F.col("kind") == "delivery").alias("n_deliveries"),
@@ -66,14 +66,14 @@ def monitor_daily_quality(
         "n_incomplete": ~is_complete(),
         "n_non_ascii": has_non_ascii(F.col("review_body")),
     }
+    flagged = deliveries.select(
+        "delivery_id",
+        utc_day(F.col("changed_at")).alias("change_day"),
+        finite_number(F.col("star_rating")).alias("rating"),
+        *(flag.alias(name) for name, flag in flags.items()),
+    )
     report = (
-        deliveries.select(
-            "delivery_id",
-            utc_day(F.col("changed_at")).alias("change_day"),
-            finite_number(F.col("star_rating")).alias("rating"),
-            *(flag.alias(name) for name, flag in flags.items()),
-        )
-        .dropDuplicates(["delivery_id"])
+        drop_repeats(flagged, "delivery_id")
         .groupBy("change_day")
         .agg(
             F.count("*").alias("n_deliveries"),
@@ -90,5 +90,5 @@ def monitor_daily_metrics(
     """Per model and UTC day of scoring: confusion counts, accuracy, precision and recall."""
     score_day = utc_day(F.col("scored_at")).alias("score_day")
     scores = judged(score_log).select("score_id", "model_name", score_day, "label", "probability")
-    counts = confusion_counts(scores.dropDuplicates(["score_id"]), ["model_name", "score_day"])
+    counts = confusion_counts(drop_repeats(scores, "score_id"), ["model_name", "score_day"])
     return _keep_current(with_rates(counts).drop("f1"), table, interval)

@@ -87,6 +87,7 @@ def test_if_no_fold_can_be_measured_the_weakest_penalty_wins(spark, all_alike):
     assert [row[:2] for row in rows if row.is_best] == [(0, 0)]
     parameters = dict(classifiers.best_model(spark, all_alike).collect())
     assert [parameters[name] for name in ("regParam", "maxIter")] == ["0.0", "100"]
+    assert float(parameters["intercept"]) == approx(math.log(N_TRAIN - 1))
 
 
 def test_experiments_on_an_empty_archive(spark, empty_tables):

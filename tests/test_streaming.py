@@ -17,6 +17,7 @@ from starsift.schema import DELIVERY_SCHEMA, REVIEW_HEADER, SCORE_LOG_SCHEMA
 from starsift.sources.tables import local_table
 from starsift.streaming import appends, idf, monitors
 from starsift.streaming.archive import Archive, upsert_deliveries
+from starsift.streaming.repeats import is_first_nearby
 from starsift.streaming.runtime import read_arrivals
 from tests.comparing import assert_same_rows
 from tests.made_up import NOON, arrow_table, delivery, frame, line, review, score
@@ -94,6 +95,12 @@ def test_a_job_with_an_interval_keeps_running(spark, landing, table):
     assert_same_rows(appends.read_ingested(spark, table).select("review_id"), ["A", "B"])
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    rows = spark.range(0, 30_000, 1, 3).selectExpr("IF(id % 100 = 0, id, -1) AS key")
+    kept = [row.key for row in rows.where(is_first_nearby(rows.key)).collect()]
+    assert sorted(kept) == [-1, -1, -1, *range(0, 30_000, 100)]
+
+
 def test_each_delivery_is_cleaned_once(spark, feed, table):
     first = [delivery(1, review_body="So-so!"), delivery(2, review_date=None)]
     second = [*first, delivery(3, hours=-A_YEAR, review_body="", star_rating="N")]
