@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 # How MLlib's vector type tags a sparse vector.
 _SPARSE_TAG = 0
@@ -88,14 +88,15 @@ def in_ml_layout(vector: Column) -> Column:
     )
 
 
-def to_ml(vector: Column) -> Column:
-    """Convert to a sparse MLlib vector.
+def to_ml(**vectors: Column) -> Column:
+    """A struct with each of the named vectors as a sparse MLlib vector.
 
-    Spark has no cast for this, so it goes by way of JSON: exact, and cheap for a few entries. For
-    many, store ``in_ml_layout`` and read it back as a vector.
+    Spark has no cast for this, so they go through one JSON text: exact, and cheap for a few
+    entries. For many, store ``in_ml_layout`` and read it back as a vector.
     """
-    as_text = F.to_json(F.struct(in_ml_layout(vector).alias("vector")))
-    return F.from_json(as_text, StructType().add("vector", VectorUDT()))["vector"]
+    layouts = F.struct(*(in_ml_layout(vector).alias(name) for name, vector in vectors.items()))
+    schema = StructType([StructField(name, VectorUDT()) for name in vectors])
+    return F.from_json(F.to_json(layouts), schema)
 
 
 def places_among(indices: Column, features: np.ndarray) -> Column:
@@ -107,14 +108,15 @@ def places_among(indices: Column, features: np.ndarray) -> Column:
     is_feature = np.zeros((features.max(initial=0) // 64 + 1, 64), bool)
     is_feature.flat[features] = True
     words = array_literal(np.packbits(is_feature, bitorder="little").view("<i8"), "long")
-    n_before = array_literal(np.append(0, is_feature.sum(axis=1).cumsum()), "int")
+    last_place_before = array_literal(np.append(0, is_feature.sum(axis=1).cumsum()) - 1, "int")
 
     def place(index: Column) -> Column:
-        at, bit = F.shiftright(index, 6).cast("int"), index.bitwiseAND(63).cast("int")
-        up_to_bit = F.call_function("shiftleft", F.get(words, at), 63 - bit)
-        return F.when(up_to_bit < 0, F.get(n_before, at) + F.bit_count(up_to_bit) - 1)
+        # Shifts count modulo 64, so this drops the later bits and makes the index's own the sign.
+        at = F.shiftright(index, 6)
+        up_to_index = F.call_function("shiftleft", F.get(words, at), F.bitwise_not(index))
+        return F.when(up_to_index < 0, F.get(last_place_before, at) + F.bit_count(up_to_index))
 
-    return F.transform(indices, place)
+    return F.transform(indices.try_cast("array<int>"), place)
 
 
 def renumbered(vector: Column, places: Column, size: int) -> Column:

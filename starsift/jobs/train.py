@@ -9,7 +9,7 @@ from starsift.jobs.featurize import assemble
 from starsift.models import logistic
 from starsift.models.examples import FeatureProfile
 from starsift.models.tuning import GRID, cross_validate, describe_fit
-from starsift.operators import roc
+from starsift.operators import roc, roc_sketches
 from starsift.operators.evaluation import confusion_table
 from starsift.operators.sampling import train_and_test, with_split
 from starsift.plans.staging import stage
@@ -72,5 +72,5 @@ def _tune(
         "reports/cross_validation": validation.to_table(spark),
         "reports/parameters": describe_fit(spark, best, model),
         "reports/confusion_matrix": confusion_table(scores),
-        "reports/training_roc": roc.curve(model.score(train)),
+        "reports/training_roc": roc_sketches.outline(model.score(train)),
     }

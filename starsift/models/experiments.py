@@ -11,7 +11,7 @@ from starsift.models.linear import LinearModel
 from starsift.models.logistic import RIDGE, Penalty, fit
 from starsift.models.tuning import Trial, measure_areas
 from starsift.operators.encoding import Encodings, stage_documents
-from starsift.operators.evaluation import count_labels
+from starsift.operators.evaluation import label_counts
 from starsift.operators.roc import all_metrics
 from starsift.operators.sampling import sample, train_and_test, with_split
 from starsift.plans.parallelism import jobs_to_fill_cluster, run_together
@@ -91,7 +91,7 @@ def backtest(
     spark = usable.sparkSession
     dated = usable.withColumn("year", F.year("review_date"))
     documents = stage_documents(dated, stop_words, "year", "label")
-    years = sorted(count_labels(documents, "year").collect())
+    years = sorted(documents.groupBy("year").agg(*label_counts()).collect())
     sizes = {row.year: row.positive + row.negative for row in years}
     latest = years[-n_years:]
 

@@ -9,6 +9,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.parsing import matches_whole
 from starsift.functions.statistics import sigmoid
 from starsift.models.linear import with_weighted_sum
 from starsift.operators.cleaning import scorable
@@ -20,39 +21,45 @@ from starsift.plans.joins import look_up_elements
 MAX_BROADCAST_WEIGHTS = 200_000
 
 
-def _feature_names() -> Column:
+def _lookup_key(feature: Column) -> Column:
+    """Tokens are looked up as they are. Other features get a mark that no token can have."""
+    is_token = matches_whole(feature, "token=[a-z0-9]+")
+    marked = F.concat(F.lit("#"), feature)
+    return F.when(is_token, F.substring_index(feature, "=", -1)).otherwise(marked)
+
+
+def _keys_of_review() -> Column:
     values = [
-        F.concat(F.lit(f"{name}="), F.col(column).cast("string"))
+        F.concat(F.lit(f"#{name}="), F.col(column).cast("string"))
         for name, column in ONE_HOT_BLOCKS.items()
     ]
-    words = F.transform("tokens", lambda token: F.concat(F.lit("token="), token))
-    return F.concat(F.array_compact(F.array(F.lit("intercept"), *values)), words)
+    return F.concat(F.array_compact(F.array(F.lit("#intercept"), *values)), "tokens")
 
 
 class SuppliedClassifier:
     """Reads the weights once, then scores any number of tables or micro-batches."""
 
     def __init__(self, weights: DataFrame) -> None:
-        self._table = weights.select("feature", "weight")
+        self._table = weights.select(_lookup_key(F.col("feature")).alias("key"), "weight")
         rows = self._table.take(MAX_BROADCAST_WEIGHTS + 1)
         self._counter = None
         if 0 < len(rows) <= MAX_BROADCAST_WEIGHTS:
-            names, self._weights = zip(*sorted(rows))
-            self._counter = CountVectorizerModel.from_vocabulary(list(names), "names", "counts")
+            keys, self._weights = zip(*sorted(rows))
+            self._counter = CountVectorizerModel.from_vocabulary(list(keys), "keys", "counts")
 
     def score(self, reviews: DataFrame, *keep: str) -> DataFrame:
         """``keep``, ``margin``, ``probability`` and ``prediction`` of each review with a body."""
-        named = with_tokens(scorable(reviews)).select(*keep, _feature_names().alias("names"))
+        keyed = with_tokens(scorable(reviews)).select(*keep, _keys_of_review().alias("keys"))
         margin = F.col("margin")
-        return self._with_margin(named).select(
+        return self._with_margin(keyed).select(
             *keep,
             margin,
             sigmoid(margin).alias("probability"),
             (margin > 0).cast("double").alias("prediction"),
         )
 
-    def _with_margin(self, named: DataFrame) -> DataFrame:
+    def _with_margin(self, keyed: DataFrame) -> DataFrame:
         if self._counter is None:
             total = F.zeroifnull(F.sum("weight")).alias("margin")
-            return look_up_elements(named, "names", self._table, "feature", total)
-        return with_weighted_sum(self._counter.transform(named), "counts", self._weights, "margin")
+            return look_up_elements(keyed, "keys", self._table, "key", total)
+        return with_weighted_sum(self._counter.transform(keyed), "counts", self._weights, "margin")

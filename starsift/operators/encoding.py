@@ -181,10 +181,12 @@ class Encodings:
 
     def with_block_vectors(self, documents: DataFrame) -> DataFrame:
         """Add ``<block>_vector``, an MLlib vector, for each of the five blocks."""
-        blocks = {block: to_ml(vector) for block, vector in self._one_hots().items()}
-        blocks["text"] = F.col("tfidf")
-        vectors = [vector.alias(f"{block}_vector") for block, vector in blocks.items()]
-        return self._placed(documents).select(*documents.columns, *vectors)
+        one_hots = {f"{block}_vector": vector for block, vector in self._one_hots().items()}
+        return (
+            self._placed(documents)
+            .withColumn("_one_hots", to_ml(**one_hots))
+            .select(*documents.columns, "_one_hots.*", F.col("tfidf").alias("text_vector"))
+        )
 
     def entries(self, documents: DataFrame, *keep: str) -> DataFrame:
         """One row with ``feature_index``, ``block`` and ``value`` per non-zero feature."""

@@ -19,12 +19,10 @@ def judged(score_log: DataFrame) -> DataFrame:
     return valid.withColumn("label", binary_label(rating))
 
 
-def count_labels(scored: DataFrame, *keys: str | Column) -> DataFrame:
-    """The number of ``positive`` and ``negative`` rows per key."""
-    return scored.groupBy(*keys).agg(
-        F.count_if(F.col("label") == 1).alias("positive"),
-        F.count_if(F.col("label") == 0).alias("negative"),
-    )
+def label_counts() -> list[Column]:
+    """Aggregates: the numbers of ``positive`` and of ``negative`` rows."""
+    label = F.col("label")
+    return [F.count_if(label == 1).alias("positive"), F.count_if(label == 0).alias("negative")]
 
 
 def confusion_counts(
@@ -85,7 +83,8 @@ def sweep_thresholds(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame
     nearest = F.rint(probability * 100)
     exceeded = F.when(probability > nearest / 100, nearest).otherwise(nearest - 1).cast("int")
     histograms = (
-        count_labels(scored, *groups, exceeded.alias("exceeded"))
+        scored.groupBy(*groups, exceeded.alias("exceeded"))
+        .agg(*label_counts())
         .groupBy(*groups)
         .agg(F.collect_list(F.struct("exceeded", "positive", "negative")).alias("bars"))
     )

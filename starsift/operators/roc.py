@@ -1,31 +1,29 @@
 """Judging how a classifier ranks: ROC curves, their areas and the choice of a threshold.
 
-The input is a scored table as in ``evaluation``. Exact results count rows per distinct score and
-take distributed running totals, so neither a dominant model nor a constant score overloads a task.
+The input is a scored table as in ``evaluation``, and the results are exact. Rows are counted per
+distinct score, giving the curve's *steps*, over which distributed running totals are taken. Neither
+a dominant model nor a constant score overloads a task.
 """
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.statistics import DECISION_THRESHOLD
-from starsift.functions.vectors import array_literal
-from starsift.operators.evaluation import count_labels, with_rates
-from starsift.plans.running import running_totals, windowed_totals
+from starsift.operators.evaluation import label_counts, with_rates
+from starsift.plans.running import running_totals
 
 PRECISION_TARGETS = (90, 95, 99)
 
 
 def _steps(scored: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
     """Per distinct ``threshold``, the rows of each kind at it, at or above it, and in all."""
-    counts = count_labels(scored, *groups, F.col(score).alias("threshold"))
+    counts = scored.groupBy(*groups, F.col(score).alias("threshold")).agg(*label_counts())
     return running_totals(counts, groups, "threshold", ["positive", "negative"], descending=True)
 
 
-def _area() -> Column:
+def area_of_steps() -> Column:
     """Aggregate over steps: the share of positive-negative pairs in the right order.
 
     Ties count half. Pairs are counted in doubles, as their number can exceed 64 bits.
@@ -45,7 +43,7 @@ def area_under_curve(
         .agg(
             F.zeroifnull(F.sum("positive")).alias("n_positive"),
             F.zeroifnull(F.sum("negative")).alias("n_negative"),
-            _area().alias("auc"),
+            area_of_steps().alias("auc"),
         )
     )
 
@@ -67,7 +65,7 @@ def all_metrics(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
             count("negative", predicted).alias("fp"),
             count("positive", ~predicted).alias("fn"),
             count("negative", ~predicted).alias("tn"),
-            _area().alias("auc"),
+            area_of_steps().alias("auc"),
         )
     )
     return with_rates(counts)
@@ -75,6 +73,11 @@ def all_metrics(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 def curve(scored: DataFrame, groups: Sequence[str] = (), score: str = "probability") -> DataFrame:
     """``fpr`` and ``tpr`` at every distinct ``threshold``, plus the start, where that is null."""
+    return points_of(_steps(scored, groups, score), groups)
+
+
+def points_of(steps: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The point that each step reaches, and before a group's highest step the curve's start."""
 
     def point(threshold: Column, negatives: Column, positives: Column) -> Column:
         return F.struct(
@@ -83,36 +86,12 @@ def curve(scored: DataFrame, groups: Sequence[str] = (), score: str = "probabili
             F.try_divide(positives, "total_positive").alias("tpr"),
         )
 
-    reached = point(F.col("threshold"), F.col("running_negative"), F.col("running_positive"))
+    negatives, positives = F.col("running_negative"), F.col("running_positive")
+    reached = point(F.col("threshold"), negatives, positives)
     start = point(F.lit(None).cast("double"), F.lit(0), F.lit(0))
-    is_highest = (F.col("running_positive") == F.col("positive")) & (
-        F.col("running_negative") == F.col("negative")
-    )
+    is_highest = negatives + positives == F.col("negative") + F.col("positive")
     points = F.when(is_highest, F.array(start, reached)).otherwise(F.array(reached))
-    return _steps(scored, groups, score).select(*groups, F.inline(points))
-
-
-def thin_curve(points: DataFrame, groups: Sequence[str] = (), n_stretches: int = 1000) -> DataFrame:
-    """Keep the start and at most ``n_stretches + 1`` more points of a curve, as ``point_no`` 0 on.
-
-    ``fpr + tpr`` climbs from 0 to 2 along a curve. That climb is cut into equal stretches and the
-    last point of each is kept, so every point is within ``2 / n_stretches`` of one that stays.
-    """
-    climbed = F.floor((F.col("fpr") + F.col("tpr")) * n_stretches / 2)
-    stretch = F.when(F.col("threshold").isNull(), -1).otherwise(climbed)
-    kept = (
-        points.dropna(subset=["fpr", "tpr"])
-        .groupBy(*groups, stretch.alias("stretch"))
-        .agg(
-            F.min("threshold").alias("threshold"),
-            F.max("fpr").alias("fpr"),
-            F.max("tpr").alias("tpr"),
-            F.lit(1).alias("points"),
-        )
-    )
-    point_no = (F.col("running_points") - 1).cast("int").alias("point_no")
-    numbered = windowed_totals(kept, groups, ["stretch"], ["points"])
-    return numbered.select(*groups, point_no, "threshold", "fpr", "tpr")
+    return steps.select(*groups, F.inline(points))
 
 
 def thresholds_for_precision(
@@ -136,39 +115,3 @@ def thresholds_for_precision(
     choices = F.array(*(choice(percent) for percent in percents)).alias("choices")
     steps = _steps(scored, groups, "probability")
     return steps.groupBy(*groups).agg(choices).select(*groups, F.inline("choices"))
-
-
-def estimate_area(
-    scored: DataFrame, groups: Sequence[str] = (), score: str = "probability", error: float = 0.002
-) -> DataFrame:
-    """Like ``area_under_curve`` within ``error``, in one pass that shuffles only sketches.
-
-    Each label's scores are stood in for by ``k`` evenly spaced quantiles. That moves its
-    distribution by at most ``1 / (2k)`` plus the sketch's rank error, however tightly the scores
-    cluster, and the area by no more than the two moves together.
-    """
-    k = math.ceil(2 / error)
-    shares = array_literal((np.arange(k) + 0.5) / k, "double")
-    sketches = scored.groupBy(*groups, "label").agg(
-        F.count("*").alias("n_rows"), F.percentile_approx(score, shares, 5 * k).alias("quantiles")
-    )
-    is_positive = F.col("label") == 1
-    stand_ins = (
-        sketches.withColumn("threshold", F.explode("quantiles"))
-        .groupBy(*groups, "threshold")
-        .agg(
-            F.count_if(is_positive).alias("positive"),
-            F.count_if(~is_positive).alias("negative"),
-            F.max(F.when(is_positive, F.col("n_rows"))).alias("n_positive"),
-            F.max(F.when(~is_positive, F.col("n_rows"))).alias("n_negative"),
-        )
-    )
-    return (
-        windowed_totals(stand_ins, groups, [F.desc("threshold")], ["positive"])
-        .groupBy(*groups)
-        .agg(
-            F.zeroifnull(F.max("n_positive")).alias("n_positive"),
-            F.zeroifnull(F.max("n_negative")).alias("n_negative"),
-            _area().alias("auc"),
-        )
-    )

@@ -1,7 +1,7 @@
 """Running totals over groups too large for one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -41,9 +41,12 @@ def running_totals(
 
     enough_for_all_tasks = min(4 * shuffle_partitions(steps.sparkSession), MAX_RANGES)
     n_ranges = min(math.ceil(n_rows / MIN_ROWS_PER_RANGE), enough_for_all_tasks)
+    shares = [i / n_ranges for i in range(1, n_ranges)]
+    borders = steps.approxQuantile(order_by, shares, 0.25 / n_ranges)
+    ranged = with_range(steps, order_by, borders, "_range")
+
     # As a struct, the key also matches when a group's name is null.
     piece = F.struct(*groups, "_range").alias("_piece")
-    ranged = _with_range(steps, order_by, n_ranges)
     range_sums = ranged.groupBy(*groups, "_range").agg(*(F.sum(a).alias(a) for a in amounts))
     offsets = windowed_totals(range_sums, groups, [direction("_range")], amounts).select(
         piece,
@@ -60,12 +63,10 @@ def running_totals(
     )
 
 
-def _with_range(steps: DataFrame, column: str, n_ranges: int) -> DataFrame:
-    """Number the ranges. Their borders are fixed here, so every later reader sees the same ones."""
-    shares = [i / n_ranges for i in range(1, n_ranges)]
-    quantiles = steps.approxQuantile(column, shares, 0.25 / n_ranges)
-    borders = sorted({-math.inf, 0.0, *quantiles, math.inf})
-    return Bucketizer(splits=borders, inputCol=column, outputCol="_range").transform(steps)
+def with_range(rows: DataFrame, column: str, borders: Iterable[float], name: str) -> DataFrame:
+    """Add the number of the range that a value lies in. Each border starts a range, as does 0."""
+    splits = sorted({-math.inf, 0.0, *borders, math.inf})
+    return Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(rows)
 
 
 def _running_sums(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators import error_analysis, evaluation, roc
+from starsift.operators import error_analysis, evaluation, roc, roc_sketches
 from starsift.queries import inputs
 from starsift.queries import sql_parts as sql
 
@@ -80,12 +80,12 @@ FROM (FROM steps UNION SELECT model_name, NULL, 0, 0, n_positive, n_negative FRO
 
 def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's ROC area to within 0.002, without sorting or shuffling its scores."""
-    return roc.estimate_area(inputs.scores(spark, folder), _PER_MODEL)
+    return roc_sketches.estimate_area(inputs.scores(spark, folder), _PER_MODEL)
 
 
 def approx_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """About a thousand points of each model's ROC curve: enough to draw it."""
-    return roc.thin_curve(roc_curve(spark, folder), _PER_MODEL)
+    return roc_sketches.outline(inputs.scores(spark, folder), _PER_MODEL)
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:

@@ -187,7 +187,10 @@ def awkward_rows() -> dict[str, list[dict]]:
         "file_manifest": [
             {"file_name": name, "remark": 'a "note",\non two lines'} for name in listed
         ],
-        "model_weights": [{"feature": "category=", "weight": 0.25}],
+        "model_weights": [
+            {"feature": feature, "weight": 0.25}
+            for feature in ("category=", "token=", "token=#intercept", "#intercept", "finale")
+        ],
         "stop_words": [{"word": "WELL"}, {"word": "oK"}],
     }
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pytest import approx
 
-from starsift.operators import evaluation, roc
+from starsift.operators import evaluation, roc, roc_sketches
 from starsift.queries import metrics
 from starsift.sources.tables import local_table
 from tests import plain
@@ -75,7 +75,7 @@ def test_all_metrics_agree_with_trying_every_pair(spark, rows):
 
 def test_the_estimated_area_is_close_however_scores_cluster(many_scores):
     exact = sorted(roc.area_under_curve(many_scores, ["model"]).collect())
-    estimated = sorted(roc.estimate_area(many_scores, ["model"]).collect())
+    estimated = sorted(roc_sketches.estimate_area(many_scores, ["model"]).collect())
     assert estimated == [(*row[:3], approx(row.auc, abs=0.002)) for row in exact]
 
 
@@ -86,9 +86,15 @@ def test_estimated_areas_of_few_constant_or_one_sided_scores(spark, awkward_tabl
     assert {row.model_name: row.auc for row in estimated}["baseline"] == 0.5
 
 
-def test_a_thinned_curve_stays_near_every_exact_point(many_scores):
-    curve = roc.curve(many_scores, ["model"])
-    exact, thinned = curve.toPandas(), roc.thin_curve(curve, ["model"]).toPandas()
+@pytest.mark.parametrize(
+    ("max_borders", "max_gap"), [(roc_sketches.MAX_BORDERS, 0.005), (0, 0.002)]
+)
+def test_a_thinned_curve_stays_near_every_exact_point(
+    many_scores, monkeypatch, max_borders, max_gap
+):
+    monkeypatch.setattr(roc_sketches, "MAX_BORDERS", max_borders)
+    exact = roc.curve(many_scores, ["model"]).toPandas()
+    thinned = roc_sketches.outline(many_scores, ["model"]).toPandas()
     assert len(thinned.merge(exact)) == len(thinned)
     for model, points in exact.groupby("model"):
         kept = thinned[thinned.model == model].sort_values("point_no")
@@ -97,7 +103,7 @@ def test_a_thinned_curve_stays_near_every_exact_point(many_scores):
         rates = kept[["fpr", "tpr"]].to_numpy()
         assert rates[[0, -1]].tolist() == [[0, 0], [1, 1]]
         gaps = [np.abs(rates - point).max(axis=1).min() for point in points[["fpr", "tpr"]].values]
-        assert max(gaps) <= 0.002
+        assert max(gaps) <= max_gap
 
 
 def test_only_models_with_both_labels_have_a_thinned_curve(spark, awkward_tables):

@@ -123,7 +123,7 @@ def test_concatenation_matches_the_mllib_assembler(ml_vectors):
     a, b, c = map(F.col, "abc")
     joined = vectors.concatenate([vectors.from_ml(a), vectors.scalar_vector(b), vectors.from_ml(c)])
     assembled = VectorAssembler(inputCols=["a", "b", "c"], outputCol="all").transform(ml_vectors)
-    for ours, theirs in assembled.select(vectors.to_ml(joined), "all").collect():
+    for ours, theirs in assembled.select(vectors.to_ml(v=joined)["v"], "all").collect():
         assert list(ours.toArray()) == list(theirs.toArray())
 
 
@@ -133,7 +133,7 @@ def test_selecting_and_weighing_features_across_batches(ml_vectors, configure):
     weights, constants = np.array([[1.0, 10.0], [0.0, -1.0]]), np.array([0.5, 0.0])
     places = vectors.places_among(vector["indices"], features)
     rows = ml_vectors.select(
-        vectors.to_ml(vectors.renumbered(vector, places, len(features))),
+        vectors.to_ml(v=vectors.renumbered(vector, places, len(features)))["v"],
         vectors.dot_products(vector, features, weights, constants),
     ).collect()
     assert [list(selected.toArray()) for selected, _ in rows] == [[0, 3], [0, 0], [2, 4]]
@@ -142,8 +142,8 @@ def test_selecting_and_weighing_features_across_batches(ml_vectors, configure):
 
 @pytest.mark.parametrize("features", [[], [0, 63, 64, 127, 300], range(200), range(1, 300, 7)])
 def test_places_are_right_at_every_bit_of_the_bitmap(spark, features):
-    chosen = np.array(features, int)
+    chosen, indices = np.array(features, int), [*range(400), 2**32 + 1]
     (places,) = apply(
-        spark, lambda i: vectors.places_among(i, chosen), [[*range(400)]], "array<long>"
+        spark, lambda i: vectors.places_among(i, chosen), [indices], "array<long>"
     )
-    assert places == [features.index(i) if i in features else None for i in range(400)]
+    assert places == [features.index(i) if i in features else None for i in indices]
