@@ -26,7 +26,7 @@ def running_totals(
     """Add ``running_<amount>`` and ``total_<amount>``: sums up to each row and over its group.
 
     ``steps`` is an aggregate with one row per group and sort key, and ``order_by`` is a number that
-    is neither null nor NaN.
+    is neither null nor NaN. Rows that differ only in ``then_by`` stay in one range.
 
     A window hands each group to a single task, so it is used only if every group is counted to be
     small. Otherwise the table is cut into ranges of about equal size. Each range is summed on its
