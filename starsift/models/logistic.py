@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starsift.models.examples import FeatureProfile, stage_for_mllib
 from starsift.models.linear import LinearModel
-from starsift.plans.parallelism import jobs_to_fill_cluster, run_together
+from starsift.plans.parallelism import run_together
 
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
@@ -67,14 +67,13 @@ def _solve(
 ) -> list[list[LinearModel]]:
     """Run estimators side by side on one copy of the profile's features.
 
-    A binomial estimator gives one model, and a multinomial one gives one per class.
+    A binomial estimator gives one model, and a multinomial one gives one per class. Each running
+    fit caches the data anew, so only as many run at once as it takes to keep the cores busy.
     """
     spark = examples.sparkSession
     staged = stage_for_mllib(examples, profile.features)
-    n_tasks = min(
-        math.ceil(profile.varying.n_set.sum() / MIN_ENTRIES_PER_TASK),
-        MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
-    )
+    max_tasks = MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    n_tasks = min(math.ceil(profile.varying.n_set.sum() / MIN_ENTRIES_PER_TASK), max_tasks)
     depth = max(2, math.ceil(math.log(n_tasks, _GRADIENTS_PER_MERGE)))
 
     def run(solver: LogisticRegression) -> list[LinearModel]:
@@ -83,7 +82,7 @@ def _solve(
         return [LinearModel(profile.features, weights, float(bias)) for weights, bias in per_class]
 
     fits = [partial(run, solver) for solver in estimators]
-    return run_together(spark, fits, jobs_to_fill_cluster(examples))
+    return run_together(spark, fits, at_once=max_tasks // n_tasks)
 
 
 def fit_each(

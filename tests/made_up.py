@@ -50,7 +50,7 @@ AWKWARD_TEXTS = [
 ]
 
 AWKWARD_RATINGS = [
-    *(None, "", " 5", "5 ", "4.0", "3", "3.5", "+2", ".5", "5.", "1e0", "0", "-1", "7"),
+    *(None, "", " 5", "5 ", "4.0", "3", "3.5", "+2", ".5", "5.", "1e0", "0", "-0", "-1", "7"),
     *("NaN", "Infinity", "1e999", "5f", "0x5", "1_0", "5\n", "\t5", "٥", "N", "2011-04-09"),
 ]
 
@@ -167,9 +167,9 @@ def awkward_rows() -> dict[str, list[dict]]:
     """Rows for each table that sit on the edge of some rule."""
     reviews = _awkward_reviews()
     versions = [row | {"delivery_id": -n, "changed_at": NOON} for n, row in enumerate(reviews, 1)]
-    chances = [None, float("nan"), -0.1, 0.0, 0.1, 0.29, 0.5, 0.57, 0.58, 0.999, 1.0, 1.1]
+    chances = [None, float("nan"), -0.1, -0.0, 0.0, 0.1, 0.29, 0.5, 0.57, 0.58, 0.999, 1.0, 1.1]
     scores = [
-        score(-(100 * m + 10 * n + s + 1) * 10 - m, chance, stars, model, f"A{n % 4}", hours=s % 2)
+        score(-1000 * m - 10 * n - s - 1, chance, stars, model, f"A{n % 4}", hours=s % 2)
         for m, model in enumerate(["edge", "Edge", "😀"])
         for n, chance in enumerate(chances[m:])
         for s, stars in enumerate([None, 3, 1] if m == 2 else [None, 3, 4, 5])
