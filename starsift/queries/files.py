@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators import file_checks
+from starsift.operators import validation
 from starsift.plans.staging import scratch_path
 from starsift.queries import sql_parts as sql
 from starsift.schema import REVIEW_COLUMNS, REVIEW_HEADER
@@ -15,7 +15,7 @@ def _lines_and_manifest(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
 
 def validate_review_files(spark: SparkSession, folder: str) -> DataFrame:
     """Store the sound lines as typed reviews and the others in a quarantine, which is returned."""
-    accepted, rejected = file_checks.validate_lines(read_table(spark, folder, "review_lines"))
+    accepted, rejected = validation.validate_lines(read_table(spark, folder, "review_lines"))
     tables = {"accepted": accepted, "quarantine": rejected}
     return write_tables(tables, scratch_path(spark, "validated"))["quarantine"]
 
@@ -39,7 +39,7 @@ WHERE reason IS NOT NULL"""
 
 def audit_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Files that are missing, unlisted or listed twice, and headers that differ from the schema."""
-    return file_checks.compare_with_manifest(*_lines_and_manifest(spark, folder))
+    return validation.compare_with_manifest(*_lines_and_manifest(spark, folder))
 
 
 AUDIT_MANIFEST_SQL = f"""{sql.WITH_LINES},
@@ -60,7 +60,7 @@ FROM counted"""
 
 def infer_review_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Each column's type, as a scan of all listed files finds it."""
-    return file_checks.infer_column_types(*_lines_and_manifest(spark, folder))
+    return validation.infer_column_types(*_lines_and_manifest(spark, folder))
 
 
 INFER_REVIEW_SCHEMA_SQL = sql.WITH_LINES + " UNION ALL ".join(

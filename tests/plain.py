@@ -6,7 +6,7 @@ import re
 import string
 from collections import Counter
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -98,11 +98,11 @@ class Document:
     def fold(self) -> int:
         return int(3 * draw("fold42", self.row["review_id"]))
 
-    @property
+    @cached_property
     def slots(self) -> Counter:
         return Counter(slot(stem(token)) for token in self.tokens)
 
-    @property
+    @cached_property
     def values(self) -> dict:
         body = clean(self.row["review_body"])
         return {

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from starsift.models.supplied import SuppliedClassifier
-from starsift.operators import cleaning, file_checks, sampling, term_reports, terms
+from starsift.operators import cleaning, sampling, term_reports, terms, validation
 from starsift.plans.ordering import top_per_group
 from starsift.queries import inputs, metrics, profiles
 from starsift.sources.tables import read_table
@@ -81,7 +81,7 @@ def test_a_grand_total_reuses_the_groups(spark, small_tables, plan_of, query):
 
 
 def test_validation_splits_a_line_once(spark, small_tables, plan_of):
-    for rows in file_checks.validate_lines(read_table(spark, small_tables, "review_lines")):
+    for rows in validation.validate_lines(read_table(spark, small_tables, "review_lines")):
         assert plan_of(rows).count("split(") == 1
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from starsift.operators.file_checks import data_lines, infer_column_types, validate_lines
+from starsift.operators.validation import data_lines, infer_column_types, validate_lines
 from starsift.schema import REVIEW_HEADER, REVIEW_SCHEMA
 from starsift.sources.delimited import read_delimited, split_fields
 from starsift.sources.folders import StepFolders
