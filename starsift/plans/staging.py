@@ -3,7 +3,6 @@
 What is kept there is computed once however often it is read, and outlives any executor.
 """
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,35 +13,65 @@ from starsift.sources.tables import read_parquet
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach: the checkpoint folder, or else the warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        on_one_machine = locate(spark, warehouse)[0].getScheme() == "file"
+        if on_one_machine and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="starsift-")
+        folder = _new_folder(spark, warehouse)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in a folder that is made here and removed when the application ends."""
-    folder = join_path(shared_folder(spark), f"starsift-{uuid.uuid4().hex}")
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with an unused name, to be removed when the application ends."""
+    folder = join_path(parent, f"starsift-{uuid.uuid4().hex}")
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return join_path(folder, name)
+    return folder
 
 
-def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
-    """Compute rows now and keep them as Parquet: for wide tables that are read a part at a time."""
-    path = scratch_path(rows.sparkSession, "staged")
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path in a folder that is made here and removed when the application ends."""
+    return join_path(_new_folder(spark, shared_folder(spark)), name)
+
+
+def _written(rows: DataFrame, path: str, read_as: StructType | None) -> DataFrame:
     rows.write.parquet(path)
     return read_parquet(rows.sparkSession, path, schema=read_as or rows.schema)
 
 
+def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+    """Compute rows now and keep them as Parquet: for wide tables that are read a part at a time."""
+    return _written(rows, scratch_path(rows.sparkSession, "staged"), read_as)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows now and keep them as a checkpoint: for narrow tables that are read whole."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+class Workspace:
+    """Stages tables that are read only inside a ``with`` block, and frees them when it ends."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def __enter__(self) -> "Workspace":
+        self._folder = _new_folder(self.spark, shared_folder(self.spark))
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        file_system, location = locate(self.spark, self._folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    def stage(self, rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+        """Compute rows now and keep them as Parquet until the block ends."""
+        return _written(rows, join_path(self._folder, uuid.uuid4().hex), read_as)
