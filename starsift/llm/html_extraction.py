@@ -10,38 +10,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from starsift.llm.batches import in_chunks
+from starsift.llm.batches import ROW_OVERHEAD_BYTES, in_chunks
 from starsift.llm.page_outline import outline
 from starsift.llm.url_filter import host_of
 from starsift.llm.wrappers import articles
 from starsift.plans.joins import look_up, row_bytes
 from starsift.plans.staging import stage
 
-MAX_CHARS_AT_ONCE = 32 * 2**20
+MAX_CHARS_AT_ONCE = 8 * 2**20
 
 
-def _page_groups(batches: Iterable[pa.RecordBatch], max_pages: int) -> Iterator[list[dict]]:
+def _page_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
     """The pages of each host and salt, cut further wherever they would not fit in memory."""
     rows = (row for chunk in in_chunks(batches, "html") for row in chunk.to_pylist())
     for _, pages in groupby(rows, itemgetter("host", "salt")):
         group, n_chars = [], 0
         for page in pages:
-            if len(group) >= max_pages or n_chars >= MAX_CHARS_AT_ONCE:
+            if n_chars >= MAX_CHARS_AT_ONCE:
                 yield group
                 group, n_chars = [], 0
             group.append(page)
-            n_chars += len(page["html"])
+            n_chars += len(page["html"]) + ROW_OVERHEAD_BYTES
         yield group
 
 
 def _extract_partition(
-    batches: Iterable[pa.RecordBatch], max_pages: int, schema: pa.Schema
+    batches: Iterable[pa.RecordBatch], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    for group in _page_groups(batches, max_pages):
-        trees = [outline(page["html"]) for page in group]
-        sites = [trees] if group[0]["host"] else [[tree] for tree in trees]
-        texts = [text for site in sites for text in articles(site)]
-        rows = [page | {"text": text} for page, text in zip(group, texts)]
+    for group in _page_groups(batches):
+        trees = {html: outline(html) for html in dict.fromkeys(page["html"] for page in group)}
+        sites = [[*trees.values()]] if group[0]["host"] else [[tree] for tree in trees.values()]
+        texts = dict(zip(trees, (text for site in sites for text in articles(site))))
+        rows = [page | {"text": texts[page["html"]]} for page in group]
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
@@ -74,9 +74,7 @@ def extract_main_text(
     salt = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_salts", F.lit(1)))
 
     schema = located.select("page_id", "url").schema.toNullable().add("text", "string")
-    extract = partial(
-        _extract_partition, max_pages=2 * pages_per_wrapper, schema=to_arrow_schema(schema)
-    )
+    extract = partial(_extract_partition, schema=to_arrow_schema(schema))
     return (
         look_up(located, large_hosts, "host", n_bytes)
         .select(*located.columns, salt.alias("salt"))

@@ -13,8 +13,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.text import ascii_lower
 from starsift.llm.license_templates import TEMPLATES, Template
-from starsift.llm.tables import id_and_text, lower_ascii
+from starsift.llm.tables import id_and_text
 from starsift.plans.parallelism import spread
 from starsift.sources.tables import local_table
 
@@ -102,7 +103,7 @@ def scan_licenses(
     if not spelled or not all(spelled) or sum(map(len, spelled)) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"templates must each have words, and at most {MAX_TEMPLATE_WORDS} in all")
     words = spread(id_and_text(documents, id_col, text_col)).select(
-        "doc_id", F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(WORD), 0).alias("words")
+        "doc_id", F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), 0).alias("words")
     )
     idf = _inverse_frequencies(words, sorted(set().union(*spelled)))
     postings = [row for entry in enumerate(templates) for row in _postings(*entry, idf)]

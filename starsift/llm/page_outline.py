@@ -139,6 +139,8 @@ def outline(html: str) -> Node:
     parser = _OutlineParser()
     # Python refuses to read a number of thousands of digits; any of over seven is no character.
     parser.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html))
-    parser.close()
+    ends_inside_markup = re.match("<[a-zA-Z/!?]", parser.rawdata)
+    if not ends_inside_markup:
+        parser.close()
     parser.end_block()
     return parser.root

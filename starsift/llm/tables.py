@@ -1,7 +1,5 @@
 """DataFrame steps that several corpus operators share."""
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +16,6 @@ def id_and_text(documents: DataFrame, id_col: str, text_col: str, *more: Column)
     ).where(F.col("doc_id").isNotNull())
 
 
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def in_fold(doc_id: Column, fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of the id's digits puts a document in the given fold."""
     return F.crc32(doc_id.cast("string").cast("binary")) % n_folds == fold

@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.text import ascii_lower
 from starsift.llm.batches import as_lists, bounds_of
 from starsift.llm.bloom_cascade import Level, build_cascade, hashed_key, is_listed
-from starsift.llm.tables import lower_ascii
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -21,7 +21,7 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, lower-cased; else empty."""
-    return lower_ascii(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1))
+    return ascii_lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1))
 
 
 def path_of(url: Column) -> Column:
@@ -84,7 +84,7 @@ def judge_urls(
     is returned, repeated or without an id. Extra columns are ignored. Either table may be empty.
     """
     rules = rules.select(
-        lower_ascii(F.col("host")).alias("host"),
+        ascii_lower(F.col("host")).alias("host"),
         F.coalesce("path", F.lit("")).alias("path"),
         "verdict",
     ).where((F.col("host") != "") & F.col("verdict").isNotNull())

@@ -79,97 +79,111 @@ def _text_size(node: Node) -> int:
     return sum(block.n_unlinked for below in node.walk() for block in below.blocks)
 
 
+def _holds_title(node: Node) -> bool:
+    return any(below.tag in ("h1", "main") for below in node.walk())
+
+
+def _is_running_text(node: Node) -> bool:
+    return node.tag in PROSE and node.tag != "tr"
+
+
 def _remove_furniture(node: Node, page_size: int, in_article: bool = False) -> None:
     def is_furniture(child: Node) -> bool:
-        declared = child.tag in FURNITURE_TAGS
-        if not (declared or child.tag == "form" or child.hints & FURNITURE_HINTS):
+        by_tag = child.tag in FURNITURE_TAGS
+        if not (by_tag or child.tag == "form" or child.hints & FURNITURE_HINTS):
             return False
-        holds_title = any(below.tag in ("h1", "main") for below in child.walk())
         # An article's own heading stays, as does a form or a "with-sidebar" box around the page.
-        return not (holds_title and (in_article or not declared and 2 * _text_size(child) > page_size))
+        wraps_page = not by_tag and 2 * _text_size(child) > page_size
+        return not ((in_article or wraps_page) and _holds_title(child))
 
     node.children = [child for child in node.children if not is_furniture(child)]
     for child in node.children:
         _remove_furniture(child, page_size, in_article or child.tag in ("article", "main"))
 
 
-def _remove_template(page: Node, alignment: Alignment, n_pages: int) -> None:
-    """Remove the constant blocks; but where most prose is constant, the pages are near copies."""
-    nodes = [node for node in page.walk() if node.blocks]
-    prose = [node for node in nodes if node.tag in PROSE and not node.hints]
-    boxes = [node for node in nodes if node.tag not in PROSE or node.hints]
-    page_size = _text_size(page)
-    for group, min_pages, max_share in ((prose, MIN_PAGES_FOR_PROSE, 0.5), (boxes, MIN_PAGES_FOR_BOX, 0.8)):
-        needed = max(min_pages, CONSTANT_SHARE * n_pages)
-        constant = {b for n in group for b in n.blocks if alignment[n].texts[b.text] >= needed}
-        if constant and sum(block.n_unlinked for block in constant) <= max_share * page_size:
-            for node in group:
-                node.blocks = [block for block in node.blocks if block not in constant]
-
-
-def _weigh(node: Node, alignment: Alignment, n_pages: int, weights: dict[Node, int]) -> int:
-    """Note how much varying, unlinked text lies below each node, and add that to its slot."""
-    slot, needed = alignment[node], max(MIN_PAGES_FOR_BOX, CONSTANT_SHARE * n_pages)
-    weights[node] = sum(b.n_unlinked for b in node.blocks if slot.texts[b.text] < needed)
-    weights[node] += sum(_weigh(child, alignment, n_pages, weights) for child in node.children)
-    slot.weight += weights[node]
-    return weights[node]
-
-
-def _article(page: Node, alignment: Alignment, weights: dict[Node, int]) -> Node:
-    """The largest declared article, or else the deepest node that holds the site's varying text."""
-    for tag in ("article", "main"):
-        if declared := [node for node in page.walk() if node.tag == tag]:
-            largest = max(declared, key=_text_size)
-            if 4 * weights[largest] >= weights[page] or len(declared) == 1:
-                return largest
-    node = page
-    while varying := [child for child in node.children if weights[child]]:
-        best = max(varying, key=lambda child: alignment[child].weight)
-        others = [child for child in varying if child is not best]
-        total = sum(alignment[child].weight for child in varying)
-        splits_text = (
-            weights[node] > sum(weights[child] for child in varying)
-            or any(child.tag in PROSE - {"tr"} for child in varying)
-            or any(below.tag == "h1" and weights[below] for c in others for below in c.walk())
-            or any(best.hints and child.hints == best.hints for child in others)
-        )
-        if splits_text or alignment[best].weight < DOMINANT_SHARE * total:
-            break
-        node = best
-    return node
-
-
-def _blocks(node: Node, weights: dict[Node, int], keep_all: bool) -> Iterator[Block]:
-    """The blocks below a node, but for boxes that hold nothing but links and constant text."""
-    yield from node.blocks
-    for child in node.children:
-        is_prose = child.tag in PROSE and child.tag != "tr"
-        if keep_all or is_prose or weights[child]:
-            yield from _blocks(child, weights, keep_all or is_prose or child.tag == "table")
+class Wrapper:
+    """What some pages of one site show of its layout. Copies of a page count once as evidence."""
+
+    def __init__(self, pages: Sequence[Node]):
+        root, seen = Slot(Node("body")), set()
+        self._slots: Alignment = {}
+        for page in pages:
+            _remove_furniture(page, _text_size(page))
+            alignment = match_trees(root, page)
+            _grow(page, alignment)
+            self._slots.update(alignment)
+            shown = frozenset((slot, b.text) for n, slot in alignment.items() for b in n.blocks)
+            if shown and shown not in seen:
+                seen.add(shown)
+                for slot, text in shown:
+                    slot.texts[text] += 1
+        self._n_pages = len(seen)
+
+        self._weights: dict[Node, int] = {}
+        self._constant_among_varying = 0
+        n_varying = sum(map(self._weigh, pages))
+        # Where even the slots that vary hold mostly constant text, the pages are near copies.
+        self._are_near_copies = self._constant_among_varying > n_varying
+
+    def _is_constant(self, node: Node, block: Block, min_pages: int = MIN_PAGES_FOR_BOX) -> bool:
+        n_showing = self._slots[node].texts[block.text]
+        return n_showing >= min_pages and n_showing >= CONSTANT_SHARE * self._n_pages
+
+    def _weigh(self, node: Node) -> int:
+        """Note how much varying, unlinked text lies below each node, and add that to its slot."""
+        weight = sum(b.n_unlinked for b in node.blocks if not self._is_constant(node, b))
+        if weight:
+            self._constant_among_varying += sum(b.n_unlinked for b in node.blocks) - weight
+        weight += sum(map(self._weigh, node.children))
+        self._weights[node] = weight
+        self._slots[node].weight += weight
+        return weight
+
+    def _article(self, page: Node) -> Node:
+        """The largest declared article, or else the deepest node with the site's varying text."""
+        weights = self._weights
+        for tag in ("article", "main"):
+            if declared := [node for node in page.walk() if node.tag == tag]:
+                largest = max(declared, key=_text_size)
+                if len(declared) == 1 or 4 * weights[largest] >= weights[page]:
+                    return largest
+        node = page
+        while varying := [child for child in node.children if weights[child]]:
+            best = max(varying, key=lambda child: self._slots[child].weight)
+            others = [child for child in varying if child is not best]
+            total = sum(self._slots[child].weight for child in varying)
+            splits_text = (
+                weights[node] > sum(weights[child] for child in varying)
+                or any(map(_is_running_text, varying))
+                or any(below.tag == "h1" and weights[below] for c in others for below in c.walk())
+                or any(best.hints and child.hints == best.hints for child in others)
+            )
+            if splits_text or self._slots[best].weight < DOMINANT_SHARE * total:
+                break
+            node = best
+        return node
+
+    def _content(self, node: Node, in_text: bool = False) -> Iterator[Block]:
+        """The blocks below a node, less constant ones and boxes in which only links vary."""
+        is_plain = node.tag in PROSE and not node.hints
+        min_pages = MIN_PAGES_FOR_PROSE if is_plain else MIN_PAGES_FOR_BOX
+        yield from (block for block in node.blocks if not self._is_constant(node, block, min_pages))
+        for child in node.children:
+            is_text = in_text or _is_running_text(child)
+            if is_text or self._weights[child] or _holds_title(child):
+                yield from self._content(child, is_text or child.tag == "table")
+
+    def main_text(self, page: Node) -> str:
+        """The article of one of the pages, a block per line."""
+        article = self._article(page)
+        may_be_a_copy = not self._weights[article] and self._n_pages < MIN_PAGES_FOR_PROSE
+        if self._are_near_copies or may_be_a_copy:
+            blocks = (block for node in article.walk() for block in node.blocks)
+        else:
+            blocks = self._content(article)
+        return "\n".join(block.text for block in sorted(blocks))
 
 
 def articles(pages: Sequence[Node]) -> list[str]:
-    """The main text of each of some pages of one site. Copies of a page count once as evidence."""
-    wrapper, alignments, seen = Slot(Node("body")), [], set()
-    for page in pages:
-        _remove_furniture(page, _text_size(page))
-        alignment = match_trees(wrapper, page)
-        _grow(page, alignment)
-        alignments.append(alignment)
-        shown = frozenset((slot, b.text) for node, slot in alignment.items() for b in node.blocks)
-        if shown and shown not in seen:
-            seen.add(shown)
-            for slot, text in shown:
-                slot.texts[text] += 1
-
-    weights: dict[Node, int] = {}
-    for page, alignment in zip(pages, alignments):
-        _weigh(page, alignment, len(seen), weights)
-    texts = []
-    for page, alignment in zip(pages, alignments):
-        article = _article(page, alignment, weights)
-        _remove_template(article, alignment, len(seen))
-        blocks = sorted(_blocks(article, weights, keep_all=not weights[article]))
-        texts.append("\n".join(block.text for block in blocks))
-    return texts
+    """The main text of each of some pages of one site."""
+    return list(map(Wrapper(pages).main_text, pages))
