@@ -11,13 +11,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from starsift.llm.batches import in_chunks
-from starsift.llm.subwords import SubwordEncoder, share_tokenizer
+from starsift.llm.subwords import Shared, TextEncoder, tokenizer_file
 from starsift.llm.tables import id_and_text
 
+DEFAULT_TOKENIZER = "word_bpe_49k.json"
+
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "cost double, token_ids binary"
@@ -80,7 +82,7 @@ def balance(lengths: Sequence[int], capacity: int, model_width: int) -> list[Pla
 
 
 def _pools(
-    batches: Iterable[pa.RecordBatch], encoder: SubwordEncoder, end_id: int, pool_tokens: int
+    batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int, pool_tokens: int
 ) -> Iterator[list[tuple[int, np.ndarray]]]:
     """Lists of documents with their token ids; a list closes once it holds ``pool_tokens``."""
     pool, n_tokens = [], 0
@@ -100,14 +102,14 @@ def _pools(
 
 def _pack_partition(
     batches: Iterable[pa.RecordBatch],
-    tokenizer: Broadcast,
+    tokenizer: Shared[TextEncoder],
     capacity: int,
     end_id: int,
     model_width: int,
     pool_tokens: int,
 ) -> Iterator[pa.RecordBatch]:
     first_sequence = TaskContext.get().partitionId() * SEQUENCE_IDS_PER_TASK
-    for pool in _pools(batches, SubwordEncoder(tokenizer.value), end_id, pool_tokens):
+    for pool in _pools(batches, tokenizer.encoder, end_id, pool_tokens):
         doc_ids, tokens = zip(*sorted(pool, key=lambda entry: entry[0]))
         lengths = [len(ids) for ids in tokens]
         placements = balance(lengths, capacity, model_width)
@@ -156,9 +158,10 @@ def pack(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
+    path = tokenizer_path or tokenizer_file(DEFAULT_TOKENIZER)
     pack_partition = partial(
         _pack_partition,
-        tokenizer=share_tokenizer(documents.sparkSession, tokenizer_path),
+        tokenizer=Shared(documents.sparkSession, path, TextEncoder),
         capacity=capacity,
         end_id=end_id,
         model_width=model_width,

@@ -1,11 +1,14 @@
 """Subword ids from a ready-made tokenizer, computed once per distinct word."""
 
 import os
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -16,10 +19,13 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
 
 MAX_TOKENIZER_BYTES = 64 * 2**20
-MAX_CACHE_BYTES = 96 * 2**20
+MAX_CACHE_BYTES = 64 * 2**20
 CACHE_ENTRY_BYTES = 130
 WORDS_PER_CALL = 256
 
+Encoded = tuple[np.ndarray, np.ndarray]
+Encoder = TypeVar("Encoder")
+
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a ``tokenizers`` JSON file to the executors; by default one in ``$TOKENIZER_DIR``."""
@@ -81,3 +87,89 @@ class SubwordEncoder:
             return self.encode_words(split_words(texts, lower=False))
         each = [np.array(self._ids(text), ID_TYPE) for text in texts.to_pylist()]
         return np.concatenate(each), bounds_of([len(ids) for ids in each])
+
+
+def tokenizer_file(name: str) -> str:
+    """The path of a file in the folder that ``$TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+class Shared(Generic[Encoder]):
+    """A tokenizer's file, broadcast, from which each worker builds one encoder for all its tasks."""
+
+    def __init__(self, spark: SparkSession, path: str, build: Callable[[str], Encoder]):
+        if os.path.getsize(path) > MAX_TOKENIZER_BYTES:
+            raise ValueError(f"{path} is larger than {MAX_TOKENIZER_BYTES} bytes")
+        self._sent = spark.sparkContext.broadcast({"file": Path(path).read_text(encoding="utf-8")})
+        self._build = build
+
+    @property
+    def encoder(self) -> Encoder:
+        held = self._sent.value
+        if "encoder" not in held:
+            held["encoder"] = self._build(held["file"])
+        return held["encoder"]
+
+
+def spell_out(each: Encoded, codes: np.ndarray, text_bounds: np.ndarray) -> Encoded:
+    """The ids of texts whose words are given by their numbers among some encoded words."""
+    ids, bounds = each
+    starts = bounds[codes]
+    lengths = bounds[codes + 1] - starts
+    return ids[ranges(starts, lengths)], bounds_of(lengths)[text_bounds]
+
+
+class TextEncoder:
+    """Gives texts exactly the ids that a ``tokenizers`` JSON file does, with no special ones added.
+
+    If the tokenizer drops white space, a text's ids are those of its words in order. Most words
+    recur, so their ids are then taken from a cache of bounded size.
+    """
+
+    def __init__(self, file: str):
+        self._tokenizer = Tokenizer.from_str(file)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        apart = [token for word in ("So", "it,", "is", "7") for token in self._ids_of(word)]
+        self._drops_white_space = self._ids_of(" So it,\n\tis  7 ") == apart
+        self._words = pa.array([], pa.large_binary())
+        self._ids, self._bounds = np.zeros(0, ID_TYPE), bounds_of([])
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _learn(self, words: pa.Array) -> None:
+        ids, bounds = [self._ids], [self._bounds]
+        texts = [word.decode(errors="replace") for word in as_bytes(words)]
+        for start in range(0, len(texts), WORDS_PER_CALL):
+            lot = texts[start : start + WORDS_PER_CALL]
+            encoding = self._tokenizer.encode(lot, is_pretokenized=True, add_special_tokens=False)
+            ends = np.searchsorted(encoding.word_ids, np.arange(len(lot)), side="right")
+            ids.append(np.array(encoding.ids, ID_TYPE))
+            bounds.append(bounds[-1][-1] + ends)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
+
+    def _cached(self, words: pa.Array) -> np.ndarray:
+        """The place of each of some distinct words in the cache, once the new ones are added."""
+        while self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES and len(self._words):
+            # The words that were met first tend to be the frequent ones.
+            half = len(self._words) // 2
+            self._words, self._bounds = self._words[:half], self._bounds[: half + 1]
+            self._ids = self._ids[: self._bounds[-1]]
+        wanted_as = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._learn(words.take(new))
+        return places
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of whole texts."""
+        if not self._drops_white_space:
+            each = [np.array(self._ids_of(text), ID_TYPE) for text in texts.to_pylist()]
+            return np.concatenate(each), bounds_of([len(ids) for ids in each])
+        words = split_words(texts, lower=False)
+        places = self._cached(words.distinct)
+        return spell_out((self._ids, self._bounds), places[words.codes], words.bounds)

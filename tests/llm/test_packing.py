@@ -1,4 +1,3 @@
-import os
 import zlib
 from itertools import accumulate, groupby
 
@@ -8,16 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starsift.llm import queries, subwords
-from starsift.llm.packing import balance, pack, piece_cost
+from starsift.llm import batches, queries, subwords
+from starsift.llm.packing import DEFAULT_TOKENIZER, balance, pack, piece_cost
+from starsift.llm.subwords import tokenizer_file
 from starsift.sources.tables import read_table
 from tests import plain
 
 
-def tokenizer_path(name: str = subwords.DEFAULT_TOKENIZER) -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 def token_ids(folder: str, path: str) -> dict[int, np.ndarray]:
     tokenizer = Tokenizer.from_file(path)
     return {
@@ -63,22 +59,23 @@ def test_costs_are_more_even_than_with_documents_laid_end_to_end():
     assert balanced[:-1].std() < in_order[:-1].std() / 2
 
 
-@pytest.mark.parametrize("name", [subwords.DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
+@pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
 def test_the_pieces_give_back_the_tokenizers_ids(spark, odd_corpus, monkeypatch, name):
-    monkeypatch.setattr(subwords, "MAX_CACHE_BYTES", 0)
+    monkeypatch.setattr(subwords, "MAX_CACHE_BYTES", 100_000)
+    monkeypatch.setattr(batches, "CHUNK_BYTES", 20_000)
     documents = read_table(spark, odd_corpus, "documents").repartition(3)
-    pieces = pack(documents, tokenizer_path(name), capacity=512, pool_tokens=20_000).collect()
+    pieces = pack(documents, tokenizer_file(name), capacity=512, pool_tokens=20_000).collect()
     assert max(gapless_lengths(pieces, "sequence_id", "offset").values()) == 512
     rejoined = {
         doc_id: b"".join(piece.token_ids for piece in own)
         for doc_id, own in groupby(sorted(pieces), lambda piece: piece.doc_id)
     }
-    expected = token_ids(odd_corpus, tokenizer_path(name))
+    expected = token_ids(odd_corpus, tokenizer_file(name))
     assert rejoined == {doc_id: ids.tobytes() for doc_id, ids in expected.items()}
 
 
 def test_the_query_checksums_each_piece_and_pads_one_sequence(spark, odd_corpus):
-    ids = token_ids(odd_corpus, tokenizer_path())
+    ids = token_ids(odd_corpus, tokenizer_file(DEFAULT_TOKENIZER))
     pieces = queries.packed_sequences(spark, odd_corpus).collect()
     assert gapless_lengths(pieces, "doc_id", "start") == {d: len(own) for d, own in ids.items()}
     for piece in pieces:
