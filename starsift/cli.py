@@ -8,10 +8,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.jobs.check import check_export
 from starsift.jobs.clean import profile_and_clean
 from starsift.jobs.featurize import featurize
 from starsift.jobs.predict import score_with_saved
 from starsift.jobs.stages import STAGES, run_stages
+from starsift.jobs.store import store_cleaned, store_in_date_order
 from starsift.jobs.train import tune_and_test
 from starsift.operators.sampling import SAMPLE_FRACTION
 from starsift.operators.terms import N_SLOTS, english_stop_words
@@ -52,6 +54,36 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_stages(spark, *paths, _stop_words(spark, args), args.fraction, args.stop_after)
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Audit, validate and infer the types of a folder of review files in one go."""
+    return check_export(spark, args.manifest, args.base, args.output)
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare a folder of review files with its manifest."""
+    return check_export(spark, args.manifest, args.base, args.output, checks=[])
+
+
+def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Divide the lines of review files into typed reviews and a quarantine."""
+    return check_export(spark, args.manifest, args.base, args.output, checks=["validate"])
+
+
+def _infer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Find the type of each column in a folder of review files."""
+    return check_export(spark, args.manifest, args.base, args.output, checks=["infer"])
+
+
+def _sort(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store a table of reviews in date order."""
+    return store_in_date_order(read_parquet(spark, args.reviews), args.output)
+
+
+def _clean_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Clean a table of reviews and store it."""
+    return store_cleaned(read_parquet(spark, args.reviews), args.output, args.by_year)
+
+
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load, profile and clean the review files that a manifest lists."""
     return profile_and_clean(spark, args.manifest, args.base, args.output)
@@ -113,7 +145,15 @@ def _parser() -> argparse.ArgumentParser:
     new_folder = "folder for the results; must not exist"
     run = command("run", _run, **export, output="folder for all stages; reuse it to resume")
     run.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
+    command("check", _check, **export, output=new_folder)
+    command("audit", _audit, **export, output=new_folder)
+    command("validate", _validate, **export, output=new_folder)
+    command("infer", _infer, **export, output=new_folder)
     command("clean", _clean, **export, output=new_folder)
+    table = {"reviews": "Parquet table of reviews", "output": new_folder}
+    command("sort", _sort, **table)
+    clean_table = command("clean-table", _clean_table, **table)
+    clean_table.add_argument("--by-year", action="store_true", help="make a subfolder per year")
     features = command("featurize", _featurize, cleaned="cleaned table", output=new_folder)
     features.add_argument("--slots", type=int, default=N_SLOTS, help="width of the text vector")
     command("train", _train, features="feature table", output=new_folder)

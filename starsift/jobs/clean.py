@@ -1,27 +1,33 @@
 """The first job: load the listed review files, profile them and store the cleaned table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.operators import profiling, trends
-from starsift.operators.cleaning import clean
+from starsift.operators.cleaning import clean, complete, with_clean_body, with_numbers
 from starsift.operators.predictors import correlate
-from starsift.plans.staging import stage
+from starsift.plans.staging import Workspace
 from starsift.schema import WORKING_COLUMNS
-from starsift.sources.folders import join_path, require_absent
+from starsift.sources.folders import require_absent
 from starsift.sources.manifest import read_listed_reviews, read_manifest
-from starsift.sources.tables import local_table, write_table, write_tables
+from starsift.sources.tables import local_table, write_tables
 
 
-def profile_reports(reviews: DataFrame) -> dict[str, DataFrame]:
-    """The standard reports on a table of reviews, by name."""
+def _profile_reports(reviews: DataFrame) -> dict[str, DataFrame]:
+    """The standard reports on loaded reviews with their ``word_count``, by name.
+
+    A loaded body is never empty, so it is null just where its word count is. The reports that ask
+    only whether there is a body read that narrow column in its place.
+    """
+    without_text = reviews.withColumn("review_body", F.col("word_count"))
     return {
-        "overview": profiling.overview(reviews),
+        "overview": profiling.overview(without_text),
         "numeric_summary": profiling.summarize_numbers(reviews),
         "text_summary": profiling.summarize_text(reviews),
         "missing_counts": profiling.missing_before_and_after(reviews),
-        "monthly_volume": trends.count_by_month(reviews),
-        "rating_distribution": trends.count_by_rating(reviews),
-        "correlation_matrix": correlate(clean(reviews)),
+        "monthly_volume": trends.count_by_month(without_text),
+        "rating_distribution": trends.count_by_rating(without_text),
+        "correlation_matrix": correlate(with_numbers(complete(without_text), ["star_rating"])),
     }
 
 
@@ -32,12 +38,15 @@ def profile_and_clean(spark: SparkSession, manifest_path: str, base: str, output
     """
     require_absent(spark, output)
     manifest = read_manifest(spark, manifest_path, base)
-    parsed = read_listed_reviews(spark, manifest)
-    reviews = stage(parsed.select("review_id", *WORKING_COLUMNS))
-    reports = {
-        "schema": profiling.describe_schema(parsed),
-        "missing_files": local_table(spark, zip(manifest.missing), "file_name string"),
-        **profile_reports(reviews),
-    }
-    write_tables(reports, join_path(output, "reports"))
-    return write_table(clean(reviews), join_path(output, "cleaned"))
+    with Workspace(spark) as work:
+        with Workspace(spark) as raw:
+            parsed = read_listed_reviews(spark, manifest, store=raw.stage)
+            kept = with_clean_body(parsed).select("review_id", *WORKING_COLUMNS, "word_count")
+            reviews = work.stage(kept)
+        reports = {
+            "schema": profiling.describe_schema(parsed),
+            "missing_files": local_table(spark, zip(manifest.missing), "file_name string"),
+            **_profile_reports(reviews),
+        }
+        tables = {f"reports/{name}": report for name, report in reports.items()}
+        return write_tables({"cleaned": clean(reviews), **tables}, output)["cleaned"]

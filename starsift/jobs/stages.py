@@ -1,5 +1,7 @@
 """From review files to test metrics in one call that can be stopped and started again."""
 
+import hashlib
+import json
 import logging
 from functools import reduce
 
@@ -11,13 +13,14 @@ from starsift.jobs.featurize import featurize
 from starsift.jobs.train import tune_and_test
 from starsift.operators.sampling import SAMPLE_FRACTION
 from starsift.sources.folders import StepFolders, join_path
+from starsift.sources.manifest import read_manifest
 from starsift.sources.tables import local_table, read_parquet, write_table
 
 logger = logging.getLogger(__name__)
 
 STAGES = ("clean", "featurize", "train")
 
-_SUMMARY_SCHEMA = "stage string, rows_in long, rows_out long, auc double"
+_SUMMARY_SCHEMA = "stage string, rows_in long, rows_out long, auc double, arguments string"
 
 # A stage's rows in, rows out and test ROC area.
 _Summary = tuple[int, int, float | None]
@@ -36,8 +39,23 @@ def run_stages(
 
     A finished stage is neither run again nor touched. An interrupted one starts over in a fresh
     subfolder. Returns a row per stage, with its row counts and the ``folder`` of its results.
+
+    A stage that was finished with other arguments is an error: the manifest must list the same files
+    under the same ``base``, and the ``fraction`` and the stop words must be the same.
     """
     steps = StepFolders(spark, output)
+    wanted = STAGES[: STAGES.index(stop_after) + 1]
+    listed = json.dumps(read_manifest(spark, manifest_path, base).times_listed)
+    words = stop_words.select("word").distinct().agg(F.bit_xor(F.xxhash64("word")))
+    arguments = {
+        "clean": {"base": join_path(base), "manifest": hashlib.sha256(listed.encode()).hexdigest()},
+        "featurize": {"fraction": fraction, "list of stop words": words.first()[0]},
+        "train": {},
+    }
+    for name, folder in steps.finished().items():
+        used = json.loads(_read_summary(spark, folder).first().arguments) if name in wanted else {}
+        if changed := [key for key, value in used.items() if arguments[name][key] != value]:
+            raise ValueError(f"{output} holds a {name} stage with another {' and '.join(changed)}")
 
     def clean_stage(folder: str) -> _Summary:
         cleaned = profile_and_clean(spark, manifest_path, base, folder)
@@ -54,17 +72,17 @@ def run_stages(
         metrics = tune_and_test(spark, source, folder).first()
         return metrics.n_train + metrics.n_test, metrics.n_test, metrics.auc
 
-    wanted = STAGES[: STAGES.index(stop_after) + 1]
     for name, run in zip(wanted, (clean_stage, featurize_stage, train_stage)):
         if name in steps.finished():
             logger.info("stage %s is already finished", name)
             continue
         with steps.attempt(name) as folder:
-            summary = local_table(spark, [(name, *run(folder))], _SUMMARY_SCHEMA)
-            write_table(summary, join_path(folder, "summary"))
+            summary = (name, *run(folder), json.dumps(arguments[name]))
+            write_table(local_table(spark, [summary], _SUMMARY_SCHEMA), join_path(folder, "summary"))
 
     folders = steps.finished()
-    return reduce(DataFrame.union, (_read_summary(spark, folders[name]) for name in wanted))
+    summaries = (_read_summary(spark, folders[name]) for name in wanted)
+    return reduce(DataFrame.union, summaries).drop("arguments")
 
 
 def _read_summary(spark: SparkSession, folder: str) -> DataFrame:

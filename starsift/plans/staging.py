@@ -3,6 +3,7 @@
 What is kept there is computed once however often it is read, and outlives any executor.
 """
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        on_one_machine = locate(spark, warehouse)[0].getScheme() == "file"
-        if on_one_machine and not context.master.startswith("local"):
+        if warehouse.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = _new_folder(spark, warehouse)
     if context.getCheckpointDir() is None:
@@ -72,6 +72,10 @@ class Workspace:
         file_system.delete(location, True)
         file_system.cancelDeleteOnExit(location)
 
+    def new_path(self) -> str:
+        """An unused path that lasts until the block ends."""
+        return join_path(self._folder, uuid.uuid4().hex)
+
     def stage(self, rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
         """Compute rows now and keep them as Parquet until the block ends."""
-        return _written(rows, join_path(self._folder, uuid.uuid4().hex), read_as)
+        return _written(rows, self.new_path(), read_as)

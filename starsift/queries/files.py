@@ -3,21 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import validation
+from starsift.plans.parallelism import spread
 from starsift.plans.staging import scratch_path
 from starsift.queries import sql_parts as sql
 from starsift.schema import REVIEW_COLUMNS, REVIEW_HEADER
-from starsift.sources.tables import read_table, write_tables
+from starsift.sources.lines import mark_headers
+from starsift.sources.tables import read_table
 
 
-def _lines_and_manifest(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, folder, "review_lines"), read_table(spark, folder, "file_manifest")
+def _marked_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return mark_headers(spread(read_table(spark, folder, "review_lines")))
+
+
+def _listings(spark: SparkSession, folder: str) -> DataFrame:
+    return validation.count_listings(read_table(spark, folder, "file_manifest"))
 
 
 def validate_review_files(spark: SparkSession, folder: str) -> DataFrame:
     """Store the sound lines as typed reviews and the others in a quarantine, which is returned."""
-    accepted, rejected = validation.validate_lines(read_table(spark, folder, "review_lines"))
-    tables = {"accepted": accepted, "quarantine": rejected}
-    return write_tables(tables, scratch_path(spark, "validated"))["quarantine"]
+    path = scratch_path(spark, "validated")
+    _, quarantine = validation.validate_lines(_marked_lines(spark, folder), path)
+    return quarantine
 
 
 _HAS_BAD_NUMBER = " OR ".join(
@@ -39,7 +45,8 @@ WHERE reason IS NOT NULL"""
 
 def audit_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Files that are missing, unlisted or listed twice, and headers that differ from the schema."""
-    return validation.compare_with_manifest(*_lines_and_manifest(spark, folder))
+    lines = read_table(spark, folder, "review_lines")
+    return validation.compare_with_manifest(lines, _listings(spark, folder))
 
 
 AUDIT_MANIFEST_SQL = f"""{sql.WITH_LINES},
@@ -60,17 +67,14 @@ FROM counted"""
 
 def infer_review_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Each column's type, as a scan of all listed files finds it."""
-    return validation.infer_column_types(*_lines_and_manifest(spark, folder))
+    seen = validation.types_seen(_marked_lines(spark, folder))
+    return validation.types_of_listed_files(seen, _listings(spark, folder))
 
 
 INFER_REVIEW_SCHEMA_SQL = sql.WITH_LINES + " UNION ALL ".join(
     f"""
 SELECT {position} AS position, '{column}' AS column_name,
-    CASE count(text) WHEN 0 THEN 'string'
-        WHEN count({sql.integer("text", "INT")}) THEN 'int'
-        WHEN count({sql.integer("text", "BIGINT")}) THEN 'bigint'
-        WHEN count(*) FILTER (regexp_full_match(text, '{sql.DECIMAL_NUMBER}')) THEN 'double'
-        WHEN count({sql.day("text")}) THEN 'date' ELSE 'string' END AS data_type,
+    {sql.narrowest_type("text")} AS data_type,
     count(text) AS n_values
 FROM (SELECT fields[{position}] AS text FROM listed_lines)"""
     for position, column in enumerate(REVIEW_COLUMNS, start=1)

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.jobs.store import store_cleaned, store_in_date_order
 from starsift.operators.cleaning import clean, complete, usable
 from starsift.operators.sampling import sample, with_split
-from starsift.plans.ordering import first_rows, with_position, write_sorted
+from starsift.plans.ordering import first_rows, with_position
 from starsift.plans.staging import scratch_path
 from starsift.queries import inputs
 from starsift.queries import sql_parts as sql
-from starsift.sources.tables import write_table
 
 
 def clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Store the cleaned table that feature building reads, and return it as stored."""
-    return write_table(clean(inputs.reviews(spark, folder)), scratch_path(spark, "cleaned"))
+    return store_cleaned(inputs.reviews(spark, folder), scratch_path(spark, "cleaned"))
 
 
 CLEAN_REVIEWS_SQL = f"""
@@ -23,9 +23,8 @@ SELECT {sql.CLEANED_COLUMNS} FROM (FROM reviews WHERE {sql.IS_COMPLETE})"""
 
 def store_cleaned_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Store the cleaned table with a subfolder per year, so that readers can skip whole years."""
-    dated = inputs.reviews(spark, folder).withColumn("review_year", F.year("review_date"))
-    cleaned = clean(dated, keep=["review_year"])
-    return write_table(cleaned, scratch_path(spark, "cleaned"), partition_by=["review_year"])
+    path = scratch_path(spark, "cleaned")
+    return store_cleaned(inputs.reviews(spark, folder), path, by_year=True)
 
 
 STORE_CLEANED_BY_YEAR_SQL = f"""
@@ -48,8 +47,7 @@ FROM (FROM reviews WHERE {sql.IS_COMPLETE}) ORDER BY position LIMIT 20"""
 
 def sort_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Store the whole archive in date order, and return each review's position in it."""
-    order = ["review_date", "review_id"]
-    stored = write_sorted(inputs.reviews(spark, folder), order, scratch_path(spark, "sorted"))
+    stored = store_in_date_order(inputs.reviews(spark, folder), scratch_path(spark, "sorted"))
     return with_position(stored).select("position", "review_id", "review_date")
 
 

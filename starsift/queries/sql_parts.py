@@ -26,6 +26,15 @@ def day(text: str) -> str:
     return f"CASE WHEN {shaped} THEN TRY_CAST({text} AS DATE) END"
 
 
+def narrowest_type(text: str) -> str:
+    """Aggregate: the name of the narrowest type that all texts can be read as."""
+    return f"""CASE count({text}) WHEN 0 THEN 'string'
+        WHEN count({integer(text, "INT")}) THEN 'int'
+        WHEN count({integer(text, "BIGINT")}) THEN 'bigint'
+        WHEN count(*) FILTER (regexp_full_match({text}, '{DECIMAL_NUMBER}')) THEN 'double'
+        WHEN count({day(text)}) THEN 'date' ELSE 'string' END"""
+
+
 def ascii_part(text: str) -> str:
     """Text without its non-ASCII characters."""
     return rf"regexp_replace(nullif({text}, ''), '[^\x00-\x7F]', '', 'g')"

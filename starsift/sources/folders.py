@@ -2,9 +2,11 @@
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from itertools import count
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -33,15 +35,62 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the files directly in a folder; none if there is no such folder."""
+def without_checksums(file_system: JavaObject) -> JavaObject:
+    """The local file system keeps a checksum file per file, which it cannot name after a colon."""
+    return file_system.getRaw() if file_system.getScheme() == "file" else file_system
+
+
+def is_same_path(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths or URIs name the same place."""
+    located = (locate(spark, each) for each in (path, other))
+    return len({system.makeQualified(location).toString() for system, location in located}) == 1
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names of the matching files directly in a folder; none if there is no folder."""
     file_system, location = locate(spark, folder)
     if not file_system.isDirectory(location):
         return []
-    entries = file_system.listStatus(location)
+    entries = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
     return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
 
 
+class NumberedRecords:
+    """Short texts in a folder, numbered from 1 without gaps. Each shows only once it is whole.
+
+    The last one is found by doubling and halving, so the folder is never listed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        self._file_system, _ = locate(spark, folder)
+
+    def _location(self, name: object) -> JavaObject:
+        return self._spark._jvm.org.apache.hadoop.fs.Path(join_path(self._folder, str(name)))
+
+    def __len__(self) -> int:
+        def is_absent(number: int) -> bool:
+            return not self._file_system.exists(self._location(number))
+
+        beyond = next(2**power for power in count() if is_absent(2**power))
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_absent)
+
+    def latest(self) -> str:
+        """The last record."""
+        if not (number := len(self)):
+            raise FileNotFoundError(f"nothing has been written to {self._folder} yet")
+        with closing(self._file_system.open(self._location(number))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def append(self, text: str) -> None:
+        """Add a record after the last."""
+        draft = self._location(f"draft-{uuid.uuid4().hex}")
+        with closing(self._file_system.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if not self._file_system.rename(draft, self._location(len(self) + 1)):
+            raise OSError(f"could not add a record to {self._folder}")
+
+
 @dataclass(frozen=True)
 class StepFolders:
     """The outputs of named steps, kept so that a half-written one never passes for finished.
@@ -61,9 +110,9 @@ class StepFolders:
         file_system, marker = locate(self.spark, join_path(self._markers, name))
         file_system.create(marker, False).close()
 
-    def finished(self) -> dict[str, str]:
-        """The path of one finished attempt per step, in the order of the steps' names."""
-        names = list_files(self.spark, self._markers)
+    def finished(self, pattern: str = "*") -> dict[str, str]:
+        """The path of one finished attempt per matching step, in the order of the steps' names."""
+        names = list_files(self.spark, self._markers, f"{pattern}.*")
         return {name.rpartition(".")[0]: join_path(self.root, name) for name in names}
 
     @property

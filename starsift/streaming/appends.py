@@ -5,12 +5,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.models.supplied import SuppliedClassifier
 from starsift.operators.cleaning import clean
+from starsift.plans.staging import Workspace
 from starsift.schema import PREDICTOR_COLUMNS, REVIEW_SCHEMA
-from starsift.sources.delimited import parse_reviews, read_data_lines
-from starsift.sources.folders import literal_path
-from starsift.sources.tables import read_parquet
+from starsift.sources.delimited import parse_reviews
+from starsift.sources.folders import join_path
+from starsift.sources.lines import data_lines, number_lines
+from starsift.sources.tables import local_table
+from starsift.streaming.landing import Landing
 from starsift.streaming.repeats import drop_repeats
-from starsift.streaming.runtime import Versions, append_to_table, for_each_batch, stream_reader
+from starsift.streaming.runtime import Versions, append_to_table, for_each_batch
 
 
 def ingest_files(
@@ -20,14 +23,30 @@ def ingest_files(
     interval: str | None = None,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Load each review file that lands in a folder once, with its ``file_name`` on every row."""
-    lines = read_data_lines(stream_reader(spark, files_per_batch), literal_path(landing))
-    return append_to_table(parse_reviews(lines, keep=["file_name"]), table, interval)
+    """Load each review file that lands in a folder once, with its ``file_name`` on every row.
+
+    Files must land whole, since not even a name that starts with ``_`` or ``.`` is passed over.
+    Their lines may end in LF or in CRLF. See ``read_ingested``.
+    """
+    source, batches = Landing(spark, landing, join_path(table, "copies")), Versions(spark, table)
+
+    def load(batch: DataFrame, number: int) -> None:
+        with Workspace(spark) as work:
+            lines = data_lines(number_lines(batch, work.stage))
+            batches.write(number, parse_reviews(lines, keep=["file_name"]))
+
+    query = for_each_batch(source.scan(files_per_batch), load, table, interval)
+    if interval:
+        source.watch(query)
+    return query
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """All that ``ingest_files`` has stored, which may be nothing yet."""
-    return read_parquet(spark, table, schema=f"file_name string, {REVIEW_SCHEMA.toDDL()}")
+    batches = Versions(spark, table)
+    if numbers := batches.numbers():
+        return batches.read(*numbers)
+    return local_table(spark, [], f"file_name string, {REVIEW_SCHEMA.toDDL()}")
 
 
 def clean_deliveries(

@@ -28,6 +28,9 @@ _EACH_FILE_ONCE = {
     "maxFileAge": "36500d",
     # Without this, one name with a glob character such as "[" makes Spark read its batch twice.
     "recursiveFileLookup": "true",
+    # The usual local file system cannot open a file that has a colon in its name.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
 }
 
 
@@ -106,7 +109,7 @@ class Versions:
         """The rows of the given versions together."""
         if not numbers:
             raise FileNotFoundError(f"nothing has been written to {self._steps.root} yet")
-        paths = self._paths()
+        paths = self._paths(f"{numbers[0]:012d}" if len(numbers) == 1 else "*")
         return read_parquet(self._steps.spark, *(paths[number] for number in numbers))
 
     def latest(self) -> DataFrame:
@@ -117,5 +120,5 @@ class Versions:
         """The rows of all versions together."""
         return self.read(*self.numbers())
 
-    def _paths(self) -> dict[int, str]:
-        return {int(step): path for step, path in self._steps.finished().items()}
+    def _paths(self, pattern: str = "*") -> dict[int, str]:
+        return {int(step): path for step, path in self._steps.finished(pattern).items()}

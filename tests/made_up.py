@@ -160,6 +160,9 @@ def _awkward_lines() -> dict[str, list[str]]:
         ],
         "no header.tsv": [line("FIRST"), line("SECOND")],
         "blank.tsv": ["", "  "],
+        "_underscore.tsv": [REVIEW_HEADER, "\x0c", "", "\x1a", line(review_body="lone\rreturn")],
+        ".dot.tsv": ["\x0b", REVIEW_HEADER, line(), line(star_rating="6")],
+        "at 10:30.tsv": [REVIEW_HEADER, line()],
     }
 
 

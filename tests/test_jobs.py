@@ -1,5 +1,6 @@
 """The batch jobs, run from the command line on review files that are made up for the tests."""
 
+import datetime
 import random
 from pathlib import Path
 
@@ -11,9 +12,11 @@ from pytest import approx
 from starsift import cli
 from starsift.jobs import stages
 from starsift.jobs.featurize import VECTOR_COLUMNS
+from starsift.queries import files
 from starsift.schema import REVIEW_HEADER
 from starsift.sources.folders import StepFolders
 from tests import made_up, plain
+from tests.comparing import assert_same_rows
 
 N_REVIEWS = 120
 
@@ -45,8 +48,10 @@ def export(tmp_path_factory) -> dict[str, Path]:
     ]
     damaged = [made_up.line(review_body=None), made_up.line(star_rating="N"), made_up.line(None)]
     folder = tmp_path_factory.mktemp("export")
-    (folder / "a.tsv").write_text("\n".join([REVIEW_HEADER, *lines, *damaged]))
-    (folder / "list.csv").write_text("FileName\na.tsv\ngone.tsv\n")
+    (folder / "a.tsv").write_text("\n".join([REVIEW_HEADER, *lines[:50], *damaged]))
+    (folder / "_windows.tsv").write_bytes("\r\n".join([REVIEW_HEADER, *lines[50:], ""]).encode())
+    (folder / "empty.tsv").touch()
+    (folder / "list.csv").write_text("FileName\na.tsv\n_windows.tsv\ngone.tsv\n")
     return {"manifest": folder / "list.csv", "base": folder}
 
 
@@ -72,10 +77,11 @@ def finished(spark, export, tmp_path_factory) -> dict[str, Path]:
     return {stage: Path(folder) for stage, folder in steps.finished().items()}
 
 
-def test_a_finished_run_reports_its_counts_and_writes_nothing(spark, finished, stop_words):
+def test_a_finished_run_reports_its_counts_and_writes_nothing(spark, export, finished, stop_words):
     output = finished["clean"].parent
     before = contents(output)
-    summary = stages.run_stages(spark, "unread", "unread", str(output), stop_words, fraction=1)
+    paths = map(str, [*export.values(), output])
+    summary = stages.run_stages(spark, *paths, stop_words, fraction=1)
     names = ["", *(f"R{n}" for n in range(N_REVIEWS))]
     n_test = sum(plain.draw("split42", name) >= 0.7 for name in names)
     assert [row[:4] for row in summary.collect()] == [
@@ -86,6 +92,73 @@ def test_a_finished_run_reports_its_counts_and_writes_nothing(spark, finished, s
     assert contents(output) == before
 
 
+def test_a_restart_with_other_arguments_is_refused(export, finished, tmp_path):
+    output = finished["clean"].parent
+    with pytest.raises(ValueError, match="featurize stage with another fraction"):
+        run("run", **export, output=output, fraction=0.5)
+    (tmp_path / "other.csv").write_text("FileName\na.tsv\na.tsv\n")
+    with pytest.raises(ValueError, match="clean stage with another manifest"):
+        run("run", manifest=tmp_path / "other.csv", base=export["base"], output=output, fraction=1)
+
+
+def test_checking_a_folder_leaves_its_findings(spark, export, tmp_path):
+    run("check", **export, output=tmp_path / "out")
+    types = "string,int,string,string,int,string,string,{},int,int,string,string,string,string,date"
+    assert_same_rows(
+        pq.read_table(tmp_path / "out/files"),
+        [
+            ("_windows.tsv", 1, "ok", True, "crlf", 70, 70, 0, None, types.format("int")),
+            ("a.tsv", 1, "ok", True, "lf", 53, 50, 3, 52, types.format("string")),
+            ("empty.tsv", 0, "unlisted", None, None, 0, 0, 0, None, ",".join(["string"] * 15)),
+            ("gone.tsv", 1, "missing", None, None, 0, 0, 0, None, None),
+        ],
+    )
+    assert_same_rows(
+        pq.read_table(tmp_path / "out/quarantine", columns=["file_name", "line_number", "reason"]),
+        [("a.tsv", 52, "missing_value"), ("a.tsv", 53, "bad_rating"), ("a.tsv", 54, "missing_value")],
+    )
+    assert pq.read_table(tmp_path / "out/accepted").shape == (N_REVIEWS, 15)
+    schema = pq.read_table(tmp_path / "out/schema").sort_by("position")
+    assert ",".join(schema["data_type"].to_pylist()) == types.format("string")
+
+
+@pytest.mark.parametrize(
+    ("command", "tables"),
+    [("audit", []), ("infer", ["schema"]), ("validate", ["accepted", "quarantine"])],
+)
+def test_each_check_runs_on_its_own(spark, export, tmp_path, command, tables):
+    run(command, **export, output=tmp_path / "out")
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {"files", *tables}
+
+
+def test_checks_on_real_files_agree_with_those_on_a_table_of_lines(spark, small_tables, tmp_path):
+    (tmp_path / "base").mkdir()
+    for row in sorted(plain.read(small_tables, "review_lines"), key=lambda row: row["line_id"]):
+        with open(tmp_path / "base" / row["file_name"], "ab") as file:
+            file.write(f"{row['line_text']}\n".encode())
+    listed = [row["file_name"] or "" for row in plain.read(small_tables, "file_manifest")]
+    (tmp_path / "list.csv").write_text("\n".join(["FileName", *listed]))
+    run("check", manifest=tmp_path / "list.csv", base=tmp_path / "base", output=tmp_path / "out")
+    on_tables = {
+        "files": files.audit_manifest(spark, small_tables),
+        "schema": files.infer_review_schema(spark, small_tables),
+        "quarantine": files.validate_review_files(spark, small_tables).drop("line_id"),
+    }
+    for name, expected in on_tables.items():
+        assert_same_rows(pq.read_table(tmp_path / "out" / name, columns=expected.columns), expected)
+
+
+def test_the_archive_is_stored_sorted_or_by_year(spark, tmp_path):
+    days = {"new": datetime.date(2015, 1, 1), "old": datetime.date(2001, 1, 1)}
+    reviews = made_up.arrow_table(made_up.review(n, review_date=day) for n, day in days.items())
+    pq.write_table(reviews, tmp_path / "reviews")
+    run("sort", reviews=tmp_path / "reviews", output=tmp_path / "sorted")
+    assert stored(tmp_path / "sorted") == reviews.to_pylist()[::-1]
+    paths = [f"--reviews={tmp_path / 'reviews'}", f"--output={tmp_path / 'years'}"]
+    cli.main(["clean-table", *paths, "--by-year"])
+    assert [row["review_id"] for row in stored(tmp_path / "years/review_year=2001")] == ["old"]
+
+
 def test_cleaning_leaves_its_reports(finished):
     reports = {path.name: stored(path) for path in (finished["clean"] / "reports").iterdir()}
     assert {name: len(rows) for name, rows in reports.items()} == {

@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from starsift.operators.validation import data_lines, infer_column_types, validate_lines
+from starsift.operators import validation
 from starsift.schema import REVIEW_HEADER, REVIEW_SCHEMA
 from starsift.sources.delimited import read_delimited, split_fields
-from starsift.sources.folders import StepFolders
+from starsift.sources.folders import NumberedRecords, StepFolders
+from starsift.sources.lines import data_lines, mark_headers, read_lines
 from starsift.sources.manifest import read_listed_reviews, read_manifest
 from starsift.sources.tables import local_table, read_table, write_table
 from tests import plain
@@ -86,17 +87,31 @@ def test_quotes_can_be_taken_as_plain_text(spark, export):
     assert row.asDict() == review(review_body='"open')
 
 
-def test_other_line_breaks_can_be_named(spark, export):
-    manifest = export({"a.tsv": [REVIEW_HEADER + "\r", line() + "\r", ""]})
-    assert read_listed_reviews(spark, manifest, line_break="\r\n").first().asDict() == review()
+def test_each_files_first_line_tells_how_its_lines_end(spark, export):
+    files = {
+        "windows.tsv": ["\r", REVIEW_HEADER + "\r", " \r", line("W", review_body="a\rb") + "\r", ""],
+        "unix.tsv": [REVIEW_HEADER, line("U") + "\r"],
+    }
+    reviews = read_listed_reviews(spark, export(files)).orderBy("review_id")
+    expected = [review("U", review_date=None), review("W", review_body="a\rb")]
+    assert [row.asDict() for row in reviews.collect()] == expected
+
+
+def test_only_spaces_and_tabs_make_a_line_blank(spark, export):
+    manifest = export({"a.tsv": [REVIEW_HEADER, "\x0c", " \t", "\x1a", "", "\x0b"]})
+    reviews = read_listed_reviews(spark, manifest)
+    assert [row.marketplace for row in reviews.collect()] == ["\x0c", "\x1a", "\x0b"]
 
 
-def test_a_large_file_is_read_by_many_tasks_and_loses_only_its_header(spark, export, configure):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_read_by_many_tasks_and_numbered(spark, tmp_path, configure, line_end):
     configure("spark.sql.files.maxPartitionBytes", 2000)
-    expected = [f"R{n:03d}" for n in range(200)]
-    reviews = read_listed_reviews(spark, export({"a.tsv": [REVIEW_HEADER, *map(line, expected)]}))
-    assert reviews.rdd.getNumPartitions() > 5
-    assert ids(reviews) == expected
+    texts = [*[" " * 99] * 50, REVIEW_HEADER, *(line(f"R{n}") for n in range(200)), REVIEW_HEADER]
+    (tmp_path / "a.tsv").write_bytes(line_end.join(texts).encode())
+    lines = read_lines(spark, str(tmp_path), ["a.tsv"])
+    assert len(lines.inputFiles()) > 5
+    numbered = lines.select("line_id", "line_text", "is_header").collect()
+    assert sorted(numbered) == [(n, text, n == 51) for n, text in enumerate(texts, start=1)]
 
 
 def test_headers_can_be_checked(spark, export):
@@ -114,9 +129,12 @@ def test_an_empty_manifest_is_rejected(export):
         export({"a.tsv": [REVIEW_HEADER]}, [])
 
 
-def test_a_file_that_spark_would_skip_is_not_skipped_silently(export):
-    with pytest.raises(ValueError, match="_a.tsv"):
-        export({"_a.tsv": [REVIEW_HEADER, line()]})
+def test_a_file_is_read_whatever_its_name(spark, export):
+    names = ["_a.tsv", ".b", "c:d.tsv", "old/_e 100%+.tsv.gz", "f.tsv._COPYING_", "g.tsv"]
+    manifest = export({name: [REVIEW_HEADER, line(name)] for name in names})
+    assert ids(read_listed_reviews(spark, manifest)) == sorted(names)
+    lines = data_lines(read_lines(spark, manifest.base, names)).select("file_name", "line_text")
+    assert dict(lines.collect()) == {name: line(name) for name in names}
 
 
 def test_a_manifest_of_missing_files_gives_an_empty_table(spark, export):
@@ -153,9 +171,18 @@ def test_a_step_that_fails_is_not_finished(spark, tmp_path):
     assert steps.finished() == {"load": whole}
 
 
-def test_each_line_is_either_accepted_or_rejected(spark, awkward_tables):
-    lines = read_table(spark, awkward_tables, "review_lines")
-    accepted, rejected = validate_lines(lines)
+def test_the_last_numbered_record_is_found(spark, tmp_path):
+    records = NumberedRecords(spark, str(tmp_path / "records"))
+    with pytest.raises(FileNotFoundError):
+        records.latest()
+    for number in range(1, 10):
+        records.append(f"récord {number}")
+        assert (len(records), records.latest()) == (number, f"récord {number}")
+
+
+def test_each_line_is_either_accepted_or_rejected(spark, awkward_tables, tmp_path):
+    lines = mark_headers(read_table(spark, awkward_tables, "review_lines"))
+    accepted, rejected = validation.validate_lines(lines, str(tmp_path / "judged"))
     assert accepted.schema == REVIEW_SCHEMA
     assert accepted.count() + rejected.count() == data_lines(lines).count()
     assert accepted.dropna(subset=["review_id", "review_date"]).count() == accepted.count()
@@ -170,8 +197,9 @@ def test_one_odd_value_widens_a_columns_type(spark):
     }
     rows = [(name, text) for name, lines in texts.items() for text in lines]
     lines = local_table(spark, [(n, *row) for n, row in enumerate(rows)], LINES_SCHEMA)
-    manifest = local_table(spark, [("a",), ("a",)], "file_name string")
-    found = {row.column_name: row[2:] for row in infer_column_types(lines, manifest).collect()}
+    listings = validation.count_listings(local_table(spark, [("a",), ("a",)], "file_name string"))
+    types = validation.types_of_listed_files(validation.types_seen(mark_headers(lines)), listings)
+    found = {row.column_name: row[2:] for row in types.collect()}
     assert found["total_votes"] == ("int", 4)
     assert found["customer_id"] == ("bigint", 4)
     assert found["star_rating"] == found["product_parent"] == ("double", 4)
