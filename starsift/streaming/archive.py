@@ -1,34 +1,71 @@
 """Keeping the review archive current as new and edited reviews are delivered.
 
-Edits fall all over the archive, so merging in place would rewrite most of it for every batch. The
-table is kept as a ``base`` and the ``changes`` since. A merge writes only the deliveries that beat
-what is stored, which also makes it harmless to repeat, and every so often the changes are folded
-into a new base.
+Edits fall all over the archive, so merging in place would rewrite most of it for every batch.
+Instead the reviews are dealt into buckets by a hash of their id, and each bucket has parts of three
+kinds: its ``archived`` rows, its ``delivered`` ones, and the ``changes`` that have not yet been
+folded into those two. A merge adds only the deliveries that beat what is stored, and never reads an
+archived part. A bucket is rewritten only once its own changes have grown large.
 """
 
+import json
+import math
+import uuid
+from collections import Counter
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from starsift.plans.joins import broadcast_if_small
 from starsift.plans.ordering import top_per_group
+from starsift.plans.staging import Workspace
 from starsift.schema import DELIVERY_SCHEMA, REVIEW_COLUMNS
-from starsift.sources.folders import join_path, require_absent
-from starsift.streaming.runtime import Versions, for_each_batch
+from starsift.sources.folders import NumberedRecords, join_path, literal_path, require_absent
+from starsift.sources.tables import local_table, write_table
+from starsift.streaming.runtime import for_each_batch
+
+ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKETS, MAX_BUCKETS = 8, 4096
 
-MERGES_PER_COMPACTION = 100
+# A bucket's changes are folded in once they are this share of its rows.
+FOLD_SHARE = 0.1
+# Before that, they are joined into one part whenever they have become this many.
+MAX_CHANGE_PARTS = 16
+
+ARCHIVED, DELIVERED, CHANGES = "archived", "delivered", "changes"
 
 # Which delivery a row came from. Both are null in a row that was in the archive from the start.
 _ORIGIN_COLUMNS = ("delivery_id", "changed_at")
 _COLUMNS = (*REVIEW_COLUMNS, *_ORIGIN_COLUMNS)
+_SCHEMA = StructType([DELIVERY_SCHEMA[name] for name in _COLUMNS])
+
+
+class Part(NamedTuple):
+    """Some rows of one bucket, in a subfolder of the table that is never written to again."""
+
+    bucket: int
+    kind: str
+    n_rows: int
+    subfolder: str
 
 
 def _recency() -> Column:
     return F.struct("changed_at", "delivery_id")
 
 
+def _bucket(n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64("review_id"), F.lit(n_buckets)).alias("bucket")
+
+
+def _settled_kind() -> Column:
+    return F.when(F.col("delivery_id").isNull(), ARCHIVED).otherwise(DELIVERED)
+
+
 def _review_ids(rows: DataFrame) -> DataFrame:
-    """While these are few enough to broadcast, joining them leaves the base unshuffled."""
+    """While these are few enough to broadcast, joining them leaves the stored rows unshuffled."""
     return broadcast_if_small(rows.select("review_id").distinct())
 
 
@@ -37,69 +74,120 @@ def _newest_per_review(rows: DataFrame) -> DataFrame:
 
 
 class Archive:
-    """A stored table with the newest version of every review."""
+    """A stored table with the newest version of every review. It has one writer at a time.
+
+    Each version of the table is a short record that lists its parts. Parts that later versions no
+    longer list stay where they are, so a reader is never disturbed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = folder
-        self._bases = Versions(spark, join_path(folder, "base"))
-        self._changes = Versions(spark, join_path(folder, "changes"))
+        self.spark, self.folder = spark, folder
+        self.versions = NumberedRecords(spark, join_path(folder, "versions"))
 
     @classmethod
-    def create(cls, reviews: DataFrame, folder: str) -> "Archive":
-        """Start a new table with one row per review."""
+    def create(cls, reviews: DataFrame, folder: str, n_buckets: int | None = None) -> "Archive":
+        """Start a new table with one row per review, in buckets that suit its size."""
         require_absent(reviews.sparkSession, folder)
+        if n_buckets is None:
+            needed = math.ceil(reviews.count() / ROWS_PER_BUCKET)
+            n_buckets = min(max(needed, MIN_BUCKETS), MAX_BUCKETS)
         no_origin = {c: F.lit(None).cast(DELIVERY_SCHEMA[c].dataType) for c in _ORIGIN_COLUMNS}
-        archive = cls(reviews.sparkSession, folder)
         distinct = reviews.select(*REVIEW_COLUMNS).dropDuplicates(["review_id"])
-        archive._bases.write(0, distinct.withColumns(no_origin))
+        archive = cls(reviews.sparkSession, folder)
+        archive._commit(n_buckets, [], distinct.withColumns(no_origin), F.lit(ARCHIVED))
         return archive
 
+    def layout(self) -> tuple[int, list[Part]]:
+        """The number of buckets, and the parts of the latest version."""
+        version = json.loads(self.versions.latest())
+        return version["n_buckets"], [Part(*part) for part in version["parts"]]
+
     def read(self) -> DataFrame:
         """The current row of every review."""
-        base, pending = self._layers()
-        if not pending:
-            return base
-        changes = self._changes.read(*pending)
-        untouched = base.join(_review_ids(changes), "review_id", "left_anti")
-        return _newest_per_review(changes).unionByName(untouched)
+        return self._current_rows(self.layout()[1])
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Store each review's newest delivery, unless the table has that one or a newer one."""
-        base, pending = self._layers()
-        stored = base.unionByName(self._changes.read(*pending)) if pending else base
-        held = (
-            stored.where(F.col("delivery_id").isNotNull())
-            .join(_review_ids(deliveries), "review_id", "left_semi")
-            .groupBy("review_id")
-            .agg(F.max(_recency()).alias("held"))
+        """Store each review's newest delivery, unless the table has that one or a newer one.
+
+        If it has them all, as after a replay, nothing is written.
+        """
+        n_buckets, parts = self.layout()
+        with Workspace(self.spark) as work:
+            newer = work.stage(_newest_per_review(deliveries))
+            touched = {row.bucket for row in newer.select(_bucket(n_buckets)).distinct().collect()}
+            if rivals := [p for p in parts if p.bucket in touched and p.kind != ARCHIVED]:
+                held = (
+                    self._rows_of(rivals)
+                    .join(_review_ids(newer), "review_id", "left_semi")
+                    .select(F.col("review_id").alias("held_id"), _recency().alias("held"))
+                )
+                is_beaten = (F.col("review_id") == F.col("held_id")) & (_recency() <= F.col("held"))
+                newer = work.stage(newer.join(held, is_beaten, "left_anti"))
+            if not newer.isEmpty():
+                self._commit(n_buckets, parts, newer, F.lit(CHANGES))
+
+    def compact(self, fold_share: float = 0.0) -> None:
+        """Fold in the changes of each bucket where they are at least ``fold_share`` of its rows."""
+        n_buckets, parts = self.layout()
+        n_rows, n_changed, n_change_parts = Counter(), Counter(), Counter()
+        for part in parts:
+            n_rows[part.bucket] += part.n_rows
+            if part.kind == CHANGES:
+                n_changed[part.bucket] += part.n_rows
+                n_change_parts[part.bucket] += 1
+        full = {bucket for bucket, n in n_changed.items() if n >= fold_share * n_rows[bucket]}
+        scattered = {bucket for bucket, n in n_change_parts.items() if n >= MAX_CHANGE_PARTS} - full
+        rewrites = (
+            ({p for p in parts if p.bucket in full}, _settled_kind()),
+            ({p for p in parts if p.bucket in scattered and p.kind == CHANGES}, F.lit(CHANGES)),
         )
-        candidates = _newest_per_review(deliveries).join(held, "review_id", "left")
-        newer = candidates.where(F.col("held").isNull() | (_recency() > F.col("held")))
-        self._changes.write(max(self._changes.numbers(), default=0) + 1, newer.select(*_COLUMNS))
-
-    def compact(self, min_merges: int = 1) -> None:
-        """Fold the changes into a new base if there are that many. Older files stay as they are."""
-        _, pending = self._layers()
-        if pending and len(pending) >= min_merges:
-            self._bases.write(pending[-1], self.read())
-
-    def _layers(self) -> tuple[DataFrame, list[int]]:
-        """The latest base, which is numbered after the last change in it, and the later changes."""
-        folded = self._bases.numbers()[-1:]
-        base = self._bases.read(*folded)
-        return base, [number for number in self._changes.numbers() if number > folded[0]]
+        for replaced, kind in rewrites:
+            if replaced:
+                kept = [part for part in parts if part not in replaced]
+                parts = self._commit(n_buckets, kept, self._current_rows(replaced), kind)
+
+    def _rows_of(self, parts: Collection[Part]) -> DataFrame:
+        if not parts:
+            return local_table(self.spark, [], _SCHEMA.toDDL())
+        paths = (literal_path(join_path(self.folder, part.subfolder)) for part in parts)
+        return self.spark.read.schema(_SCHEMA).parquet(*paths, recursiveFileLookup=True)
+
+    def _current_rows(self, parts: Collection[Part]) -> DataFrame:
+        """The newest row of each review in these parts. Only buckets with changes need a join."""
+        changed = {part.bucket for part in parts if part.kind == CHANGES}
+        untouched = self._rows_of([part for part in parts if part.bucket not in changed])
+        if not changed:
+            return untouched
+        changes = self._rows_of([part for part in parts if part.kind == CHANGES])
+        settled = self._rows_of([p for p in parts if p.bucket in changed and p.kind != CHANGES])
+        unchanged = settled.join(_review_ids(changes), "review_id", "left_anti")
+        return untouched.unionByName(_newest_per_review(changes)).unionByName(unchanged)
+
+    def _commit(
+        self, n_buckets: int, kept: Sequence[Part], rows: DataFrame, kind: Column
+    ) -> list[Part]:
+        """Write rows as new parts, and make those and the kept ones the next version."""
+        name = f"rows-{uuid.uuid4().hex}"
+        dealt = rows.select(*_COLUMNS, _bucket(n_buckets), kind.alias("kind"))
+        keys = ["bucket", "kind"]
+        stored = write_table(dealt.hint("rebalance", "bucket"), join_path(self.folder, name), keys)
+        parts = [*kept]
+        for bucket, its_kind, n_rows in stored.groupBy(*keys).count().collect():
+            parts.append(Part(bucket, its_kind, n_rows, f"{name}/bucket={bucket}/kind={its_kind}"))
+        self.versions.append(json.dumps({"n_buckets": n_buckets, "parts": parts}))
+        return parts
 
 
 def upsert_deliveries(
     deliveries: DataFrame,
     archive: Archive,
     interval: str | None = None,
-    merges_per_compaction: int = MERGES_PER_COMPACTION,
+    fold_share: float = FOLD_SHARE,
 ) -> StreamingQuery:
     """Merge every batch of deliveries into the archive."""
 
     def merge(batch: DataFrame, _number: int) -> None:
         archive.merge(batch)
-        archive.compact(merges_per_compaction)
+        archive.compact(fold_share)
 
     return for_each_batch(deliveries, merge, archive.folder, interval)

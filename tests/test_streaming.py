@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import time
 from itertools import count
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from starsift.operators.terms import with_term_counts
 from starsift.schema import DELIVERY_SCHEMA, REVIEW_HEADER, SCORE_LOG_SCHEMA
 from starsift.sources.tables import local_table
 from starsift.streaming import appends, idf, monitors
+from starsift.streaming import archive as archives
 from starsift.streaming.archive import Archive, upsert_deliveries
 from starsift.streaming.repeats import is_first_nearby
 from starsift.streaming.runtime import read_arrivals
@@ -74,25 +76,37 @@ def test_each_file_is_loaded_once(spark, landing, table):
 
 
 def test_neither_its_name_nor_its_age_changes_how_often_a_file_is_loaded(spark, landing, table):
-    for wave in ({"a[1].tsv": "A", "b.tsv": "B"}, {"from the backup.tsv": "C"}):
+    first = {"a[1].tsv": "A", "b.tsv": "B", "_d.tsv": "D", "10:30.tsv": "E"}
+    for wave in (first, {"from the backup.tsv": "C", ".f": "F", "_g=1.tsv": "G"}):
         for name, review_id in wave.items():
             (landing / name).write_text("\n".join([REVIEW_HEADER, line(review_id)]))
             if "backup" in name:
                 os.utime(landing / name, (NOON.timestamp(), NOON.timestamp()))
         appends.ingest_files(spark, str(landing), table).awaitTermination()
-    assert_same_rows(appends.read_ingested(spark, table).select("review_id"), ["A", "B", "C"])
+    assert_same_rows(appends.read_ingested(spark, table).select("review_id"), "ABCDEFG")
+
+
+def test_a_stream_keeps_true_names_control_lines_and_windows_files(spark, landing, table):
+    (landing / "_a.tsv").write_bytes("\r\n".join([REVIEW_HEADER, line(), "\x0c", ""]).encode())
+    appends.ingest_files(spark, str(landing), table).awaitTermination()
+    rows = appends.read_ingested(spark, table).select("file_name", "marketplace", "review_date")
+    assert_same_rows(rows, [("_a.tsv", "US", review()["review_date"]), ("_a.tsv", "\x0c", None)])
 
 
 def test_a_job_with_an_interval_keeps_running(spark, landing, table):
     query = appends.ingest_files(spark, str(landing), table, interval="100 milliseconds")
     try:
-        for name in "AB":
+        for name in ("A", "B", "_C"):
             (landing.parent / name).write_text("\n".join([REVIEW_HEADER, line(name)]))
             (landing.parent / name).rename(landing / name)
             query.processAllAvailable()
+        deadline = time.monotonic() + 60
+        while appends.read_ingested(spark, table).count() < 3 and time.monotonic() < deadline:
+            time.sleep(0.5)
     finally:
         query.stop()
-    assert_same_rows(appends.read_ingested(spark, table).select("review_id"), ["A", "B"])
+    ingested = appends.read_ingested(spark, table).select("review_id")
+    assert_same_rows(ingested, [("A",), ("B",), ("_C",)])
 
 
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
@@ -164,15 +178,15 @@ def test_refreshed_weights_are_those_of_a_fit_on_everything(spark, feed, table,
     assert refreshed.first().n_docs == 5
 
 
-@pytest.mark.parametrize("merges_per_compaction", [1, 100])
-def test_the_newest_version_of_each_review_wins(spark, feed, table, merges_per_compaction):
+@pytest.mark.parametrize("fold_share", [0, 2])
+def test_the_newest_version_of_each_review_wins(spark, feed, table, fold_share):
     archive = Archive.create(
         frame(spark, [review("kept"), review("kept"), review("edited")]), table
     )
     emptied, tie_winner = delivery(1, "edited", review_body=None), delivery(5, "new", hours=1)
     first = [emptied, delivery(2, "new"), delivery(3, "new", hours=1)]
     second = [*first, delivery(9, "edited", hours=-1), delivery(4, "new", hours=1), tie_winner]
-    feed(lambda rows: upsert_deliveries(rows, archive, None, merges_per_compaction), first, second)
+    feed(lambda rows: upsert_deliveries(rows, archive, None, fold_share), first, second)
 
     expected = [emptied, review("kept") | {"delivery_id": None, "changed_at": None}, tie_winner]
     assert archive.read().orderBy("review_id").toArrow().to_pylist() == expected
@@ -180,6 +194,51 @@ def test_the_newest_version_of_each_review_wins(spark, feed, table, merges_per_c
     assert Archive(spark, table).read().orderBy("review_id").toArrow().to_pylist() == expected
 
 
+@pytest.fixture
+def large_archive(spark, table):
+    return Archive.create(frame(spark, [review(f"R{n}") for n in range(400)]), table)
+
+
+def files_under(folder: str) -> set[Path]:
+    return set(Path(folder).rglob("*"))
+
+
+def test_a_replayed_batch_writes_nothing(spark, large_archive, table):
+    batch = frame(spark, [delivery(1, "R1"), delivery(2, "new")], DELIVERY_SCHEMA)
+    large_archive.merge(batch)
+    for _ in ("pending", "folded in"):
+        before = files_under(table)
+        large_archive.merge(batch)
+        assert files_under(table) == before
+        large_archive.compact()
+
+
+def test_only_a_bucket_with_large_changes_is_rewritten(spark, large_archive):
+    _, original = large_archive.layout()
+    large_archive.merge(frame(spark, [delivery(1, "R1", vine="Y")], DELIVERY_SCHEMA))
+    _, merged = large_archive.layout()
+    (change,) = set(merged) - set(original)
+    large_archive.compact(archives.FOLD_SHARE)
+    assert large_archive.layout()[1] == merged
+
+    large_archive.compact()
+    _, folded = large_archive.layout()
+    assert {part.bucket for part in set(folded) ^ set(original)} == {change.bucket}
+    assert dict(large_archive.read().groupBy("vine").count().collect()) == {"N": 399, "Y": 1}
+
+
+def test_small_changes_are_joined_without_reading_the_archived_rows(
+    spark, large_archive, table, monkeypatch
+):
+    monkeypatch.setattr(archives, "MAX_CHANGE_PARTS", 2)
+    for path in Path(table).rglob("*.parquet"):
+        path.write_text("made unreadable for the test")
+    for number in (1, 2):
+        large_archive.merge(frame(spark, [delivery(number, "R1")], DELIVERY_SCHEMA))
+    large_archive.compact(archives.FOLD_SHARE)
+    assert [part.n_rows for part in large_archive.layout()[1] if part.kind == "changes"] == [1]
+
+
 def test_starting_a_job_leaves_the_session_as_it_was(spark, landing, table):
     before = spark.conf.getAll
     appends.ingest_files(spark, str(landing), table).awaitTermination()
