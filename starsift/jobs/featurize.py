@@ -10,6 +10,7 @@ from starsift.operators.profiling import count_missing
 from starsift.operators.sampling import SAMPLE_FRACTION, sample
 from starsift.operators.terms import N_SLOTS
 from starsift.plans.parallelism import run_together, spread
+from starsift.plans.staging import Workspace
 from starsift.sources.folders import join_path, require_absent
 from starsift.sources.tables import read_parquet, write_table, write_tables
 
@@ -48,11 +49,14 @@ def featurize(
         "missing_counts": count_missing(sampled),
     }
     rated = labelled(sample(spread(cleaned), fraction))
-    documents = stage_documents(rated, stop_words, *CARRIED_COLUMNS, n_slots=n_slots)
-    encodings = Encodings.fit(documents)
-    writes = [
-        lambda: write_table(feature_table(documents, encodings), join_path(output, "features")),
-        lambda: encodings.save(join_path(output, "encodings")),
-        lambda: write_tables(reports, join_path(output, "reports")),
-    ]
-    return run_together(spark, writes)[0]
+    with Workspace(spark) as work:
+        documents = stage_documents(
+            rated, stop_words, *CARRIED_COLUMNS, n_slots=n_slots, store=work.stage
+        )
+        encodings = Encodings.fit(documents)
+        writes = [
+            lambda: write_table(feature_table(documents, encodings), join_path(output, "features")),
+            lambda: encodings.save(join_path(output, "encodings")),
+            lambda: write_tables(reports, join_path(output, "reports")),
+        ]
+        return run_together(spark, writes)[0]

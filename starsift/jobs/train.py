@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from starsift.jobs.featurize import assemble
 from starsift.models import logistic
-from starsift.models.examples import FeatureProfile
-from starsift.models.tuning import GRID, cross_validate, describe_fit
-from starsift.operators import roc, roc_sketches
+from starsift.models.tuning import GRID, Tuned, describe_fit, tune
+from starsift.operators import roc
 from starsift.operators.evaluation import confusion_table
 from starsift.operators.sampling import train_and_test, with_split
-from starsift.plans.staging import stage
+from starsift.plans.parallelism import run_together
 from starsift.sources.folders import join_path, require_absent
 from starsift.sources.tables import local_table, read_parquet, write_table, write_tables
 
@@ -32,45 +31,39 @@ def tune_and_test(
     row holds only the row counts.
     """
     require_absent(spark, output)
-    train, test = train_and_test(stage(with_split(assemble(read_parquet(spark, features_path)))))
-    profile = FeatureProfile.of(train)
-    if profile.has_both_labels:
-        tables = _tune(train, test, profile, grid, output)
+    train, test = train_and_test(with_split(assemble(read_parquet(spark, features_path))))
+    tuned = tune(train, grid)
+    if tuned.model is not None:
+        tables = _test(tuned, train, test, output)
     else:
         n_test_positive = F.count_if(F.col("label") == 1).alias("n_test_positive")
         tables = {"metrics": test.agg(F.count("*").alias("n_test"), n_test_positive)}
-    known = tables["metrics"].withColumn("n_train", F.lit(profile.n_rows))
+    known = tables["metrics"].withColumn("n_train", F.lit(tuned.profile.n_rows))
     blank = local_table(spark, [], METRICS_SCHEMA)
     tables["metrics"] = blank.unionByName(known, allowMissingColumns=True)
     return write_tables(tables, output)["metrics"]
 
 
-def _tune(
-    train: DataFrame,
-    test: DataFrame,
-    profile: FeatureProfile,
-    grid: Sequence[logistic.Penalty],
-    output: str,
-) -> dict[str, DataFrame]:
-    """Refit the best penalty, store its test scores, and return the tables still to be written."""
-    spark = train.sparkSession
-    validation = cross_validate(train, grid)
-    best = validation.best
-    model = logistic.fit(train, best, profile)
-    scores = write_table(
-        model.score(test).select("review_id", "label", "margin", "probability", "prediction"),
-        join_path(output, "test_scores"),
-    )
-    metrics = (
-        roc.all_metrics(scores)
-        .withColumnsRenamed({"n_rows": "n_test", "n_positive": "n_test_positive"})
-        .withColumns({"best_reg": F.lit(best.reg), "best_l1_ratio": F.lit(best.l1_ratio)})
-    )
-    return {
-        "metrics": metrics,
+def _test(tuned: Tuned, train: DataFrame, test: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Store the tuned model's test scores, and return the tables still to be written."""
+    spark, model, best = train.sparkSession, tuned.model, tuned.validation.best
+
+    def on_test_rows() -> dict[str, DataFrame]:
+        scores = write_table(
+            model.score(test).select("review_id", "label", "margin", "probability", "prediction"),
+            join_path(output, "test_scores"),
+        )
+        metrics = (
+            roc.all_metrics(scores)
+            .withColumnsRenamed({"n_rows": "n_test", "n_positive": "n_test_positive"})
+            .withColumns({"best_reg": F.lit(best.reg), "best_l1_ratio": F.lit(best.l1_ratio)})
+        )
+        return {"metrics": metrics, "reports/confusion_matrix": confusion_table(scores)}
+
+    tested, curve = run_together(spark, [on_test_rows, lambda: roc.curve(model.score(train))])
+    return tested | {
         "model": model.to_table(spark),
-        "reports/cross_validation": validation.to_table(spark),
-        "reports/parameters": describe_fit(spark, best, model),
-        "reports/confusion_matrix": confusion_table(scores),
-        "reports/training_roc": roc_sketches.outline(model.score(train)),
+        "reports/cross_validation": tuned.validation.to_table(spark),
+        "reports/parameters": describe_fit(spark, model),
+        "reports/training_roc": curve,
     }

@@ -3,6 +3,7 @@
 An *example* is a row with a 0/1 ``label`` and a sparse ``features`` vector.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,21 +20,22 @@ from starsift.operators.encoding import Encodings, stage_documents
 from starsift.operators.sampling import with_split
 from starsift.operators.terms import N_SLOTS
 from starsift.plans.joins import look_up_elements
-from starsift.plans.staging import stage
+from starsift.plans.staging import Workspace, stage
 
 EXAMPLE_COLUMNS = ("review_id", "star_rating", "label")
 
 # Up to this index, a choice of features goes into the plan as a bitmap. Beyond it, it is joined.
 MAX_INLINE_FEATURE_INDEX = 2**23
 
-_MLLIB_SCHEMA = StructType().add("label", "double").add("features", VectorUDT())
-
 
 def stage_examples(
     usable: DataFrame, stop_words: DataFrame, n_slots: int = N_SLOTS
 ) -> tuple[DataFrame, Encodings]:
     """Fit the encodings on all usable reviews, and store those as examples with split and fold."""
-    return encode_examples(stage_documents(usable, stop_words, *EXAMPLE_COLUMNS, n_slots=n_slots))
+    with Workspace(usable.sparkSession) as work:
+        return encode_examples(
+            stage_documents(usable, stop_words, *EXAMPLE_COLUMNS, n_slots=n_slots, store=work.stage)
+        )
 
 
 def encode_examples(documents: DataFrame) -> tuple[DataFrame, Encodings]:
@@ -43,6 +45,23 @@ def encode_examples(documents: DataFrame) -> tuple[DataFrame, Encodings]:
     return stage(with_split(examples)), encodings
 
 
+def feature_moments(examples: DataFrame, n_folds: int | None = None) -> pd.DataFrame:
+    """Mergeable sums per feature, from one pass; with ``n_folds``, each ``fold`` is a ``part``."""
+    value = F.col("value")
+    return aggregate_per_feature(
+        examples,
+        "fold" if n_folds else None,
+        n_folds or 1,
+        n_set=F.count("*"),
+        mean_when_set=F.avg(value),
+        variance_when_set=F.var_pop(value),
+        smallest=F.min(value),
+        largest=F.max(value),
+        sum_when_positive=F.sum(value * F.col("label")),
+        sum_of_sizes=F.sum(F.abs(value)),
+    )
+
+
 @dataclass(frozen=True)
 class FeatureProfile:
     """The features that vary among a set of examples.
@@ -63,16 +82,23 @@ class FeatureProfile:
     @classmethod
     def of(cls, examples: DataFrame) -> "FeatureProfile":
         """Profile the examples in one pass."""
-        value = F.col("value")
-        sums = aggregate_per_feature(
-            examples,
-            n_set=F.count("*"),
-            mean_when_set=F.avg(value),
-            variance_when_set=F.var_pop(value),
-            varies_when_set=F.min(value) < F.max(value),
-            sum_when_positive=F.sum(value * F.col("label")),
-            sum_of_sizes=F.sum(F.abs(value)),
-        )
+        return cls.merging(feature_moments(examples))
+
+    @classmethod
+    def merging(cls, moments: pd.DataFrame) -> "FeatureProfile":
+        """The profile of those parts of the examples whose ``feature_moments`` are given."""
+
+        def total(values: pd.Series) -> pd.Series:
+            return values.groupby(level=0).sum()
+
+        by_feature = moments.groupby(level=0)
+        sums = by_feature[["n_set", "sum_when_positive", "sum_of_sizes"]].sum()
+        sums["varies_when_set"] = by_feature.smallest.min() < by_feature.largest.max()
+        sums["mean_when_set"] = total(moments.n_set * moments.mean_when_set) / sums.n_set
+        shift = moments.mean_when_set - sums.mean_when_set.reindex(moments.index)
+        spread = moments.n_set * (moments.variance_when_set + shift**2)
+        sums["variance_when_set"] = total(spread) / sums.n_set
+
         n = int(sums.n_set.get(INTERCEPT, 0))
         n_positive = int(sums.sum_when_positive.get(INTERCEPT, 0))
         sums = sums[(sums.n_set < n) | sums.varies_when_set]
@@ -112,13 +138,18 @@ class FeatureProfile:
         return replace(self, varying=self.varying.nlargest(n, "signal").sort_index())
 
 
-def stage_for_mllib(examples: DataFrame, features: np.ndarray) -> DataFrame:
-    """Store each label with an MLlib vector of the given features alone, renumbered from 0.
+def stage_for_mllib(
+    examples: DataFrame,
+    features: np.ndarray,
+    keep: Sequence[str] = (),
+    store: Callable[[DataFrame, StructType], DataFrame] = stage,
+) -> DataFrame:
+    """Store ``keep`` and each label with an MLlib vector of the given features, renumbered from 0.
 
     Features that get no weight anyway would otherwise be part of each coefficient broadcast and of
     every task's gradient.
     """
-    rows = examples.select("label", "features", "features.indices")
+    rows = examples.select(*keep, "label", "features", "features.indices")
     if features.max(initial=0) <= MAX_INLINE_FEATURE_INDEX:
         placed = rows.withColumn("places", places_among(F.col("indices"), features))
     else:
@@ -128,4 +159,5 @@ def stage_for_mllib(examples: DataFrame, features: np.ndarray) -> DataFrame:
         placed = look_up_elements(rows, "indices", table, "feature", in_order.alias("places"))
         placed = placed.withColumn("places", F.coalesce("places", "indices"))
     narrow = renumbered(F.col("features"), F.col("places"), len(features))
-    return stage(placed.select("label", in_ml_layout(narrow).alias("features")), _MLLIB_SCHEMA)
+    schema = StructType([*examples.select(*keep, "label").schema]).add("features", VectorUDT())
+    return store(placed.select(*keep, "label", in_ml_layout(narrow).alias("features")), schema)

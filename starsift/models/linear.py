@@ -1,7 +1,7 @@
 """Linear classifiers over sparse feature vectors: scoring with them and storing them."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
@@ -22,41 +22,51 @@ INTERCEPT = -1
 MAX_MODEL_FEATURES = 10_000_000
 
 
-def aggregate_per_feature(examples: DataFrame, **aggregates: Column) -> pd.DataFrame:
-    """Aggregate the ``label`` and ``value`` of the non-zero entries, by ascending feature index.
+def aggregate_per_feature(
+    examples: DataFrame, part: str | None = None, n_parts: int = 1, **aggregates: Column
+) -> pd.DataFrame:
+    """Aggregate the ``label`` and ``value`` of the non-zero entries, per ``part`` of the examples.
 
-    The intercept is included as a feature that is 1 in every row, which counts the rows.
+    The result is indexed by ascending feature. The intercept is included as a feature that is 1 in
+    every row, which counts the rows.
     """
     entries = F.arrays_zip(
         F.array_append("features.indices", INTERCEPT), F.array_append("features.values", 1.0)
     )
+    entry = F.inline(entries).alias("feature_index", "value")
     return _collect_per_feature(
-        examples.select("label", F.inline(entries).alias("feature_index", "value"))
+        examples.withColumn("part", F.col(part) if part else F.lit(0))
+        .select("label", "part", entry)
         .where(F.col("value") != 0)
-        .groupBy("feature_index")
-        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .groupBy("feature_index", "part")
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items())),
+        n_parts,
     )
 
 
-def _collect_per_feature(table: DataFrame) -> pd.DataFrame:
-    rows = table.limit(MAX_MODEL_FEATURES + 1).toArrow()
-    if rows.num_rows > MAX_MODEL_FEATURES:
+def _collect_per_feature(table: DataFrame, rows_per_feature: int = 1) -> pd.DataFrame:
+    rows = table.limit(rows_per_feature * MAX_MODEL_FEATURES + 1).toArrow()
+    if len(rows["feature_index"].unique()) > MAX_MODEL_FEATURES:
         raise ValueError(f"over {MAX_MODEL_FEATURES:,} features are in use; hash into fewer slots")
     return rows.to_pandas().set_index("feature_index").sort_index()
 
 
 @dataclass(frozen=True, eq=False)
 class LinearModel:
-    """An intercept and the coefficients of some features, by ascending index; the rest weigh 0."""
+    """An intercept and the coefficients of some features, by ascending index; the rest weigh 0.
+
+    A model that has just been fitted also knows the ``parameters`` of its fit, by MLlib's names.
+    """
 
     features: np.ndarray
     coefficients: np.ndarray
     intercept: float
+    parameters: Mapping[str, object] = field(default_factory=dict)
 
     @classmethod
-    def constant(cls, intercept: float) -> "LinearModel":
+    def constant(cls, intercept: float, **parameters: object) -> "LinearModel":
         """A model that gives every row the same margin."""
-        return cls(np.zeros(0, np.int64), np.zeros(0), intercept)
+        return cls(np.zeros(0, np.int64), np.zeros(0), intercept, parameters)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``margin``, ``probability`` and ``prediction`` of each row's ``features``."""

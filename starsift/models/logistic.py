@@ -7,23 +7,27 @@ The intercept is free of it. The coefficients that come back apply to the featur
 import math
 from collections.abc import Sequence
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.models.examples import FeatureProfile, stage_for_mllib
 from starsift.models.linear import LinearModel
 from starsift.plans.parallelism import run_together
+from starsift.plans.staging import Workspace
 
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
 
-# Each task returns a whole gradient per iteration, so a fit is given few and sizeable tasks.
-MIN_ENTRIES_PER_TASK = 2_000_000
-MAX_TASKS_PER_CORE = 2
+# Each task returns a whole gradient per iteration, so a fit is given sizeable tasks. They are small
+# only while that keeps cores busy, and never so large that redoing a lost one takes long.
+MIN_ENTRIES_PER_TASK = 500_000
+MAX_ENTRIES_PER_TASK = 20_000_000
+TASKS_PER_CORE = 2
 
 # Gradients are summed in a tree that is deep enough for no task to merge more than this many.
 _GRADIENTS_PER_MERGE = 100
@@ -62,27 +66,77 @@ def estimator(
     )
 
 
-def _solve(
-    examples: DataFrame, profile: FeatureProfile, estimators: Sequence[LogisticRegression]
-) -> list[list[LinearModel]]:
-    """Run estimators side by side on one copy of the profile's features.
+def tasks_for(n_entries: int, n_cores: int) -> int:
+    """How many tasks share a fit on this many non-zero entries."""
+    to_fill_cores = min(math.ceil(n_entries / MIN_ENTRIES_PER_TASK), TASKS_PER_CORE * n_cores)
+    return max(1, to_fill_cores, math.ceil(n_entries / MAX_ENTRIES_PER_TASK))
+
+
+class Subset(NamedTuple):
+    """A choice among some examples, and the profile of the chosen ones."""
+
+    condition: Column
+    profile: FeatureProfile
 
-    A binomial estimator gives one model, and a multinomial one gives one per class. Each running
-    fit caches the data anew, so only as many run at once as it takes to keep the cores busy.
-    """
-    spark = examples.sparkSession
-    staged = stage_for_mllib(examples, profile.features)
-    max_tasks = MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    n_tasks = min(math.ceil(profile.varying.n_set.sum() / MIN_ENTRIES_PER_TASK), max_tasks)
-    depth = max(2, math.ceil(math.log(n_tasks, _GRADIENTS_PER_MERGE)))
-
-    def run(solver: LogisticRegression) -> list[LinearModel]:
-        fitted = solver.setAggregationDepth(depth).fit(staged.coalesce(n_tasks))
-        per_class = zip(fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray())
-        return [LinearModel(profile.features, weights, float(bias)) for weights, bias in per_class]
 
-    fits = [partial(run, solver) for solver in estimators]
-    return run_together(spark, fits, at_once=max_tasks // n_tasks)
+class Solver:
+    """Runs any number of fits on one stored copy of a profile's features, or on subsets of it."""
+
+    def __init__(
+        self,
+        examples: DataFrame,
+        profile: FeatureProfile,
+        work: Workspace,
+        keep: Sequence[str] = (),
+    ) -> None:
+        self.everything = Subset(F.lit(True), profile)
+        self._spark, self._features = examples.sparkSession, profile.features
+        self._rows = stage_for_mllib(examples, profile.features, keep, work.stage)
+        n_cores = self._spark.sparkContext.defaultParallelism
+        self._n_tasks = tasks_for(profile.varying.n_set.sum() + profile.n_rows, n_cores)
+        # Each running fit caches its rows, so only as many run as it takes to keep the cores busy.
+        self._fits_at_once = max(1, TASKS_PER_CORE * n_cores // self._n_tasks)
+
+    def solve(self, learner: LogisticRegression, subset: Subset) -> list[LinearModel]:
+        """One model from a binomial estimator, or one per class from a multinomial one."""
+        depth = max(2, math.ceil(math.log(self._n_tasks, _GRADIENTS_PER_MERGE)))
+        rows = self._rows.where(subset.condition).coalesce(self._n_tasks)
+        fitted = learner.setAggregationDepth(depth).fit(rows)
+        parameters = {param.name: value for param, value in fitted.extractParamMap().items()}
+        per_class = zip(fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray())
+        return [LinearModel(self._features, w, float(bias), parameters) for w, bias in per_class]
+
+    def fit_each(
+        self,
+        penalties: Sequence[Penalty],
+        subsets: Sequence[Subset],
+        max_iter: int = MAX_ITERATIONS,
+    ) -> list[dict[Penalty, LinearModel]]:
+        """For every subset, a model per penalty; none at all if the subset lacks a label.
+
+        Two kinds of penalty cost no fit of their own. Those of strength 0 are all the same problem.
+        And one whose L1 part exceeds every feature's signal is known to leave only the intercept.
+        """
+        problems = {penalty: penalty if penalty.reg else Penalty(0.0) for penalty in penalties}
+
+        def solve(problem: Penalty, number: int) -> LinearModel:
+            profile = subsets[number].profile
+            if problem.l1 < profile.varying.signal.to_numpy().max(initial=0):
+                return self.solve(estimator(problem, max_iter), subsets[number])[0]
+            log_odds = math.log(profile.n_positive / (profile.n_rows - profile.n_positive))
+            return LinearModel.constant(
+                log_odds, regParam=problem.reg, elasticNetParam=problem.l1_ratio, maxIter=max_iter
+            )
+
+        # The weakest penalties take the most iterations, so they start first.
+        fittable = [n for n, subset in enumerate(subsets) if subset.profile.has_both_labels]
+        fits = sorted(product(set(problems.values()), fittable))
+        actions = [partial(solve, *fit) for fit in fits]
+        solved = dict(zip(fits, run_together(self._spark, actions, self._fits_at_once)))
+        return [
+            {penalty: solved[problem, n] for penalty, problem in problems.items() if n in fittable}
+            for n in range(len(subsets))
+        ]
 
 
 def fit_each(
@@ -93,25 +147,15 @@ def fit_each(
 ) -> dict[Penalty, LinearModel]:
     """A model per penalty, on the profile's features; none at all if a label is absent.
 
-    Two kinds of penalty cost no fit of their own. Those of strength 0 are all the same problem. And
-    one whose L1 part exceeds every feature's signal is known to leave only the intercept. A weaker
-    L1 part still rules out the many rare features, which the solver is then spared.
+    An L1 part that all penalties have rules out the many rare features, which the solver is spared.
     """
     profile = profile or FeatureProfile.of(examples)
     if not profile.has_both_labels:
         return {}
-    prior_log_odds = math.log(profile.n_positive / (profile.n_rows - profile.n_positive))
-    models = dict.fromkeys(penalties, LinearModel.constant(prior_log_odds))
-    top_signal = profile.varying.signal.to_numpy().max(initial=0)
-    problems = {p: p if p.reg else Penalty(0.0) for p in penalties if p.l1 < top_signal}
-    if not problems:
-        return models
-
-    distinct = sorted(set(problems.values()))
-    viable = profile.viable_under(min(problem.l1 for problem in distinct))
-    results = _solve(examples, viable, [estimator(problem, max_iter) for problem in distinct])
-    solved = {problem: model for problem, (model,) in zip(distinct, results)}
-    return models | {penalty: solved[problem] for penalty, problem in problems.items()}
+    viable = profile.viable_under(min(penalty.l1 for penalty in penalties))
+    with Workspace(examples.sparkSession) as work:
+        solver = Solver(examples, viable, work)
+        return solver.fit_each(penalties, [solver.everything], max_iter)[0]
 
 
 def fit(
@@ -140,5 +184,7 @@ def fit_classes(
         return {value: LinearModel.constant(math.log(n)) for value, n in sizes.items()}
     number = F.array_position(F.lit(list(sizes)), F.col(column).cast("int")) - 1
     numbered = examples.withColumn("label", number.cast("double"))
-    (per_class,) = _solve(numbered, profile, [estimator(penalty, family="multinomial")])
+    with Workspace(examples.sparkSession) as work:
+        solver = Solver(numbered, profile, work)
+        per_class = solver.solve(estimator(penalty, family="multinomial"), solver.everything)
     return dict(zip(sizes, per_class))

@@ -6,6 +6,7 @@ its text. Fitting is separate from encoding, so that test rows and new reviews c
 without being looked at. A null, or a value that the fit did not provide for, sets nothing.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -33,11 +34,15 @@ BLOCKS = (*ONE_HOT_BLOCKS, "text")
 
 
 def stage_documents(
-    cleaned: DataFrame, stop_words: DataFrame, *keep: str, n_slots: int = N_SLOTS
+    cleaned: DataFrame,
+    stop_words: DataFrame,
+    *keep: str,
+    n_slots: int = N_SLOTS,
+    store: Callable[[DataFrame], DataFrame] = stage,
 ) -> DataFrame:
     """Do the text work once, and store what fitting and encoding need along with ``keep``."""
     documents = with_term_counts(cleaned, stop_words, n_slots)
-    return stage(documents.select(*keep, *ONE_HOT_BLOCKS.values(), "term_counts"))
+    return store(documents.select(*keep, *ONE_HOT_BLOCKS.values(), "term_counts"))
 
 
 def index_by_frequency(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -98,10 +103,10 @@ class CountEncoding:
     widths: dict[str, int]
 
     @classmethod
-    def fit(cls, rows: DataFrame, max_width: int | None = None) -> "CountEncoding":
-        """Find the largest counts. With ``max_width``, all counts from there on share the zeros."""
+    def fit(cls, rows: DataFrame) -> "CountEncoding":
+        """Find the largest counts."""
         largest = [
-            F.least(F.greatest(F.max(column), F.lit(0)), F.lit(max_width)).alias(block)
+            F.greatest(F.max(column), F.lit(0)).alias(block)
             for block, column in COUNT_BLOCKS.items()
         ]
         return cls(rows.agg(*largest).first().asDict())
@@ -127,11 +132,11 @@ class Encodings:
     n_slots: int
 
     @classmethod
-    def fit(cls, documents: DataFrame, max_count_width: int | None = None) -> "Encodings":
+    def fit(cls, documents: DataFrame) -> "Encodings":
         """Fit on documents that are stored, since each part reads its own columns of them."""
         fits = [
             lambda: CategoryEncoding.fit(documents),
-            lambda: CountEncoding.fit(documents, max_count_width),
+            lambda: CountEncoding.fit(documents),
             lambda: fit_idf(documents),
         ]
         return cls(*run_together(documents.sparkSession, fits), slot_count(documents))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs.predict import score_with_saved, train_and_save
 from starsift.jobs.train import tune_and_test
-from starsift.models import experiments, forest, logistic, tuning
+from starsift.models import experiments, forest, logistic, preprocessing, tuning
 from starsift.models.examples import (
     EXAMPLE_COLUMNS,
     FeatureProfile,
@@ -57,14 +57,13 @@ def predict_test_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
     """The mean ROC area of 18 penalty settings over three folds, with the best one marked."""
     train, _ = train_and_test(_examples(spark, folder))
-    return tuning.cross_validate(train).to_table(spark)
+    return tuning.tune(train, refit=False).validation.to_table(spark)
 
 
 def best_model(spark: SparkSession, folder: str) -> DataFrame:
     """The parameters of the classifier that cross-validation picks, refitted on all its folds."""
     train, _ = train_and_test(_examples(spark, folder))
-    best = tuning.cross_validate(train).best
-    return tuning.describe_fit(spark, best, logistic.fit(train, best))
+    return tuning.describe_fit(spark, tuning.tune(train).model)
 
 
 def elastic_net_path(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,6 +128,11 @@ def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.leave_out_blocks(*stage_examples(*inputs.corpus(spark, folder)))
 
 
+def compare_text_preprocessing(spark: SparkSession, folder: str) -> DataFrame:
+    """The test ROC area with stems, content words, all words, and words and pairs as the terms."""
+    return preprocessing.compare_methods(*inputs.corpus(spark, folder))
+
+
 def predict_star_rating(spark: SparkSession, folder: str) -> DataFrame:
     """The chances of one to five stars for each held-out review, from a multinomial classifier."""
     return predict_stars(_examples(spark, folder))

@@ -7,7 +7,7 @@ from starsift.operators.cleaning import usable
 from starsift.operators.encoding import Encodings, stage_documents
 from starsift.operators.evaluation import judged
 from starsift.plans.parallelism import spread
-from starsift.plans.staging import scratch_path
+from starsift.plans.staging import Workspace, scratch_path
 from starsift.schema import PREDICTOR_COLUMNS
 from starsift.sources.tables import read_table, write_table
 
@@ -29,9 +29,10 @@ def corpus(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 def stored_features(spark: SparkSession, folder: str) -> str:
     """Store the feature table of all usable reviews, and return its path."""
-    documents = stage_documents(*corpus(spark, folder), *CARRIED_COLUMNS)
     path = scratch_path(spark, "features")
-    write_table(feature_table(documents, Encodings.fit(documents)), path)
+    with Workspace(spark) as work:
+        documents = stage_documents(*corpus(spark, folder), *CARRIED_COLUMNS, store=work.stage)
+        write_table(feature_table(documents, Encodings.fit(documents)), path)
     return path
 
 

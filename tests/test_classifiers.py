@@ -1,7 +1,9 @@
 """The trained models against optima that a plain solver finds on plainly built features."""
 
+import re
 from collections import Counter
-from itertools import groupby
+from copy import copy
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
@@ -186,6 +188,29 @@ def test_ablation_leaves_out_one_block_at_a_time(spark, awkward_tables, encoder,
         assert row.auc == approx(area(model, encoder, held_out), abs=0.002)
 
 
+def test_each_way_of_preparing_text_gets_its_own_model(spark, awkward_tables, corpus):
+    def words(document):
+        return re.findall("[a-z0-9]+", plain.clean(document.row["review_body"]) or "")
+
+    methods = {
+        "stems": lambda d: list(map(plain_stemmer.stem, d.tokens)),
+        "content_words": lambda d: d.tokens,
+        "all_words": words,
+        "word_pairs": lambda d: words(d) + list(map(" ".join, pairwise(words(d)))),
+    }
+    rows = classifiers.compare_text_preprocessing(spark, awkward_tables).collect()
+    for row, (method, terms_of) in zip(rows, methods.items(), strict=True):
+        terms = {term for document in corpus for term in terms_of(document)}
+        assert row[:3] == (method, len(terms), len(set(map(plain.slot, terms))))
+        documents = list(map(copy, corpus))
+        for document in documents:
+            document.slots = Counter(map(plain.slot, terms_of(document)))
+        encoder = plain.Encoder(documents)
+        model = fit(encoder, [d for d in documents if d.is_training])
+        expected = area(model, encoder, [d for d in documents if not d.is_training])
+        assert row.auc == approx(expected, abs=0.002)
+
+
 def test_star_probabilities_are_those_of_the_multinomial_optimum(
     spark, awkward_tables, encoder, train, held_out
 ):
@@ -203,5 +228,5 @@ def test_the_forest_ranks_held_out_reviews_far_better_than_chance(spark, medium_
     logistic, forest = sorted(classifiers.random_forest_classifier(spark, medium_tables).collect())
     assert (logistic.model_name, forest.model_name) == ("logistic", "random_forest")
     assert forest.n_train + forest.n_test == len(plain.usable(medium_tables))
-    assert (forest.n_train, forest.n_test) == (logistic.n_train, logistic.n_test)
+    assert forest[1:4] == (logistic.n_train, logistic.n_test, logistic.n_features)
     assert min(forest.auc, logistic.auc) > 0.8

@@ -53,11 +53,11 @@ def test_one_hot_blocks_are_those_of_the_mllib_encoders(documents):
     )
 
 
-def test_count_blocks_can_be_capped(spark):
+def test_a_count_block_is_as_wide_as_the_largest_count(spark):
     rows = local_table(spark, [(0, 1), (9, 2), (47_000, 3)], "helpful_votes int, word_count int")
-    encoding = CountEncoding.fit(rows, max_width=9)
-    assert encoding.widths == {"votes": 9, "words": 3}
-    assert [row.votes_position for row in encoding.transform(rows).collect()] == [0, None, None]
+    encoding = CountEncoding.fit(rows)
+    assert encoding.widths == {"votes": 47_000, "words": 3}
+    assert [row.votes_position for row in encoding.transform(rows).collect()] == [0, 9, None]
 
 
 def test_a_huge_count_does_not_overflow_the_feature_indices(documents):

@@ -43,6 +43,7 @@ def all_alike(tables_of):
     [
         classifiers.logistic_fit,
         classifiers.predict_test_reviews,
+        classifiers.best_model,
         classifiers.elastic_net_path,
         classifiers.train_and_score_new_reviews,
         classifiers.strongest_terms,
@@ -96,3 +97,5 @@ def test_experiments_on_an_empty_archive(spark, empty_tables):
     ablation = classifiers.feature_ablation(spark, empty_tables).collect()
     assert [row.auc for row in ablation] == [None] * 6
     assert classifiers.backtest_by_year(spark, empty_tables).collect() == []
+    methods = classifiers.compare_text_preprocessing(spark, empty_tables).collect()
+    assert [row[1:] for row in methods] == [(0, 0, None)] * 4
