@@ -14,21 +14,20 @@ def _active_period() -> list[Column]:
 
 def summarize_products(usable: DataFrame) -> DataFrame:
     """Volume, reach, rating and most helpful review of each product, over all its variants."""
-    votes = F.col("helpful_votes").cast("long")
-    most_helpful = F.min(F.struct(votes.isNull(), -votes, "review_id"))
-    return (
-        usable.where(F.col("product_parent").isNotNull())
-        .groupBy("product_parent")
-        .agg(
-            F.count("*").alias("n_reviews"),
-            F.count_distinct("product_id").alias("n_products"),
-            F.count_distinct("customer_id").alias("n_customers"),
-            F.avg("star_rating").alias("mean_rating"),
-            F.avg("label").alias("positive_share"),
-            *_active_period(),
-            most_helpful["review_id"].alias("top_review_id"),
-        )
+    known = usable.where(F.col("product_parent").isNotNull())
+    totals = known.groupBy("product_parent").agg(
+        F.count("*").alias("n_reviews"),
+        F.count_distinct("product_id").alias("n_products"),
+        F.count_distinct("customer_id").alias("n_customers"),
+        F.avg("star_rating").alias("mean_rating"),
+        F.avg("label").alias("positive_share"),
+        *_active_period(),
     )
+    # Picking a text makes an aggregate sort its input, so that is done apart, on three columns.
+    votes = F.col("helpful_votes").cast("long")
+    most_helpful = F.min(F.struct(votes.isNull(), -votes, "review_id"))["review_id"]
+    tops = known.groupBy("product_parent").agg(most_helpful.alias("top_review_id"))
+    return totals.join(tops, "product_parent")
 
 
 def summarize_customers(usable: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 The input is a score log that has been through ``evaluation.judged``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.statistics import predicted_label
 from starsift.operators.roc import all_metrics
 from starsift.plans.joins import broadcast_if_small, look_up
-from starsift.plans.ordering import top_per_group
+
+_ERROR_DETAILS = ("score_id", "review_id", "star_rating", "probability")
 
 
 def _is_right() -> Column:
@@ -59,18 +60,23 @@ def head_to_head(scores: DataFrame) -> DataFrame:
     )
 
 
-def confident_errors(scores: DataFrame, reviews: DataFrame, n: int = 20) -> DataFrame:
-    """Each model's ``n`` surest false positives and false negatives, with the review's text."""
+def rank_errors(scores: DataFrame, n: int) -> DataFrame:
+    """Each model's ``n`` surest errors of each kind. A repeated score counts once."""
     is_negative, probability = F.col("label") == 0, F.col("probability")
     kind = F.when(is_negative, "false_positive").otherwise("false_negative").alias("error_kind")
-    details = ["score_id", "review_id", "star_rating", "probability"]
     doubt = F.when(is_negative, -probability).otherwise(probability).alias("doubt")
-    errors = scores.where(~_is_right()).select("model_name", kind, doubt, *details).distinct()
-    worst = broadcast_if_small(
-        top_per_group(errors, ["model_name", "error_kind"], ["doubt", "score_id"], n, "error_rank")
-    )
+    errors = scores.where(~_is_right()).select("model_name", kind, doubt, *_ERROR_DETAILS)
+    # Copies of a score share a dense rank, so the limit applies before the shuffle and before them.
+    surest_first = Window.partitionBy("model_name", "error_kind").orderBy("doubt", "score_id")
+    ranked = errors.withColumn("error_rank", F.dense_rank().over(surest_first))
+    return ranked.where(F.col("error_rank") <= n).drop("doubt").distinct()
+
+
+def confident_errors(scores: DataFrame, reviews: DataFrame, n: int = 20) -> DataFrame:
+    """Each model's ``n`` surest false positives and false negatives, with the review's text."""
+    worst = broadcast_if_small(rank_errors(scores, n))
     # The archive is cut down to these few reviews before any text is shuffled.
     texts = reviews.select("review_id", "review_body").join(worst, "review_id", "left_semi")
     return worst.join(texts.distinct(), "review_id", "left").select(
-        "model_name", "error_kind", "error_rank", *details, "review_body"
+        "model_name", "error_kind", "error_rank", *_ERROR_DETAILS, "review_body"
     )

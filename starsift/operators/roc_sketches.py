@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from starsift.functions.vectors import array_literal
 from starsift.operators import roc
 from starsift.operators.evaluation import label_counts
-from starsift.plans.running import windowed_totals, with_range
-
-# Scores are sorted into at most this many ranges. With more groups than that allows for, a curve
-# is thinned from the exact one.
-MAX_BORDERS = 100_000
+from starsift.plans.joins import look_up
+from starsift.plans.running import windowed_totals
+from starsift.plans.staging import checkpoint
 
 # An outline has its start, and at most one point more than this.
 N_STRETCHES = 1000
@@ -69,18 +67,31 @@ def outline(scored: DataFrame, groups: Sequence[str] = (), score: str = "probabi
     between which neither rate climbs more than 0.0025, a second counts the rows exactly at those,
     and thinning the outcome adds 0.002 at most.
     """
-    quantiles = _sketch_quantiles(scored, groups, score, k=N_STRETCHES // 2)
-    borders = quantiles.select("threshold").limit(MAX_BORDERS + 1).toArrow()[0].to_pylist()
-    if len(borders) > MAX_BORDERS:
-        return _thin(roc.curve(scored, groups, score), groups)
-
-    # Adding zero turns -0.0 into 0.0, which keeps the two in one range.
-    ranged = with_range(scored.withColumn(score, F.col(score) + 0.0), score, borders, "_range")
+    ranged = _with_range(scored.select(*groups, "label", score), groups, score)
     counts = ranged.groupBy(*groups, "_range").agg(F.min(score).alias("threshold"), *label_counts())
     steps = windowed_totals(counts, groups, [F.desc("threshold")], ["positive", "negative"])
     return _thin(roc.points_of(steps, groups), groups)
 
 
+def _with_range(scored: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
+    """Add ``_range``: how many of its own group's sketched thresholds a score reaches."""
+    key = F.xxhash64(F.lit(0), *groups).alias("_group")
+    borders = checkpoint(
+        _sketch_quantiles(scored, groups, score, k=N_STRETCHES // 2)
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_set("threshold")).alias("_borders"))
+    )
+    n_groups, most = borders.agg(F.count("*"), F.zeroifnull(F.max(F.size("_borders")))).first()
+    rows = look_up(scored.select("*", key), borders, "_group", 8 * n_groups * most)
+    # A binary search, written out step by step so that it stays in generated code.
+    rows = rows.withColumn("_range", F.lit(0))
+    for power in reversed(range(most.bit_length())):
+        further = F.col("_range") + 2**power
+        reached = F.get("_borders", further - 1) <= F.col(score)
+        rows = rows.withColumn("_range", F.when(reached, further).otherwise(F.col("_range")))
+    return rows
+
+
 def _thin(points: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Cut the climb of ``fpr + tpr`` from 0 to 2 into equal stretches, and keep each one's end."""
     climbed = F.floor((F.col("fpr") + F.col("tpr")) * N_STRETCHES / 2)

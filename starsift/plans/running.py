@@ -1,7 +1,7 @@
 """Running totals over groups too large for one task."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -26,7 +26,7 @@ def running_totals(
     """Add ``running_<amount>`` and ``total_<amount>``: sums up to each row and over its group.
 
     ``steps`` is an aggregate with one row per group and sort key, and ``order_by`` is a number that
-    is neither null nor NaN. Rows that differ only in ``then_by`` stay in one range.
+    is neither null nor NaN. ``then_by`` breaks its ties, however long they run.
 
     A window hands each group to a single task, so it is used only if every group is counted to be
     small. Otherwise the table is cut into ranges of about equal size. Each range is summed on its
@@ -41,9 +41,15 @@ def running_totals(
 
     enough_for_all_tasks = min(4 * shuffle_partitions(steps.sparkSession), MAX_RANGES)
     n_ranges = min(math.ceil(n_rows / MIN_ROWS_PER_RANGE), enough_for_all_tasks)
-    shares = [i / n_ranges for i in range(1, n_ranges)]
-    borders = steps.approxQuantile(order_by, shares, 0.25 / n_ranges)
-    ranged = with_range(steps, order_by, borders, "_range")
+    if then_by:
+        # Spark samples the borders anew for each job, so the ranges are stored once drawn.
+        number = F.spark_partition_id() * (-1 if descending else 1)
+        ranged = checkpoint(steps.repartitionByRange(n_ranges, *order).withColumn("_range", number))
+    else:
+        shares = [i / n_ranges for i in range(1, n_ranges)]
+        borders = steps.approxQuantile(order_by, shares, 0.25 / n_ranges)
+        splits = sorted({-math.inf, 0.0, *borders, math.inf})
+        ranged = Bucketizer(splits=splits, inputCol=order_by, outputCol="_range").transform(steps)
 
     # As a struct, the key also matches when a group's name is null.
     piece = F.struct(*groups, "_range").alias("_piece")
@@ -63,12 +69,6 @@ def running_totals(
     )
 
 
-def with_range(rows: DataFrame, column: str, borders: Iterable[float], name: str) -> DataFrame:
-    """Add the number of the range that a value lies in. Each border starts a range, as does 0."""
-    splits = sorted({-math.inf, 0.0, *borders, math.inf})
-    return Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(rows)
-
-
 def _running_sums(
     groups: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> dict[str, Column]:

@@ -86,13 +86,16 @@ def test_estimated_areas_of_few_constant_or_one_sided_scores(spark, awkward_tabl
     assert {row.model_name: row.auc for row in estimated}["baseline"] == 0.5
 
 
-@pytest.mark.parametrize(
-    ("max_borders", "max_gap"), [(roc_sketches.MAX_BORDERS, 0.005), (0, 0.002)]
-)
-def test_a_thinned_curve_stays_near_every_exact_point(
-    many_scores, monkeypatch, max_borders, max_gap
-):
-    monkeypatch.setattr(roc_sketches, "MAX_BORDERS", max_borders)
+def test_a_models_thinned_curve_does_not_depend_on_the_other_models(spark):
+    rows = spark.range(0, 150 * 1500, 1, 1).selectExpr(
+        "id div 1500 AS model", "double(id % 3 > 0) AS label", "abs(sin(id)) AS probability"
+    )
+    among_many = roc_sketches.outline(rows, ["model"]).toArrow().to_pylist()
+    alone = roc_sketches.outline(rows.where("model = 7"), ["model"])
+    assert_same_rows(alone, [point.values() for point in among_many if point["model"] == 7])
+
+
+def test_a_thinned_curve_stays_near_every_exact_point(many_scores):
     exact = roc.curve(many_scores, ["model"]).toPandas()
     thinned = roc_sketches.outline(many_scores, ["model"]).toPandas()
     assert len(thinned.merge(exact)) == len(thinned)
@@ -103,7 +106,7 @@ def test_a_thinned_curve_stays_near_every_exact_point(
         rates = kept[["fpr", "tpr"]].to_numpy()
         assert rates[[0, -1]].tolist() == [[0, 0], [1, 1]]
         gaps = [np.abs(rates - point).max(axis=1).min() for point in points[["fpr", "tpr"]].values]
-        assert max(gaps) <= max_gap
+        assert max(gaps) <= 0.005
 
 
 def test_only_models_with_both_labels_have_a_thinned_curve(spark, awkward_tables):

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from starsift.models.supplied import SuppliedClassifier
-from starsift.operators import cleaning, sampling, term_reports, terms, validation
+from starsift.operators import cleaning, error_analysis, sampling, term_reports, terms, validation
 from starsift.plans.ordering import top_per_group
 from starsift.queries import inputs, metrics, profiles
+from starsift.sources.lines import mark_headers, read_lines
 from starsift.sources.tables import read_table
 
 
@@ -80,9 +81,25 @@ def test_a_grand_total_reuses_the_groups(spark, small_tables, plan_of, query):
     assert final_plan.count("FileScan") == 1
 
 
-def test_validation_splits_a_line_once(spark, small_tables, plan_of):
-    for rows in validation.validate_lines(read_table(spark, small_tables, "review_lines")):
-        assert plan_of(rows).count("split(") == 1
+def test_validation_reads_splits_and_judges_a_line_once(spark, small_tables, plan_of):
+    lines = mark_headers(read_table(spark, small_tables, "review_lines"))
+    plan = plan_of(validation.judge_lines(lines))
+    assert plan.count("FileScan") == plan.count("split(") == plan.count("field_count") == 1
+
+
+def test_errors_are_cut_before_the_first_shuffle(spark, small_tables, plan_of):
+    plan = plan_of(error_analysis.rank_errors(inputs.scores(spark, small_tables), 20))
+    assert re.search("WindowGroupLimit.*Partial", plan.rpartition("Exchange")[2])
+
+
+def test_the_distinct_counts_of_products_are_not_sorted(spark, small_tables, plan_of):
+    above_expand, found, _ = plan_of(profiles.product_summary(spark, small_tables)).partition("Expand")
+    assert found and "HashAggregate" in above_expand and "SortAggregate" not in above_expand
+
+
+def test_loading_files_shuffles_no_line(spark, tmp_path, plan_of):
+    (tmp_path / "a.tsv").write_text("header\nline")
+    assert "hashpartitioning" not in plan_of(read_lines(spark, str(tmp_path), ["a.tsv"]))
 
 
 def test_top_rows_are_cut_before_the_shuffle(reviews, plan_of):

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -15,7 +16,7 @@ from starsift.operators import terms
 from starsift.plans import joins, running
 from starsift.plans.ordering import with_position, write_sorted
 from starsift.plans.parallelism import run_together, spread
-from starsift.plans.staging import checkpoint, scratch_path, shared_folder, stage
+from starsift.plans.staging import Workspace, checkpoint, scratch_path, shared_folder, stage
 from starsift.queries import classifiers, features, files, metrics, profiles, text
 from starsift.sources.tables import local_table
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -72,6 +73,14 @@ def test_running_totals_share_one_tight_group_among_tasks(spark, as_if_large, de
     assert largest_share(totals) < 0.3
 
 
+def test_running_totals_share_a_long_tie_among_tasks(spark, as_if_large):
+    steps = [(5, "common", 1), *((1, f"rare {n:04d}", 1) for n in range(2000))]
+    table = local_table(spark, steps, "uses long, name string, n long").repartition(3)
+    totals = running.running_totals(table, [], "uses", ["n"], descending=True, then_by=["name"])
+    assert_same_rows(totals, [(*step, place, 2001) for place, step in enumerate(steps, start=1)])
+    assert largest_share(totals) < 0.3
+
+
 @pytest.mark.parametrize("hot_key", ["7", None])
 def test_a_lookup_shares_a_hot_key_among_tasks(spark, as_if_large, hot_key):
     keys = [hot_key] * 6000 + [str(n) for n in range(2000)]
@@ -125,7 +134,17 @@ def test_intermediate_results_are_kept_in_the_shared_folder(spark):
     assert b"ReliableCheckpointRDD" in checkpoint(spark.range(3)).rdd.toDebugString()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_workspace_frees_its_tables_even_after_an_error(spark):
+    with pytest.raises(KeyError), Workspace(spark) as work:
+        (file,) = work.stage(spark.range(0, 3, 1, 1)).inputFiles()
+        assert Path(file.removeprefix("file:")).exists()
+        raise KeyError
+    assert not Path(file.removeprefix("file:")).exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "file:/on/one/machine"}
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf=settings))
