@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from starsift.functions.vectors import explode_entries, from_ml
 from starsift.jobs.featurize import assemble, featurize
 from starsift.jobs.predict import new_documents
-from starsift.operators.cleaning import clean, usable
+from starsift.operators.cleaning import clean, scorable, usable
+from starsift.operators.drift import measure_drift
 from starsift.operators.encoding import (
     BLOCKS,
     CATEGORY_BLOCKS,
@@ -209,3 +210,36 @@ encoded AS MATERIALIZED (
 {sql.words("(FROM usable UNION ALL BY NAME FROM encoded)")},
 {sql.STEMS}, {sql.HASHES}, {sql.TERM_WEIGHTS}, {_POSITIONS}, {_ENTRIES}
 SELECT delivery_id, feature_index, block, value FROM encoded JOIN entries USING (doc)"""
+
+
+def predictor_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each predictor has shifted from the archive to the feed, to tell when to refit."""
+    archive, stop_words = inputs.corpus(spark, folder)
+    return measure_drift(archive, scorable(inputs.deliveries(spark, folder)), stop_words)
+
+
+_ONE_HOT_OBSERVATIONS = " UNION ALL ".join(
+    f"SELECT is_feed, '{block}' AS predictor, CAST({column} AS VARCHAR) AS value FROM sides"
+    for block, column in ONE_HOT_BLOCKS.items()
+)
+
+PREDICTOR_DRIFT_SQL = f"""
+WITH sides AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, *, delivery_id IS NOT NULL AS is_feed,
+        {sql.WORD_COUNT} AS word_count
+    FROM (FROM reviews WHERE {sql.IS_COMPLETE} AND {sql.RATING} IS NOT NULL
+        UNION ALL BY NAME SELECT DISTINCT * FROM review_feed WHERE review_body IS NOT NULL)),
+{sql.words("sides")}, {sql.STEMS},
+counts AS (
+    SELECT predictor, count(*) FILTER (NOT is_feed) AS before, count(*) FILTER (is_feed) AS now,
+        abs({sql.ratio("before", "sum(before) OVER (PARTITION BY predictor)")}
+            - {sql.ratio("now", "sum(now) OVER (PARTITION BY predictor)")}) AS gap
+    FROM ({_ONE_HOT_OBSERVATIONS}
+        UNION ALL SELECT is_feed, 'text', stem FROM stems JOIN sides USING (doc))
+    GROUP BY predictor, value)
+SELECT predictor, CAST(coalesce(sum(before), 0) AS BIGINT) AS n_archive,
+    CAST(coalesce(sum(now), 0) AS BIGINT) AS n_feed, count(*) FILTER (before = 0) AS n_new_values,
+    {sql.ratio("coalesce(sum(now) FILTER (before = 0), 0)", "n_feed")} AS new_share,
+    sum(gap) / 2 AS distance
+FROM (SELECT unnest({list(BLOCKS)}) AS predictor) LEFT JOIN counts USING (predictor)
+GROUP BY predictor"""
