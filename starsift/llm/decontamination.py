@@ -35,7 +35,7 @@ from starsift.llm.tables import id_and_text
 from starsift.plans.parallelism import spread
 
 SHINGLE_WORDS = 3
-# The benchmark is broadcast in blocks of this much text, each with an index of about ten times that.
+# The benchmark is broadcast in blocks of this much text, each with an index ten times as big.
 BLOCK_BYTES = 8 * 2**20
 CANDIDATES_AT_ONCE = 100_000
 
@@ -93,7 +93,9 @@ def _read_documents(texts: pa.Array, items: Items) -> tuple[np.ndarray, np.ndarr
     return numbers[codes], bounds
 
 
-def _count_shingles(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+def _count_shingles(
+    batches: Iterable[pa.RecordBatch], shared: Broadcast
+) -> Iterator[pa.RecordBatch]:
     items = Items(*shared.value)
     counts = np.zeros(len(items.shingles), np.int64)
     for chunk in in_chunks(batches):
@@ -142,7 +144,7 @@ def _index_prefixes(
 def _occurrences(
     words: np.ndarray, bounds: np.ndarray, items: Items, prefixes: Prefixes
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The text, the first word and the item of the windows' occurrences, a bounded lot at a time."""
+    """The text, first word and item of the windows' occurrences, a bounded lot at a time."""
     width, span = min(prefixes.length, SHINGLE_WORDS), np.arange(prefixes.length)
     places, shingles = _known_shingles(words, width, items)
     first_postings = prefixes.bounds[shingles]
@@ -217,10 +219,10 @@ def find_contamination(
     ``window_words`` consecutive words of an item, or all of a shorter item. It occurs in a passage
     of its own length that has ``min_containment`` of its three-word shingles in their places.
 
-    ``hit_words`` lists the positions of the ``n_hit`` words inside occurrences, and ``item_ids`` the
-    items that they come from. A document is ``contaminated`` if there are hits and they make up at
-    least ``min_hit_percent`` of its ``n_words``. The corpus is read twice per block of the benchmark,
-    and its text is never shuffled.
+    ``hit_words`` lists the positions of the ``n_hit`` words inside occurrences, and ``item_ids``
+    the items that they come from. A document is ``contaminated`` if there are hits and they make up
+    at least ``min_hit_percent`` of its ``n_words``. The corpus is read twice per block of the
+    benchmark, and its text is never shuffled.
 
     Null and empty texts have no words, and long ones are searched whole. Repeated documents give
     one row, and repeated items are listed once. An item without an id hits words but is not listed.

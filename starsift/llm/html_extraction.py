@@ -58,8 +58,8 @@ def extract_main_text(
     A host's pages are salted into groups of about ``pages_per_wrapper``, and each group induces its
     own wrapper. So every page is aligned with others, and a large host is shared by many tasks.
 
-    Null or empty HTML gives an empty text, and long or broken HTML is read whole. A page whose URL is
-    null or has no host is judged by its markup alone. Of equally heavy parts, the first is the
+    Null or empty HTML gives an empty text, and long or broken HTML is read whole. A page whose URL
+    is null or has no host is judged by its markup alone. Of equally heavy parts, the first is the
     article. Every row is returned, repeated or without an id, and copies of a page do not make its
     text look like template. Extra columns are ignored, and an empty table gives no rows.
     """

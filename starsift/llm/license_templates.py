@@ -57,8 +57,8 @@ NOTICES = (
     ),
     Template(
         "gpl",
-        "free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation",
+        "free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "General Public License as published by the Free Software Foundation",
         ("redistribute it and/or modify", "GNU General Public"),
     ),
     Template(

@@ -43,7 +43,7 @@ def _inverse_frequencies(words: DataFrame, vocabulary: Sequence[str]) -> dict[st
     listed = words.select(F.explode(F.array_append(known, F.lit(None))).alias("word"))
     counts = dict(listed.groupBy("word").count().collect())
     n_documents = counts.get(None, 0)
-    return {word: 1 + math.log((n_documents + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
+    return {w: 1 + math.log((n_documents + 1) / (counts.get(w, 0) + 1)) for w in vocabulary}
 
 
 def _postings(number: int, template: Template, idf: Mapping[str, float]) -> list[tuple]:
@@ -92,9 +92,10 @@ def scan_licenses(
     """One row per document, with the ``matches`` of templates among its ``n_words`` words.
 
     Words are lower-cased runs of ASCII letters, digits and non-ASCII characters. A match gives the
-    ``start`` word, the ``template``'s number, its ``label`` and a ``score``: the share of its anchors'
-    weight that is in place, at least ``min_share``. ``labels`` lists the distinct labels in order,
-    and ``score`` is that of the best match, or 0. Matches may overlap, and ties are all listed.
+    ``start`` word, the ``template``'s number, its ``label`` and a ``score``: the share of its
+    anchors' weight that is in place, at least ``min_share``. ``labels`` lists the distinct labels
+    in order, and ``score`` is that of the best match, or 0. Matches may overlap, and ties are all
+    listed.
 
     A null or empty text has no words, and a long one is scanned whole. Repeated rows give one row.
     Rows without an id and extra columns are ignored, and an empty table gives no rows.

@@ -1,8 +1,9 @@
 """Remove lines that many documents share, by probing a sharded minimal perfect hash.
 
-Lines are known by 128-bit hashes of their keys. The distinct hashes are dealt into shards of bounded
-size, in which a perfect hash indexes arrays of fingerprints, document counts and keepers. Lines of a
-single document, by far the most, take no room: they match no fingerprint, and so count as one.
+Lines are known by 128-bit hashes of their keys. The distinct hashes are dealt into shards of
+bounded size, in which a perfect hash indexes arrays of fingerprints, document counts and keepers.
+Lines of a single document, by far the most, take no room: they match no fingerprint, and so count
+as one.
 """
 
 import math
@@ -179,14 +180,15 @@ def drop_shared_lines(
     """Each document's ``text`` without the lines that it shares with many others.
 
     A line's key is the line without ASCII white space at its ends and with A to Z lower-cased. If a
-    key has ``min_length`` code points and occurs in ``min_documents`` documents, its lines stay only
-    in the one with the largest id. ``dropped_lines`` numbers the ``n_dropped`` of ``n_lines`` lines
-    from 0, and ``original`` is the input row, so no extra column can clash with these.
+    key has ``min_length`` code points and occurs in ``min_documents`` documents, its lines stay
+    only in the one with the largest id. ``dropped_lines`` numbers the ``n_dropped`` of ``n_lines``
+    lines from 0, and ``original`` is the input row, so no extra column can clash with these.
 
     The index is broadcast if its measured size allows. Otherwise the hashes travel to the shards.
 
-    A null or empty text is one empty line, and a long one is split whole. Repeated rows count as one
-    document, and each is returned. Rows without an id are left out; an empty table gives no rows.
+    A null or empty text is one empty line, and a long one is split whole. Repeated rows count as
+    one document, and each is returned. Rows without an id are left out; an empty table gives no
+    rows.
     """
     if not 2 <= min_documents <= MAX_COUNT:
         raise ValueError(f"min_documents must lie between 2 and {MAX_COUNT}")

@@ -19,13 +19,13 @@ SHINGLES_AT_ONCE = 50_000
 
 
 def halves_needed(similarity: float, minhashes_per_half: int, miss_rate: float) -> int:
-    """The fewest halves of which two sets this similar share at least two, but for ``miss_rate``."""
+    """The fewest halves of which sets this similar share at least two, but for ``miss_rate``."""
     same = similarity**minhashes_per_half
     return next(m for m in count(2) if (1 - same) ** (m - 1) * (1 + (m - 1) * same) <= miss_rate)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """The sorted 64-bit hashes of each text's distinct runs of ``width`` words, or of all if fewer."""
+    """The sorted hashes of each text's distinct runs of ``width`` words, or of all if fewer."""
     distinct, codes, bounds = split_words(texts)
     hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(distinct)), np.uint64)[codes]
     runs = [hashed]
@@ -41,7 +41,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def half_keys(sets: list[np.ndarray], n_halves: int, minhashes_per_half: int) -> np.ndarray:
-    """A row of half keys for each of some non-empty sets. Halves at different places never agree."""
+    """A row of half keys for each non-empty set. Halves at different places never agree."""
     n_minhashes = n_halves * minhashes_per_half
     multipliers = mix(np.arange(1, n_minhashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
     sizes = np.array([len(shingles) for shingles in sets], np.int64)

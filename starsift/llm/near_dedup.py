@@ -116,13 +116,14 @@ def find_near_duplicates(
     """Each document's ``component_id``: the smallest id that a chain of near duplicates leads to.
 
     A document is the set of its ``n_shingles`` runs of ``shingle_words`` words, which lie between
-    ASCII white space and have A to Z lower-cased. Two are near duplicates if their intersection is at
-    least ``min_percent`` of their union. A pair right at that limit shares no bucket with probability
-    ``miss_rate``, and a closer pair far more rarely. The smallest id of each component is ``kept``.
+    ASCII white space and have A to Z lower-cased. Two are near duplicates if their intersection is
+    at least ``min_percent`` of their union. A pair right at that limit shares no bucket with
+    probability ``miss_rate``, and a closer pair far more rarely. The smallest id of each component
+    is ``kept``.
 
     A text of fewer words is one shingle. A null, empty or blank text has none and links to nothing.
-    A long text is shingled whole. Repeated rows are one document, and each is returned. Rows without
-    an id and extra columns are ignored, and an empty table gives no rows.
+    A long text is shingled whole. Repeated rows are one document, and each is returned. Rows
+    without an id and extra columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive, and min_percent between 1 and 100")
@@ -142,7 +143,8 @@ def find_near_duplicates(
         )
         roots = _roots(texts, distinct, shingle_words, min_percent, work)
 
-        copied = distinct.where(F.col("n_copies") > 1).select("digest", F.col("doc_id").alias("first"))
+        first = F.col("doc_id").alias("first")
+        copied = distinct.where(F.col("n_copies") > 1).select("digest", first)
         represented = attach(signed.drop("halves"), copied, "digest", work).withColumn(
             "representative", F.coalesce("first", "doc_id")
         )

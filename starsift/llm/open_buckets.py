@@ -1,12 +1,10 @@
 """Find every link that is still missing among documents whose buckets span several components.
 
 Such buckets can be huge, as when many documents quote one passage, so their pairs are never listed.
-Exact bounds first rule out the documents that share too little with other components. The others are
-compared in tiles of bounded size, each of which returns a spanning forest of its links.
+Exact bounds first rule out the documents that share too little with other components. The others
+are compared in tiles of bounded size, each of which returns a spanning forest of its links.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,7 +24,8 @@ def _prefix_links(members: DataFrame, percent: int, work: Workspace) -> DataFram
     """Links that join any two documents of different components that could be similar enough.
 
     Only shingles that occur in several components count. Two similar sets meet in the rarest one
-    that they share, and each has at least ``percent`` of its size in that one and the commoner ones.
+    that they share, and each has at least ``percent`` of its size in that one and the commoner
+    ones.
     """
     spans_components = F.min("component") != F.max("component")
     held = members.select("doc_id", "component", "n_shingles", F.explode("shingles").alias("key"))
@@ -119,6 +118,5 @@ def links_between_components(members: DataFrame, percent: int, work: Workspace)
         .select(F.col("node").alias("doc_id"), F.coalesce("root", "node").alias("neighbourhood"))
     )
     tiles = _tiles(work.stage(members.join(neighbourhoods, "doc_id")), work)
-    link_tile = partial(_link_tile, percent=percent)
     by_tile = tiles.groupBy("neighbourhood", "row", "column")
-    return by_tile.applyInArrow(lambda tile: link_tile(tile), LINK_SCHEMA)
+    return by_tile.applyInArrow(lambda tile: _link_tile(tile, percent), LINK_SCHEMA)

@@ -33,6 +33,7 @@ _LOWER_SQL = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 _TEXT_SQL = f"translate(coalesce(text, ''), {_LOWER_SQL})"
 _SPACED_WORDS_SQL = rf"regexp_extract_all({_TEXT_SQL}, '[^\x20\x09-\x0D]+')"
 _PLAIN_WORDS_SQL = rf"regexp_extract_all({_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_PLACED_WORDS_SQL = "(SELECT doc_id, unnest(w) AS word, unnest(range(len(w))) AS start FROM texts)"
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,22 +54,6 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-# The columns of `language_model_scores` that follow from word counts. '' is the end of a text.
-UNIGRAM_SCORES_SQL = f"""
-WITH tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
-           unnest(list_append({_SPACED_WORDS_SQL}, '')) AS token
-    FROM documents),
-counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
-totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
-SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
-       (SELECT n FROM totals) AS train_tokens,
-       sum(log10((coalesce(c, 0) + 1) / (SELECT n + v + 1 FROM totals))) AS base_score
-FROM tokens LEFT JOIN counts USING (token)
-GROUP BY doc_id, held_out
-"""
-
-
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 2048 tokens, with its checksum."""
     return pack(read_table(spark, sf_dir, "documents")).select(
@@ -101,16 +86,15 @@ BENCHMARK_OVERLAP_SQL = f"""
 WITH texts AS (SELECT doc_id, {_PLAIN_WORDS_SQL} AS w FROM documents),
 items AS (SELECT item_id, {_PLAIN_WORDS_SQL} AS w, least(len(w), 13) AS n FROM benchmark),
 windows AS (
-    SELECT item_id, n,
-           unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)]) AS words
+    SELECT item_id, n, unnest([w[i:i + n - 1] FOR i IN range(1, len(w) - n + 2)]) AS words
     FROM items WHERE n > 0),
 passages AS (
-    SELECT doc_id, unnest(range(1, len(w) - n + 2)) AS start,
-           unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)]) AS words
-    FROM texts JOIN (SELECT DISTINCT n FROM windows) ON n <= len(w)),
+    SELECT doc_id, start, list(word) OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS next
+    FROM {_PLACED_WORDS_SQL}),
 hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + n)) AS place
-    FROM passages JOIN windows USING (words)),
+    FROM passages JOIN windows ON next[1] = words[1] AND next[:n] = words),
 totals AS (
     SELECT doc_id, count(DISTINCT place) AS hit, count(DISTINCT item) AS items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS listed
@@ -139,7 +123,8 @@ keyed AS (
 keepers AS (
     SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 20
     GROUP BY key HAVING count(DISTINCT doc_id) >= 3),
-judged AS (SELECT *, coalesce(keeper = doc_id, true) AS stays FROM keyed LEFT JOIN keepers USING (key))
+judged AS (
+    SELECT *, coalesce(keeper = doc_id, true) AS stays FROM keyed LEFT JOIN keepers USING (key))
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (NOT stays) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (stays), '')) AS kept_sha256
 FROM judged GROUP BY doc_id
@@ -204,19 +189,21 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 NEAR_DUPLICATES_SQL = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, {_SPACED_WORDS_SQL} AS w FROM documents),
-sets AS (
-    SELECT doc_id, list_distinct([array_to_string(w[i:i + 2], ' ')
-                                  FOR i IN range(1, greatest(len(w) - 1, 2)) IF len(w) > 0]) AS s
-    FROM texts),
-held AS (SELECT doc_id, len(s) AS n, unnest(s) AS shingle FROM sets),
+runs AS (
+    SELECT doc_id, start, list(word) OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS shingle
+    FROM {_PLACED_WORDS_SQL}),
+held AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS n
+    FROM (SELECT DISTINCT doc_id, shingle FROM runs WHERE start = 0 OR len(shingle) = 3)),
 links AS (
     SELECT a.doc_id AS a, b.doc_id AS b FROM held a JOIN held b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))),
 reach(doc_id, other) AS (
-    SELECT doc_id, doc_id FROM sets UNION SELECT doc_id, b FROM reach JOIN links ON other = a)
-SELECT doc_id, any_value(len(s)) AS n_shingles, min(other) AS component_id,
+    SELECT doc_id, doc_id FROM texts UNION SELECT doc_id, b FROM reach JOIN links ON other = a)
+SELECT doc_id, coalesce(max(n), 0) AS n_shingles, min(other) AS component_id,
        doc_id = component_id AS kept
-FROM sets JOIN reach USING (doc_id) GROUP BY doc_id
+FROM reach LEFT JOIN (SELECT DISTINCT doc_id, n FROM held) USING (doc_id) GROUP BY doc_id
 """
 
 
@@ -244,12 +231,12 @@ def license_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
 LICENSE_FAMILIES_SQL = f"""
 WITH texts AS (SELECT doc_id, {_PLAIN_WORDS_SQL} AS w FROM documents),
 places AS (
-    SELECT doc_id, unnest(range(len(w))) AS start,
-           unnest([CASE WHEN w[i:i + 1] = ['mit', 'license'] THEN 'mit'
-                        WHEN w[i:i + 1] = ['apache', 'license'] THEN 'apache'
-                        WHEN w[i:i + 2] = ['general', 'public', 'license'] THEN 'gpl' END
-                   FOR i IN range(1, len(w) + 1)]) AS label
-    FROM texts)
+    SELECT doc_id, start,
+           CASE WHEN word IN ('mit', 'apache') AND lead(word) OVER onward = 'license' THEN word
+                WHEN word = 'general' AND lead(word) OVER onward = 'public'
+                    AND lead(word, 2) OVER onward = 'license' THEN 'gpl' END AS label
+    FROM {_PLACED_WORDS_SQL}
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY start))
 SELECT doc_id, any_value(len(w)) AS n_words, count(label) AS n_base, min(start) AS first_word,
        max(start) AS last_word,
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels

@@ -30,7 +30,7 @@ def path_of(url: Column) -> Column:
 
 
 def _possible_rules(max_labels: int, shapes: Sequence[tuple[int, str]]) -> Column:
-    """Every rule that would fit ``labels`` and ``path`` and has a path length and verdict in use."""
+    """Every rule that would fit ``labels`` and ``path``, of a path length and verdict in use."""
     depths = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(max_labels)))
     domains = F.transform(depths, lambda n: F.array_join(F.slice("labels", -n, n), "."))
     lengths, verdicts = (F.lit([shape[part] for shape in shapes]) for part in (0, 1))
@@ -74,14 +74,15 @@ def judge_urls(
 ) -> DataFrame:
     """Each page's ``host`` and ``path``, the ``rule`` that decides it, and its ``verdict``.
 
-    ``rules`` has a ``host``, a ``path`` and a ``verdict`` of allow or block. A rule fits its host and
-    all subdomains, if the URL's path starts with its own. The longest rule wins, and a URL that is
-    under no rule gets the ``default``.
+    ``rules`` has a ``host``, a ``path`` and a ``verdict`` of allow or block. A rule fits its host
+    and all subdomains, if the URL's path starts with its own. The longest rule wins, and a URL that
+    is under no rule gets the ``default``.
 
-    Of equally long rules, the one with the longer host wins, and then the one that blocks. A URL that
-    is null or has no ``://`` has an empty host and path, and a long one is read whole. A rule without
-    a host or verdict is ignored, and one without a path covers the whole host. Every row of the pages
-    is returned, repeated or without an id. Extra columns are ignored. Either table may be empty.
+    Of equally long rules, the one with the longer host wins, and then the one that blocks. A URL
+    that is null or has no ``://`` has an empty host and path, and a long one is read whole. A rule
+    without a host or verdict is ignored, and one without a path covers the whole host. Every row of
+    the pages is returned, repeated or without an id. Extra columns are ignored. Either table may be
+    empty.
     """
     rules = rules.select(
         ascii_lower(F.col("host")).alias("host"),

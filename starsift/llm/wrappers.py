@@ -1,9 +1,9 @@
 """Induce a site's wrapper from its pages, and read each page's article out of the varying slots.
 
-Pages are aligned one by one with a growing tree of slots, by simple tree matching (Yang, 1991). Text
-that nearly all pages have in the same slot is template. Of the parts that vary, the one with the most
-unlinked text over all pages is the article. Adverts, menus and comments vary too, so markup that
-declares them as such is believed.
+Pages are aligned one by one with a growing tree of slots, by simple tree matching (Yang, 1991).
+Text that nearly all pages have in the same slot is template. Of the parts that vary, the one with
+the most unlinked text over all pages is the article. Adverts, menus and comments vary too, so
+markup that declares them as such is believed.
 """
 
 from collections import Counter
@@ -15,9 +15,9 @@ from starsift.llm.page_outline import PROSE, Block, Node
 FURNITURE_TAGS = frozenset("nav menu aside header footer dialog".split())
 FURNITURE_HINTS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer "
-    "contentinfo sidebar aside complementary widget related share social notice alert cookie cookies "
-    "consent popup modal newsletter subscribe ad ads advert adverts advertisement sponsor sponsored "
-    "promo search login comment comments reply replies hidden".split()
+    "contentinfo sidebar aside complementary widget related share social notice alert cookie "
+    "cookies consent popup modal newsletter subscribe ad ads advert adverts advertisement sponsor "
+    "sponsored promo search login comment comments reply replies hidden".split()
 )
 
 CONSTANT_SHARE = 0.9
@@ -65,7 +65,7 @@ def match_trees(slot: Slot, node: Node) -> Alignment:
 
 
 def _grow(node: Node, alignment: Alignment) -> None:
-    """Give every unmatched node below this one a new slot, right after that of its elder sibling."""
+    """Give every unmatched node below this one a new slot, right after its elder sibling's."""
     siblings, place = alignment[node].children, 0
     for child in node.children:
         if child not in alignment:

@@ -55,7 +55,7 @@ ODD_TEXTS = [
     f"{prose('item', 13)}, short item",
 ]
 
-ODD_ITEMS = [None, "", "?!", "one", "Short, item!", prose("item", 20), prose("item", 20), "again " * 15]
+ODD_ITEMS = [None, "", "?!", "one", "Short, item!", *[prose("item", 20)] * 2, "again " * 15]
 
 ODD_URLS = [
     None,
@@ -76,7 +76,14 @@ ODD_URLS = [
     "https://" + "a." * 3000 + "net/es/" + "b" * 9000,
 ]
 
-ODD_PAGES = [None, "", "plain text", "<p>cut <b", "<![x]><p>&#" + "9" * 5000 + ";", "<div>" * 3000 + "deep"]
+ODD_PAGES = [
+    None,
+    "",
+    "plain text",
+    "<p>cut <b",
+    "<![x]><p>&#" + "9" * 5000 + ";",
+    "<div>" * 3000 + "deep",
+]
 
 
 def write_tables(source: str, target: Path, keep_rows: bool = True) -> str:

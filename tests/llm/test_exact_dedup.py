@@ -23,7 +23,8 @@ def test_blocks_with_the_same_hash_get_different_names(spark):
     texts = spark.range(300_000).selectExpr("md5(string(id)) AS text")
     buckets = texts.selectExpr("hash(text) AS bucket", "text").groupBy("bucket")
     clash = buckets.agg({"text": "collect_list"}).toDF("bucket", "texts").where("size(texts) > 1")
-    assert all(row.kept for row in find_exact_copies(documents(spark, clash.first().texts)).collect())
+    found = find_exact_copies(documents(spark, clash.first().texts))
+    assert [row.kept for row in found.collect()] == [True, True]
 
 
 def test_repeated_rows_are_one_document_and_a_tie_goes_to_the_smaller_id(repeated_rows):

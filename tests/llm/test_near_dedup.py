@@ -34,7 +34,7 @@ def by_trying_every_pair(texts, width: int, percent: int) -> dict:
 
 @pytest.fixture(scope="module")
 def hard_texts() -> list[str]:
-    """Edits of an absent original, a drifting chain, and texts that are mostly one quoted passage."""
+    """Edits of an absent original, a drifting chain, and texts that are mostly one passage."""
     chance, original, drifting = random.Random(0), words("original", 120), words("drifting", 400)
     edits = [set(chance.sample(range(120), chance.randint(1, 3))) for _ in range(150)]
     texts = [
@@ -58,17 +58,20 @@ def test_large_buckets_lose_no_link(spark, hard_texts, monkeypatch, no_broadcast
 def test_the_threshold_itself_links(spark):
     texts = [prose("a", 102), prose("a", 87), prose("b", 102), prose("b", 86)]
     found = find_near_duplicates(documents(spark, texts), shingle_words=3, min_percent=85)
-    assert_same_rows(found, [(0, 100, 0, True), (1, 85, 0, False), (2, 100, 2, True), (3, 84, 3, True)])
+    expected = [(0, 100, 0, True), (1, 85, 0, False), (2, 100, 2, True), (3, 84, 3, True)]
+    assert_same_rows(found, expected)
 
 
 def test_repeated_rows_share_their_fate(repeated_rows):
-    assert_same_rows(find_near_duplicates(repeated_rows), [(1, 1, 1, True)] * 3 + [(2, 1, 1, False)])
+    expected = [(1, 1, 1, True)] * 3 + [(2, 1, 1, False)]
+    assert_same_rows(find_near_duplicates(repeated_rows), expected)
 
 
 def test_halves_agree_independently_and_as_often_as_the_similarity_says():
     n_halves = minhash.halves_needed(0.8, 4, 1e-6)
     unions = np.random.default_rng(0).integers(0, 2**64, (3000, 100), np.uint64)
-    first, second = (minhash.half_keys(list(s), n_halves, 4) for s in (unions[:, :90], unions[:, 10:]))
+    sides = unions[:, :90], unions[:, 10:]
+    first, second = (minhash.half_keys(list(sets), n_halves, 4) for sets in sides)
     n_same, chance = (first == second).sum(axis=1), 0.8**4
     assert n_same.mean() == pytest.approx(n_halves * chance, rel=0.02)
     assert n_same.var() == pytest.approx(n_halves * chance * (1 - chance), rel=0.1)
