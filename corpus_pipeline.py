@@ -1,11 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given, extra ones included. Rows without an id are
-left out, rows that share an id share their fate, and an empty table passes through empty.
+All but the last return the columns that they were given, extra ones included. Rows without an id
+are left out, rows that share an id share their fate, and an empty table passes through empty.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import language_id
@@ -41,7 +41,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     changed = {"text": F.col("text"), "n_chars": F.length("text")}
 
-    def updated(name: str):
+    def updated(name: str) -> Column:
         original = F.col("original")[name]
         if name not in changed:
             return original.alias(name)
