@@ -40,8 +40,8 @@ def run_stages(
     A finished stage is neither run again nor touched. An interrupted one starts over in a fresh
     subfolder. Returns a row per stage, with its row counts and the ``folder`` of its results.
 
-    A stage that was finished with other arguments is an error: the manifest must list the same files
-    under the same ``base``, and the ``fraction`` and the stop words must be the same.
+    A stage that was finished with other arguments is an error: the manifest must list the same
+    files under the same ``base``, and the ``fraction`` and the stop words must be the same.
     """
     steps = StepFolders(spark, output)
     wanted = STAGES[: STAGES.index(stop_after) + 1]
@@ -77,8 +77,8 @@ def run_stages(
             logger.info("stage %s is already finished", name)
             continue
         with steps.attempt(name) as folder:
-            summary = (name, *run(folder), json.dumps(arguments[name]))
-            write_table(local_table(spark, [summary], _SUMMARY_SCHEMA), join_path(folder, "summary"))
+            row = (name, *run(folder), json.dumps(arguments[name]))
+            write_table(local_table(spark, [row], _SUMMARY_SCHEMA), join_path(folder, "summary"))
 
     folders = steps.finished()
     summaries = (_read_summary(spark, folders[name]) for name in wanted)

@@ -23,7 +23,7 @@ POLL_SECONDS = 5
 
 @dataclass(frozen=True)
 class Landing:
-    """A ``folder`` that files land in whole, and a lasting one for ``copies`` of the hidden ones."""
+    """A ``folder`` that files land in whole, and a lasting one for ``copies`` of hidden ones."""
 
     spark: SparkSession
     folder: str

@@ -115,7 +115,11 @@ def test_checking_a_folder_leaves_its_findings(spark, export, tmp_path):
     )
     assert_same_rows(
         pq.read_table(tmp_path / "out/quarantine", columns=["file_name", "line_number", "reason"]),
-        [("a.tsv", 52, "missing_value"), ("a.tsv", 53, "bad_rating"), ("a.tsv", 54, "missing_value")],
+        [
+            ("a.tsv", 52, "missing_value"),
+            ("a.tsv", 53, "bad_rating"),
+            ("a.tsv", 54, "missing_value"),
+        ],
     )
     assert pq.read_table(tmp_path / "out/accepted").shape == (N_REVIEWS, 15)
     schema = pq.read_table(tmp_path / "out/schema").sort_by("position")

@@ -93,7 +93,8 @@ def test_errors_are_cut_before_the_first_shuffle(spark, small_tables, plan_of):
 
 
 def test_the_distinct_counts_of_products_are_not_sorted(spark, small_tables, plan_of):
-    above_expand, found, _ = plan_of(profiles.product_summary(spark, small_tables)).partition("Expand")
+    plan = plan_of(profiles.product_summary(spark, small_tables))
+    above_expand, found, _ = plan.partition("Expand")
     assert found and "HashAggregate" in above_expand and "SortAggregate" not in above_expand
 
 

@@ -88,8 +88,9 @@ def test_quotes_can_be_taken_as_plain_text(spark, export):
 
 
 def test_each_files_first_line_tells_how_its_lines_end(spark, export):
+    windows = ["", REVIEW_HEADER, " ", line("W", review_body="a\rb")]
     files = {
-        "windows.tsv": ["\r", REVIEW_HEADER + "\r", " \r", line("W", review_body="a\rb") + "\r", ""],
+        "windows.tsv": [*(text + "\r" for text in windows), ""],
         "unix.tsv": [REVIEW_HEADER, line("U") + "\r"],
     }
     reviews = read_listed_reviews(spark, export(files)).orderBy("review_id")

@@ -46,7 +46,7 @@ def test_merged_folds_have_the_profile_of_their_rows(examples):
     pd.testing.assert_frame_equal(merged.varying, direct.varying)
 
 
-def test_tuning_stores_one_copy_and_reports_the_winners_own_parameters(spark, examples, monkeypatch):
+def test_tuning_stores_one_copy_and_reports_the_winners_parameters(spark, examples, monkeypatch):
     copies, store = [], logistic.stage_for_mllib
     monkeypatch.setattr(logistic, "stage_for_mllib", lambda *a: copies.append(1) or store(*a))
     monkeypatch.setattr(logistic, "tasks_for", lambda *_: 20_000)
