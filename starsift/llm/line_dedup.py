@@ -136,9 +136,11 @@ def _probe_in_place(
             rows, numbers, keys = _hash_lines(batch, min_length)
             holders, homes = doc_ids.to_numpy()[rows], keys[:, 0].view(np.int64) % n_shards
             goes = np.zeros(len(rows), np.bool_)
-            for number, shard in shards.items():
-                own = np.flatnonzero(homes == number)
-                goes[own] = shard.drops(keys[own], holders[own], min_documents)
+            by_home = np.argsort(homes)
+            visited, firsts = np.unique(homes[by_home], return_index=True)
+            for home, own in zip(visited.tolist(), np.split(by_home, firsts[1:])):
+                if home in shards:
+                    goes[own] = shards[home].drops(keys[own], holders[own], min_documents)
             yield as_lists(numbers[goes], np.searchsorted(rows[goes], np.arange(len(batch) + 1)))
 
     return texts.withColumn("dropped_lines", dropped_lines("doc_id", "text"))
