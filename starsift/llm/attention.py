@@ -15,8 +15,10 @@ HIDDEN = 32
 # The input that stands where a window reaches beyond its text. Nothing attends to it.
 PADDING = 0
 MASKED = np.float32(-1e4)
-# Logits are clipped to this size, so that their exponentials are neither zero nor infinite.
-MAX_LOGIT = np.float32(30)
+# Logits are capped, so that their exponentials stay finite.
+MAX_LOGIT = np.float32(60)
+# Few enough for a pass to stay in the processor's cache.
+WINDOWS_PER_PASS = 64
 
 Weights = dict[str, np.ndarray]
 
@@ -24,16 +26,16 @@ _DISTANCE = np.arange(CONTEXT)[:, None] - np.arange(CONTEXT)
 
 
 class Activations(NamedTuple):
-    """What a forward pass computes. ``odds / total`` are the class probabilities."""
+    """What a forward pass computes. Both softmaxes are left as exponentials and their totals."""
 
     keys: np.ndarray
-    current: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
+    attention_total: np.ndarray
     attended: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
-    total: np.ndarray
+    odds_total: np.ndarray
 
 
 def initial_weights(n_inputs: int, class_shares: np.ndarray, seed: int) -> Weights:
@@ -52,70 +54,89 @@ def initial_weights(n_inputs: int, class_shares: np.ndarray, seed: int) -> Weigh
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    """For short rows, a product with ones is several times faster than ``sum``."""
-    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
-
-
-def forward(weights: Weights, windows: np.ndarray, n_queries: int = CONTEXT) -> Activations:
-    """Predict what follows each of the last ``n_queries`` inputs of every window."""
-    keys = weights["embedding"].take(windows, axis=0)
-    current = keys[:, -n_queries:].reshape(-1, WIDTH)
-    queries = (current @ weights["query"]).reshape(-1, n_queries, WIDTH)
-
-    distance = _DISTANCE[-n_queries:]
-    attention = queries @ np.ascontiguousarray(keys.transpose(0, 2, 1))
-    np.clip(attention, -MAX_LOGIT, MAX_LOGIT, out=attention)
-    attention += np.where(distance >= 0, weights["distance_bias"][distance], MASKED)
-    padded = np.flatnonzero(windows[:, 0] == PADDING)
-    attention[padded] += MASKED * ((windows[padded, None, :] == PADDING) & (distance > 0))
-    np.exp(attention, out=attention)
-    attention /= _row_sums(attention.reshape(-1, CONTEXT)).reshape(-1, n_queries, 1)
-    attended = (attention @ keys).reshape(-1, WIDTH)
-
-    hidden = current @ weights["direct"]
-    hidden += attended @ weights["value"]
-    hidden += weights["hidden_bias"]
-    hidden *= hidden > 0
-    odds = hidden @ weights["output"]
-    odds += weights["output_bias"]
-    np.exp(np.clip(odds, -MAX_LOGIT, MAX_LOGIT, out=odds), out=odds)
-    return Activations(keys, current, queries, attention, attended, hidden, odds, _row_sums(odds))
-
-
-def log10_chances(weights: Weights, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The log probability of the classes that follow the last inputs of every window."""
-    found = forward(weights, windows, targets.shape[1])
-    chosen = found.odds[np.arange(targets.size), targets.ravel()]
-    return np.log10(chosen / found.total).reshape(targets.shape)
+def _exponentiate(logits: np.ndarray) -> np.ndarray:
+    if logits.max() > MAX_LOGIT:
+        np.minimum(logits, MAX_LOGIT, out=logits)
+    return np.exp(logits, out=logits)
+
+
+class Network:
+    """Weights made ready for forward passes: what depends on one input alone becomes a table."""
+
+    def __init__(self, weights: Weights):
+        self._weights = weights
+        self._queries = weights["embedding"] @ weights["query"]
+        self._direct = weights["embedding"] @ weights["direct"] + weights["hidden_bias"]
+        self._bias = np.where(_DISTANCE >= 0, weights["distance_bias"][_DISTANCE], MASKED)
+        self._ones = np.ones((CONTEXT, 1), self._bias.dtype)
+        self.prior_odds = np.exp(weights["output_bias"])
+
+    def forward(self, windows: np.ndarray, n_queries: int = CONTEXT) -> Activations:
+        """Predict what follows each of the last ``n_queries`` inputs of every window.
+
+        A class has the probability ``odds * prior_odds / odds_total``.
+        """
+        current = windows[:, -n_queries:]
+        keys = self._weights["embedding"].take(windows, axis=0)
+        queries = self._queries.take(current, axis=0)
+
+        scores = queries @ np.ascontiguousarray(keys.transpose(0, 2, 1))
+        scores += self._bias[-n_queries:]
+        for row in np.flatnonzero(windows[:, 0] == PADDING):
+            scores[row, (windows[row] == PADDING) & (_DISTANCE[-n_queries:] > 0)] = MASKED
+        attention = _exponentiate(scores)
+        attention_total = attention.reshape(-1, CONTEXT) @ self._ones
+        attended = (attention @ keys).reshape(-1, WIDTH)
+        attended /= attention_total
+
+        hidden = attended @ self._weights["value"]
+        hidden += self._direct.take(current.ravel(), axis=0)
+        np.maximum(hidden, np.zeros_like(hidden), out=hidden)
+        odds = _exponentiate(hidden @ self._weights["output"])
+        odds_total = odds @ self.prior_odds
+        return Activations(
+            keys, queries, attention, attention_total, attended, hidden, odds, odds_total
+        )
+
+    def log10_chances(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The log probability of the classes that follow the last inputs of every window."""
+        chances = self.prior_odds[targets]
+        for start in range(0, len(windows), WINDOWS_PER_PASS):
+            lot = slice(start, start + WINDOWS_PER_PASS)
+            found, wanted = self.forward(windows[lot], targets.shape[1]), targets[lot]
+            chosen = found.odds.take(np.arange(wanted.size) * len(self.prior_odds) + wanted.ravel())
+            chances[lot] *= (chosen / found.odds_total).reshape(wanted.shape)
+        return np.log10(np.maximum(chances, np.finfo(chances.dtype).tiny))
 
 
 def gradients(weights: Weights, windows: np.ndarray, targets: np.ndarray) -> Weights:
     """The gradient of the mean cross-entropy, in nats, over all inputs that are not padding."""
-    found = forward(weights, windows)
+    network = Network(weights)
+    found = network.forward(windows)
     counted = (windows != PADDING).ravel()
-    d_logits = found.odds / found.total[:, None]
+    d_logits = found.odds * network.prior_odds / found.odds_total[:, None]
     d_logits[np.arange(targets.size), targets.ravel()] -= 1
     d_logits *= (counted / counted.sum()).astype(d_logits.dtype)[:, None]
     d_hidden = (d_logits @ weights["output"].T) * (found.hidden > 0)
 
+    attention = found.attention / found.attention_total.reshape(-1, CONTEXT, 1)
     d_attended = (d_hidden @ weights["value"].T).reshape(found.keys.shape)
     d_attention = d_attended @ found.keys.transpose(0, 2, 1)
-    mean = np.einsum("wqk,wqk->wq", d_attention, found.attention)
-    d_scores = found.attention * (d_attention - mean[:, :, None])
+    mean = np.einsum("wqk,wqk->wq", d_attention, attention)
+    d_scores = attention * (d_attention - mean[:, :, None])
     d_queries = (d_scores @ found.keys).reshape(-1, WIDTH)
-    d_keys = found.attention.transpose(0, 2, 1) @ d_attended
+    d_keys = attention.transpose(0, 2, 1) @ d_attended
     d_keys += d_scores.transpose(0, 2, 1) @ found.queries
     d_inputs = d_keys.reshape(-1, WIDTH) + d_queries @ weights["query"].T
     d_inputs += d_hidden @ weights["direct"].T
 
-    n_inputs, causal = len(weights["embedding"]), _DISTANCE >= 0
+    inputs, n_inputs, causal = found.keys.reshape(-1, WIDTH), len(weights["embedding"]), _DISTANCE >= 0
     d_embedding = [np.bincount(windows.ravel(), column, n_inputs) for column in d_inputs.T]
     return {
         "embedding": np.stack(d_embedding, axis=1, dtype=d_inputs.dtype),
-        "query": found.current.T @ d_queries,
+        "query": inputs.T @ d_queries,
         "distance_bias": np.bincount(_DISTANCE[causal], d_scores.sum(axis=0)[causal]),
-        "direct": found.current.T @ d_hidden,
+        "direct": inputs.T @ d_hidden,
         "value": found.attended.T @ d_hidden,
         "hidden_bias": d_hidden.sum(axis=0),
         "output": found.hidden.T @ d_logits,

@@ -14,12 +14,12 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.attention import CONTEXT, PADDING, Adam, Weights, initial_weights, log10_chances
+from starsift.llm.attention import CONTEXT, PADDING, Adam, Network, Weights, initial_weights
 from starsift.llm.batches import Words, bounds_of, in_chunks, mix, owners, ranges, split_words
-from starsift.llm.subwords import SubwordEncoder, share_tokenizer
+from starsift.llm.subwords import RankEncoder, Shared, tokenizer_file
 from starsift.llm.tables import id_and_text
 from starsift.llm.word_counts import (
     FREQUENT_PART_SCHEMA,
@@ -31,6 +31,8 @@ from starsift.llm.word_counts import (
 from starsift.plans.parallelism import spread
 from starsift.plans.staging import Workspace, stage
 
+DEFAULT_TOKENIZER = "byte_bpe_multi_50k.tiktoken"
+
 N_CLASSES = 48
 N_EMBEDDED = 4096
 STRIDE = CONTEXT // 2
@@ -39,7 +41,7 @@ NO_TOKEN = -1
 WORDS_PER_PASSAGE = 64
 WINDOWS_PER_STEP = 64
 WINDOWS_PER_TASK = 20_000
-WINDOWS_PER_PRODUCT = 128
+WINDOWS_AT_ONCE = 2048
 # Each rate serves one sweep, in which all tasks learn on their own before they are averaged.
 LEARNING_RATES = (0.02, 0.015, 0.01, 0.004)
 
@@ -63,7 +65,7 @@ class Vocabulary(NamedTuple):
 class LanguageModel(NamedTuple):
     """A trained network with all that is needed to apply it."""
 
-    tokenizer: Broadcast
+    tokenizer: Shared[RankEncoder]
     vocabulary: Vocabulary
     weights: Weights
     word_counts: WordCounts
@@ -90,9 +92,9 @@ def build_vocabulary(counts: np.ndarray) -> Vocabulary:
 
 
 def _count_subwords(
-    batches: Iterable[pa.RecordBatch], tokenizer: Broadcast
+    batches: Iterable[pa.RecordBatch], tokenizer: Shared[RankEncoder]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = SubwordEncoder(tokenizer.value)
+    encoder = tokenizer.encoder
     counts = np.zeros(encoder.n_ids)
     for chunk in in_chunks(batches, "word"):
         ids, bounds = encoder.encode_each(chunk["word"])
@@ -100,21 +102,21 @@ def _count_subwords(
     yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
-def _token_counts(words: WordCounts, tokenizer: Broadcast) -> np.ndarray:
+def _token_counts(words: WordCounts, tokenizer: Shared[RankEncoder]) -> np.ndarray:
     """How often each subword, and lastly the end of a text, occurs in the counted texts."""
     count = partial(_count_subwords, tokenizer=tokenizer)
     parts = spread(words.table).mapInArrow(count, "id long, n double")
     found = parts.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(SubwordEncoder(tokenizer.value).n_ids)
+    counts = np.zeros(tokenizer.encoder.n_ids)
     counts[found["id"].to_numpy()] = found["n"].to_numpy()
     return np.append(counts, words.n_texts)
 
 
 def _training_windows(
-    batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, end: int, step: int
+    batches: Iterable[pa.RecordBatch], tokenizer: Shared[RankEncoder], end: int, step: int
 ) -> Iterator[pa.RecordBatch]:
     """Every ``step``-th passage of each text, cut into windows of inputs and one more token."""
-    encoder = SubwordEncoder(tokenizer.value)
+    encoder = tokenizer.encoder
     for chunk in in_chunks(batches):
         words = split_words(chunk["text"])
         n_passages = np.diff(words.bounds) // WORDS_PER_PASSAGE + 1
@@ -198,7 +200,7 @@ def train(
     """
     spark = documents.sparkSession
     texts = spread(id_and_text(documents, id_col, text_col))
-    tokenizer = share_tokenizer(spark, tokenizer_path)
+    tokenizer = Shared(spark, tokenizer_path or tokenizer_file(DEFAULT_TOKENIZER), RankEncoder)
     words = count_words(texts)
     vocabulary = build_vocabulary(_token_counts(words, tokenizer))
     weights = initial_weights(vocabulary.inputs.max() + 1, vocabulary.class_shares, seed)
@@ -214,7 +216,7 @@ def train(
 
 
 def log10_probabilities(
-    ids: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary, weights: Weights
+    ids: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary, network: Network
 ) -> np.ndarray:
     """The log probability of each text's subwords and of its end.
 
@@ -231,10 +233,10 @@ def log10_probabilities(
 
     windows = sliding_window_view(tokens, CONTEXT + 1)[::STRIDE]
     sums = np.empty(len(windows))
-    for start in range(0, len(windows), WINDOWS_PER_PRODUCT):
-        batch = windows[start : start + WINDOWS_PER_PRODUCT].astype(np.intp)
+    for start in range(0, len(windows), WINDOWS_AT_ONCE):
+        batch = windows[start : start + WINDOWS_AT_ONCE].astype(np.intp)
         inputs, targets = batch[:, :-1], batch[:, -STRIDE:]
-        of_class = log10_chances(weights, vocabulary.inputs[inputs], vocabulary.classes[targets])
+        of_class = network.log10_chances(vocabulary.inputs[inputs], vocabulary.classes[targets])
         scored = (inputs[:, -STRIDE:] != NO_TOKEN) & (targets != NO_TOKEN)
         of_token = (of_class + vocabulary.log_shares[targets]) * scored
         sums[start : start + len(batch)] = of_token.sum(axis=1)
@@ -243,12 +245,12 @@ def log10_probabilities(
 
 def _score_partition(
     batches: Iterable[pa.RecordBatch],
-    tokenizer: Broadcast,
+    tokenizer: Shared[RankEncoder],
     vocabulary: Vocabulary,
     weights: Weights,
     frequent: Broadcast,
 ) -> Iterator[pa.RecordBatch]:
-    encoder = SubwordEncoder(tokenizer.value)
+    encoder, network = tokenizer.encoder, Network(weights)
     for chunk in in_chunks(batches):
         words = split_words(chunk["text"])
         ids, bounds = encoder.encode_words(words)
@@ -256,7 +258,7 @@ def _score_partition(
             {
                 "doc_id": chunk["doc_id"],
                 "n_subwords": np.diff(bounds) + 1,
-                "score": log10_probabilities(ids, bounds, vocabulary, weights),
+                "score": log10_probabilities(ids, bounds, vocabulary, network),
                 **frequent_part(words, frequent.value),
             }
         )
@@ -285,5 +287,5 @@ def score(
     texts = spread(id_and_text(documents, id_col, text_col))
     parts = stage(texts.mapInArrow(score_partition, schema))
     scores = finish_unigram_scores(parts, model.word_counts, "n_subwords", "score")
-    perplexity: Column = F.pow(F.lit(10.0), -F.col("score") / F.col("n_subwords"))
+    perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_subwords"))
     return scores.withColumn("perplexity", perplexity)

@@ -1,94 +1,33 @@
-"""Subword ids from a ready-made tokenizer, computed once per distinct word."""
+"""Subword ids from ready-made tokenizers, computed per distinct word rather than per occurrence.
 
+Encoders take many texts at once, and give all their ids in one array and each text's bounds in it.
+"""
+
+import base64
 import os
 from collections.abc import Callable
-from itertools import pairwise
 from pathlib import Path
 from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from starsift.llm.batches import Words, as_bytes, bounds_of, ranges, split_words
 
-DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
 
 MAX_TOKENIZER_BYTES = 64 * 2**20
 MAX_CACHE_BYTES = 64 * 2**20
-CACHE_ENTRY_BYTES = 130
 WORDS_PER_CALL = 256
 
 Encoded = tuple[np.ndarray, np.ndarray]
 Encoder = TypeVar("Encoder")
 
 
-def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a ``tokenizers`` JSON file to the executors; by default one in ``$TOKENIZER_DIR``."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    if file.stat().st_size > MAX_TOKENIZER_BYTES:
-        raise ValueError(f"{file} is larger than {MAX_TOKENIZER_BYTES} bytes")
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
-
-
-class SubwordEncoder:
-    """Encodes many texts at once, giving all their ids in one array and each text's bounds in it.
-
-    If the tokenizer drops white space, a text's ids are those of its words in order. Most words
-    recur, so their ids are then taken from a cache of bounded size.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
-        self.n_ids = self._tokenizer.get_vocab_size()
-        apart = [token for word in ("So", "it,", "is", "7") for token in self._ids(word)]
-        self._drops_white_space = self._ids(" So it,\n\tis  7 ") == apart
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        self._cache.update(zip(words, (packed[a:b] for a, b in pairwise(bounds.tolist()))))
-        self._cache_bytes += len(packed) + sum(map(len, words)) + CACHE_ENTRY_BYTES * len(words)
-
-    def encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of single words."""
-        if self._cache_bytes > MAX_CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        wanted = as_bytes(words)
-        new = [word for word in wanted if word not in self._cache]
-        for start in range(0, len(new), WORDS_PER_CALL):
-            self._learn(new[start : start + WORDS_PER_CALL])
-        packed = [self._cache[word] for word in wanted]
-        n_bytes = np.fromiter(map(len, packed), np.int64, len(packed))
-        return np.frombuffer(b"".join(packed), ID_TYPE), bounds_of(n_bytes // ID_TYPE.itemsize)
-
-    def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts that are already split, each word encoded on its own."""
-        ids, bounds = self.encode_each(words.distinct)
-        lengths = np.diff(bounds)[words.codes]
-        return ids[ranges(bounds[words.codes], lengths)], bounds_of(lengths)[words.bounds]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids that the tokenizer gives whole texts, with no special tokens added."""
-        if self._drops_white_space:
-            return self.encode_words(split_words(texts, lower=False))
-        each = [np.array(self._ids(text), ID_TYPE) for text in texts.to_pylist()]
-        return np.concatenate(each), bounds_of([len(ids) for ids in each])
-
-
 def tokenizer_file(name: str) -> str:
     """The path of a file in the folder that ``$TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -119,6 +58,33 @@ def spell_out(each: Encoded, codes: np.ndarray, text_bounds: np.ndarray) -> Enco
     return ids[ranges(starts, lengths)], bounds_of(lengths)[text_bounds]
 
 
+class RankEncoder:
+    """Byte-pair encoding by a ``tiktoken`` file of ranks, of each word with one space before it."""
+
+    # Merging takes quadratic time, so an overlong word is encoded in pieces.
+    _PIECE = " ?[^ ]{1,64}"
+
+    def __init__(self, file: str):
+        entries = map(str.split, file.splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+        self._encoding = tiktoken.Encoding(
+            "words", pat_str=self._PIECE, mergeable_ranks=ranks, special_tokens={}
+        )
+        self.n_ids = self._encoding.n_vocab
+        self._starts_word = np.zeros(self.n_ids, np.bool_)
+        self._starts_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
+
+    def encode_each(self, words: pa.Array) -> Encoded:
+        """The ids of single words."""
+        spaced = b" ".join([b"", *as_bytes(words)]).decode(errors="replace")
+        ids = np.array(self._encoding.encode_ordinary(spaced), ID_TYPE)
+        return ids, np.append(np.flatnonzero(self._starts_word[ids]), len(ids))
+
+    def encode_words(self, words: Words) -> Encoded:
+        """The ids of texts that are already split."""
+        return spell_out(self.encode_each(words.distinct), words.codes, words.bounds)
+
+
 class TextEncoder:
     """Gives texts exactly the ids that a ``tokenizers`` JSON file does, with no special ones added.
 

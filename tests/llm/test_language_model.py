@@ -7,7 +7,7 @@ import pytest
 from pytest import approx
 
 from starsift.llm import attention, language_model, queries, word_counts
-from starsift.llm.attention import CONTEXT, PADDING
+from starsift.llm.attention import CONTEXT, PADDING, Network
 from starsift.llm.language_model import STRIDE, build_vocabulary, log10_probabilities
 from tests import plain
 from tests.comparing import assert_same_rows
@@ -30,7 +30,7 @@ def test_gradients_are_the_slopes_of_the_loss(weights):
     targets = chance.integers(0, len(VOCABULARY.class_shares), windows.shape)
 
     def loss(moved):
-        chances = attention.log10_chances(weights | moved, windows, targets)
+        chances = Network(weights | moved).log10_chances(windows, targets)
         return -math.log(10) * chances[windows != PADDING].mean()
 
     for name, gradient in attention.gradients(weights, windows, targets).items():
@@ -44,31 +44,33 @@ def test_a_prediction_sees_neither_later_tokens_nor_padding(weights):
     changed = np.where(np.arange(CONTEXT) > 20, 77, window)
     other_padding = weights | {"embedding": np.r_[np.ones((1, 16)), weights["embedding"][1:]]}
     targets = np.zeros_like(window)
-    before = attention.log10_chances(weights, window, targets)[0]
-    after = attention.log10_chances(other_padding, changed, targets)[0]
+    before = Network(weights).log10_chances(window, targets)[0]
+    after = Network(other_padding).log10_chances(changed, targets)[0]
     assert after[5:21] == approx(before[5:21])
     assert after[21] != approx(before[21])
 
 
 def test_the_next_tokens_probabilities_sum_to_one(weights):
-    found = attention.forward(weights, np.arange(1, CONTEXT + 1)[None], n_queries=1)
-    of_class = (found.odds[0] / found.total[0])[VOCABULARY.classes[:-1]]
-    assert of_class @ 10 ** VOCABULARY.log_shares[:-1] == approx(1)
+    windows = np.tile(np.arange(1, CONTEXT + 1), (VOCABULARY.end + 1, 1))
+    of_class = Network(weights).log10_chances(windows, VOCABULARY.classes[:-1, None])
+    assert np.sum(10 ** (of_class[:, 0] + VOCABULARY.log_shares[:-1])) == approx(1)
 
 
 def test_overlapping_windows_score_each_token_once(weights):
+    network = Network(weights)
+
     def one_by_one(ids):
         tokens, total = [VOCABULARY.end, *ids, VOCABULARY.end], 0
         for place, target in enumerate(tokens[1:]):
             seen = VOCABULARY.inputs[tokens[max(0, place // STRIDE - 1) * STRIDE : place + 1]]
             window = np.pad(seen, (CONTEXT - len(seen), 0))[None]
-            of_class = attention.log10_chances(weights, window, VOCABULARY.classes[[[target]]])
+            of_class = network.log10_chances(window, VOCABULARY.classes[[[target]]])
             total += of_class.item() + VOCABULARY.log_shares[target]
         return total
 
     lengths = [0, 1, STRIDE - 2, STRIDE - 1, STRIDE, 0, CONTEXT, 2500, STRIDE - 1]
     texts = [np.random.default_rng(n).integers(0, VOCABULARY.end, n) for n in lengths]
-    found = log10_probabilities(np.concatenate(texts), np.cumsum([0, *lengths]), VOCABULARY, weights)
+    found = log10_probabilities(np.concatenate(texts), np.cumsum([0, *lengths]), VOCABULARY, network)
     assert found == approx([one_by_one(text) for text in texts])
 
 
@@ -110,4 +112,4 @@ def test_word_counts_are_exact_whether_broadcast_or_joined(spark, odd_corpus, mo
 def test_an_untrained_model_scores_repeated_rows_once(spark, repeated_rows):
     model = language_model.train(repeated_rows.limit(0))
     scores = language_model.score(repeated_rows, model).select("doc_id", "n_known", "perplexity")
-    assert_same_rows(scores, [(1, 0, 49409.0), (2, 0, 49409.0)], tolerance=1e-4)
+    assert_same_rows(scores, [(1, 0, 50257.0), (2, 0, 50257.0)], tolerance=1e-4)
