@@ -156,28 +156,25 @@ def _learn_in_task(
             followed = np.where(tokens[:, 1:] == NO_TOKEN, NO_TOKEN, tokens[:, :-1])
             optimiser.step(vocabulary.inputs[followed], vocabulary.classes[tokens[:, 1:]])
     if n_windows:
-        values = np.concatenate([part.ravel() for part in optimiser.weights.values()])
-        shares = np.full(len(values), n_windows)
-        yield pa.record_batch({"slot": np.arange(len(values)), "value": values, "n": shares})
+        moved = [(optimiser.weights[name] - start).ravel() for name, start in weights.items()]
+        yield pa.record_batch({"move": [(n_windows * np.concatenate(moved)).tobytes()]})
 
 
 def _sweep(windows: DataFrame, vocabulary: Vocabulary, weights: Weights, rate: float) -> Weights:
-    """Let every task learn from its share of the windows, and average what they arrive at."""
+    """Let every task learn from its share of the windows, and average their moves in a tree."""
     n_windows = windows.count()
     if not n_windows:
         return weights
     learn = partial(_learn_in_task, vocabulary=vocabulary, weights=weights, rate=rate)
-    means = (
+    total = (
         windows.repartition(math.ceil(n_windows / WINDOWS_PER_TASK), "key")
         .sortWithinPartitions(F.xxhash64("key"))
-        .mapInArrow(learn, "slot long, value float, n long")
-        .groupBy("slot")
-        .agg((F.sum(F.col("value").cast("double") * F.col("n")) / F.sum("n")).alias("value"))
-        .toArrow()
+        .mapInArrow(learn, "move binary")
+        .rdd.map(lambda row: np.frombuffer(row.move, np.float32))
+        .treeReduce(np.add, depth=3)
     )
-    values = means.sort_by("slot")["value"].to_numpy().astype(np.float32)
-    parts = np.split(values, np.cumsum([part.size for part in weights.values()])[:-1])
-    return {name: part.reshape(weights[name].shape) for name, part in zip(weights, parts)}
+    moves = np.split(total / n_windows, np.cumsum([part.size for part in weights.values()])[:-1])
+    return {key: old + move.reshape(old.shape) for (key, old), move in zip(weights.items(), moves)}
 
 
 def train(
