@@ -57,22 +57,19 @@ def _postings(number: int, template: Template, idf: Mapping[str, float]) -> list
     return [(words[at], number, at, idf[words[at]] / weight, *details) for at in anchors]
 
 
-def _stretch(words: Column, first: Column, end: Column) -> Column:
-    """The words from ``first`` up to ``end``, counted from 0, as far as there are any."""
-    first = F.greatest(first, F.lit(0))
-    return F.slice(words, first + 1, end - first)
-
-
 def _anchor_hits(words: DataFrame, anchors: Sequence[str], reach: int) -> DataFrame:
-    """Each anchor in a document, with the ``context`` around it, and one row of nulls."""
+    """Each anchor in a document, with the ``context`` around it; a row of nulls if it has none."""
     places = F.transform("words", lambda word, place: F.when(word.isin(anchors), place))
 
     def hit(place: Column) -> Column:
+        first = F.greatest(place - reach, F.lit(0))
+        # A slice would walk the whole document for every hit.
+        around = F.sequence(first, F.least(place + reach, F.size("words") - 1))
         return F.struct(
             F.col("words")[place].alias("word"),
             place.alias("place"),
-            F.greatest(place - reach, F.lit(0)).alias("context_start"),
-            _stretch(F.col("words"), place - reach, place + reach + 1).alias("context"),
+            first.alias("context_start"),
+            F.transform(around, lambda near: F.col("words")[near]).alias("context"),
         )
 
     hits = F.transform(F.array_compact(places), hit)
@@ -113,7 +110,8 @@ def scan_licenses(
 
     start = F.col("place") - F.col("offset")
     first = start - F.col("slack") - F.col("context_start")
-    around = _stretch(F.col("context"), first, first + F.col("length") + 2 * F.col("slack"))
+    first, end = F.greatest(first, F.lit(0)), first + F.col("length") + 2 * F.col("slack")
+    around = F.slice("context", first + 1, end - first)
     passage = F.concat_ws(" ", F.lit(""), around, F.lit(""))
     verified = F.forall(
         "key_phrases", lambda phrase: passage.contains(F.concat(F.lit(" "), phrase, F.lit(" ")))

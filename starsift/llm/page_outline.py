@@ -32,16 +32,22 @@ ENDS_SIBLING = {
 
 # Deeper elements share their ancestor's node, which bounds the recursion over trees.
 MAX_DEPTH = 100
+# Beyond this many children, containers too share a node per kind, which keeps matching cheap.
+MAX_APART = 50
 
 
 class Node:
-    """A block element. ``hints`` are the words of its class, id and role, without digits."""
+    """A block element. ``hints`` are the words of its class, id and role, without digits.
+
+    A node that ``repeats`` stands for all its siblings of the same kind.
+    """
 
     def __init__(self, tag: str, hints: frozenset[str] = frozenset()):
         self.tag, self.hints = tag, hints
+        self.repeats = False
         self.children: list[Node] = []
         self.blocks: list[Block] = []
-        self.prose: dict[tuple, Node] = {}
+        self.shared: dict[tuple, Node] = {}
 
     def walk(self) -> Iterator["Node"]:
         """This node and all below it."""
@@ -92,12 +98,12 @@ class _OutlineParser(HTMLParser):
         while self._open[-1][0] == "p" or self._open[-1][0] in ENDS_SIBLING.get(tag, ()):
             self._close_innermost()
         parent = self._open[-1][1]
-        node = parent if len(self._open) > MAX_DEPTH else parent.prose.get((tag, hints))
+        node = parent if len(self._open) > MAX_DEPTH else parent.shared.get((tag, hints))
         if node is None:
             node = Node(tag, hints)
             parent.children.append(node)
-            if tag in PROSE:
-                parent.prose[tag, hints] = node
+            if tag in PROSE or len(parent.children) > MAX_APART:
+                parent.shared[tag, hints], node.repeats = node, True
         self._open.append((tag, node))
         self._n_open[tag] += 1
 

@@ -84,7 +84,7 @@ def _holds_title(node: Node) -> bool:
 
 
 def _is_running_text(node: Node) -> bool:
-    return node.tag in PROSE and node.tag != "tr"
+    return node.repeats and node.tag != "tr"
 
 
 def _remove_furniture(node: Node, page_size: int, in_article: bool = False) -> None:

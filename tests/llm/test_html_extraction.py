@@ -64,6 +64,12 @@ def test_copies_and_near_copies_keep_their_text():
     assert articles(list(map(outline, edited)))[5] == article.replace(last_word, "edit5")
 
 
+def test_pages_with_thousands_of_boxes_are_read_whole():
+    blocks = [[f"page {page} box {box}" for box in range(5000)] for page in range(3)]
+    pages = [outline("".join(f"<div>{block}</div>" for block in own)) for own in blocks]
+    assert articles(pages) == ["\n".join(own) for own in blocks]
+
+
 def test_references_are_decoded_and_white_space_is_collapsed():
     source = (
         "<title>T</title><script>'</p>'</script><article><p> A&amp;B \n <b>bo</b>ld&#33;<!-- c -->"

@@ -29,6 +29,7 @@ def test_a_notice_may_be_edited_but_needs_its_key_phrases(spark):
         notice.replace("this software", "this very fine software"),
         notice.replace("free of charge", "for a fee"),
         " ".join(reversed(notice.split())),
+        # This makes the opening words the commoner ones, so that anchors lie after the edit too.
         "Permission is hereby granted, free of charge, to any",
     ]
     edited, paid, reversed_, _ = sorted(scan_licenses(documents(spark, texts)).collect())
@@ -36,6 +37,12 @@ def test_a_notice_may_be_edited_but_needs_its_key_phrases(spark):
     assert (paid.labels, paid.score) == (reversed_.labels, reversed_.score) == ([], 0)
 
 
+def test_a_long_text_with_many_mentions_is_scanned_whole(spark):
+    text = f"{prose('filler', 48)} MIT license " * 10_000
+    (row,) = scan_licenses(documents(spark, [text])).collect()
+    assert [match.start for match in row.matches] == list(range(48, 500_000, 50))
+
+
 def test_repeated_rows_give_one_row_and_one_vote(repeated_rows):
     rows = sorted(scan_licenses(repeated_rows).collect())
     assert rows == [(doc_id, 5, [(3, 0, "mit", 1.0)], ["mit"], 1.0) for doc_id in (1, 2)]
