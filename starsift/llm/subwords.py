@@ -5,6 +5,8 @@ Encoders take many texts at once, and give all their ids in one array and each t
 
 import base64
 import os
+import re
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 from typing import Generic, TypeVar
@@ -22,7 +24,10 @@ ID_TYPE = np.dtype("<u4")
 
 MAX_TOKENIZER_BYTES = 64 * 2**20
 MAX_CACHE_BYTES = 64 * 2**20
-WORDS_PER_CALL = 256
+
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_MARKS = ("", ".", ",")
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,]?)")
 
 Encoded = tuple[np.ndarray, np.ndarray]
 Encoder = TypeVar("Encoder")
@@ -100,21 +105,44 @@ class TextEncoder:
         self._drops_white_space = self._ids_of(" So it,\n\tis  7 ") == apart
         self._words = pa.array([], pa.large_binary())
         self._ids, self._bounds = np.zeros(0, ID_TYPE), bounds_of([])
+        self._ids_of_word = self._shortcut() or self._ids_of
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _shortcut(self) -> Callable[[str], list[int]] | None:
+        """A quicker way to a word's ids, if the tokenizer proves to treat letters one by one.
+
+        Preparing a word for the subword model takes most of the time. For a plain word, that comes
+        down to replacing each letter by what the tokenizer makes of it.
+        """
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if not (self._drops_white_space and normalizer and splitter):
+            return None
+        prepared = (splitter.pre_tokenize_str(normalizer.normalize_str(c)) for c in _LATIN_LETTERS)
+        spelling = {
+            ord(letter): "".join(piece for piece, _ in pieces)
+            for letter, pieces in zip(_LATIN_LETTERS, prepared)
+        }
+        tokenize, marks = self._tokenizer.model.tokenize, {m: self._ids_of(m) for m in _MARKS}
+
+        def ids_of_word(word: str) -> list[int]:
+            if plain := _PLAIN_WORD.fullmatch(word):
+                return [t.id for t in tokenize(plain[1].translate(spelling))] + marks[plain[2]]
+            return self._ids_of(word)
+
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = [f"xq{part}Zz{mark}" for part in [_LATIN_LETTERS, *added] for mark in _MARKS]
+        return ids_of_word if all(ids_of_word(p) == self._ids_of(p) for p in probes) else None
+
     def _learn(self, words: pa.Array) -> None:
-        ids, bounds = [self._ids], [self._bounds]
-        texts = [word.decode(errors="replace") for word in as_bytes(words)]
-        for start in range(0, len(texts), WORDS_PER_CALL):
-            lot = texts[start : start + WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(lot, is_pretokenized=True, add_special_tokens=False)
-            ends = np.searchsorted(encoding.word_ids, np.arange(len(lot)), side="right")
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            bounds.append(bounds[-1][-1] + ends)
+        ids, ends = array("I"), array("q")
+        for word in as_bytes(words):
+            ids.extend(self._ids_of_word(word.decode(errors="replace")))
+            ends.append(len(ids))
         self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
+        self._bounds = np.append(self._bounds, len(self._ids) + np.asarray(ends))
+        self._ids = np.append(self._ids, np.asarray(ids, ID_TYPE))
 
     def _cached(self, words: pa.Array) -> np.ndarray:
         """The place of each of some distinct words in the cache, once the new ones are added."""
