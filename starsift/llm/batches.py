@@ -36,7 +36,9 @@ def owners(bounds: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers from each start on, as many as its length says, laid end to end."""
     bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+    numbers = np.repeat(starts - bounds[:-1], lengths)
+    numbers += np.arange(len(numbers), dtype=np.uint32)
+    return numbers
 
 
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
@@ -57,7 +59,9 @@ def in_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterat
     """Cut batches into chunks of a few megabytes of text, which bounds a task's working arrays."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy() + ROW_OVERHEAD_BYTES
-        yield from (batch[rows] for rows in slices(sizes, CHUNK_BYTES))
+        for rows in slices(sizes, CHUNK_BYTES):
+            yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

@@ -31,7 +31,7 @@ from starsift.llm.batches import (
     slices,
     split_words,
 )
-from starsift.llm.tables import id_and_text
+from starsift.llm.tables import id_and_text, in_small_batches
 from starsift.plans.parallelism import spread
 
 SHINGLE_WORDS = 3
@@ -231,7 +231,7 @@ def find_contamination(
     if window_words < 1 or not 0 < min_containment <= 1:
         raise ValueError("window_words must be positive, and min_containment above 0 and at most 1")
     context = documents.sparkSession.sparkContext
-    texts = spread(id_and_text(documents, id_col, text_col))
+    texts = in_small_batches(spread(id_and_text(documents, id_col, text_col)))
     item_texts = benchmark.select("item_id", F.col("text").cast("string")).dropna(subset="text")
     id_type = item_texts.schema["item_id"].dataType.simpleString()
     schema = f"doc_id long, n_words long, hit_words array<long>, item_ids array<{id_type}>"

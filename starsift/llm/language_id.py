@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.batches import as_bytes, in_chunks
-from starsift.llm.tables import id_and_text
+from starsift.llm.tables import id_and_text, in_small_batches
 from starsift.plans.parallelism import spread
 from starsift.plans.staging import Workspace
 
@@ -149,7 +149,7 @@ def train(
         if not landmarks:
             return LanguageClassifier([], [], np.zeros((0, 0)))
         sum_moments = partial(_sum_moments, landmarks=landmarks, n_languages=len(languages))
-        parts = spread(sample).mapInArrow(sum_moments, "cell long, value double")
+        parts = in_small_batches(spread(sample)).mapInArrow(sum_moments, "cell long, value double")
         cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     moments = cells.sort_by("cell")["value"].to_numpy().reshape(len(landmarks), -1)
     return LanguageClassifier(languages, landmarks, _solve(moments, landmarks, ridge))
@@ -193,4 +193,4 @@ def identify(
         return texts.select("doc_id").withColumns(unknown)
     predict = partial(_predict_partition, classifier=classifier)
     marked = spread(texts).withColumn("has_letter", F.col("text").rlike(r"\p{L}"))
-    return marked.mapInArrow(predict, "doc_id long, language string, score double")
+    return in_small_batches(marked).mapInArrow(predict, "doc_id long, language string, score double")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.batches import as_bytes, as_lists, in_chunks
 from starsift.llm.perfect_hash import PerfectHash
-from starsift.llm.tables import id_and_text
+from starsift.llm.tables import id_and_text, in_small_batches
 from starsift.plans.joins import broadcast_if_small
 from starsift.plans.staging import Workspace, stage
 
@@ -196,7 +196,7 @@ def drop_shared_lines(
         raise ValueError(f"min_documents must lie between 2 and {MAX_COUNT}")
     texts = id_and_text(documents, id_col, text_col, F.struct("*").alias("original"))
     list_lines = partial(_list_lines, min_length=min_length)
-    lines = texts.select("doc_id", "text").mapInArrow(list_lines, LINE_SCHEMA)
+    lines = in_small_batches(texts.select("doc_id", "text")).mapInArrow(list_lines, LINE_SCHEMA)
     index = _build_index(lines)
     if index.n_bytes <= MAX_BROADCAST_INDEX_BYTES:
         probed = _probe_in_place(texts, index, min_length, min_documents)

@@ -22,7 +22,7 @@ from starsift.llm.minhash import (
     sign_partition,
 )
 from starsift.llm.open_buckets import links_between_components
-from starsift.llm.tables import attach, id_and_text
+from starsift.llm.tables import attach, id_and_text, in_small_batches
 from starsift.plans.joins import broadcast_if_small, look_up
 from starsift.plans.parallelism import spread
 from starsift.plans.staging import Workspace, stage
@@ -127,7 +127,7 @@ def find_near_duplicates(
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive, and min_percent between 1 and 100")
-    texts = spread(id_and_text(documents, id_col, text_col))
+    texts = in_small_batches(spread(id_and_text(documents, id_col, text_col)))
     sign = partial(
         sign_partition,
         width=shingle_words,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from starsift.llm.batches import in_chunks
 from starsift.llm.subwords import Shared, TextEncoder, tokenizer_file
-from starsift.llm.tables import id_and_text
+from starsift.llm.tables import id_and_text, in_small_batches
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -150,7 +150,8 @@ def pack(
     ``offset`` in its sequence. Sequence ids are unique but not consecutive.
 
     Each task packs the documents that it reads, in pools of about ``pool_tokens``, so nothing is
-    shuffled. Only the last sequence of a pool needs padding.
+    shuffled. Only the last sequence of a pool needs padding. Pools follow the order of the rows, so
+    pack a stored table if every run has to give the same sequences.
 
     A null or empty text is ``end_id`` alone. A long text is cut into as many pieces as it needs.
     Equally long documents are placed in the order of their ids, and a repeated row is packed each
@@ -167,4 +168,5 @@ def pack(
         model_width=model_width,
         pool_tokens=pool_tokens,
     )
-    return id_and_text(documents, id_col, text_col).mapInArrow(pack_partition, PIECE_SCHEMA)
+    texts = in_small_batches(id_and_text(documents, id_col, text_col))
+    return texts.mapInArrow(pack_partition, PIECE_SCHEMA)

@@ -23,7 +23,7 @@ from starsift.llm.batches import Words, as_bytes, bounds_of, ranges, split_words
 ID_TYPE = np.dtype("<u4")
 
 MAX_TOKENIZER_BYTES = 64 * 2**20
-MAX_CACHE_BYTES = 64 * 2**20
+MAX_CACHE_BYTES = 40 * 2**20
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 _MARKS = ("", ".", ",")
@@ -103,8 +103,8 @@ class TextEncoder:
         self._tokenizer.no_padding()
         apart = [token for word in ("So", "it,", "is", "7") for token in self._ids_of(word)]
         self._drops_white_space = self._ids_of(" So it,\n\tis  7 ") == apart
-        self._words = pa.array([], pa.large_binary())
-        self._ids, self._bounds = np.zeros(0, ID_TYPE), bounds_of([])
+        self._words = pa.chunked_array([], pa.large_binary())
+        self._ids, self._bounds = array("I"), array("q", [0])
         self._ids_of_word = self._shortcut() or self._ids_of
 
     def _ids_of(self, text: str) -> list[int]:
@@ -135,30 +135,26 @@ class TextEncoder:
         probes = [f"xq{part}Zz{mark}" for part in [_LATIN_LETTERS, *added] for mark in _MARKS]
         return ids_of_word if all(ids_of_word(p) == self._ids_of(p) for p in probes) else None
 
-    def _learn(self, words: pa.Array) -> None:
-        ids, ends = array("I"), array("q")
-        for word in as_bytes(words):
-            ids.extend(self._ids_of_word(word.decode(errors="replace")))
-            ends.append(len(ids))
-        self._words = pa.concat_arrays([self._words, words])
-        self._bounds = np.append(self._bounds, len(self._ids) + np.asarray(ends))
-        self._ids = np.append(self._ids, np.asarray(ids, ID_TYPE))
-
     def _cached(self, words: pa.Array) -> np.ndarray:
         """The place of each of some distinct words in the cache, once the new ones are added."""
-        while self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES and len(self._words):
-            # The words that were met first tend to be the frequent ones.
-            half = len(self._words) // 2
-            self._words, self._bounds = self._words[:half], self._bounds[: half + 1]
-            self._ids = self._ids[: self._bounds[-1]]
+        places, first = np.full(len(words), -1), len(self._words)
         wanted_as = pc.index_in(self._words, words)
-        places = np.full(len(words), -1)
-        places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid())
+        places[wanted_as.drop_null().to_numpy()] = np.flatnonzero(wanted_as.is_valid())
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.take(new))
+        places[new] = first + np.arange(len(new))
+        self._words = pa.chunked_array([*self._words.chunks, words.take(new)])
+        for word in as_bytes(self._words.chunks[-1]):
+            self._ids.extend(self._ids_of_word(word.decode(errors="replace")))
+            self._bounds.append(len(self._ids))
         return places
 
+    def _trim_cache(self) -> None:
+        """A full cache forgets its newest words; those met first tend to be the frequent ones."""
+        if self._words.nbytes + 4 * len(self._ids) + 8 * len(self._bounds) > MAX_CACHE_BYTES:
+            self._words = pa.chunked_array(self._words.chunks[:-1], self._words.type)
+            del self._bounds[len(self._words) + 1 :]
+            del self._ids[self._bounds[-1] :]
+
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of whole texts."""
         if not self._drops_white_space:
@@ -166,4 +162,8 @@ class TextEncoder:
             return np.concatenate(each), bounds_of([len(ids) for ids in each])
         words = split_words(texts, lower=False)
         places = self._cached(words.distinct)
-        return spell_out((self._ids, self._bounds), places[words.codes], words.bounds)
+        encoded = spell_out(
+            (np.asarray(self._ids), np.asarray(self._bounds)), places[words.codes], words.bounds
+        )
+        self._trim_cache()
+        return encoded

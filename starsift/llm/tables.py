@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from starsift.plans.joins import broadcast_if_small, look_up, row_bytes
 from starsift.plans.staging import Workspace, stage
 
+BATCH_BYTES = 3 * 2**20
+
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def id_and_text(documents: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
     """``doc_id`` and a never null ``text`` of the rows that have an id, and any further columns."""
@@ -16,6 +20,18 @@ def id_and_text(documents: DataFrame, id_col: str, text_col: str, *more: Column)
     ).where(F.col("doc_id").isNotNull())
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session has a choice.
+
+    With Spark's default, each task holds several copies of 64 MB outside the executor's heap. The
+    setting is read when a plan runs, so it has to stay in the session.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_SIZE_SETTING, None) is None:
+        settings.set(_BATCH_SIZE_SETTING, BATCH_BYTES)
+    return texts
+
+
 def in_fold(doc_id: Column, fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of the id's digits puts a document in the given fold."""
     return F.crc32(doc_id.cast("string").cast("binary")) % n_folds == fold
