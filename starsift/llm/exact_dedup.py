@@ -28,7 +28,7 @@ def without_white_space(text: Column) -> Column:
     return reduce(F.replace, map(F.lit, WHITE_SPACE), F.coalesce(text, F.lit("")))
 
 
-def _named(parts: DataFrame) -> DataFrame:
+def _named(parts: DataFrame, work: Workspace) -> DataFrame:
     """Replace ``content`` by a ``name`` that is equal exactly where the contents are.
 
     A hash only picks the bucket in which a content is sorted. The most crowded buckets are reduced
@@ -42,21 +42,20 @@ def _named(parts: DataFrame) -> DataFrame:
     sizes = parts.groupBy("bucket").count().where(F.col("count") >= MIN_CROWDED_ROWS)
     crowded = sizes.orderBy(F.desc("count"), "bucket").take(MAX_CROWDED_BUCKETS)
     if not crowded:
-        return parts.select(*others, name)
+        return work.stage(parts.select(*others, name))
     is_crowded = F.col("bucket").isin([row.bucket for row in crowded])
-    in_crowds = parts.where(is_crowded)
+    in_crowds = work.stage(parts.where(is_crowded))
     names = in_crowds.select("bucket", "content").distinct().select("content", name)
     looked_up = in_crowds.join(broadcast_if_small(names), "content").select(*others, "name")
-    return parts.where(~is_crowded).select(*others, name).union(looked_up)
+    return work.stage(parts.where(~is_crowded).select(*others, name).union(looked_up))
 
 
 def _blocks(texts: DataFrame, block_size: int) -> DataFrame:
     """The blocks of each ``text``, of which even an empty text has one."""
     cut = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{block_size}}}|\A\z"), 0)
-    return texts.select("doc_id", cut.alias("blocks")).select(
-        "doc_id",
-        F.size("blocks").alias("n_parts"),
-        F.posexplode_outer("blocks").alias("position", "content"),
+    counted = texts.select("doc_id", cut.alias("blocks")).withColumn("n_parts", F.size("blocks"))
+    return counted.select(
+        "doc_id", "n_parts", F.posexplode_outer("blocks").alias("position", "content")
     )
 
 
@@ -74,10 +73,10 @@ def _pairs(named: DataFrame) -> DataFrame:
 
 def identities(texts: DataFrame, block_size: int, work: Workspace) -> DataFrame:
     """Each ``doc_id`` with an ``identity``: the level at which it has one name left, and that name."""
-    levels = [work.stage(_named(_blocks(texts, block_size)))]
+    levels = [_named(_blocks(texts, block_size), work)]
     most_blocks = levels[0].agg(F.max("n_parts")).first()[0] or 1
     for _ in range((most_blocks - 1).bit_length()):
-        levels.append(work.stage(_named(_pairs(levels[-1].where(F.col("n_parts") > 1)))))
+        levels.append(_named(_pairs(levels[-1].where(F.col("n_parts") > 1)), work))
     finished = (
         named.where(F.col("n_parts") == 1).select(
             "doc_id", F.concat_ws(":", F.lit(level), F.hex("name")).alias("identity")
