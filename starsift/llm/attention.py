@@ -130,7 +130,8 @@ def gradients(weights: Weights, windows: np.ndarray, targets: np.ndarray) -> Wei
     d_inputs = d_keys.reshape(-1, WIDTH) + d_queries @ weights["query"].T
     d_inputs += d_hidden @ weights["direct"].T
 
-    inputs, n_inputs, causal = found.keys.reshape(-1, WIDTH), len(weights["embedding"]), _DISTANCE >= 0
+    inputs, n_inputs = found.keys.reshape(-1, WIDTH), len(weights["embedding"])
+    causal = _DISTANCE >= 0
     d_embedding = [np.bincount(windows.ravel(), column, n_inputs) for column in d_inputs.T]
     return {
         "embedding": np.stack(d_embedding, axis=1, dtype=d_inputs.dtype),

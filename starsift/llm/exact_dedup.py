@@ -72,7 +72,7 @@ def _pairs(named: DataFrame) -> DataFrame:
 
 
 def identities(texts: DataFrame, block_size: int, work: Workspace) -> DataFrame:
-    """Each ``doc_id`` with an ``identity``: the level at which it has one name left, and that name."""
+    """Each ``doc_id`` with an ``identity``: the level where one name is left, and that name."""
     levels = [_named(_blocks(texts, block_size), work)]
     most_blocks = levels[0].agg(F.max("n_parts")).first()[0] or 1
     for _ in range((most_blocks - 1).bit_length()):
@@ -95,8 +95,8 @@ def find_exact_copies(
     the ``group_size`` documents, ``keep_id`` is the one with the most code points.
 
     Ties go to the smallest id. Null, empty and blank texts are all the same. A long text takes one
-    more level of naming per doubling of its length. Repeated rows count as one document and give one
-    row. Rows without an id and extra columns are ignored, and an empty table gives no rows.
+    more level of naming per doubling of its length. Repeated rows count as one document and give
+    one row. Rows without an id and extra columns are ignored, and an empty table gives no rows.
     """
     texts = spread(id_and_text(documents, id_col, text_col))
     squeezed = texts.withColumn("text", without_white_space(F.col("text")))

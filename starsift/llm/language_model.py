@@ -132,7 +132,8 @@ def _training_windows(
 
         windows, window_keys = [], []
         for i, key in enumerate(mix(keys).view(np.int64).tolist()):
-            opening, closing = [end] * int(number[i] == 0), [end] * int(lengths[i] < WORDS_PER_PASSAGE)
+            opening = [end] if number[i] == 0 else []
+            closing = [end] if lengths[i] < WORDS_PER_PASSAGE else []
             tokens = opening + ids[bounds[i] : bounds[i + 1]].tolist() + closing
             for start in range(0, len(tokens) - 1, CONTEXT):
                 window = tokens[start : start + CONTEXT + 1]

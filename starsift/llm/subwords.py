@@ -39,7 +39,7 @@ def tokenizer_file(name: str) -> str:
 
 
 class Shared(Generic[Encoder]):
-    """A tokenizer's file, broadcast, from which each worker builds one encoder for all its tasks."""
+    """A broadcast tokenizer file, from which each worker builds one encoder for all its tasks."""
 
     def __init__(self, spark: SparkSession, path: str, build: Callable[[str], Encoder]):
         if os.path.getsize(path) > MAX_TOKENIZER_BYTES:

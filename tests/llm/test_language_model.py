@@ -70,7 +70,8 @@ def test_overlapping_windows_score_each_token_once(weights):
 
     lengths = [0, 1, STRIDE - 2, STRIDE - 1, STRIDE, 0, CONTEXT, 2500, STRIDE - 1]
     texts = [np.random.default_rng(n).integers(0, VOCABULARY.end, n) for n in lengths]
-    found = log10_probabilities(np.concatenate(texts), np.cumsum([0, *lengths]), VOCABULARY, network)
+    bounds = np.cumsum([0, *lengths])
+    found = log10_probabilities(np.concatenate(texts), bounds, VOCABULARY, network)
     assert found == approx([one_by_one(text) for text in texts])
 
 
