@@ -59,8 +59,8 @@ def _small_star(links: DataFrame, work: Workspace) -> DataFrame:
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """Each ``node`` that can reach a smaller one, with the smallest as its ``root``.
 
-    Every round lets tasks contract a bounded share of the links each. If those shares touch, a
-    large and a small star step follow (Kiveris and others, 2014), so that few rounds are needed.
+    Every pass lets tasks contract a bounded share of the links each. If those shares touch, a
+    large and a small star step follow (Kiveris and others, 2014), so that few passes are needed.
     """
     links = work.stage(links)
     while True:

@@ -192,5 +192,5 @@ def identify(
         unknown = {"language": F.lit(UNDETERMINED), "score": F.lit(0.0)}
         return texts.select("doc_id").withColumns(unknown)
     predict = partial(_predict_partition, classifier=classifier)
-    marked = spread(texts).withColumn("has_letter", F.col("text").rlike(r"\p{L}"))
-    return in_small_batches(marked).mapInArrow(predict, "doc_id long, language string, score double")
+    marked = in_small_batches(spread(texts)).withColumn("has_letter", F.col("text").rlike(r"\p{L}"))
+    return marked.mapInArrow(predict, "doc_id long, language string, score double")
