@@ -59,7 +59,7 @@ def test_tuning_stores_one_copy_and_reports_the_winners_parameters(spark, exampl
 
 
 def test_the_tasks_of_a_fit_grow_with_the_data_and_not_with_the_cluster():
-    assert [logistic.tasks_for(n, 8) for n in (0, 10**6, 10**8, 10**12)] == [1, 2, 16, 50_000]
+    assert [logistic.tasks_for(n, 8) for n in (0, 10**7, 10**8, 10**12)] == [1, 5, 16, 50_000]
     assert logistic.tasks_for(10**12, 4000) == 50_000
 
 
