@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from starsift.plans.staging import stage
-from starsift.sources.tables import read_table
+from starsift.sources.tables import local_table, read_table
 from tests import plain
 from tests.llm.made_up import CLASHING_NAMES
 
@@ -71,5 +71,25 @@ def test_a_leaked_item_goes_and_all_the_rest_is_packed(results):
     assert results["packing"].keys() == results["decontamination"].keys() >= {ORIGINAL, KEEPER}
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [1, 1, 2]),
+        ("line_dedup", [1, 1, 2, 3, 4]),
+        ("near_dedup", [1, 1, 3, 4]),
+        ("decontamination", [1, 1, 2, 3, 4]),
+        ("packing", [1, 1, 2, 3, 4]),
+    ],
+)
+def test_each_stage_takes_nulls_ties_and_repeated_rows(spark, small_tables, name, kept):
+    texts = {1: "the same words", 2: "the same words", 3: None, 4: "", None: "no id"}
+    rows = {doc_id: (doc_id, text, None, None, "extra") for doc_id, text in texts.items()}
+    schema = "doc_id long, text string, lang string, n_chars long, kept string"
+    docs = local_table(spark, [rows[1], *rows.values()], schema)
+    found = sorted(dict(corpus_pipeline.STAGES)[name](spark, docs, small_tables).collect())
+    assert [row.doc_id for row in found] == kept
+    assert name == "packing" or found == [rows[doc_id] for doc_id in kept]
+
+
 def test_an_empty_corpus_runs_through(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
