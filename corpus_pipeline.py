@@ -3,6 +3,7 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given, extra ones included. Rows without an id
 are left out, rows that share an id share their fate, and an empty table passes through empty.
+Texts are read whole, however long they are.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +38,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that three documents or more share, and bring ``n_chars`` up to date.
 
-    Every document stays, even if it ends up empty. One that loses no line is left as it is.
+    Every document stays, even if it ends up empty. One that loses no line, such as one whose text
+    is null or empty, is left as it is.
     """
     changed = {"text": F.col("text"), "n_chars": F.length("text")}
 
@@ -53,20 +55,26 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles are at least 80% the same.
 
-    Texts without words resemble nothing, and stay.
+    Null, empty and blank texts resemble nothing, and stay.
     """
     groups = find_near_duplicates(docs, shingle_words=5, min_percent=80)
     return without(docs, groups.where(~F.col("kept")))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of whose words a twentieth or more come from the ``benchmark`` table."""
+    """Drop the documents of whose words a twentieth or more come from the ``benchmark`` table.
+
+    Null and empty texts have no words, and stay.
+    """
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return without(docs, found.where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces that fill sequences of 2048 tokens, with their token ids."""
+    """Cut the documents into pieces that fill sequences of 2048 tokens, with their token ids.
+
+    A null or empty text is its end token alone, and a repeated row is packed each time.
+    """
     return pack(docs)
 
 
