@@ -3,7 +3,7 @@
 1. Documents with the same set of shingles are reduced to one representative.
 2. Every pair of a document's half keys names a bucket. Halves that nobody shares are dropped first.
 3. Each member of a bucket is compared with the bucket's most typical member, its pivot.
-4. Where the confirmed links leave a bucket in several components, the rest is settled exactly.
+4. Where the confirmed links leave a pivot's buckets in several components, the rest is exact work.
 
 So no bucket is capped, however large, and no bucket's pairs are ever listed.
 """
@@ -28,8 +28,8 @@ from starsift.plans.parallelism import spread
 from starsift.plans.staging import Workspace, stage
 
 
-def _bucket_members(signatures: DataFrame, work: Workspace) -> DataFrame:
-    """Each ``doc_id`` of every ``bucket`` that has several, with ``n_members`` and the ``pivot``.
+def _pivot_pairs(signatures: DataFrame, work: Workspace) -> DataFrame:
+    """Each ``doc_id`` with each ``pivot`` of its buckets, and whether they meet ``in_crowd``.
 
     The pivot is the member whose halves are most widely shared. That tends to be the text which the
     others are edits of, and to be the same in all their buckets.
@@ -54,7 +54,8 @@ def _bucket_members(signatures: DataFrame, work: Workspace) -> DataFrame:
         F.min_by("doc_id", F.struct(-F.col("weight"), "doc_id")).alias("pivot"),
     )
     placed = attach(entries, buckets.where(F.col("n_members") > 1), "bucket", work)
-    return work.stage(placed.dropna(subset="pivot").drop("weight"))
+    in_crowd = (F.max("n_members") > 2).alias("in_crowd")
+    return work.stage(placed.dropna(subset="pivot").groupBy("doc_id", "pivot").agg(in_crowd))
 
 
 def _links_to_pivots(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -79,8 +80,7 @@ def _roots(
     texts: DataFrame, signatures: DataFrame, shingle_words: int, percent: int, work: Workspace
 ) -> DataFrame:
     """The components of the documents that ``signatures`` lists."""
-    members = _bucket_members(signatures, work)
-    pairs = work.stage(members.select("doc_id", "pivot").distinct())
+    pairs = _pivot_pairs(signatures, work)
     candidates = broadcast_if_small(pairs.select("doc_id").distinct())
     sets = work.stage(
         texts.join(candidates, "doc_id", "left_semi")
@@ -89,10 +89,10 @@ def _roots(
     )
     roots = connected_components(_links_to_pivots(pairs, sets, percent), work)
 
-    crowded = _with_component(members.where(F.col("n_members") > 2), "doc_id", roots, work)
-    spans = crowded.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("open"))
+    crowded = _with_component(pairs.where("in_crowd"), "doc_id", roots, work)
+    spans = crowded.groupBy("pivot").agg((F.min("component") != F.max("component")).alias("open"))
     unsettled = work.stage(
-        attach(crowded, spans.where("open"), "bucket", work)
+        attach(crowded, spans.where("open"), "pivot", work)
         .where("open")
         .select("doc_id", "component")
         .distinct()
