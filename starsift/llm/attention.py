@@ -20,6 +20,10 @@ MAX_LOGIT = np.float32(60)
 # Few enough for a pass to stay in the processor's cache.
 WINDOWS_PER_PASS = 64
 
+EARLY_STEPS = 50
+WINDOWS_PER_STEP = 64
+MAX_WINDOWS_PER_STEP = 256
+
 Weights = dict[str, np.ndarray]
 
 _DISTANCE = np.arange(CONTEXT)[:, None] - np.arange(CONTEXT)
@@ -29,6 +33,7 @@ class Activations(NamedTuple):
     """What a forward pass computes. Both softmaxes are left as exponentials and their totals."""
 
     keys: np.ndarray
+    key_columns: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     attention_total: np.ndarray
@@ -80,7 +85,8 @@ class Network:
         keys = self._weights["embedding"].take(windows, axis=0)
         queries = self._queries.take(current, axis=0)
 
-        scores = queries @ np.ascontiguousarray(keys.transpose(0, 2, 1))
+        key_columns = np.ascontiguousarray(keys.transpose(0, 2, 1))
+        scores = queries @ key_columns
         scores += self._bias[-n_queries:]
         for row in np.flatnonzero(windows[:, 0] == PADDING):
             scores[row, (windows[row] == PADDING) & (_DISTANCE[-n_queries:] > 0)] = MASKED
@@ -93,9 +99,9 @@ class Network:
         hidden += self._direct.take(current.ravel(), axis=0)
         np.maximum(hidden, np.zeros_like(hidden), out=hidden)
         odds = _exponentiate(hidden @ self._weights["output"])
-        odds_total = odds @ self.prior_odds
+        total = odds @ self.prior_odds
         return Activations(
-            keys, queries, attention, attention_total, attended, hidden, odds, odds_total
+            keys, key_columns, queries, attention, attention_total, attended, hidden, odds, total
         )
 
     def log10_chances(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -110,43 +116,56 @@ class Network:
 
 
 def gradients(weights: Weights, windows: np.ndarray, targets: np.ndarray) -> Weights:
-    """The gradient of the mean cross-entropy, in nats, over all inputs that are not padding."""
+    """The gradient of the mean cross-entropy, in nats, over all inputs that are not padding.
+
+    Neither softmax is ever normalised: its divisor is moved to the narrower side of a product.
+    """
     network = Network(weights)
-    found = network.forward(windows)
-    counted = (windows != PADDING).ravel()
-    d_logits = found.odds * network.prior_odds / found.odds_total[:, None]
-    d_logits[np.arange(targets.size), targets.ravel()] -= 1
-    d_logits *= (counted / counted.sum()).astype(d_logits.dtype)[:, None]
-    d_hidden = (d_logits @ weights["output"].T) * (found.hidden > 0)
-
-    attention = found.attention / found.attention_total.reshape(-1, CONTEXT, 1)
-    d_attended = (d_hidden @ weights["value"].T).reshape(found.keys.shape)
-    d_attention = d_attended @ found.keys.transpose(0, 2, 1)
-    mean = np.einsum("wqk,wqk->wq", d_attention, attention)
-    d_scores = attention * (d_attention - mean[:, :, None])
+    found, prior, targets = network.forward(windows), network.prior_odds, targets.ravel()
+    counted = (windows != PADDING).ravel().astype(prior.dtype)
+    share = counted / counted.sum()
+    # Times the prior, this is the gradient of the logits.
+    d_odds = found.odds
+    d_odds *= (share / found.odds_total)[:, None]
+    d_odds.ravel()[np.arange(0, d_odds.size, len(prior)) + targets] -= share / prior[targets]
+    d_hidden = d_odds @ (weights["output"] * prior).T
+    d_hidden *= found.hidden > 0
+
+    d_attended = d_hidden @ weights["value"].T
+    d_attended /= found.attention_total
+    mean = np.einsum("tw,tw->t", d_attended, found.attended)
+    d_attended = d_attended.reshape(found.keys.shape)
+    d_scores = d_attended @ found.key_columns
+    d_scores -= mean.reshape(-1, CONTEXT, 1)
+    d_scores *= found.attention
     d_queries = (d_scores @ found.keys).reshape(-1, WIDTH)
-    d_keys = attention.transpose(0, 2, 1) @ d_attended
+    d_keys = found.attention.transpose(0, 2, 1) @ d_attended
     d_keys += d_scores.transpose(0, 2, 1) @ found.queries
-    d_inputs = d_keys.reshape(-1, WIDTH) + d_queries @ weights["query"].T
+    d_inputs = d_keys.reshape(-1, WIDTH)
+    d_inputs += d_queries @ weights["query"].T
     d_inputs += d_hidden @ weights["direct"].T
 
     inputs, n_inputs = found.keys.reshape(-1, WIDTH), len(weights["embedding"])
     causal = _DISTANCE >= 0
     d_embedding = [np.bincount(windows.ravel(), column, n_inputs) for column in d_inputs.T]
     return {
-        "embedding": np.stack(d_embedding, axis=1, dtype=d_inputs.dtype),
+        "embedding": np.array(d_embedding, d_inputs.dtype).T.copy(),
         "query": inputs.T @ d_queries,
         "distance_bias": np.bincount(_DISTANCE[causal], d_scores.sum(axis=0)[causal]),
         "direct": inputs.T @ d_hidden,
         "value": found.attended.T @ d_hidden,
-        "hidden_bias": d_hidden.sum(axis=0),
-        "output": found.hidden.T @ d_logits,
-        "output_bias": d_logits.sum(axis=0),
+        "hidden_bias": counted @ d_hidden,
+        "output": (found.hidden.T @ d_odds) * prior,
+        "output_bias": (counted @ d_odds) * prior,
     }
 
 
 class Adam:
-    """The Adam optimiser, working on its own copy of the weights."""
+    """The Adam optimiser, working on its own copy of the weights.
+
+    After ``EARLY_STEPS``, batches grow and the rate falls. Copies that learn side by side for long
+    thus stay close enough to be averaged.
+    """
 
     def __init__(self, weights: Weights, rate: float):
         self.weights = {name: values.copy() for name, values in weights.items()}
@@ -155,10 +174,17 @@ class Adam:
         self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
         self._steps = 0
 
-    def step(self, windows: np.ndarray, targets: np.ndarray) -> None:
-        """Learn from one batch of windows."""
+    def learn(self, windows: np.ndarray, targets: np.ndarray) -> None:
+        """Learn from each of the windows once, in batches."""
+        while len(windows):
+            size = min(WINDOWS_PER_STEP * (1 + self._steps // EARLY_STEPS), MAX_WINDOWS_PER_STEP)
+            self._step(windows[:size].astype(np.intp), targets[:size].astype(np.intp))
+            windows, targets = windows[size:], targets[size:]
+
+    def _step(self, windows: np.ndarray, targets: np.ndarray) -> None:
         self._steps += 1
-        rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        rate = self._rate * min(1, EARLY_STEPS / self._steps) ** 0.5
+        rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, gradient in gradients(self.weights, windows, targets).items():
             mean, square = self._means[name], self._squares[name]
             mean += 0.1 * (gradient - mean)

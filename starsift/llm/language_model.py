@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.attention import CONTEXT, PADDING, Adam, Network, Weights, initial_weights
-from starsift.llm.batches import Words, bounds_of, in_chunks, mix, owners, ranges, split_words
+from starsift.llm.batches import bounds_of, in_chunks, owners, ranges, split_words
 from starsift.llm.subwords import RankEncoder, Shared, tokenizer_file
 from starsift.llm.tables import id_and_text
 from starsift.llm.word_counts import (
@@ -38,8 +38,7 @@ N_EMBEDDED = 4096
 STRIDE = CONTEXT // 2
 NO_TOKEN = -1
 
-WORDS_PER_PASSAGE = 64
-WINDOWS_PER_STEP = 64
+# Splits with fewer windows are merged, since the mean of many short runs learns little.
 WINDOWS_PER_TASK = 20_000
 WINDOWS_AT_ONCE = 2048
 # Each rate serves one sweep, in which all tasks learn on their own before they are averaged.
@@ -63,12 +62,13 @@ class Vocabulary(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """A trained network with all that is needed to apply it."""
+    """A network that was trained on ``n_learned`` tokens, with all that is needed to apply it."""
 
     tokenizer: Shared[RankEncoder]
     vocabulary: Vocabulary
     weights: Weights
     word_counts: WordCounts
+    n_learned: int
 
 
 def build_vocabulary(counts: np.ndarray) -> Vocabulary:
@@ -112,105 +112,98 @@ def _token_counts(words: WordCounts, tokenizer: Shared[RankEncoder]) -> np.ndarr
     return np.append(counts, words.n_texts)
 
 
-def _training_windows(
-    batches: Iterable[pa.RecordBatch], tokenizer: Shared[RankEncoder], end: int, step: int
-) -> Iterator[pa.RecordBatch]:
-    """Every ``step``-th passage of each text, cut into windows of inputs and one more token."""
-    encoder = tokenizer.encoder
-    for chunk in in_chunks(batches):
-        words = split_words(chunk["text"])
-        n_passages = np.diff(words.bounds) // WORDS_PER_PASSAGE + 1
-        text, number = owners(bounds_of(n_passages)), ranges(np.zeros_like(n_passages), n_passages)
-        keys = mix(chunk["doc_id"].to_numpy().view(np.uint64))[text] + number.astype(np.uint64)
-        text, number, keys = (values[keys % step == 0] for values in (text, number, keys))
-
-        starts = words.bounds[text] + number * WORDS_PER_PASSAGE
-        lengths = np.minimum(WORDS_PER_PASSAGE, words.bounds[text + 1] - starts)
-        used, codes = np.unique(words.codes[ranges(starts, lengths)], return_inverse=True)
-        passages = Words(words.distinct.take(used), codes, bounds_of(lengths))
-        ids, bounds = encoder.encode_words(passages)
-
-        windows, window_keys = [], []
-        for i, key in enumerate(mix(keys).view(np.int64).tolist()):
-            opening = [end] if number[i] == 0 else []
-            closing = [end] if lengths[i] < WORDS_PER_PASSAGE else []
-            tokens = opening + ids[bounds[i] : bounds[i + 1]].tolist() + closing
-            for start in range(0, len(tokens) - 1, CONTEXT):
-                window = tokens[start : start + CONTEXT + 1]
-                windows.append(window + [NO_TOKEN] * (CONTEXT + 1 - len(window)))
-                window_keys.append(key ^ start)
-        yield pa.record_batch(
-            [pa.array(window_keys, pa.int64()), pa.array(windows, pa.list_(pa.int32()))],
-            ["key", "tokens"],
-        )
+def training_windows(
+    ids: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary
+) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of inputs, and the classes that follow: each subword and each text's end once."""
+    lengths = np.diff(bounds) + 1
+    text_bounds = CONTEXT * bounds_of(-(-lengths // CONTEXT))
+    places = ranges(text_bounds[:-1], lengths)
+    inputs, targets = np.full((2, text_bounds[-1]), PADDING, np.int16)
+    inputs[places] = vocabulary.inputs.take(np.insert(ids, bounds[:-1], vocabulary.end))
+    targets[places] = vocabulary.classes.take(np.insert(ids, bounds[1:], vocabulary.end))
+    return inputs.reshape(-1, CONTEXT), targets.reshape(-1, CONTEXT)
 
 
 def _learn_in_task(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, weights: Weights, rate: float
+    batches: Iterable[pa.RecordBatch],
+    tokenizer: Shared[RankEncoder],
+    vocabulary: Vocabulary,
+    weights: Weights,
+    rate: float,
 ) -> Iterator[pa.RecordBatch]:
-    optimiser, n_windows = Adam(weights, rate), 0
-    for batch in batches:
-        windows = batch["tokens"].flatten().to_numpy().reshape(-1, CONTEXT + 1)
-        n_windows += len(windows)
-        for start in range(0, len(windows), WINDOWS_PER_STEP):
-            tokens = windows[start : start + WINDOWS_PER_STEP]
-            followed = np.where(tokens[:, 1:] == NO_TOKEN, NO_TOKEN, tokens[:, :-1])
-            optimiser.step(vocabulary.inputs[followed], vocabulary.classes[tokens[:, 1:]])
-    if n_windows:
-        moved = [(optimiser.weights[name] - start).ravel() for name, start in weights.items()]
-        yield pa.record_batch({"move": [(n_windows * np.concatenate(moved)).tobytes()]})
-
-
-def _sweep(windows: DataFrame, vocabulary: Vocabulary, weights: Weights, rate: float) -> Weights:
-    """Let every task learn from its share of the windows, and average their moves in a tree."""
-    n_windows = windows.count()
-    if not n_windows:
-        return weights
-    learn = partial(_learn_in_task, vocabulary=vocabulary, weights=weights, rate=rate)
-    total = (
-        windows.repartition(math.ceil(n_windows / WINDOWS_PER_TASK), "key")
-        .sortWithinPartitions(F.xxhash64("key"))
-        .mapInArrow(learn, "move binary")
-        .rdd.map(lambda row: np.frombuffer(row.move, np.float32))
-        .treeReduce(np.add, depth=3)
+    """The task's number of targets, and its move of every weight times that number."""
+    encoder, optimiser, n_targets = tokenizer.encoder, Adam(weights, rate), 0
+    for chunk in in_chunks(batches):
+        encoded = encoder.encode_words(split_words(chunk["text"]))
+        inputs, targets = training_windows(*encoded, vocabulary)
+        order = np.random.default_rng(n_targets).permutation(len(inputs))
+        optimiser.learn(inputs[order], targets[order])
+        n_targets += int(np.count_nonzero(inputs != PADDING))
+    moved = [(optimiser.weights[name] - start).ravel() for name, start in weights.items()]
+    move = n_targets * np.concatenate(moved)
+    yield pa.record_batch({"n": [n_targets], "move": [move.tobytes()]})
+
+
+def _sweep(texts: DataFrame, model: LanguageModel, rate: float) -> LanguageModel:
+    """Let every task learn from the texts that it reads, and average their moves in a tree."""
+    weights = model.weights
+    learn = partial(
+        _learn_in_task,
+        tokenizer=model.tokenizer,
+        vocabulary=model.vocabulary,
+        weights=weights,
+        rate=rate,
     )
-    moves = np.split(total / n_windows, np.cumsum([part.size for part in weights.values()])[:-1])
-    return {key: old + move.reshape(old.shape) for (key, old), move in zip(weights.items(), moves)}
+
+    def add(one: tuple, other: tuple) -> tuple:
+        return one[0] + other[0], one[1] + other[1]
+
+    n_targets, total = (
+        texts.mapInArrow(learn, "n long, move binary")
+        .rdd.map(lambda row: (row.n, np.frombuffer(row.move, np.float32)))
+        .treeAggregate((0, 0), add, add, depth=3)
+    )
+    if not n_targets:
+        return model
+    moves = np.split(total / n_targets, np.cumsum([part.size for part in weights.values()])[:-1])
+    moved = {key: old + move.reshape(old.shape) for (key, old), move in zip(weights.items(), moves)}
+    return model._replace(weights=moved, n_learned=model.n_learned + n_targets)
 
 
 def train(
     documents: DataFrame,
     tokenizer_path: str | None = None,
     *,
-    passage_step: int = 32,
-    min_gradient_words: int = 500_000,
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> LanguageModel:
-    """Learn word counts, subword counts and the attention network from documents.
+    """Learn word counts, subword counts and the attention network from all text of the documents.
 
-    The counts cover every word. Gradient steps, which cost far more, are taken on every
-    ``passage_step``-th passage of 64 words throughout the corpus, so they too grow with it. The
-    step shrinks as far as is needed to see ``min_gradient_words``; a step of 1 takes all text.
+    Training is one epoch, in which every subword is the target of one gradient step. A hash of the
+    id deals the documents into sweeps. Tasks learn from the texts where they read them, and only
+    weights travel.
 
-    A repeated row counts each time. With no documents, all subwords are equally likely.
+    A null or empty text teaches its end alone, and a repeated row counts each time. With no
+    documents, all subwords are equally likely.
     """
     spark = documents.sparkSession
-    texts = spread(id_and_text(documents, id_col, text_col))
+    texts = id_and_text(documents, id_col, text_col)
     tokenizer = Shared(spark, tokenizer_path or tokenizer_file(DEFAULT_TOKENIZER), RankEncoder)
-    words = count_words(texts)
-    vocabulary = build_vocabulary(_token_counts(words, tokenizer))
+    words = count_words(spread(texts))
+    counts = _token_counts(words, tokenizer)
+    vocabulary = build_vocabulary(counts)
     weights = initial_weights(vocabulary.inputs.max() + 1, vocabulary.class_shares, seed)
-
-    step = max(1, min(passage_step, words.n_words // max(1, min_gradient_words)))
-    cut = partial(_training_windows, tokenizer=tokenizer, end=vocabulary.end, step=step)
-    with Workspace(spark) as work:
-        windows = work.stage(texts.mapInArrow(cut, "key long, tokens array<int>"))
-        sweep = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(len(LEARNING_RATES)))
-        for number, rate in enumerate(LEARNING_RATES):
-            weights = _sweep(windows.where(sweep == number), vocabulary, weights, rate)
-    return LanguageModel(tokenizer, vocabulary, weights, words)
+    model = LanguageModel(tokenizer, vocabulary, weights, words, n_learned=0)
+
+    n_sweeps = len(LEARNING_RATES)
+    sweep = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(n_sweeps))
+    most_tasks = max(1, math.ceil(counts.sum() / (n_sweeps * WINDOWS_PER_TASK * CONTEXT)))
+    for number, rate in enumerate(LEARNING_RATES):
+        share = texts.where(sweep == number).select("text").coalesce(most_tasks)
+        model = _sweep(share, model, rate)
+    return model
 
 
 def log10_probabilities(

@@ -11,7 +11,7 @@ from starsift.llm.attention import CONTEXT, PADDING, Network
 from starsift.llm.language_model import STRIDE, build_vocabulary, log10_probabilities
 from tests import plain
 from tests.comparing import assert_same_rows
-from tests.llm.made_up import documents
+from tests.llm.made_up import documents, prose
 
 VOCABULARY = build_vocabulary(np.arange(120.0))
 
@@ -75,6 +75,27 @@ def test_overlapping_windows_score_each_token_once(weights):
     assert found == approx([one_by_one(text) for text in texts])
 
 
+def test_training_windows_make_each_token_a_target_once():
+    lengths = [0, 1, CONTEXT - 2, CONTEXT - 1, CONTEXT, 0, 0, 2500]
+    texts = [np.random.default_rng(n).integers(0, VOCABULARY.end, n) for n in lengths]
+    inputs, targets = language_model.training_windows(
+        np.concatenate(texts), np.cumsum([0, *lengths]), VOCABULARY
+    )
+    expected = []
+    for text in texts:
+        tokens = [VOCABULARY.end, *text, VOCABULARY.end]
+        pairs = list(zip(VOCABULARY.inputs[tokens], VOCABULARY.classes[tokens[1:]]))
+        expected += pairs + [(PADDING, 0)] * (-len(pairs) % CONTEXT)
+    assert list(zip(inputs.ravel(), targets.ravel())) == expected
+
+
+def test_the_network_learns_from_every_token(spark):
+    corpus = documents(spark, [None, "", prose("long", 50_000), *(prose(n, 40) for n in range(50))])
+    model = language_model.train(corpus)
+    scores = language_model.score(corpus, model).collect()
+    assert model.n_learned == sum(row.n_subwords for row in scores)
+
+
 def test_attention_learns_what_only_an_earlier_word_tells(spark, monkeypatch):
     monkeypatch.setattr(language_model, "WINDOWS_PER_TASK", 2000)
     phrases = np.array(["cat says meow", "dog says woof"])
