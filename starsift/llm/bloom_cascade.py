@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from starsift.llm.batches import mix
 from starsift.plans.staging import Workspace
 
-# Room for over a hundred million listed keys. The size grows with the log of the universe only.
-MAX_CASCADE_BYTES = 512 * 2**20
+# Room for over ten million listed keys. The size grows with the log of the universe only.
+MAX_CASCADE_BYTES = 128 * 2**20
 
 
 class Level(NamedTuple):

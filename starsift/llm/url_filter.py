@@ -2,8 +2,12 @@
 
 A URL could fit one rule per parent domain, length of path and verdict. Those keys, over all pages,
 are the universe of a Bloom filter cascade, which each page then probes where it is read.
+
+A cascade is broadcast, so it takes a bounded number of rules. A longer list is dealt into shards,
+and the pages pass their cascades one after another.
 """
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -13,9 +17,13 @@ from pyspark.sql import functions as F
 from starsift.functions.text import ascii_lower
 from starsift.llm.batches import as_lists, bounds_of
 from starsift.llm.bloom_cascade import Level, build_cascade, hashed_key, is_listed
+from starsift.plans.staging import stage
 
 ALLOW, BLOCK = "allow", "block"
 
+# A rule takes about 4 bytes of a cascade among a trillion keys, and under 10 among any number.
+RULES_PER_CASCADE = 10_000_000
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -64,6 +72,28 @@ def _probe(keys: Column, cascade: Sequence[Level]) -> Column:
     return listed(keys)
 
 
+def _pass_shard(
+    pages: DataFrame, rules: DataFrame, possible: Column, shard: int, n_shards: int
+) -> DataFrame:
+    """Replace each page's ``best`` rule so far wherever one shard of the rules has a better one."""
+
+    def in_shard(rule: Column) -> Column:
+        return F.pmod(F.hash(rule["host"], rule["path"]), F.lit(n_shards)) == shard
+
+    own_rules = rules.select(F.struct("*").alias("rule")).where(in_shard(F.col("rule")))
+    listed = own_rules.select(_key(F.col("rule")).alias("key")).select("key.*")
+    asking = pages.withColumn("possible", F.filter(possible, in_shard))
+    keys = F.transform("possible", _key)
+    cascade = build_cascade(listed, asking.select(F.inline(keys)))
+
+    fitting = F.filter("possible", lambda _, place: F.col("listed")[place])
+    return (
+        asking.withColumn("listed", _probe(keys, cascade))
+        .withColumn("best", F.greatest("best", F.array_max(fitting)))
+        .select(*pages.columns)
+    )
+
+
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
@@ -91,30 +121,25 @@ def judge_urls(
     ).where((F.col("host") != "") & F.col("verdict").isNotNull())
     if odd := rules.where(~F.col("verdict").isin(ALLOW, BLOCK)).first():
         raise ValueError(f"a verdict must be {ALLOW} or {BLOCK}, not {odd.verdict}")
-    max_labels, shapes = rules.agg(
-        F.max(F.size(F.split("host", r"\."))), F.collect_set(F.struct(F.length("path"), "verdict"))
+    n_rules, max_labels, shapes = rules.agg(
+        F.count("*"),
+        F.max(F.size(F.split("host", r"\."))),
+        F.collect_set(F.struct(F.length("path"), "verdict")),
     ).first()
+    n_shards = max(1, math.ceil(n_rules / RULES_PER_CASCADE))
+    possible = _possible_rules(max_labels or 1, sorted(shapes))
 
     url = F.col(url_col).cast("string")
-    parsed = (
-        pages.select(F.col(id_col).alias("page_id"), url.alias("url"))
-        .withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-        .withColumn("labels", F.split("host", r"\."))
-        .withColumn("possible", _possible_rules(max_labels or 1, sorted(shapes)))
-    )
-    keys = F.transform("possible", _key)
-    listed = rules.select(_key(F.struct("*")).alias("key")).select("key.*")
-    cascade = build_cascade(listed, parsed.select(F.inline(keys)))
-
-    fitting = F.filter("possible", lambda _, place: F.col("listed")[place])
-    return (
-        parsed.withColumn("listed", _probe(keys, cascade))
-        .withColumn("best", F.array_max(fitting))
-        .select(
-            "page_id",
-            "host",
-            "path",
-            F.concat("best.host", "best.path").alias("rule"),
-            F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
-        )
+    judged = pages.select(
+        F.col(id_col).alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path")
+    ).withColumns({"labels": F.split("host", r"\."), "best": F.lit(None)})
+    for shard in range(n_shards):
+        # Staging between the shards means that no task holds more than one cascade.
+        judged = _pass_shard(stage(judged) if shard else judged, rules, possible, shard, n_shards)
+    return judged.select(
+        "page_id",
+        "host",
+        "path",
+        F.concat("best.host", "best.path").alias("rule"),
+        F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
     )

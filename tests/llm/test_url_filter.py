@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.llm import bloom_cascade
+from starsift.llm import bloom_cascade, url_filter
 from starsift.llm.url_filter import judge_urls
 from starsift.sources.tables import local_table
 from tests.comparing import assert_same_rows
@@ -55,6 +55,22 @@ def test_the_longest_rule_wins_and_pages_are_not_joined(spark, capsys):
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_a_list_too_long_for_one_cascade_is_applied_whole(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "RULES_PER_CASCADE", 20)
+    sites = [(f"s{n}.org", "/", "allow") for n in range(0, 60, 2)]
+    folders = [(f"s{n}.org", "/private/", "block") for n in range(0, 60, 3)]
+    urls = [(n, f"x://www.s{n}.org/private/a") for n in range(60)]
+    judged = judge_urls(
+        pages(spark, *urls, (60, None)), rules(spark, ("org", "/", "block"), *sites, *folders)
+    )
+    expected = {n: ("org/", "block") for n in range(60)} | {60: (None, "allow")}
+    expected |= {n: (f"s{n}.org/", "allow") for n in range(0, 60, 2)}
+    expected |= {n: (f"s{n}.org/private/", "block") for n in range(0, 60, 3)}
+    assert_same_rows(
+        judged.select("page_id", "rule", "verdict"), [(n, *rest) for n, rest in expected.items()]
+    )
+
+
 def test_without_rules_every_page_gets_the_default(spark):
     judged = judge_urls(pages(spark, (1, "x://a.org/b")), rules(spark), default="block")
     assert judged.collect() == [(1, "a.org", "/b", None, "block")]
