@@ -55,6 +55,18 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the folders directly in a folder; none if there is no folder."""
+    file_system, location = locate(spark, folder)
+    if not file_system.isDirectory(location):
+        return []
+    # Asking the JVM about each entry is slow, and a folder of files alone is spared that.
+    if file_system.getContentSummary(location).getDirectoryCount() == 1:
+        return []
+    entries = file_system.listStatus(location)
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
 class NumberedRecords:
     """Short texts in a folder, numbered from 1 without gaps. Each shows only once it is whole.
 

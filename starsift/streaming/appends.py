@@ -26,7 +26,8 @@ def ingest_files(
     """Load each review file that lands in a folder once, with its ``file_name`` on every row.
 
     Files must land whole, since not even a name that starts with ``_`` or ``.`` is passed over.
-    Their lines may end in LF or in CRLF. See ``read_ingested``.
+    Subfolders are read too, unless their own name starts that way. Lines may end in LF or in CRLF.
+    See ``read_ingested``.
     """
     source, batches = Landing(spark, landing, join_path(table, "copies")), Versions(spark, table)
 

@@ -1,19 +1,22 @@
 """The stream of all lines that land in a folder, including those of files with hidden names.
 
 Spark's file source passes over names that start with ``_`` or ``.``. Such files are copied under
-plain names into a second folder, which the stream reads as well.
+plain names into a second folder, which the stream reads as well. A subfolder with such a name, like
+``_temporary``, is where writers keep unfinished files, so what lies there has not landed yet.
 """
 
 import logging
 import threading
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.sources.folders import list_files, literal_path, locate
-from starsift.sources.lines import copy_name, copy_visibly, scan_copies, scan_files
+from starsift.sources.folders import join_path, list_files, list_folders, literal_path, locate
+from starsift.sources.lines import copy_name, copy_visibly, is_hidden, scan_copies, scan_files
 from starsift.streaming.runtime import stream_reader
 
 logger = logging.getLogger(__name__)
@@ -21,6 +24,11 @@ logger = logging.getLogger(__name__)
 POLL_SECONDS = 5
 
 
+def _is_passed_over(name: str) -> bool:
+    """Spark does read a hidden name that could be a partition's."""
+    return is_hidden(name) and not (name.startswith("_") and "=" in name)
+
+
 @dataclass(frozen=True)
 class Landing:
     """A ``folder`` that files land in whole, and a lasting one for ``copies`` of hidden ones."""
@@ -29,22 +37,32 @@ class Landing:
     folder: str
     copies: str
 
+    def _hidden_files(self, prefix: str = "") -> Iterator[str]:
+        """The paths within the folder of the files that have landed unseen by Spark."""
+        folder = join_path(self.folder, prefix)
+        for name in list_files(self.spark, folder, "[_.]*"):
+            # Hadoop gives this ending to a file that it is still writing.
+            if _is_passed_over(name) and not name.endswith("._COPYING_"):
+                yield prefix + name
+        for name in list_folders(self.spark, folder):
+            if not _is_passed_over(name):
+                yield from self._hidden_files(f"{prefix}{name}/")
+
     def copy_hidden_files(self) -> None:
         """Copy the hidden files that have no copy yet."""
         file_system, location = locate(self.spark, self.copies)
         file_system.mkdirs(location)
         copied = set(list_files(self.spark, self.copies))
-        for name in list_files(self.spark, self.folder, "[_.]*"):
-            # Spark does read a name that could be a partition's, and Hadoop is still writing these.
-            needs_no_copy = name.startswith("_") and "=" in name or name.endswith("._COPYING_")
-            if not needs_no_copy and copy_name(name) not in copied:
+        for name in self._hidden_files():
+            if copy_name(name) not in copied:
                 copy_visibly(self.spark, self.folder, name, self.copies)
 
     def scan(self, files_per_batch: int | None = None) -> DataFrame:
         """The stream of raw lines. A batch holds whole files."""
         self.copy_hidden_files()
         plain = scan_files(stream_reader(self.spark, files_per_batch), literal_path(self.folder))
-        return plain.union(scan_copies(stream_reader(self.spark, files_per_batch), self.copies))
+        hidden = scan_copies(stream_reader(self.spark, files_per_batch), self.copies)
+        return plain.union(hidden.withColumn("file_name", F.substring_index("file_name", "/", -1)))
 
     def watch(self, query: StreamingQuery) -> None:
         """Go on copying hidden files for as long as a query runs."""
