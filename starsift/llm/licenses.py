@@ -1,14 +1,14 @@
 """Find licence wordings through a positional index of rare words, with Spark SQL functions alone.
 
-Each template is indexed under its anchors: the words with the highest inverse document frequency in
-the corpus, each with its offset. A document looks up only such words. Every posting that it finds
-votes for the place where the template would start, and where enough votes agree, the template's key
-phrases are verified against the words around that place.
+A match needs all of its template's key phrases, so it holds their rarest word in the corpus: the
+template's anchor. A document therefore misses nothing by looking up only anchors. Around each one,
+every start at which the key phrases verify is scored with all of the template's words.
 """
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +21,14 @@ from starsift.sources.tables import local_table
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-MAX_ANCHORS = 8
 # How many words a key phrase may lie outside the stretch that its template would take unedited.
 SLACK_WORDS = 8
 MAX_TEMPLATE_WORDS = 200_000
 
 POSTING_SCHEMA = (
-    "word string, template int, offset int, share double, "
-    "label string, length int, slack int, key_phrases array<string>"
+    "word string, template int, offset int, phrase string, n_before int, n_after int, "
+    "label string, wording array<string>, shares array<double>, slack int, "
+    "key_phrases array<string>"
 )
 
 
@@ -36,25 +36,30 @@ def _words(text: str) -> list[str]:
     return re.findall(WORD, text.encode().lower().decode())
 
 
-def _inverse_frequencies(words: DataFrame, vocabulary: Sequence[str]) -> dict[str, float]:
-    """The smoothed IDF of each template word over all documents."""
+def _document_counts(words: DataFrame, vocabulary: Sequence[str]) -> Counter:
+    """How many documents hold each template word, and under None how many there are in all."""
     known = F.array_distinct(F.filter("words", lambda word: word.isin(vocabulary)))
     # Every document also yields one null, whose count is the number of documents.
     listed = words.select(F.explode(F.array_append(known, F.lit(None))).alias("word"))
-    counts = dict(listed.groupBy("word").count().collect())
-    n_documents = counts.get(None, 0)
-    return {w: 1 + math.log((n_documents + 1) / (counts.get(w, 0) + 1)) for w in vocabulary}
+    return Counter(dict(listed.groupBy("word").count().collect()))
 
 
-def _postings(number: int, template: Template, idf: Mapping[str, float]) -> list[tuple]:
-    """A row for each anchor of a template, with its share of the anchors' weight."""
+def _weight(word: str, counts: Counter) -> float:
+    """The smoothed IDF. A word in no document weighs least, however large the corpus grows."""
+    return 1 + math.log((counts[None] + 1) / (counts[word] + 1)) if counts[word] else 1.0
+
+
+def _posting(number: int, template: Template, counts: Counter) -> tuple:
+    """A template under its anchor, with the anchor's phrase and each word's share of the weight."""
     words = _words(template.text)
-    n_anchors = min(MAX_ANCHORS, math.ceil(len(words) / 2))
-    anchors = sorted(range(len(words)), key=lambda offset: -idf[words[offset]])[:n_anchors]
-    weight = sum(idf[words[offset]] for offset in anchors)
-    phrases = [" ".join(_words(phrase)) for phrase in template.key_phrases or [template.text]]
-    details = (template.label, len(words), SLACK_WORDS if template.key_phrases else 0, phrases)
-    return [(words[at], number, at, idf[words[at]] / weight, *details) for at in anchors]
+    phrases = [_words(phrase) for phrase in template.key_phrases or [template.text]]
+    _, at, own = min((counts[w], at, phrase) for phrase in phrases for at, w in enumerate(phrase))
+    first = next((n for n in range(len(words)) if words[n : n + len(own)] == own), 0)
+    anchor = (own[at], number, first + at, " ".join(own), at, len(own) - at - 1)
+    total = sum(_weight(word, counts) for word in words)
+    shares = [_weight(word, counts) / total for word in words]
+    slack = SLACK_WORDS if template.key_phrases else 0
+    return *anchor, template.label, words, shares, slack, list(map(" ".join, phrases))
 
 
 def _anchor_hits(words: DataFrame, anchors: Sequence[str], reach: int) -> DataFrame:
@@ -78,11 +83,44 @@ def _anchor_hits(words: DataFrame, anchors: Sequence[str], reach: int) -> DataFr
     )
 
 
+def _best_match() -> Column:
+    """The best fit of a posting's template around a hit of its anchor; null if none verifies."""
+    place, offset, slack = F.col("place"), F.col("offset"), F.col("slack")
+    length = F.size("wording")
+    phrase_start, phrase_end = place - F.col("n_before"), place + F.col("n_after") + 1
+    earliest, latest = phrase_end - length - slack, phrase_start + slack
+
+    def stands_at(word: Column, position: Column) -> Column:
+        return F.get("context", position - F.col("context_start")).eqNullSafe(word)
+
+    def lie_within(phrases: Column, first: Column, end: Column) -> Column:
+        first = F.greatest(first, "context_start")
+        around = F.slice("context", first - F.col("context_start") + 1, end - first)
+        passage = F.concat_ws(" ", F.lit(""), around, F.lit(""))
+        return F.forall(phrases, lambda p: passage.contains(F.concat(F.lit(" "), p, F.lit(" "))))
+
+    def verifies(start: Column) -> Column:
+        return lie_within(F.col("key_phrases"), start - slack, start + length + slack)
+
+    def fit(start: Column) -> Column:
+        votes = F.filter("shares", lambda _, at: stands_at(F.col("wording")[at], start + at))
+        score = F.round(F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote), 9)
+        # A start that suits another hit comes last, so that a notice does not hide its neighbour.
+        is_own = (start + offset == place) | ~stands_at(F.col("word"), start + offset)
+        match = F.struct(
+            F.greatest(start, F.lit(0)).alias("start"), "template", "label", score.alias("score")
+        )
+        return F.when(F.size(votes) > 0, F.struct(is_own, score, -start, match.alias("match")))
+
+    fits = F.transform(F.filter(F.sequence(earliest, latest), verifies), fit)
+    in_phrase = lie_within(F.array("phrase"), phrase_start, phrase_end)
+    return F.when(place.isNotNull() & in_phrase, F.array_max(fits)["match"])
+
+
 def scan_licenses(
     documents: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
     *,
-    min_share: float = 0.3,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -90,9 +128,10 @@ def scan_licenses(
 
     Words are lower-cased runs of ASCII letters, digits and non-ASCII characters. A match gives the
     ``start`` word, the ``template``'s number, its ``label`` and a ``score``: the share of its
-    anchors' weight that is in place, at least ``min_share``. ``labels`` lists the distinct labels
-    in order, and ``score`` is that of the best match, or 0. Matches may overlap, and ties are all
-    listed.
+    words' IDF weight that is in place. The key phrases alone decide whether a template matches, so
+    a document's labels do not depend on the other documents. ``labels`` lists the distinct labels
+    in order, and ``score`` is that of the best match, or 0. Matches may overlap. An edited notice
+    is listed at the start that scores best, the first of them in a tie.
 
     A null or empty text has no words, and a long one is scanned whole. Repeated rows give one row.
     Rows without an id and extra columns are ignored, and an empty table gives no rows.
@@ -103,33 +142,17 @@ def scan_licenses(
     words = spread(id_and_text(documents, id_col, text_col)).select(
         "doc_id", F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), 0).alias("words")
     )
-    idf = _inverse_frequencies(words, sorted(set().union(*spelled)))
-    postings = [row for entry in enumerate(templates) for row in _postings(*entry, idf)]
+    counts = _document_counts(words, sorted(set().union(*spelled)))
+    postings = [_posting(*entry, counts) for entry in enumerate(templates)]
     index = F.broadcast(local_table(documents.sparkSession, postings, POSTING_SCHEMA))
-    reach = max(map(len, spelled)) + SLACK_WORDS
-
-    start = F.col("place") - F.col("offset")
-    first = start - F.col("slack") - F.col("context_start")
-    first, end = F.greatest(first, F.lit(0)), first + F.col("length") + 2 * F.col("slack")
-    around = F.slice("context", first + 1, end - first)
-    passage = F.concat_ws(" ", F.lit(""), around, F.lit(""))
-    verified = F.forall(
-        "key_phrases", lambda phrase: passage.contains(F.concat(F.lit(" "), phrase, F.lit(" ")))
-    )
-    # A set of votes, not a sum, so that a repeated row does not vote twice.
-    votes = F.sort_array(F.collect_set(F.struct("offset", "share")))
-    share = F.round(F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote["share"]), 9)
-    candidates = (
+    reach = max(map(len, spelled)) + 2 * SLACK_WORDS
+    return (
         _anchor_hits(words, sorted({row[0] for row in postings}), reach)
         .join(index, "word", "left")
-        .groupBy("doc_id", "n_words", start.alias("start"), "template", "label")
-        .agg(share.alias("score"), F.bool_and(verified).alias("verified"))
-    )
-    holds = F.col("verified") & (F.col("score") >= min_share)
-    match = F.struct(F.greatest("start", F.lit(0)).alias("start"), "template", "label", "score")
-    return (
-        candidates.groupBy("doc_id", F.col("n_words").cast("long").alias("n_words"))
-        .agg(F.sort_array(F.collect_list(F.when(holds, match))).alias("matches"))
+        .select("doc_id", F.col("n_words").cast("long"), _best_match().alias("match"))
+        .groupBy("doc_id", "n_words")
+        # A set, so that a repeated row does not list its matches twice.
+        .agg(F.sort_array(F.collect_set("match")).alias("matches"))
         .withColumn("labels", F.sort_array(F.array_distinct("matches.label")))
         .withColumn("score", F.zeroifnull(F.array_max("matches.score")))
     )

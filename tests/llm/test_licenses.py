@@ -37,6 +37,21 @@ def test_a_notice_may_be_edited_but_needs_its_key_phrases(spark):
     assert (paid.labels, paid.score) == (reversed_.labels, reversed_.score) == ([], 0)
 
 
+def test_a_shortened_notice_keeps_its_label_when_a_third_of_the_rows_hold_it(spark):
+    short = "Permission is hereby granted, free of charge, to any person obtaining a copy"
+    texts = [prose(n, 10) if n % 3 else short for n in range(300)]
+    for others in ([], ["this software and associated documentation files"]):
+        rows = sorted(scan_licenses(documents(spark, texts + others)).collect())
+        assert [row.labels for row in rows[:300]] == [["mit"], [], []] * 100
+
+
+def test_key_phrases_suffice_even_right_after_a_whole_notice(spark):
+    texts = [f"{t.text} {' '.join(t.key_phrases)}" for t in NOTICES]
+    for row in scan_licenses(documents(spark, texts), NOTICES).collect():
+        whole, shortened = (match.score for match in row.matches if match.template == row.doc_id)
+        assert 0 < shortened < whole == 1
+
+
 def test_a_long_text_with_many_mentions_is_scanned_whole(spark):
     text = f"{prose('filler', 48)} MIT license " * 10_000
     (row,) = scan_licenses(documents(spark, [text])).collect()
