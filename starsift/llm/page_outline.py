@@ -32,8 +32,6 @@ ENDS_SIBLING = {
 
 # Deeper elements share their ancestor's node, which bounds the recursion over trees.
 MAX_DEPTH = 100
-# Beyond this many children, containers too share a node per kind, which keeps matching cheap.
-MAX_APART = 50
 
 
 class Node:
@@ -102,7 +100,7 @@ class _OutlineParser(HTMLParser):
         if node is None:
             node = Node(tag, hints)
             parent.children.append(node)
-            if tag in PROSE or len(parent.children) > MAX_APART:
+            if tag in PROSE:
                 parent.shared[tag, hints], node.repeats = node, True
         self._open.append((tag, node))
         self._n_open[tag] += 1

@@ -6,9 +6,12 @@ the most unlinked text over all pages is the article. Adverts, menus and comment
 markup that declares them as such is believed.
 """
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
+import numpy as np
+
 from starsift.llm.page_outline import PROSE, Block, Node
 
 # Elements, and words of a class, id or role, that mark the furniture around an article.
@@ -26,6 +29,8 @@ MIN_PAGES_FOR_BOX = 2
 MIN_PAGES_FOR_PROSE = 8
 # The search for the article descends into a part that holds this share of the varying text.
 DOMINANT_SHARE = 0.6
+# From this many pairs of siblings on, arrays find the same matching faster than a loop.
+MIN_PAIRS_FOR_ARRAYS = 400
 
 
 class Slot:
@@ -41,10 +46,48 @@ class Slot:
 Alignment = dict[Node, Slot]
 
 
+def _shape(tree: Slot | Node) -> tuple:
+    return tree.tag, tree.hints, *map(_shape, tree.children)
+
+
+def _match_many(slots: Sequence[Slot], nodes: Sequence[Node]) -> Iterator[Alignment]:
+    """The parts of the largest matching of two long lists of siblings, compared shape by shape."""
+    slot_shapes, node_shapes = list(map(_shape, slots)), list(map(_shape, nodes))
+    if slot_shapes[: len(nodes)] == node_shapes:
+        yield from map(match_trees, slots, nodes)
+        return
+    examples = dict(zip(node_shapes, nodes))
+    numbers = {shape: number for number, shape in enumerate(examples)}
+    kinds = np.array([numbers[shape] for shape in node_shapes])
+    sizes, kept, gains, above = {}, {}, [], np.zeros(len(nodes) + 1, np.int32)
+    for slot, shape in zip(slots, slot_shapes):
+        if shape not in sizes:
+            parts = [match_trees(slot, node) for node in examples.values()]
+            # Matching the largest part again would double the work at every level of nesting.
+            sizes[shape], kept[slot] = np.int32(list(map(len, parts))), max(parts, key=len)
+        row = above.copy()
+        np.maximum.accumulate(np.maximum(above[1:], above[:-1] + sizes[shape][kinds]), out=row[1:])
+        # Two bits a cell lead back through the table: whether it needs its node, and its slot.
+        gains.append(zlib.compress(np.packbits([row[1:] > row[:-1], row[1:] > above[1:]]), 1))
+        above = row
+    end = len(nodes)
+    for slot, packed in zip(reversed(slots), reversed(gains)):
+        bits = np.unpackbits(np.frombuffer(zlib.decompress(packed), np.uint8)).tobytes()
+        end = bits.rfind(1, 0, end) + 1
+        if end and bits[len(nodes) + end - 1]:
+            end -= 1
+            yield kept[slot] if nodes[end] in kept.get(slot, ()) else match_trees(slot, nodes[end])
+
+
 def match_trees(slot: Slot, node: Node) -> Alignment:
     """The largest matching of two trees that keeps ancestors and the order of siblings."""
     if slot.tag != node.tag or (slot.hints != node.hints and slot.hints.isdisjoint(node.hints)):
         return {}
+    matching = {node: slot}
+    if len(slot.children) * len(node.children) >= MIN_PAIRS_FOR_ARRAYS:
+        for part in _match_many(slot.children, node.children):
+            matching.update(part)
+        return matching
     # Each cell holds the size of the best matching so far and a linked list of its parts.
     above = [(0, None)] * (len(node.children) + 1)
     for slot_child in slot.children:
@@ -57,7 +100,7 @@ def match_trees(slot: Slot, node: Node) -> Alignment:
                     best = size + len(part), (part, earlier)
             row.append(best)
         above = row
-    matching, parts = {node: slot}, above[-1][1]
+    parts = above[-1][1]
     while parts:
         part, parts = parts
         matching.update(part)

@@ -1,11 +1,12 @@
 """All sites and pages here are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
 
-from starsift.llm import queries
+from starsift.llm import queries, wrappers
 from starsift.llm.html_extraction import extract_main_text
 from starsift.llm.page_outline import outline
 from starsift.llm.wrappers import articles
@@ -70,6 +71,33 @@ def test_pages_with_thousands_of_boxes_are_read_whole():
     assert articles(pages) == ["\n".join(own) for own in blocks]
 
 
+@pytest.mark.parametrize("n_boxes", [40, 60, 600])
+@pytest.mark.parametrize("box", ["<div><a href='/'>{}</a></div>", "<div>{}</div>"])
+def test_the_number_of_boxes_beside_an_article_does_not_change_it(n_boxes, box):
+    bodies = [prose(n, 2000) for n in range(10)]
+    boxes = [[box.format(prose((n, at), 1)) for at in range(n_boxes + n)] for n in range(10)]
+    sources = [f"{''.join(own)}<div><p>{body}</div>" for own, body in zip(boxes, bodies)]
+    assert articles(list(map(outline, sources))) == bodies
+
+
+def test_arrays_and_the_loop_find_the_same_matching(monkeypatch):
+    chance = random.Random(0)
+    tags = ["<div>", "<div class='a'>", "<div class='a b'>", "<p>", *["</div>"] * 4]
+
+    def as_slot(node):
+        slot = wrappers.Slot(node)
+        slot.children = list(map(as_slot, node.children))
+        return slot
+
+    for _ in range(200):
+        first, second = (outline("".join(chance.choices(tags, k=80))) for _ in range(2))
+        root, found = as_slot(first), []
+        for n_pairs in (1, 10**9):
+            monkeypatch.setattr(wrappers, "MIN_PAIRS_FOR_ARRAYS", n_pairs)
+            found.append(wrappers.match_trees(root, second))
+        assert found[0] == found[1]
+
+
 def test_references_are_decoded_and_white_space_is_collapsed():
     source = (
         "<title>T</title><script>'</p>'</script><article><p> A&amp;B \n <b>bo</b>ld&#33;<!-- c -->"
