@@ -1,9 +1,12 @@
 """Extract the main text of web pages with wrappers that are induced from pages of the same host."""
 
+import pickle
 from collections.abc import Iterable, Iterator
 from functools import partial
+from hashlib import sha256
 from itertools import groupby
 from operator import itemgetter
+from tempfile import SpooledTemporaryFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,38 +14,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starsift.llm.batches import ROW_OVERHEAD_BYTES, in_chunks
-from starsift.llm.page_outline import outline
+from starsift.llm.page_outline import Node, outline
 from starsift.llm.url_filter import host_of
-from starsift.llm.wrappers import articles
+from starsift.llm.wrappers import Wrapper, articles
 from starsift.plans.joins import look_up, row_bytes
 from starsift.plans.staging import stage
 
 MAX_CHARS_AT_ONCE = 8 * 2**20
 
+# Rows that have a digest in place of their HTML, and the tree for each digest.
+Piece = tuple[list[dict], dict[bytes, Node]]
 
-def _page_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """The pages of each host and salt, cut further wherever they would not fit in memory."""
-    rows = (row for chunk in in_chunks(batches, "html") for row in chunk.to_pylist())
-    for _, pages in groupby(rows, itemgetter("host", "salt")):
-        group, n_chars = [], 0
-        for page in pages:
-            if n_chars >= MAX_CHARS_AT_ONCE:
-                yield group
-                group, n_chars = [], 0
-            group.append(page)
-            n_chars += len(page["html"]) + ROW_OVERHEAD_BYTES
-        yield group
+
+def _pieces(pages: Iterable[dict]) -> Iterator[Piece]:
+    """Parse pages, as many at a time as fit in memory."""
+    rows, trees, n_chars = [], {}, 0
+    for page in pages:
+        if n_chars >= MAX_CHARS_AT_ONCE:
+            yield rows, trees
+            rows, trees, n_chars = [], {}, 0
+        digest = sha256(page["html"].encode()).digest()
+        if digest not in trees:
+            trees[digest] = outline(page["html"])
+        rows.append(page | {"html": digest})
+        n_chars += len(page["html"]) + ROW_OVERHEAD_BYTES
+    yield rows, trees
+
+
+def _read_alone(pieces: Iterable[Piece]) -> Iterator[tuple[list[dict], dict[bytes, str]]]:
+    for rows, trees in pieces:
+        yield rows, {digest: articles([tree])[0] for digest, tree in trees.items()}
+
+
+def _read_together(pieces: Iterable[Piece]) -> Iterator[tuple[list[dict], dict[bytes, str]]]:
+    """Read all pieces with one wrapper. While it learns, all but the last wait on local disk."""
+    wrapper, last, n_waiting = Wrapper(), None, 0
+    with SpooledTemporaryFile(MAX_CHARS_AT_ONCE) as waiting:
+        for rows, trees in pieces:
+            if last:
+                pickle.dump(last, waiting)
+                n_waiting += 1
+            last = rows, trees
+            for entry in trees.items():
+                wrapper.learn(*entry)
+
+        def replay() -> Iterator[Piece]:
+            waiting.seek(0)
+            yield from (pickle.load(waiting) for _ in range(n_waiting))
+            yield last
+
+        for _, trees in replay():
+            for entry in trees.items():
+                wrapper.weigh(*entry)
+        for rows, trees in replay():
+            yield rows, {digest: wrapper.main_text(digest, tree) for digest, tree in trees.items()}
 
 
 def _extract_partition(
     batches: Iterable[pa.RecordBatch], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    for group in _page_groups(batches):
-        trees = {html: outline(html) for html in dict.fromkeys(page["html"] for page in group)}
-        sites = [[*trees.values()]] if group[0]["host"] else [[tree] for tree in trees.values()]
-        texts = dict(zip(trees, (text for site in sites for text in articles(site))))
-        rows = [page | {"text": texts[page["html"]]} for page in group]
-        yield pa.RecordBatch.from_pylist(rows, schema)
+    pages = (row for chunk in in_chunks(batches, "html") for row in chunk.to_pylist())
+    for (host, _), group in groupby(pages, itemgetter("host", "salt")):
+        read = _read_together if host else _read_alone
+        for rows, texts in read(_pieces(group)):
+            found = [row | {"text": texts[row["html"]]} for row in rows]
+            yield pa.RecordBatch.from_pylist(found, schema)
 
 
 def extract_main_text(
@@ -56,7 +92,7 @@ def extract_main_text(
     """Each page's ``page_id`` and ``url``, and the ``text`` of its article, one block per line.
 
     A host's pages are salted into groups of about ``pages_per_wrapper``, and each group induces its
-    own wrapper. So every page is aligned with others, and a large host is shared by many tasks.
+    own wrapper from all its pages, however long they are. A large host is so shared by many tasks.
 
     Null or empty HTML gives an empty text, and long or broken HTML is read whole. A page whose URL
     is null or has no host is judged by its markup alone. Of equally heavy parts, the first is the

@@ -8,7 +8,7 @@ markup that declares them as such is believed.
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 
 import numpy as np
 
@@ -34,12 +34,12 @@ MIN_PAIRS_FOR_ARRAYS = 400
 
 
 class Slot:
-    """A place in a site's layout, with the number of distinct pages that show each text there."""
+    """A place in a site's layout, with how many distinct pages show each hashed text there."""
 
     def __init__(self, node: Node):
         self.tag, self.hints = node.tag, node.hints
         self.children: list[Slot] = []
-        self.texts: Counter[str] = Counter()
+        self.texts: Counter[int] = Counter()
         self.weight = 0
 
 
@@ -145,43 +145,65 @@ def _remove_furniture(node: Node, page_size: int, in_article: bool = False) -> N
 
 
 class Wrapper:
-    """What some pages of one site show of its layout. Copies of a page count once as evidence."""
-
-    def __init__(self, pages: Sequence[Node]):
-        root, seen = Slot(Node("body")), set()
+    """What some pages of one site show of its layout. Copies of a page count once as evidence.
+
+    All pages are learned, then all are weighed, and then any can be read. Each comes with a key
+    that its copies share. Only slots and hashes are kept, so the pages need not fit in memory.
+    """
+
+    def __init__(self) -> None:
+        self._root = Slot(Node("body"))
+        self._layouts: dict[Hashable, list[Slot]] = {}
+        self._seen: set[int] = set()
+        self._weighed: set[Hashable] = set()
+        self._n_pages = self._n_varying = self._constant_among_varying = 0
+        # These two describe the page in hand.
         self._slots: Alignment = {}
-        for page in pages:
-            _remove_furniture(page, _text_size(page))
-            alignment = match_trees(root, page)
-            _grow(page, alignment)
-            self._slots.update(alignment)
-            shown = frozenset((slot, b.text) for n, slot in alignment.items() for b in n.blocks)
-            if shown and shown not in seen:
-                seen.add(shown)
-                for slot, text in shown:
-                    slot.texts[text] += 1
-        self._n_pages = len(seen)
-
         self._weights: dict[Node, int] = {}
-        self._constant_among_varying = 0
-        n_varying = sum(map(self._weigh, pages))
-        # Where even the slots that vary hold mostly constant text, the pages are near copies.
-        self._are_near_copies = self._constant_among_varying > n_varying
+
+    def learn(self, key: Hashable, page: Node) -> None:
+        """Strip a page of its furniture, align it with the slots and count its texts."""
+        _remove_furniture(page, _text_size(page))
+        if key in self._layouts:
+            return
+        alignment = match_trees(self._root, page)
+        _grow(page, alignment)
+        self._layouts[key] = [alignment[node] for node in page.walk()]
+        shown = frozenset((slot, hash(b.text)) for n, slot in alignment.items() for b in n.blocks)
+        if shown and hash(shown) not in self._seen:
+            self._seen.add(hash(shown))
+            self._n_pages += 1
+            for slot, text in shown:
+                slot.texts[text] += 1
+
+    def weigh(self, key: Hashable, page: Node) -> None:
+        """Add a page's varying text to the weights of its slots."""
+        if key in self._weighed:
+            return
+        self._weighed.add(key)
+        self._take_up(key, page)
+        for node, weight in self._weights.items():
+            self._slots[node].weight += weight
+            if own := weight - sum(self._weights[child] for child in node.children):
+                self._n_varying += own
+                self._constant_among_varying += sum(b.n_unlinked for b in node.blocks) - own
+
+    @property
+    def _are_near_copies(self) -> bool:
+        """Whether even the slots that vary hold mostly constant text."""
+        return self._constant_among_varying > self._n_varying
+
+    def _take_up(self, key: Hashable, page: Node) -> None:
+        """Note each node's slot, and how much varying, unlinked text lies below it."""
+        self._slots, self._weights = dict(zip(page.walk(), self._layouts[key])), {}
+        for node in reversed(self._slots):
+            own = sum(b.n_unlinked for b in node.blocks if not self._is_constant(node, b))
+            self._weights[node] = own + sum(self._weights[child] for child in node.children)
 
     def _is_constant(self, node: Node, block: Block, min_pages: int = MIN_PAGES_FOR_BOX) -> bool:
-        n_showing = self._slots[node].texts[block.text]
+        n_showing = self._slots[node].texts[hash(block.text)]
         return n_showing >= min_pages and n_showing >= CONSTANT_SHARE * self._n_pages
 
-    def _weigh(self, node: Node) -> int:
-        """Note how much varying, unlinked text lies below each node, and add that to its slot."""
-        weight = sum(b.n_unlinked for b in node.blocks if not self._is_constant(node, b))
-        if weight:
-            self._constant_among_varying += sum(b.n_unlinked for b in node.blocks) - weight
-        weight += sum(map(self._weigh, node.children))
-        self._weights[node] = weight
-        self._slots[node].weight += weight
-        return weight
-
     def _article(self, page: Node) -> Node:
         """The largest declared article, or else the deepest node with the site's varying text."""
         weights = self._weights
@@ -216,8 +238,9 @@ class Wrapper:
             if is_text or self._weights[child] or _holds_title(child):
                 yield from self._content(child, is_text or child.tag == "table")
 
-    def main_text(self, page: Node) -> str:
+    def main_text(self, key: Hashable, page: Node) -> str:
         """The article of one of the pages, a block per line."""
+        self._take_up(key, page)
         article = self._article(page)
         may_be_a_copy = not self._weights[article] and self._n_pages < MIN_PAGES_FOR_PROSE
         if self._are_near_copies or may_be_a_copy:
@@ -229,4 +252,8 @@ class Wrapper:
 
 def articles(pages: Sequence[Node]) -> list[str]:
     """The main text of each of some pages of one site."""
-    return list(map(Wrapper(pages).main_text, pages))
+    wrapper = Wrapper()
+    for step in (wrapper.learn, wrapper.weigh):
+        for entry in enumerate(pages):
+            step(*entry)
+    return [wrapper.main_text(*entry) for entry in enumerate(pages)]

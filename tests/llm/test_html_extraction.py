@@ -4,9 +4,10 @@ import html
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from starsift.llm import queries, wrappers
+from starsift.llm import html_extraction, queries, wrappers
 from starsift.llm.html_extraction import extract_main_text
 from starsift.llm.page_outline import outline
 from starsift.llm.wrappers import articles
@@ -98,6 +99,18 @@ def test_arrays_and_the_loop_find_the_same_matching(monkeypatch):
         assert found[0] == found[1]
 
 
+@pytest.mark.parametrize("layout", ["meaningless names", "bare boxes"])
+@pytest.mark.parametrize("n_chars", [1, 3000])
+def test_pages_that_do_not_fit_in_memory_together_share_a_wrapper(monkeypatch, layout, n_chars):
+    monkeypatch.setattr(html_extraction, "MAX_CHARS_AT_ONCE", n_chars)
+    sources, expected = zip(*(page(layout, n) for n in [*range(10), 3, 3]))
+    rows = [{"host": "a.example", "salt": 0, "html": text + "<div>" * 200} for text in sources]
+    batches = html_extraction._extract_partition(
+        [pa.RecordBatch.from_pylist(rows)], pa.schema({"text": pa.string()})
+    )
+    assert [text for batch in batches for text in batch["text"].to_pylist()] == list(expected)
+
+
 def test_references_are_decoded_and_white_space_is_collapsed():
     source = (
         "<title>T</title><script>'</p>'</script><article><p> A&amp;B \n <b>bo</b>ld&#33;<!-- c -->"
