@@ -205,14 +205,32 @@ class Wrapper:
         return n_showing >= min_pages and n_showing >= CONSTANT_SHARE * self._n_pages
 
     def _article(self, page: Node) -> Node:
-        """The largest declared article, or else the deepest node with the site's varying text."""
-        weights = self._weights
+        """The largest declared article if the slots bear it out, or else the induced one."""
+        induced = self._induced_article(page)
         for tag in ("article", "main"):
             if declared := [node for node in page.walk() if node.tag == tag]:
                 largest = max(declared, key=_text_size)
-                if len(declared) == 1 or 4 * weights[largest] >= weights[page]:
+                if self._is_borne_out(largest, induced, page):
                     return largest
-        node = page
+        return induced
+
+    def _is_borne_out(self, declared: Node, induced: Node, page: Node) -> bool:
+        """Whether a declared element is the article, and not a teaser beside it."""
+        weights, inside = self._weights, set(declared.walk())
+        titles = {node for node in weights if node.tag == "h1" and weights[node]}
+        # Unmarked comments can outweigh an article, but leave it the page's only title.
+        if titles and titles <= inside and weights[declared] > sum(map(weights.get, titles)):
+            return True
+        # Among copies the article hardly varies, so its size has to speak for it.
+        may_be_a_copy = self._are_near_copies or self._n_pages < MIN_PAGES_FOR_PROSE
+        if may_be_a_copy and 2 * _text_size(declared) > _text_size(page):
+            return True
+        lies_elsewhere = inside.isdisjoint(induced.walk())
+        return not lies_elsewhere and 4 * weights[declared] >= weights[page]
+
+    def _induced_article(self, page: Node) -> Node:
+        """The deepest node with the site's varying text."""
+        weights, node = self._weights, page
         while varying := [child for child in node.children if weights[child]]:
             best = max(varying, key=lambda child: self._slots[child].weight)
             others = [child for child in varying if child is not best]

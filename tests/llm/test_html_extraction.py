@@ -111,6 +111,20 @@ def test_pages_that_do_not_fit_in_memory_together_share_a_wrapper(monkeypatch, l
     assert [text for batch in batches for text in batch["text"].to_pylist()] == list(expected)
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+@pytest.mark.parametrize("n_words", [5, 40])
+def test_a_lone_declared_teaser_does_not_displace_the_body(tag, n_words):
+    bodies = [prose(n, 100) for n in range(10)]
+    sources = [f"<{tag}>{prose(body, n_words)}</{tag}><div><p>{body}</div>" for body in bodies]
+    assert articles(list(map(outline, sources))) == bodies
+
+
+def test_a_declared_article_with_the_title_outranks_longer_unmarked_comments():
+    parts = [(prose(n, 5), prose((n, "body"), 30), prose((n, "comment"), 300)) for n in range(10)]
+    sources = ["<article><h1>{}</h1><p>{}</article><div>{}</div>".format(*own) for own in parts]
+    assert articles(list(map(outline, sources))) == ["\n".join(own[:2]) for own in parts]
+
+
 def test_references_are_decoded_and_white_space_is_collapsed():
     source = (
         "<title>T</title><script>'</p>'</script><article><p> A&amp;B \n <b>bo</b>ld&#33;<!-- c -->"
