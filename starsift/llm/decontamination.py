@@ -4,6 +4,9 @@ Each window of an item is a set of shingles, ordered by how rare they are in the
 that may lack k of them must hold one of the rarest k + 1, so only that prefix is indexed. Documents
 probe the index where they are read. A match fixes where the window would have to lie; if the
 document is long enough on both sides, the passage there is compared word by word.
+
+Only a benchmark that is measured to be small is indexed in memory and broadcast. The prefixes of a
+larger one stay a table, which is joined to the documents' shingles.
 """
 
 import math
@@ -15,10 +18,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from starsift.functions.text import ascii_lower
 from starsift.llm.batches import (
     NOT_ALPHANUMERIC,
     ROW_OVERHEAD_BYTES,
@@ -31,11 +35,13 @@ from starsift.llm.batches import (
     slices,
     split_words,
 )
+from starsift.llm.licenses import WORD
 from starsift.llm.tables import id_and_text, in_small_batches
 from starsift.plans.parallelism import spread
+from starsift.plans.staging import Workspace, stage
 
 SHINGLE_WORDS = 3
-# The benchmark is broadcast in blocks of this much text, each with an index ten times as big.
+# A benchmark of up to this much text is broadcast as one block, with an index ten times as big.
 BLOCK_BYTES = 8 * 2**20
 CANDIDATES_AT_ONCE = 100_000
 
@@ -189,18 +195,115 @@ def _match_partition(
         )
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[pa.RecordBatch]:
-    """The items in blocks of bounded size; one empty block if there are none."""
-    schema = to_arrow_schema(benchmark.schema)
-    rows, n_bytes = [], 0
-    for row in benchmark.toLocalIterator():
-        row_bytes = len(row.text.encode()) + ROW_OVERHEAD_BYTES
-        if rows and n_bytes + row_bytes > BLOCK_BYTES:
-            yield pa.RecordBatch.from_pylist(rows, schema)
-            rows, n_bytes = [], 0
-        rows.append(row.asDict())
-        n_bytes += row_bytes
-    yield pa.RecordBatch.from_pylist(rows, schema)
+def _broadcast_matches(
+    texts: DataFrame, benchmark: DataFrame, window_words: int, min_containment: float
+) -> DataFrame:
+    """Each text's hits in a small benchmark, found where the text is read."""
+    context = texts.sparkSession.sparkContext
+    rows = [row.asDict() for row in benchmark.collect()]
+    block = pa.RecordBatch.from_pylist(rows, to_arrow_schema(benchmark.schema))
+    items = _read_items(block, window_words)
+    shared = context.broadcast(tuple(items))
+    ranks = _rarity_ranks(texts, shared, len(items.shingles))
+    prefixes = _index_prefixes(items, ranks, window_words, min_containment)
+    index = context.broadcast(list(map(tuple, prefixes)))
+    id_type = benchmark.schema["item_id"].dataType.simpleString()
+    schema = f"doc_id long, n_words long, hit_words array<long>, item_ids array<{id_type}>"
+    return texts.mapInArrow(partial(_match_partition, shared=shared, index=index), schema)
+
+
+def _with_words(texts: DataFrame, key: str) -> DataFrame:
+    words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), 0)
+    return texts.select(key, words.alias("words"))
+
+
+def _shingle_hashes(width: Column) -> Column:
+    """The hash of every run of ``width`` of the ``words``."""
+
+    def shingle(_: Column, start: Column) -> Column:
+        return F.xxhash64(
+            *(F.when(width > n, F.get("words", start + n)) for n in range(SHINGLE_WORDS))
+        )
+
+    n_shingles = F.greatest(F.size("words") - width + 1, F.lit(0))
+    return F.slice(F.transform("words", shingle), 1, n_shingles)
+
+
+def _prefix_table(items: DataFrame, counts: DataFrame, min_containment: float) -> DataFrame:
+    """A row for each of the rarest shingles of each window, unless no document holds it."""
+    counted = (
+        items.select("item", F.posexplode("shingles").alias("place", "shingle"))
+        .join(counts, "shingle", "left")
+        .groupBy("item")
+        .agg(F.collect_list(F.struct("place", F.zeroifnull("n").alias("n"))).alias("placed"))
+        .select("item", F.sort_array("placed")["n"].alias("counts"))
+    )
+    length = F.col("length")
+    size = length - F.col("width") + 1
+    min_overlap = F.greatest(F.ceil(F.round(size * float(min_containment), 9)), F.lit(1))
+
+    def postings(start: Column) -> Column:
+        def counted_at(offset: Column) -> Column:
+            n, shingle = (F.col(name)[start + offset] for name in ("counts", "shingles"))
+            return F.struct(n.alias("n"), offset.alias("offset"), shingle.alias("shingle"))
+
+        by_rarity = F.sort_array(F.transform(F.sequence(F.lit(0), size - 1), counted_at))
+        prefix = F.slice(by_rarity, 1, (size - min_overlap + 1).cast("int"))
+        window = F.transform(F.sequence(start, start + length - 1), lambda n: F.col("words")[n])
+        return F.struct(window.alias("window"), prefix.alias("prefix"))
+
+    windows = F.transform(F.sequence(F.lit(0), F.size("words") - length), postings)
+    return (
+        items.join(counted, "item")
+        .select("item_id", "width", min_overlap.alias("min_overlap"), F.inline(windows))
+        .select("item_id", "width", "min_overlap", "window", F.inline("prefix"))
+        .where(F.col("n") > 0)
+    )
+
+
+def _joined_matches(
+    texts: DataFrame, benchmark: DataFrame, window_words: int, min_containment: float
+) -> DataFrame:
+    """A row for each occurrence of a window, or one for a text without any, found by joins."""
+    documents = _with_words(texts, "doc_id")
+    with Workspace(texts.sparkSession) as work:
+        items = work.stage(
+            _with_words(spread(benchmark), "item_id")
+            .where(F.size("words") > 0)
+            .withColumn("item", F.monotonically_increasing_id())
+            .withColumn("length", F.least(F.size("words"), F.lit(window_words)))
+            .withColumn("width", F.least("length", F.lit(SHINGLE_WORDS)))
+            .withColumn("shingles", _shingle_hashes(F.col("width")))
+        )
+        widths = [row.width for row in items.select("width").distinct().collect()]
+        hashes = (_shingle_hashes(F.lit(width)) for width in widths or [SHINGLE_WORDS])
+        placed = (F.posexplode(each).alias("place", "shingle") for each in hashes)
+        shingles = reduce(DataFrame.union, (documents.select("doc_id", each) for each in placed))
+        counts = shingles.groupBy("shingle").agg(F.count("*").alias("n"))
+        prefixes = stage(_prefix_table(items, counts, min_containment))
+
+    # Compressed, the prefixes can look small enough to broadcast when they are not.
+    candidates = shingles.join(prefixes.hint("merge"), "shingle").select(
+        F.col("doc_id").alias("holder"),
+        (F.col("place") - F.col("offset")).alias("start"),
+        *("item_id", "width", "min_overlap", "window"),
+    )
+    start, length, width = F.col("start"), F.size("window"), F.col("width")
+
+    def in_place(offset: Column) -> Column:
+        span = F.sequence(offset, offset + width - 1)
+        return F.forall(span, lambda n: F.get("words", start + n) == F.col("window")[n])
+
+    overlap = F.size(F.filter(F.sequence(F.lit(0), length - width), in_place))
+    fits = (start >= 0) & (start + length <= F.size("words"))
+    holds = (F.col("doc_id") == F.col("holder")) & fits & (overlap >= F.col("min_overlap"))
+    hits = F.sequence(start, start + length - 1).cast("array<long>")
+    return documents.join(candidates.hint("merge"), holds, "left").select(
+        "doc_id",
+        F.size("words").cast("long").alias("n_words"),
+        hits.alias("hit_words"),
+        F.array("item_id").alias("item_ids"),
+    )
 
 
 def find_contamination(
@@ -221,8 +324,9 @@ def find_contamination(
 
     ``hit_words`` lists the positions of the ``n_hit`` words inside occurrences, and ``item_ids``
     the items that they come from. A document is ``contaminated`` if there are hits and they make up
-    at least ``min_hit_percent`` of its ``n_words``. The corpus is read twice per block of the
-    benchmark, and its text is never shuffled.
+    at least ``min_hit_percent`` of its ``n_words``. With a benchmark of up to ``BLOCK_BYTES``, the
+    corpus is read twice and its text is never shuffled. With a larger one, its shingles and words
+    are shuffled, and the number of scans does not grow with the benchmark.
 
     Null and empty texts have no words, and long ones are searched whole. Repeated documents give
     one row, and repeated items are listed once. An item without an id hits words but is not listed.
@@ -230,21 +334,10 @@ def find_contamination(
     """
     if window_words < 1 or not 0 < min_containment <= 1:
         raise ValueError("window_words must be positive, and min_containment above 0 and at most 1")
-    context = documents.sparkSession.sparkContext
     texts = in_small_batches(spread(id_and_text(documents, id_col, text_col)))
     item_texts = benchmark.select("item_id", F.col("text").cast("string")).dropna(subset="text")
-    id_type = item_texts.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id long, n_words long, hit_words array<long>, item_ids array<{id_type}>"
-
-    matches = []
-    for block in _blocks(item_texts):
-        items = _read_items(block, window_words)
-        shared = context.broadcast(tuple(items))
-        ranks = _rarity_ranks(texts, shared, len(items.shingles))
-        prefixes = _index_prefixes(items, ranks, window_words, min_containment)
-        index = context.broadcast(list(map(tuple, prefixes)))
-        match = partial(_match_partition, shared=shared, index=index)
-        matches.append(texts.mapInArrow(match, schema))
+    n_bytes = item_texts.agg(F.sum(F.octet_length("text") + ROW_OVERHEAD_BYTES)).first()[0] or 0
+    find = _broadcast_matches if n_bytes <= BLOCK_BYTES else _joined_matches
 
     merged = (
         F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_set(name))))).alias(name)
@@ -253,7 +346,7 @@ def find_contamination(
     n_hit = F.size("hit_words").cast("long")
     enough = 100 * n_hit >= min_hit_percent * F.col("n_words")
     return (
-        reduce(DataFrame.union, matches)
+        find(texts, item_texts, window_words, min_containment)
         .groupBy("doc_id", "n_words")
         .agg(*merged)
         .withColumns({"n_hit": n_hit, "contaminated": (n_hit > 0) & enough})

@@ -1,3 +1,5 @@
+import pytest
+
 from starsift.llm import decontamination, queries
 from starsift.llm.decontamination import find_contamination
 from starsift.sources.tables import local_table
@@ -18,6 +20,18 @@ def test_a_benchmark_in_several_blocks_gives_the_same_rows(spark, odd_corpus, mo
     assert_matches_sql(found, queries.BENCHMARK_OVERLAP_SQL, odd_corpus)
 
 
+@pytest.mark.parametrize("options", [{"min_containment": 8 / 11}, {"window_words": 2}])
+def test_a_large_benchmark_is_never_indexed_in_one_process(spark, monkeypatch, options):
+    edited = [" ".join([*ITEM[:n], "x", *ITEM[n + 1 :]]) for n in range(13)]
+    texts = documents(spark, [*edited, " ".join(ITEM[1:]), None, prose("long", 30), "Up, down!"])
+    corpus = texts.union(documents(spark, ["down", edited[1]]))
+    items = benchmark(spark, q=" ".join(ITEM), r=prose("long", 40), s="up down", t="down", u="?")
+    expected = find_contamination(corpus, items, **options).collect()
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 100)
+    monkeypatch.delattr(decontamination, "_read_items")
+    assert sorted(find_contamination(corpus, items, **options).collect()) == sorted(expected)
+
+
 def test_a_twentieth_of_the_words_contaminates(spark):
     item = " ".join(ITEM)
     texts = [f"{prose(1, 247)} {item}", f"{item} {prose(2, 248)}", " ".join(reversed(ITEM))]
