@@ -164,7 +164,7 @@ class Adam:
     """The Adam optimiser, working on its own copy of the weights.
 
     After ``EARLY_STEPS``, batches grow and the rate falls. Copies that learn side by side for long
-    thus stay close enough to be averaged.
+    thus stay close enough to be averaged. A step touches only the embeddings of its own inputs.
     """
 
     def __init__(self, weights: Weights, rate: float):
@@ -185,8 +185,18 @@ class Adam:
         self._steps += 1
         rate = self._rate * min(1, EARLY_STEPS / self._steps) ** 0.5
         rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        for name, gradient in gradients(self.weights, windows, targets).items():
-            mean, square = self._means[name], self._squares[name]
+        is_used = np.zeros(len(self.weights["embedding"]), np.bool_)
+        # Padding always counts as used, so that it keeps its number.
+        is_used[windows] = is_used[PADDING] = True
+        used, numbers = np.flatnonzero(is_used), np.empty(len(is_used), np.intp)
+        numbers[used] = np.arange(len(used))
+        tables = self.weights, self._means, self._squares
+        parts = [table | {"embedding": table["embedding"].take(used, axis=0)} for table in tables]
+        weights, means, squares = parts
+        for name, gradient in gradients(weights, numbers.take(windows), targets).items():
+            mean, square = means[name], squares[name]
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            self.weights[name] -= rate * mean / (np.sqrt(square) + 1e-6)
+            weights[name] -= rate * mean / (np.sqrt(square) + 1e-6)
+        for table, part in zip(tables, parts):
+            table["embedding"][used] = part["embedding"]

@@ -34,7 +34,6 @@ from starsift.plans.staging import Workspace, stage
 DEFAULT_TOKENIZER = "byte_bpe_multi_50k.tiktoken"
 
 N_CLASSES = 48
-N_EMBEDDED = 4096
 STRIDE = CONTEXT // 2
 NO_TOKEN = -1
 
@@ -74,7 +73,7 @@ class LanguageModel(NamedTuple):
 def build_vocabulary(counts: np.ndarray) -> Vocabulary:
     """Deal tokens by falling count into classes of about equal mass.
 
-    The most frequent tokens get an embedding each, and the others share that of their class.
+    Every counted token gets its own embedding. The others are never trained, and share one.
     """
     mass = (counts + 0.1) / (counts + 0.1).sum()
     order = np.argsort(-mass, kind="stable")
@@ -82,7 +81,7 @@ def build_vocabulary(counts: np.ndarray) -> Vocabulary:
     mass_before = (np.cumsum(mass[order]) - mass[order])[rank]
     _, classes = np.unique((mass_before * N_CLASSES).astype(int), return_inverse=True)
     class_shares = np.bincount(classes, mass)
-    inputs = PADDING + 1 + np.where(rank < N_EMBEDDED, rank, N_EMBEDDED + classes)
+    inputs = PADDING + 1 + np.minimum(rank, np.count_nonzero(counts))
     return Vocabulary(
         np.append(inputs, PADDING),
         np.append(classes, 0),
@@ -119,7 +118,7 @@ def training_windows(
     lengths = np.diff(bounds) + 1
     text_bounds = CONTEXT * bounds_of(-(-lengths // CONTEXT))
     places = ranges(text_bounds[:-1], lengths)
-    inputs, targets = np.full((2, text_bounds[-1]), PADDING, np.int16)
+    inputs, targets = np.full((2, text_bounds[-1]), PADDING, np.int32)
     inputs[places] = vocabulary.inputs.take(np.insert(ids, bounds[:-1], vocabulary.end))
     targets[places] = vocabulary.classes.take(np.insert(ids, bounds[1:], vocabulary.end))
     return inputs.reshape(-1, CONTEXT), targets.reshape(-1, CONTEXT)

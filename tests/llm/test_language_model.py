@@ -89,6 +89,18 @@ def test_training_windows_make_each_token_a_target_once():
     assert list(zip(inputs.ravel(), targets.ravel())) == expected
 
 
+def test_every_counted_subword_trains_an_embedding_of_its_own():
+    vocabulary = build_vocabulary(np.arange(50_000.0, 0, -1))
+    assert len(set(vocabulary.inputs[:-1]) - {PADDING}) == 50_000
+    ids = np.array([3, 5000, 49_990, 49_991])
+    start = attention.initial_weights(vocabulary.inputs.max() + 1, vocabulary.class_shares, 0)
+    optimiser = attention.Adam(start, 0.01)
+    for _ in range(2):
+        optimiser.learn(*language_model.training_windows(ids, np.array([0, 4]), vocabulary))
+    moved = (optimiser.weights["embedding"] != start["embedding"]).any(axis=1)
+    assert list(np.flatnonzero(moved)) == list(vocabulary.inputs[[*ids, vocabulary.end]])
+
+
 def test_the_network_learns_from_every_token(spark):
     corpus = documents(spark, [None, "", prose("long", 50_000), *(prose(n, 40) for n in range(50))])
     model = language_model.train(corpus)
