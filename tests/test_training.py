@@ -1,5 +1,8 @@
 """How fits are laid out and reported, on examples that are made up for the tests."""
 
+import uuid
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -96,3 +99,34 @@ def test_every_feature_is_in_some_grove(examples, monkeypatch):
     grown = forest.Forest.fit(examples, FeatureProfile.of(examples), n_trees=4, max_depth=2)
     assert [list(grove.places) for grove in grown.groves] == [[0, 1, 3], [0, 2, 4]]
     assert plain.area(*zip(*grown.score(examples).collect())) > 0.6
+
+
+def jobs_of(spark, action) -> int:
+    """How many Spark jobs an action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_more_groves_take_no_more_passes(spark, examples, monkeypatch):
+    monkeypatch.setattr(forest, "N_SHARED_FEATURES", 1)
+    fit = partial(forest.Forest.fit, examples, FeatureProfile.of(examples), max_depth=2)
+    for_one_grove = jobs_of(spark, fit)
+    monkeypatch.setattr(forest, "N_DEALT_PER_GROVE", 1)
+    assert jobs_of(spark, fit) == for_one_grove
+
+
+def test_the_forest_is_the_same_however_the_rows_are_partitioned(spark):
+    values = np.tile([-2, -1, 0, 1], 60)
+    examples = examples_of(spark, values[:, None], values < 0)
+    profile = FeatureProfile.of(examples)
+    whole, dealt = (
+        forest.Forest.fit(examples.repartition(n), profile, 4, 2, rows_per_grove=150)
+        for n in (1, 3)
+    )
+    np.testing.assert_equal(whole.groves, dealt.groves)
+    assert set(dealt.score(examples).collect()) == {(0, 0), (1, 1)}
