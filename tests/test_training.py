@@ -130,3 +130,16 @@ def test_the_forest_is_the_same_however_the_rows_are_partitioned(spark):
     )
     np.testing.assert_equal(whole.groves, dealt.groves)
     assert set(dealt.score(examples).collect()) == {(0, 0), (1, 1)}
+
+
+def test_penalties_share_their_passes_and_each_reaches_its_own_optimum(spark, examples):
+    penalties = [Penalty(0.01, 0.5), Penalty(0.01, 1.0), Penalty(0.02, 1.0), Penalty(0.05, 0.5)]
+    profile, together, alone = FeatureProfile.of(examples), {}, {}
+    shared = jobs_of(spark, lambda: together.update(logistic.fit_each(examples, penalties, profile)))
+    apart = jobs_of(
+        spark, lambda: alone.update({p: logistic.fit(examples, p, profile) for p in penalties})
+    )
+    assert shared < apart / 3
+    for penalty, model in together.items():
+        np.testing.assert_allclose(model.coefficients, alone[penalty].coefficients, atol=1e-4)
+        assert model.intercept == pytest.approx(alone[penalty].intercept, abs=1e-4)
