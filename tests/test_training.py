@@ -135,7 +135,9 @@ def test_the_forest_is_the_same_however_the_rows_are_partitioned(spark):
 def test_penalties_share_their_passes_and_each_reaches_its_own_optimum(spark, examples):
     penalties = [Penalty(0.01, 0.5), Penalty(0.01, 1.0), Penalty(0.02, 1.0), Penalty(0.05, 0.5)]
     profile, together, alone = FeatureProfile.of(examples), {}, {}
-    shared = jobs_of(spark, lambda: together.update(logistic.fit_each(examples, penalties, profile)))
+    shared = jobs_of(
+        spark, lambda: together.update(logistic.fit_each(examples, penalties, profile))
+    )
     apart = jobs_of(
         spark, lambda: alone.update({p: logistic.fit(examples, p, profile) for p in penalties})
     )
@@ -143,3 +145,18 @@ def test_penalties_share_their_passes_and_each_reaches_its_own_optimum(spark, ex
     for penalty, model in together.items():
         np.testing.assert_allclose(model.coefficients, alone[penalty].coefficients, atol=1e-4)
         assert model.intercept == pytest.approx(alone[penalty].intercept, abs=1e-4)
+
+
+def test_examples_that_are_not_stored_are_computed_once(spark, examples):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    computed = examples.repartition(2).mapInArrow(counted, examples.schema)
+    model, expected = logistic.fit(computed, read_once=True), logistic.fit(examples)
+    assert n_computed.value == 240
+    assert list(model.features) == list(expected.features)
+    np.testing.assert_allclose(model.coefficients, expected.coefficients, atol=1e-5)
