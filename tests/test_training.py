@@ -11,7 +11,7 @@ from pyspark.ml.linalg import Vectors
 
 from starsift.jobs.featurize import VECTOR_COLUMNS
 from starsift.jobs.train import tune_and_test
-from starsift.models import forest, logistic, tuning
+from starsift.models import forest, logistic, shared_passes, tuning
 from starsift.models.examples import FeatureProfile, feature_moments
 from starsift.models.logistic import Penalty
 from starsift.sources.tables import local_table
@@ -160,3 +160,22 @@ def test_examples_that_are_not_stored_are_computed_once(spark, examples):
     assert n_computed.value == 240
     assert list(model.features) == list(expected.features)
     np.testing.assert_allclose(model.coefficients, expected.coefficients, atol=1e-5)
+
+
+def test_wide_gradients_take_two_bytes_a_feature_and_still_reach_the_optimum(spark, monkeypatch):
+    chance, width = np.random.default_rng(3), 50_000
+    indices = [np.unique(chance.integers(width, size=600)) for _ in range(150)]
+    rows = [("R", 0, n % 3 / 2 // 1, (width, i, 1.0 + i % 2)) for n, i in enumerate(indices)]
+    wide = local_table(spark, rows, SCHEMA)
+    sizes, one_pass = set(), shared_passes.sum_per_key
+
+    def measured(*arguments):
+        found = one_pass(*arguments)
+        sizes.update(gradient.nbytes for *_, gradient in found.values())
+        return found
+
+    monkeypatch.setattr(shared_passes, "sum_per_key", measured)
+    monkeypatch.setattr(logistic, "tasks_for", lambda *_: 2)
+    model = logistic.fit_each(wide, [logistic.RIDGE, Penalty(1.0)])[logistic.RIDGE]
+    assert sizes == {2 * (len(model.features) + 1)}
+    np.testing.assert_allclose(model.coefficients, logistic.fit(wide).coefficients, atol=1e-5)
