@@ -179,3 +179,15 @@ def test_wide_gradients_take_two_bytes_a_feature_and_still_reach_the_optimum(spa
     model = logistic.fit_each(wide, [logistic.RIDGE, Penalty(1.0)])[logistic.RIDGE]
     assert sizes == {2 * (len(model.features) + 1)}
     np.testing.assert_allclose(model.coefficients, logistic.fit(wide).coefficients, atol=1e-5)
+
+
+def test_the_training_job_runs_only_its_final_fit_alone(spark, tmp_path, monkeypatch):
+    lone_fits, solve = [], logistic.Solver.solve
+    monkeypatch.setattr(logistic.Solver, "solve", lambda *a: lone_fits.append(1) or solve(*a))
+    blank = [Vectors.sparse(1, {})] * 4
+    rows = [(f"R{n}", float(n % 7 < n / 20), *blank, Vectors.dense(n)) for n in range(140)]
+    table = spark.createDataFrame(rows, ["review_id", "label", *VECTOR_COLUMNS])
+    table.write.parquet(str(tmp_path / "features"))
+    metrics = tune_and_test(spark, str(tmp_path / "features"), str(tmp_path / "out"))
+    assert len(lone_fits) == 1
+    assert metrics.first().auc > 0.7
