@@ -191,3 +191,19 @@ def test_the_training_job_runs_only_its_final_fit_alone(spark, tmp_path, monkeyp
     metrics = tune_and_test(spark, str(tmp_path / "features"), str(tmp_path / "out"))
     assert len(lone_fits) == 1
     assert metrics.first().auc > 0.7
+
+
+def test_folds_that_share_their_passes_measure_as_if_fitted_apart(spark, examples):
+    found, expected = [], []
+
+    def together():
+        found.extend(tuning.tune(examples, [logistic.RIDGE], refit=False).validation.areas.values())
+
+    def apart():
+        for fold in range(3):
+            model = logistic.fit(examples.where(f"fold != {fold}"))
+            scored = model.score(examples.where(f"fold = {fold}")).select("label", "margin")
+            expected.append(plain.area(*zip(*scored.collect())))
+
+    assert jobs_of(spark, together) < jobs_of(spark, apart)
+    assert found == [pytest.approx(expected)]
