@@ -14,11 +14,10 @@ HIDDEN = 32
 
 # The input that stands where a window reaches beyond its text. Nothing attends to it.
 PADDING = 0
-MASKED = np.float32(-1e4)
 # Logits are capped, so that their exponentials stay finite.
 MAX_LOGIT = np.float32(60)
 # Few enough for a pass to stay in the processor's cache.
-WINDOWS_PER_PASS = 64
+WINDOWS_PER_PASS = 128
 
 EARLY_STEPS = 50
 WINDOWS_PER_STEP = 64
@@ -27,13 +26,13 @@ MAX_WINDOWS_PER_STEP = 256
 Weights = dict[str, np.ndarray]
 
 _DISTANCE = np.arange(CONTEXT)[:, None] - np.arange(CONTEXT)
+_CAUSAL = _DISTANCE >= 0
 
 
 class Activations(NamedTuple):
     """What a forward pass computes. Both softmaxes are left as exponentials and their totals."""
 
     keys: np.ndarray
-    key_columns: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     attention_total: np.ndarray
@@ -59,10 +58,24 @@ def initial_weights(n_inputs: int, class_shares: np.ndarray, seed: int) -> Weigh
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
+def _exponentiate(logits: np.ndarray, where: np.ndarray | bool = True) -> np.ndarray:
     if logits.max() > MAX_LOGIT:
         np.minimum(logits, MAX_LOGIT, out=logits)
-    return np.exp(logits, out=logits)
+    return np.exp(logits, out=logits, where=where)
+
+
+def _sum_rows(rows: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    """Add up the rows of each group. Read as complex numbers, two columns go at a time."""
+    pairs = rows.view(np.result_type(rows, np.complex64))
+    sums = np.zeros((pairs.shape[1], n_groups), pairs.dtype)
+    for total, column in zip(sums, pairs.T):
+        np.add.at(total, groups, column)
+    return sums.T.copy().view(rows.dtype)
+
+
+def _whole_rows(table: np.ndarray) -> np.ndarray:
+    """A view with one element per row, which indexing copies in one piece."""
+    return table.view(f"V{table.shape[1] * table.itemsize}").ravel()
 
 
 class Network:
@@ -72,8 +85,8 @@ class Network:
         self._weights = weights
         self._queries = weights["embedding"] @ weights["query"]
         self._direct = weights["embedding"] @ weights["direct"] + weights["hidden_bias"]
-        self._bias = np.where(_DISTANCE >= 0, weights["distance_bias"][_DISTANCE], MASKED)
-        self._ones = np.ones((CONTEXT, 1), self._bias.dtype)
+        self._nearness = np.exp(weights["distance_bias"])[_DISTANCE] * _CAUSAL
+        self._ones = np.ones((CONTEXT, 1), self._nearness.dtype)
         self.prior_odds = np.exp(weights["output_bias"])
 
     def forward(self, windows: np.ndarray, n_queries: int = CONTEXT) -> Activations:
@@ -85,12 +98,12 @@ class Network:
         keys = self._weights["embedding"].take(windows, axis=0)
         queries = self._queries.take(current, axis=0)
 
-        key_columns = np.ascontiguousarray(keys.transpose(0, 2, 1))
-        scores = queries @ key_columns
-        scores += self._bias[-n_queries:]
-        for row in np.flatnonzero(windows[:, 0] == PADDING):
-            scores[row, (windows[row] == PADDING) & (_DISTANCE[-n_queries:] > 0)] = MASKED
-        attention = _exponentiate(scores)
+        # Masks are factors, as exponentials that underflow are slow. A whole window needs half.
+        needed = _CAUSAL if n_queries == CONTEXT else True
+        attention = _exponentiate(queries @ keys.transpose(0, 2, 1), needed)
+        attention *= self._nearness[-n_queries:]
+        if len(padded := np.flatnonzero(windows[:, 0] == PADDING)):
+            attention[padded] *= (windows[padded, None] != PADDING) | (_DISTANCE[-n_queries:] == 0)
         attention_total = attention.reshape(-1, CONTEXT) @ self._ones
         attended = (attention @ keys).reshape(-1, WIDTH)
         attended /= attention_total
@@ -100,17 +113,16 @@ class Network:
         np.maximum(hidden, np.zeros_like(hidden), out=hidden)
         odds = _exponentiate(hidden @ self._weights["output"])
         total = odds @ self.prior_odds
-        return Activations(
-            keys, key_columns, queries, attention, attention_total, attended, hidden, odds, total
-        )
+        return Activations(keys, queries, attention, attention_total, attended, hidden, odds, total)
 
     def log10_chances(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log probability of the classes that follow the last inputs of every window."""
-        chances = self.prior_odds[targets]
+        chances, n_classes = self.prior_odds.take(targets), len(self.prior_odds)
+        firsts = np.arange(targets[:WINDOWS_PER_PASS].size) * n_classes
         for start in range(0, len(windows), WINDOWS_PER_PASS):
             lot = slice(start, start + WINDOWS_PER_PASS)
             found, wanted = self.forward(windows[lot], targets.shape[1]), targets[lot]
-            chosen = found.odds.take(np.arange(wanted.size) * len(self.prior_odds) + wanted.ravel())
+            chosen = found.odds.take(firsts[: wanted.size] + wanted.ravel())
             chances[lot] *= (chosen / found.odds_total).reshape(wanted.shape)
         return np.log10(np.maximum(chances, np.finfo(chances.dtype).tiny))
 
@@ -135,27 +147,29 @@ def gradients(weights: Weights, windows: np.ndarray, targets: np.ndarray) -> Wei
     d_attended /= found.attention_total
     mean = np.einsum("tw,tw->t", d_attended, found.attended)
     d_attended = d_attended.reshape(found.keys.shape)
-    d_scores = d_attended @ found.key_columns
+    d_scores = d_attended @ found.keys.transpose(0, 2, 1)
     d_scores -= mean.reshape(-1, CONTEXT, 1)
     d_scores *= found.attention
     d_queries = (d_scores @ found.keys).reshape(-1, WIDTH)
     d_keys = found.attention.transpose(0, 2, 1) @ d_attended
     d_keys += d_scores.transpose(0, 2, 1) @ found.queries
-    d_inputs = d_keys.reshape(-1, WIDTH)
-    d_inputs += d_queries @ weights["query"].T
-    d_inputs += d_hidden @ weights["direct"].T
 
-    inputs, n_inputs = found.keys.reshape(-1, WIDTH), len(weights["embedding"])
-    causal = _DISTANCE >= 0
-    d_embedding = [np.bincount(windows.ravel(), column, n_inputs) for column in d_inputs.T]
+    # What depends on one input alone is summed per input first, and then multiplied once.
+    embedding = weights["embedding"]
+    d_embedding, d_queries, d_direct = (
+        _sum_rows(per_token, windows.ravel(), len(embedding))
+        for per_token in (d_keys.reshape(-1, WIDTH), d_queries, d_hidden)
+    )
+    d_embedding += d_queries @ weights["query"].T
+    d_embedding += d_direct @ weights["direct"].T
     return {
-        "embedding": np.array(d_embedding, d_inputs.dtype).T.copy(),
-        "query": inputs.T @ d_queries,
-        "distance_bias": np.bincount(_DISTANCE[causal], d_scores.sum(axis=0)[causal]),
-        "direct": inputs.T @ d_hidden,
+        "embedding": d_embedding,
+        "query": embedding.T @ d_queries,
+        "distance_bias": np.bincount(_DISTANCE[_CAUSAL], d_scores.sum(axis=0)[_CAUSAL]),
+        "direct": embedding.T @ d_direct,
         "value": found.attended.T @ d_hidden,
         "hidden_bias": counted @ d_hidden,
-        "output": (found.hidden.T @ d_odds) * prior,
+        "output": (d_odds.T @ found.hidden).T * prior,
         "output_bias": (counted @ d_odds) * prior,
     }
 
@@ -199,4 +213,4 @@ class Adam:
             square += 0.01 * (gradient**2 - square)
             weights[name] -= rate * mean / (np.sqrt(square) + 1e-6)
         for table, part in zip(tables, parts):
-            table["embedding"][used] = part["embedding"]
+            _whole_rows(table["embedding"]).put(used, _whole_rows(part["embedding"]))

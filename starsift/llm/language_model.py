@@ -222,14 +222,18 @@ def log10_probabilities(
     tokens[ranges(openings + 1, lengths)] = ids
 
     windows = sliding_window_view(tokens, CONTEXT + 1)[::STRIDE]
-    sums = np.empty(len(windows))
-    for start in range(0, len(windows), WINDOWS_AT_ONCE):
-        batch = windows[start : start + WINDOWS_AT_ONCE].astype(np.intp)
+    sums = np.zeros(len(windows))
+    # The window between two texts has nothing to score.
+    wanted = np.flatnonzero(windows[:, -STRIDE] != NO_TOKEN)
+    for start in range(0, len(wanted), WINDOWS_AT_ONCE):
+        lot = wanted[start : start + WINDOWS_AT_ONCE]
+        batch = windows[lot].astype(np.intp)
         inputs, targets = batch[:, :-1], batch[:, -STRIDE:]
-        of_class = network.log10_chances(vocabulary.inputs[inputs], vocabulary.classes[targets])
+        classes = vocabulary.classes.take(targets)
+        of_class = network.log10_chances(vocabulary.inputs.take(inputs), classes)
         scored = (inputs[:, -STRIDE:] != NO_TOKEN) & (targets != NO_TOKEN)
-        of_token = (of_class + vocabulary.log_shares[targets]) * scored
-        sums[start : start + len(batch)] = of_token.sum(axis=1)
+        of_token = (of_class + vocabulary.log_shares.take(targets)) * scored
+        sums[lot] = of_token.sum(axis=1)
     return np.add.reduceat(sums, text_bounds[:-1] // STRIDE)
 
 

@@ -147,3 +147,12 @@ def test_an_untrained_model_scores_repeated_rows_once(spark, repeated_rows):
     model = language_model.train(repeated_rows.limit(0))
     scores = language_model.score(repeated_rows, model).select("doc_id", "n_known", "perplexity")
     assert_same_rows(scores, [(1, 0, 50257.0), (2, 0, 50257.0)], tolerance=1e-4)
+
+
+def test_no_exponential_is_spent_on_a_mask_or_between_texts(weights, monkeypatch):
+    network, n_windows = Network(weights), []
+    forward = network.forward
+    monkeypatch.setattr(network, "forward", lambda w, n: n_windows.append(len(w)) or forward(w, n))
+    with np.errstate(under="raise"):
+        log10_probabilities(np.arange(30), np.arange(0, 31, 3), VOCABULARY, network)
+    assert sum(n_windows) == 10
