@@ -166,7 +166,7 @@ def test_wide_gradients_take_two_bytes_a_feature_and_still_reach_the_optimum(spa
     chance, width = np.random.default_rng(3), 50_000
     indices = [np.unique(chance.integers(width, size=600)) for _ in range(150)]
     rows = [("R", 0, n % 3 / 2 // 1, (width, i, 1.0 + i % 2)) for n, i in enumerate(indices)]
-    wide = local_table(spark, rows, SCHEMA)
+    wide = local_table(spark, rows, SCHEMA).repartition(2)
     sizes, one_pass = set(), shared_passes.sum_per_key
 
     def measured(*arguments):
