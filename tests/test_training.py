@@ -1,19 +1,23 @@
 """How fits are laid out and reported, on examples that are made up for the tests."""
 
+import pickle
 import uuid
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark import RDD
 from pyspark.ml.linalg import Vectors
 
 from starsift.jobs.featurize import VECTOR_COLUMNS
 from starsift.jobs.train import tune_and_test
-from starsift.models import forest, logistic, shared_passes, tuning
+from starsift.models import forest, logistic, resident_descents, shared_passes, tuning
 from starsift.models.examples import FeatureProfile, feature_moments
 from starsift.models.logistic import Penalty
+from starsift.plans.staging import Iterates
 from starsift.sources.tables import local_table
 from tests import plain
 
@@ -207,3 +211,66 @@ def test_folds_that_share_their_passes_measure_as_if_fitted_apart(spark, example
 
     assert jobs_of(spark, together) < jobs_of(spark, apart)
     assert found == [pytest.approx(expected)]
+
+
+def test_a_wide_search_sends_the_driver_each_model_once_and_no_gradients(spark, monkeypatch):
+    chance, width = np.random.default_rng(4), 50_000
+    indices = [np.unique(chance.integers(width, size=600)) for _ in range(150)]
+    rows = [("R", 0, n % 3 / 2 // 1, (width, i, 1.0 + i % 2)) for n, i in enumerate(indices)]
+    wide = local_table(spark, rows, SCHEMA)
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        found = collect(rdd)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    models = logistic.fit_each(wide, [Penalty(n / 10) for n in range(18)], max_iter=12)
+    of_models = sum(model.coefficients.nbytes for model in models.values())
+    assert of_models < sum(sizes) < 1.01 * of_models
+
+
+def test_fits_on_the_executors_equal_those_on_the_driver_and_leave_nothing(
+    spark, examples, monkeypatch
+):
+    def kept():
+        checkpoints = set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+        return checkpoints | set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    monkeypatch.setattr(logistic, "tasks_for", lambda *_: 3)
+    monkeypatch.setattr(shared_passes, "MAX_COEFFICIENTS_PER_PASS", 12)
+    penalties = [Penalty(0.0), Penalty(0.01, 0.5), logistic.RIDGE]
+    profile = FeatureProfile.of(examples)
+    fit = partial(logistic.fit_each, examples.repartition(3), penalties, profile, max_iter=4)
+    on_driver, before = fit(), kept()
+
+    monkeypatch.setattr(shared_passes, "MAX_GRADIENT_BYTES_FOR_DRIVER", 0)
+    monkeypatch.setattr(shared_passes, "BYTES_PER_BUNDLE", 1)
+    monkeypatch.setattr(resident_descents, "SUMS_PER_MERGE", 2)
+    monkeypatch.setattr(resident_descents, "PASSES_PER_CHECKPOINT", 3)
+    on_executors = fit()
+    assert kept() <= before
+    for penalty, model in on_driver.items():
+        np.testing.assert_allclose(on_executors[penalty].coefficients, model.coefficients, 1e-9)
+        assert on_executors[penalty].intercept == pytest.approx(model.intercept, rel=1e-9)
+
+
+def test_fits_on_the_executors_outlive_the_loss_of_their_cached_state(spark, examples, monkeypatch):
+    tune = partial(tuning.tune, examples, [Penalty(0.0), logistic.RIDGE], refit=False)
+    expected = tune().validation.areas
+    passes, free_earlier = [], Iterates.free_earlier
+
+    def losing(kept):
+        passes.append(list(kept._latest))
+        free_earlier(kept)
+        if len(passes) in (2, 5):
+            for rdd in passes[-1]:
+                rdd.unpersist(blocking=True).cache()
+
+    monkeypatch.setattr(Iterates, "free_earlier", losing)
+    monkeypatch.setattr(shared_passes, "MAX_GRADIENT_BYTES_FOR_DRIVER", 0)
+    monkeypatch.setattr(shared_passes, "BYTES_PER_BUNDLE", 1)
+    monkeypatch.setattr(resident_descents, "PASSES_PER_CHECKPOINT", 3)
+    assert tune().validation.areas == expected
+    assert len(passes) > 5
